@@ -30,8 +30,9 @@ def first_load(
         warehouse.prediction_log.create,
         lambda: build_seeds(registry, warehouse.seeds),
     )
-    ingest.backfill_demand(warehouse, landing.read("demand_pages"), registry, run_time, start)
-    ingest.backfill_weather(warehouse, landing.read("weather_responses"), registry, run_time, start)
+    load = ingest.LoadRange(start)
+    ingest.ingest_demand(warehouse, landing.read("demand_pages"), registry, run_time, load)
+    ingest.ingest_weather(warehouse, landing.read("weather_responses"), registry, run_time, load)
 
 
 def import_logs(

@@ -48,7 +48,7 @@ def tail_features() -> dict[str, Column]:
     """The lags and rolling statistics of the row that follows the array column ``tail``."""
     columns = {name: f"get(tail, {rows - 1})" for name, rows in features.LAGS.items()}
     for name, rows in features.ROLLING_MEANS.items():
-        columns[name] = _fold_tail(rows, "IF(s.n > 0, s.mean, NULL)")
+        columns[name] = _fold_tail(rows, "try_divide(s.total, s.n)")
     for name, rows in features.ROLLING_STDS.items():
         columns[name] = _fold_tail(rows, "IF(s.n > 1, sqrt(s.squares / (s.n - 1)), NULL)")
     return {name: F.expr(sql) for name, sql in columns.items()}
@@ -113,9 +113,10 @@ def _fold_tail(n_rows: int, result: str) -> str:
     """SQL for Welford's running moments over the newest rows; equal values give exactly 0."""
     return f"""aggregate(
         array_compact(slice(tail, 1, {n_rows})),
-        named_struct('n', 0, 'mean', 0D, 'squares', 0D),
+        named_struct('n', 0, 'total', 0D, 'mean', 0D, 'squares', 0D),
         (s, x) -> named_struct(
             'n', s.n + 1,
+            'total', s.total + x,
             'mean', s.mean + (x - s.mean) / (s.n + 1),
             'squares', s.squares + (x - s.mean) * s.n / (s.n + 1) * (x - s.mean)),
         s -> {result})"""

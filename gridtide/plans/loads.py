@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gridtide import schemas
 from gridtide.functions.dates import at_utc
 from gridtide.jobs import bootstrap, ingest
-from gridtide.jobs.bootstrap import HISTORY_START
 from gridtide.jobs.daily import DEMAND_LOAD, WEATHER_LOAD
 from gridtide.operators import facets, upserts
 from gridtide.plans.snapshot import TODAY, Snapshot
@@ -16,6 +15,8 @@ from gridtide.schemas import DEMAND_KEY, PANEL_KEY
 from gridtide.session import materialize
 from gridtide.sources import demand_feed, weather_feed
 
+FULL_BACKFILL = ingest.LoadRange(start=bootstrap.HISTORY_START)
+
 
 def ingest_demand_daily(spark: SparkSession, data_dir: str, today: dt.date = TODAY) -> DataFrame:
     """Merge the last fifteen days of landed demand into the stored readings."""
@@ -31,7 +32,7 @@ def ingest_demand_backfill(spark: SparkSession, data_dir: str, today: dt.date =
     data = Snapshot(spark, data_dir)
     warehouse = data.new_warehouse("demand_raw")
     pages, run_time = data.read("demand_pages"), at_utc(today, DEMAND_LOAD)
-    ingest.backfill_demand(warehouse, pages, data.registry(), run_time, HISTORY_START)
+    ingest.ingest_demand(warehouse, pages, data.registry(), run_time, FULL_BACKFILL)
     return warehouse.demand_raw.read()
 
 
@@ -51,8 +52,8 @@ def ingest_weather_backfill(
     data = Snapshot(spark, data_dir)
     warehouse = data.new_warehouse("weather_raw")
     responses, run_time = data.read("weather_responses"), at_utc(today, WEATHER_LOAD)
-    ingest.backfill_weather(
-        warehouse, responses, data.registry(), run_time, HISTORY_START, skip_marts=True
+    ingest.ingest_weather(
+        warehouse, responses, data.registry(), run_time, FULL_BACKFILL, skip_marts=True
     )
     return warehouse.weather_raw.read()
 

@@ -47,10 +47,17 @@ def latest_drift_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return governance.latest_drift_check(Snapshot(spark, data_dir).drift_checks())
 
 
-def retrain_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain_trigger(
+    spark: SparkSession,
+    data_dir: str,
+    min_drifted: int = governance.MIN_DRIFTED_FEATURES,
+    mape_threshold: float = governance.MAPE_THRESHOLD,
+    force: bool = False,
+) -> DataFrame:
     """Whether the newest drift check or the newest run calls for retraining."""
     data = Snapshot(spark, data_dir)
-    return governance.retrain_decision(data.drift_checks(), data.model_runs())
+    checks, runs = data.drift_checks(), data.model_runs()
+    return governance.retrain_decision(checks, runs, min_drifted, mape_threshold, force)
 
 
 def promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
