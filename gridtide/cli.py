@@ -21,7 +21,7 @@ from gridtide.operators.next_day import LOOKBACK_DAYS
 from gridtide.operators.revisions import REVISION_WINDOW_DAYS
 from gridtide.operators.stability import PSI_THRESHOLD
 from gridtide.session import build_session
-from gridtide.sources.landing import Landing
+from gridtide.sources.landing import FILES_PER_BATCH, Landing
 from gridtide.sources.warehouse import Warehouse
 from gridtide.streaming import features as feature_streams
 from gridtide.streaming import ingest as ingest_streams
@@ -74,7 +74,7 @@ OPTIONS = {
     "--force": _switch("retrain whatever the logs say"),
     "--dry-run": _switch("only show the decision"),
     "--interval": {"help": "keep running, with a batch every such interval, such as '5 minutes'"},
-    "--files-per-batch": {"type": int, "help": "most files in one micro-batch"},
+    "--files-per-batch": _number(FILES_PER_BATCH, "most files in one micro-batch"),
     "stream": {"choices": STREAMS},
     "plan": {"help": "a function of gridtide.plans, such as accuracy.daily_accuracy"},
 }

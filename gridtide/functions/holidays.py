@@ -6,24 +6,30 @@ from pyspark.sql import functions as F
 NO_HOLIDAY = "none"
 MONDAY, THURSDAY, FRIDAY, SATURDAY = 0, 3, 4, 5
 
-# Holidays on a fixed date: name, month, day, first year.
-DATED_HOLIDAYS = (
-    ("New Year's Day", 1, 1, 1),
-    ("Juneteenth National Independence Day", 6, 19, 2021),
-    ("Independence Day", 7, 4, 1),
-    ("Veterans Day", 11, 11, 1),
-    ("Christmas Day", 12, 25, 1),
-)
-
-# Holidays on a weekday: name, month, weekday, earliest day of the month, first year.
-WEEKDAY_HOLIDAYS = (
-    ("Birthday of Martin Luther King, Jr.", 1, MONDAY, 15, 1986),
-    ("Washington's Birthday", 2, MONDAY, 15, 1),
-    ("Memorial Day", 5, MONDAY, 25, 1),
-    ("Labor Day", 9, MONDAY, 1, 1),
-    ("Columbus Day", 10, MONDAY, 8, 1),
-    ("Thanksgiving Day", 11, THURSDAY, 22, 1),
-)
+# Holidays on a fixed date: month and day.
+DATED_HOLIDAYS = {
+    "New Year's Day": (1, 1),
+    "Juneteenth National Independence Day": (6, 19),
+    "Independence Day": (7, 4),
+    "Veterans Day": (11, 11),
+    "Christmas Day": (12, 25),
+}
+
+# Holidays on a weekday: month, weekday, and the earliest day of the month it can be.
+WEEKDAY_HOLIDAYS = {
+    "Birthday of Martin Luther King, Jr.": (1, MONDAY, 15),
+    "Washington's Birthday": (2, MONDAY, 15),
+    "Memorial Day": (5, MONDAY, 25),
+    "Labor Day": (9, MONDAY, 1),
+    "Columbus Day": (10, MONDAY, 8),
+    "Thanksgiving Day": (11, THURSDAY, 22),
+}
+
+# The first year of the younger holidays.
+OBSERVED_SINCE = {
+    "Birthday of Martin Luther King, Jr.": 1986,
+    "Juneteenth National Independence Day": 2021,
+}
 
 
 def holiday_name(column: str) -> Column:
@@ -33,26 +39,31 @@ def holiday_name(column: str) -> Column:
     another year. The weekend day itself is then an ordinary day.
     """
     day = f"`{column}`"
-    weekday = f"weekday({day})"
-    stands_for = {
-        f"{weekday} < {SATURDAY}": day,
-        f"{weekday} = {FRIDAY}": f"date_add({day}, 1)",
-        f"{weekday} = {MONDAY}": f"date_sub({day}, 1)",
-    }
-    rules = {}
-    for name, month, day_of_month, since in DATED_HOLIDAYS:
-        rules[name] = " OR ".join(
-            f"({applies} AND {_falls_in(legal_day, month, day_of_month, 1, since)})"
-            for applies, legal_day in stands_for.items()
-        )
-    for name, month, on_weekday, earliest, since in WEEKDAY_HOLIDAYS:
-        rules[name] = f"{weekday} = {on_weekday} AND {_falls_in(day, month, earliest, 7, since)}"
-    matches = [F.when(F.expr(rule), name) for name, rule in rules.items()]
-    return F.coalesce(*matches, F.lit(NO_HOLIDAY))
 
+    def dated(legal_day: str) -> str:
+        cases = " ".join(
+            f"WHEN {month * 100 + day_of_month} THEN {_name(name, day)}"
+            for name, (month, day_of_month) in DATED_HOLIDAYS.items()
+        )
+        return f"CASE month({legal_day}) * 100 + day({legal_day}) {cases} END"
 
-def _falls_in(day: str, month: int, first_day: int, n_days: int, since: int) -> str:
-    return (
-        f"month({day}) = {month} AND year({day}) >= {since} "
-        f"AND day({day}) >= {first_day} AND day({day}) < {first_day + n_days}"
+    on_weekdays = " ".join(
+        f"WHEN month({day}) = {month} AND weekday({day}) = {weekday} "
+        f"AND floor((day({day}) - {earliest}) / 7) = 0 THEN {_name(name, day)}"
+        for name, (month, weekday, earliest) in WEEKDAY_HOLIDAYS.items()
     )
+    return F.expr(
+        f"""coalesce(
+            IF(weekday({day}) < {SATURDAY}, {dated(day)}, NULL),
+            IF(weekday({day}) = {FRIDAY}, {dated(f"date_add({day}, 1)")}, NULL),
+            IF(weekday({day}) = {MONDAY}, {dated(f"date_sub({day}, 1)")}, NULL),
+            CASE {on_weekdays} END,
+            '{NO_HOLIDAY}')"""
+    )
+
+
+def _name(name: str, day: str) -> str:
+    """SQL for a holiday's name, which is null in the years before it was introduced."""
+    literal = "'{}'".format(name.replace("'", r"\'"))
+    since = OBSERVED_SINCE.get(name)
+    return f"IF(year({day}) >= {since}, {literal}, NULL)" if since else literal

@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 # Spark accepts single quotes and bare NaN by default; JSON does not.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# A text field of this name in a schema is filled if some part of the JSON does not fit the schema.
+MISFIT = "misfit"
+
 DECIMAL_PATTERN = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 NOT_JSON = "not_json"
@@ -14,7 +18,7 @@ BAD_ENTRIES = "bad_entries"
 
 def read_fields(text: Column, schema: str) -> Column:
     """The declared fields of a JSON object; those absent or of another shape are null."""
-    return F.from_json(text, schema, STRICT_JSON)
+    return F.from_json(text, schema, {**STRICT_JSON, "columnNameOfCorruptRecord": MISFIT})
 
 
 def is_json(body: Column) -> Column:

@@ -141,7 +141,7 @@ def restatement(predictions: DataFrame, readings: DataFrame) -> DataFrame:
     """Each day's MAPE against the demand first published and against today's."""
     actuals = (
         readings.where(F.col("type") == schemas.DEMAND_TYPE)
-        .groupBy(F.col("period").alias("date"), F.col("respondent").alias("ba_code"))
+        .groupBy(F.col("respondent").alias("ba_code"), F.col("period").alias("date"))
         .agg(first_reading().alias("first"), latest_reading()["value"].alias("current"))
     )
     first, current, predicted = F.col("first"), F.col("current"), F.col(PREDICTED)

@@ -32,9 +32,10 @@ def ingested(
 def versioned_panel(readings: DataFrame) -> DataFrame:
     """Per series and day, each measure's winning ``(ingested_at, value)``; null without a reading.
 
-    Resolving revisions and pivoting are one aggregation, and so one shuffle.
+    Resolving revisions and pivoting are one aggregation, and so one shuffle. The series leads the
+    key because a log file holds few dates and many series, so the code decides most comparisons.
     """
-    key = F.col("period").alias("date"), F.col("respondent").alias("ba_code")
+    key = F.col("respondent").alias("ba_code"), F.col("period").alias("date")
     return readings.groupBy(*key).agg(
         *(latest_reading(F.col("type") == code).alias(name) for name, code in MEASURES.items())
     )
@@ -42,7 +43,8 @@ def versioned_panel(readings: DataFrame) -> DataFrame:
 
 def demand_panel(readings: DataFrame) -> DataFrame:
     """Current demand and operator forecast for each series and day with a reading of any type."""
-    return versioned_panel(readings).withColumns({n: F.col(f"{n}.value") for n in MEASURES})
+    values = [F.col(f"{name}.value").alias(name) for name in MEASURES]
+    return versioned_panel(readings).select(*PANEL_KEY, *values)
 
 
 def measured_demand(readings: DataFrame) -> DataFrame:

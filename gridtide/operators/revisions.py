@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridtide import schemas
 from gridtide.functions.dates import utc_date
-from gridtide.schemas import DEMAND_KEY, PANEL_KEY
+from gridtide.schemas import DEMAND_KEY
 
 # Of two demand readings the later one wins, then the greater value; null is the lowest value.
 DEMAND_VERSION = ["ingested_at", "value"]
@@ -43,15 +43,17 @@ def current_demand(readings: DataFrame) -> DataFrame:
     return (
         readings.groupBy(*DEMAND_KEY)
         .agg(latest_reading().alias("latest"))
-        .select(*DEMAND_KEY, "latest.value", "latest.ingested_at")
+        .select("period", "respondent", "type", "latest.value", "latest.ingested_at")
     )
 
 
 def current_weather(readings: DataFrame) -> DataFrame:
     """The latest-ingested reading of each series and day, nulls included."""
-    return readings.groupBy(*PANEL_KEY).agg(
-        *(F.max_by(name, "ingested_at").alias(name) for name in schemas.TEMPERATURES),
-        F.max("ingested_at").alias("ingested_at"),
+    latest = [F.max_by(name, "ingested_at").alias(name) for name in schemas.TEMPERATURES]
+    return (
+        readings.groupBy("ba_code", "date")
+        .agg(*latest, F.max("ingested_at").alias("ingested_at"))
+        .select(*schemas.WEATHER_READINGS)
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 Schema = Mapping[str, str]
 
 PANEL_KEY = ["date", "ba_code"]
-DEMAND_KEY = ["period", "respondent", "type"]
+DEMAND_KEY = ["respondent", "period", "type"]
 TEMPERATURES = ["temp_max_c", "temp_min_c", "temp_mean_c"]
 CALENDAR_ATTRIBUTES = ["dayofweek", "is_weekend", "month", "is_holiday", "holiday_name"]
 

@@ -11,39 +11,42 @@ from gridtide import schemas
 from gridtide.functions import payloads
 from gridtide.functions.dates import parse_iso_date
 
-# Entries are first taken as text, so that one malformed entry cannot spoil its neighbours.
-BODY_SCHEMA = "response struct<total: string, data: array<string>>"
-ENTRY_SCHEMA = "period string, respondent string, type string, timezone string, value string"
+ENTRY_SCHEMA = (
+    "struct<period: string, respondent: string, type: string, timezone: string, value: string>"
+)
+BODY_SCHEMA = "response struct<total: string, data: array<{entry}>>"
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """One row per landed page with its ``entries``, and a ``reason`` if anything is wrong.
 
-    ``entries`` and ``n_entries`` are null for an unreadable page. Only faulty pages keep their body.
+    ``entries`` and ``n_entries`` are null for an unreadable page. Only faulty pages keep a body.
     """
-    envelope = ["request_id", "ba_code", "page_offset", "fetched_at"]
-    document = F.col("document")
-    data = F.col("document.response.data")
-    n_bad_entries = F.array_size(F.filter("entries", lambda entry: ~_has_key(entry)))
-    entries = F.transform(
-        F.transform(data, lambda text: payloads.read_fields(text, ENTRY_SCHEMA)),
-        lambda entry: entry.withField("period", parse_iso_date(entry["period"])),
+    body, document = F.col("body"), F.col("document")
+    declared = f"{BODY_SCHEMA.format(entry=ENTRY_SCHEMA)}, {payloads.MISFIT} string"
+    fits = document[payloads.MISFIT].isNull()
+    dated = F.transform(
+        "response.data", lambda entry: entry.withField("period", parse_iso_date(entry["period"]))
     )
+    n_bad_entries = F.array_size(F.filter("entries", lambda entry: ~_has_key(entry)))
+    reason = payloads.fault(document, F.col("entries").isNotNull(), F.col("n_bad_entries"))
     return (
-        pages.withColumn(
-            "document", payloads.evaluate_once(payloads.read_body(F.col("body"), BODY_SCHEMA))
-        )
-        .withColumn("entries", payloads.evaluate_once(entries))
+        pages.withColumn("document", payloads.evaluate_once(payloads.read_body(body, declared)))
+        .withColumn("response", F.when(fits, document["response"]).otherwise(_salvage(body)))
+        .withColumn("entries", payloads.evaluate_once(dated))
         .withColumn("n_bad_entries", n_bad_entries.cast("bigint"))
-        .withColumn("reason", payloads.fault(document, data.isNotNull(), F.col("n_bad_entries")))
+        .withColumn("reason", reason)
         .select(
-            *envelope,
-            F.col("document.response.total").try_cast("bigint").alias("total"),
-            F.array_size(data).alias("n_entries"),
+            "request_id",
+            "ba_code",
+            "page_offset",
+            "fetched_at",
+            F.col("response.total").try_cast("bigint").alias("total"),
+            F.array_size("entries").alias("n_entries"),
             "entries",
             "reason",
             "n_bad_entries",
-            F.when(F.col("reason").isNotNull(), F.col("body")).alias("body"),
+            F.when(F.col("reason").isNotNull(), body).alias("body"),
         )
     )
 
@@ -93,5 +96,15 @@ def request_status(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _salvage(body: Column) -> Column:
+    """A body's response with its entries parsed one by one.
+
+    This takes twice as long, but an entry that is not an object cannot spoil its neighbours.
+    """
+    response = payloads.read_fields(body, BODY_SCHEMA.format(entry="string"))["response"]
+    each = F.transform(response["data"], lambda text: payloads.read_fields(text, ENTRY_SCHEMA))
+    return response.withField("data", each)
+
+
 def _has_key(entry: Column) -> Column:
     return entry["period"].isNotNull() & entry["respondent"].isNotNull() & entry["type"].isNotNull()

@@ -20,6 +20,9 @@ LANDED_TABLES = {
     "model_monitoring": schemas.IMPORTED_DRIFT_CHECKS,
 }
 
+# A long backlog is worked off in several batches, so that a stop repeats only the last one.
+FILES_PER_BATCH = 10_000
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -32,11 +35,11 @@ class Landing:
         """One landed table under its declared schema."""
         return self.spark.read.schema(schemas.ddl(LANDED_TABLES[name])).parquet(self._path(name))
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """One landed table as a stream that delivers each file once."""
-        reader = self.spark.readStream.schema(schemas.ddl(LANDED_TABLES[name]))
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """One landed table as a stream that delivers each file once, however old the file is."""
+        reader = self.spark.readStream.schema(schemas.ddl(LANDED_TABLES[name])).options(
+            maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+        )
         # A file stream refuses the plain path of a single file but accepts a glob that matches it.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 

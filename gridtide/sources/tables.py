@@ -22,6 +22,7 @@ from gridtide.session import materialize
 from gridtide.sources import filesystem
 
 MONTH = "year_month"
+WRITTEN = "_SUCCESS"
 
 # An undated table behaves as if all its rows lay in this one month.
 WHOLE_TABLE = 0
@@ -48,7 +49,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether a first write of the table has finished."""
-        return self._has("_SUCCESS") or self._pending() is not None
+        return self._has(WRITTEN) or self._pending() is not None
 
     def read(self, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
         """All rows, or those dated from ``start`` to ``end``; other months are not opened."""
@@ -163,7 +164,7 @@ class Table:
         filesystem.write_note(self.spark, self._note, "")
 
     def _scan(self) -> DataFrame:
-        if not self._has("_SUCCESS"):
+        if not self._has(WRITTEN):
             stored = self._with_month(self._empty())
         elif self.date_column:
             stored = self._parquet(self.path, {MONTH: "int"})
@@ -183,6 +184,9 @@ class Table:
         else:
             writer = rows.hint("rebalance").write
         writer.option("partitionOverwriteMode", partitions).parquet(self.path, mode=mode)
+        # Not every output committer leaves the marker.
+        if not self._has(WRITTEN):
+            filesystem.write_note(self.spark, f"{self.path}/{WRITTEN}", "")
 
     def _stores_any(self, months: Sequence[int]) -> bool:
         if not self.exists():
