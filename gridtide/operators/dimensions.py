@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide import schemas
-from gridtide.functions.holidays import SATURDAY, holiday_name
+from gridtide.functions.holidays import NO_HOLIDAY, SATURDAY, holiday_name
 from gridtide.operators.ordering import with_position
 
 CALENDAR_START = dt.date(2015, 1, 1)
@@ -16,25 +16,25 @@ CALENDAR_END = dt.date(2035, 12, 31)
 def calendar(
     spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END
 ) -> DataFrame:
-    """One row per day from ``start`` to ``end`` inclusive. Monday is day 0 of the week."""
-    return (
-        spark.range((end - start).days + 1, numPartitions=1)
-        .select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("date"))
-        .withColumn("holiday_name", holiday_name("date"))
-        .selectExpr(
-            "date",
-            "weekday(date) AS dayofweek",
-            f"CAST(weekday(date) >= {SATURDAY} AS int) AS is_weekend",
-            "month(date) AS month",
-            "year(date) AS year",
-            "holiday_name",
-            "CAST(holiday_name != 'none' AS int) AS is_holiday",
-        )
+    """One row per day from ``start`` to ``end`` inclusive."""
+    offsets = spark.range((end - start).days + 1, numPartitions=1)
+    days = offsets.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("date"))
+    return derive_calendar(days).withColumn("year", F.year("date")).select(*schemas.CALENDAR)
+
+
+def derive_calendar(rows: DataFrame) -> DataFrame:
+    """Work out the calendar attributes of each row's ``date``. Monday is day 0 of the week."""
+    return rows.withColumn("holiday_name", holiday_name("date")).selectExpr(
+        "*",
+        "weekday(date) AS dayofweek",
+        f"CAST(weekday(date) >= {SATURDAY} AS int) AS is_weekend",
+        "month(date) AS month",
+        f"CAST(holiday_name != '{NO_HOLIDAY}' AS int) AS is_holiday",
     )
 
 
 def with_calendar(rows: DataFrame, days: DataFrame | None = None) -> DataFrame:
-    """Add the calendar attributes of each row's ``date``; they are null outside the calendar.
+    """Look up the calendar attributes of each row's ``date``; they are null outside the calendar.
 
     The default calendar has 7,670 rows and is broadcast. For a caller's own, Spark decides by size.
     """

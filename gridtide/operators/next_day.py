@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridtide.functions.dates import date_literal, shift
 from gridtide.functions.temperature import last_known_temperature
 from gridtide.operators import features
-from gridtide.operators.dimensions import with_calendar
+from gridtide.operators.dimensions import derive_calendar
 from gridtide.operators.periods import between, latest_date
 from gridtide.schemas import PANEL_KEY
 
@@ -57,7 +57,7 @@ def tail_features() -> dict[str, Column]:
 def features_after_tails(tails: DataFrame, day: Column) -> DataFrame:
     """Each series' features for ``day``: its true calendar, and the carried temperature."""
     rows = tails.withColumns({"date": day, **tail_features()})
-    return features.with_context_features(with_calendar(rows))
+    return features.with_context_features(derive_calendar(rows))
 
 
 def recent_history(
