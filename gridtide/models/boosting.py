@@ -8,7 +8,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.models.encoding import LEVEL, VECTOR
+from gridtide.models.encoding import GUESS, LEVEL, VECTOR
 from gridtide.schemas import PANEL_KEY
 from gridtide.session import materialize
 
@@ -54,17 +54,17 @@ def stopping_point(errors: Sequence[float], patience: int) -> StoppingPoint:
 def examples(encoded: DataFrame, n_rows: int) -> DataFrame:
     """Encoded rows as the weighted examples that the trees learn from.
 
-    The label is demand over level and the weight is the squared level, so the weighted loss is the
-    plain squared error of demand. MLlib samples by position, so a fixed layout makes the model
-    independent of the order in which rows were read.
+    The label is what the first guess misses of demand over level. The weight is the squared level,
+    so the weighted loss is the plain squared error of demand. MLlib picks the rows for its split
+    candidates by position, so a fixed layout makes the model independent of the order of reading.
     """
     cores = encoded.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(1, min(cores, n_rows // MIN_ROWS_PER_TASK), n_rows // MAX_ROWS_PER_TASK)
-    level = F.col(LEVEL)
+    label, weight = f"demand_mwh / {LEVEL} - {GUESS}", f"{LEVEL} * {LEVEL}"
     return materialize(
         encoded.repartition(n_tasks, *PANEL_KEY)
         .sortWithinPartitions(*PANEL_KEY)
-        .select(VECTOR, (F.col("demand_mwh") / level).alias("label"), (level * level).alias("weight"))
+        .selectExpr(VECTOR, f"{label} AS label", f"{weight} AS weight")
     )
 
 
@@ -83,22 +83,22 @@ def grow(train: DataFrame, settings: BoostingSettings, n_trees: int) -> GBTRegre
 
 
 def grow_until_stop(
-    train: DataFrame, valid: DataFrame, n_train_rows: int, settings: BoostingSettings
+    train: DataFrame, valid: DataFrame, settings: BoostingSettings
 ) -> tuple[GBTRegressionModel, StoppingPoint]:
     """Boost until the validation error has stopped falling; return the trees up to that point.
 
     MLlib's own early stopping gives up at the first setback, and a fit cannot be continued. So a
-    budget of trees is grown and judged, and doubled if it was too small. Small panels overfit
-    sooner and start with a small budget; from about half a million rows one fit is always enough.
+    budget of trees is grown and judged, and tripled if it was too small. A longer fit begins with
+    the same trees, so the outcome does not depend on the budget.
     """
-    budget = max(4 * settings.patience, round(0.7 * math.sqrt(n_train_rows)))
+    budget = 1 + 3 * settings.patience // 2
     while True:
         budget = min(budget, settings.max_iterations)
         trees = grow(train, settings, budget)
         stop = stopping_point(rmse_by_iteration(trees, valid), settings.patience)
         if stop.last - stop.best >= settings.patience or budget == settings.max_iterations:
             return first_trees(trees, stop.last), stop
-        budget *= 2
+        budget *= 3
 
 
 def rmse_by_iteration(trees: GBTRegressionModel, rows: DataFrame) -> list[float]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridtide import schemas
 from gridtide.functions.errors import not_negative
-from gridtide.models.encoding import LEVEL, PROFILE_SCHEMA, FeatureEncoder
+from gridtide.models.encoding import GUESS, LEVEL, PROFILE_SCHEMA, FeatureEncoder
 from gridtide.operators.accuracy import PREDICTED
 from gridtide.operators.features import CATEGORICAL_FEATURES, all_present
 from gridtide.session import run_together
@@ -42,7 +42,8 @@ class DemandModel:
     def predict(self, rows: DataFrame, output: str = PREDICTED) -> DataFrame:
         """Add a prediction that is finite and not negative, even where features are missing."""
         scored = self.trees.transform(self.encoder.transform(rows))
-        demand = F.least(F.col("prediction") * F.col(LEVEL), F.lit(sys.float_info.max))
+        ratio = F.col(GUESS) + F.col("prediction")
+        demand = F.least(ratio * F.col(LEVEL), F.lit(sys.float_info.max))
         return scored.select(*rows.columns, not_negative(demand).alias(output))
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -61,6 +62,7 @@ class DemandModel:
             "features": self.features,
             "holiday_effects": self.encoder.holiday_effects,
             "means": self.encoder.means,
+            "guess_weights": self.encoder.guess_weights,
         }
         filesystem.write_note(spark, f"{path}/model.json", json.dumps(description, indent=2))
 

@@ -7,17 +7,24 @@ There can be too many series to index their codes in one place. A code is theref
 series' *profile*, which is learnt from the training rows and kept as a table to be joined.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.operators.features import CATEGORICAL_FEATURES, DEMAND_FEATURES, LAGS
+from gridtide.models import first_guess
+from gridtide.operators.features import CATEGORICAL_FEATURES, DEMAND_FEATURES, LAGS, ROLLING_STDS
 from gridtide.session import materialize, run_together
 
 LEVEL = "level"
+GUESS = "guess"
 VECTOR = "vector"
+TYPICAL = "typical_demand"
+HOLIDAY_EFFECT = "holiday_effect"
+
+# Calendar numbers whose values are names rather than amounts.
+CYCLES = {"dayofweek": range(7), "month": range(1, 13)}
 
 # Where the level is taken from, best source first.
 LEVEL_SOURCES = ["demand_roll_mean_28", "demand_roll_mean_7", *LAGS, "mean_demand"]
@@ -45,6 +52,7 @@ class FeatureEncoder:
     profiles: DataFrame
     holiday_effects: dict[str, float]
     means: dict[str, float]
+    guess_weights: dict[str, float]
 
     @classmethod
     def fit(cls, rows: DataFrame, features: list[str]) -> "FeatureEncoder":
@@ -56,34 +64,55 @@ class FeatureEncoder:
             lambda: holiday_effects(rows) if "holiday_name" in features else {},
             lambda: rows.agg(*(F.avg(name).alias(name) for name in averaged)).first().asDict(),
         )
-        return cls(features, *learnt)
+        draft = cls(features, *learnt, guess_weights={})
+        weights = first_guess.fit(draft._looked_up(rows), draft._terms(), f"demand_mwh / {LEVEL}")
+        return replace(draft, guess_weights=weights)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``level`` and ``vector``.
+        """Add ``level``, the first ``guess`` at demand over level, and the trees' ``vector``."""
+        inputs = ", ".join({**self._ratios(), **self._context()}.values())
+        return self._looked_up(rows).select(
+            *rows.columns,
+            LEVEL,
+            first_guess.estimate(self._terms(), self.guess_weights).alias(GUESS),
+            array_to_vector(F.expr(f"array({inputs})")).alias(VECTOR),
+        )
 
-        Whatever is missing or unseen is taken as unremarkable: a demand figure as equal to the
-        level, any other number as its training mean.
-        """
+    def _looked_up(self, rows: DataFrame) -> DataFrame:
+        """The rows with their level and with what is known of their two categories."""
         recent = f"coalesce({', '.join(LEVEL_SOURCES)}, {self.means['demand_mwh']!r}D)"
-        level = f"greatest(abs({recent}), {MIN_LEVEL_SHARE}D * abs(mean_demand), 1D)"
         responses = [f"per_{name} * {name}" for name in PROFILE_PENALTIES if name in self.features]
-        typical = " + ".join(["base_demand", *responses])
-        inputs = [
-            *(F.expr(f"coalesce(({mwh}) / {LEVEL}, 1D)") for mwh in (*DEMAND_FEATURES, typical)),
-            *(F.expr(f"coalesce({n}, {self.means[n]!r}D)") for n in _unscaled(self.features)),
-        ]
+        known = {
+            LEVEL: F.expr(f"greatest(abs({recent}), {MIN_LEVEL_SHARE}D * abs(mean_demand), 1D)"),
+            TYPICAL: F.expr(" + ".join(["base_demand", *responses])),
+        }
         if self.holiday_effects:
-            inputs.append(self._holiday_effect())
-        return (
-            rows.join(self.profiles, "ba_code", "left")
-            .withColumn(LEVEL, F.expr(level))
-            .select(*rows.columns, LEVEL, array_to_vector(F.array(*inputs)).alias(VECTOR))
-        )
-
-    def _holiday_effect(self) -> Column:
-        names, effects = zip(*self.holiday_effects.items(), strict=True)
-        by_name = F.map_from_arrays(F.lit(list(names)), F.lit(list(effects)))
-        return F.coalesce(F.try_element_at(by_name, F.col("holiday_name")), F.lit(1.0))
+            names, effects = zip(*self.holiday_effects.items(), strict=True)
+            by_name = F.map_from_arrays(F.lit(list(names)), F.lit(list(effects)))
+            known[HOLIDAY_EFFECT] = F.try_element_at(by_name, F.col("holiday_name"))
+        return rows.join(self.profiles, "ba_code", "left").withColumns(known)
+
+    def _ratios(self) -> dict[str, str]:
+        """SQL for each demand figure over the level; a missing one is taken to equal the level."""
+        return {name: f"coalesce({name} / {LEVEL}, 1D)" for name in (*DEMAND_FEATURES, TYPICAL)}
+
+    def _context(self) -> dict[str, str]:
+        """SQL for the other inputs; whatever is missing or unseen is taken to be average."""
+        defaults = {name: self.means[name] for name in _unscaled(self.features)}
+        if self.holiday_effects:
+            defaults[HOLIDAY_EFFECT] = 1.0
+        return {name: f"coalesce({name}, {value!r}D)" for name, value in defaults.items()}
+
+    def _terms(self) -> dict[str, str]:
+        """SQL for the inputs in the form that suits a linear model."""
+        ratios = self._ratios().items()
+        terms = {name: first_guess.clipped(sql) for name, sql in ratios if name not in ROLLING_STDS}
+        for name, sql in self._context().items():
+            if name in CYCLES:
+                terms |= {f"{name}_{n}": f"IF({name} = {n}, 1D, 0D)" for n in CYCLES[name]}
+            else:
+                terms[name] = sql
+        return terms
 
 
 def series_profiles(rows: DataFrame) -> DataFrame:

@@ -101,7 +101,7 @@ def train(split_rows: DataFrame, settings: BoostingSettings = DEFAULT_SETTINGS)
 
     encoder, seen = _prepare(train_rows, n_train)
     held_out = boosting.examples(encoder.transform(valid_rows), n_valid) if n_valid else seen
-    trees, stop = boosting.grow_until_stop(seen, held_out, n_train, settings)
+    trees, stop = boosting.grow_until_stop(seen, held_out, settings)
     model = DemandModel(encoder, boosting.first_trees(trees, stop.best))
     return TrainingRun(model, valid_rows, n_train, n_valid, trees, seen, held_out)
 

@@ -63,7 +63,7 @@ def test_the_kept_model_is_that_of_the_best_iteration(run):
 
 def test_a_budget_that_is_too_small_is_raised(run):
     patient = BoostingSettings(learning_rate=0.01, max_depth=1, max_iterations=11, patience=1)
-    trees, stop = boosting.grow_until_stop(run.train_examples, run.train_examples, 1, patient)
+    trees, stop = boosting.grow_until_stop(run.train_examples, run.train_examples, patient)
     assert (trees.getNumTrees, stop) == (11, StoppingPoint(11, 11))
 
 
