@@ -343,6 +343,13 @@ def stream(call: Call) -> None:
     job(warehouse, *inputs, interval=interval).awaitTermination()
 
 
+@command("--warehouse")
+def list_superseded(call: Call) -> None:
+    """Print the folders that later writes have replaced; no job ever removes them."""
+    for folder in call.warehouse.superseded():
+        print(folder)
+
+
 @command("plan --landing --output")
 def report(call: Call) -> None:
     """Write the result of a ready-made plan as Parquet."""

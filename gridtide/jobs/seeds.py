@@ -1,4 +1,4 @@
-"""The static inputs of the marts, kept as CSV so that people can read and edit them."""
+"""The static inputs of the marts, kept as CSV so that people can read them."""
 
 import datetime as dt
 
@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtide import schemas
 from gridtide.operators import dimensions
 from gridtide.session import run_together
+from gridtide.sources import filesystem
 from gridtide.sources.text_files import read_csv, write_csv
 
-CALENDAR_SEED = "calendar_seed"
-REGISTRY_SEED = "registry_seed"
+CALENDAR_SEED = "calendar"
+REGISTRY_SEED = "registry"
 
 
 def build_seeds(
@@ -19,22 +20,28 @@ def build_seeds(
     start: dt.date = dimensions.CALENDAR_START,
     end: dt.date = dimensions.CALENDAR_END,
 ) -> None:
-    """Write the calendar and the series registry under ``folder``, replacing earlier seeds."""
+    """Write the calendar and the series registry under ``folder``; they replace earlier seeds."""
     spark = registry.sparkSession
-    calendar = dimensions.calendar(spark, start, end)
-    registry = registry.select(*schemas.REGISTRY)
-    run_together(
-        spark,
-        lambda: write_csv(calendar, f"{folder}/{CALENDAR_SEED}", mode="overwrite"),
-        lambda: write_csv(registry, f"{folder}/{REGISTRY_SEED}", mode="overwrite"),
-    )
+    with filesystem.new_write(spark, folder) as seeds:
+        run_together(
+            spark,
+            lambda: write_csv(dimensions.calendar(spark, start, end), f"{seeds}/{CALENDAR_SEED}"),
+            lambda: write_csv(registry.select(*schemas.REGISTRY), f"{seeds}/{REGISTRY_SEED}"),
+        )
 
 
 def read_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """The calendar dimension from its seed."""
-    return read_csv(spark, f"{folder}/{CALENDAR_SEED}", schemas.CALENDAR)
+    return _read_seed(spark, folder, CALENDAR_SEED, schemas.CALENDAR)
 
 
 def read_registry(spark: SparkSession, folder: str) -> DataFrame:
     """The series dimension from its seed, after checking the codes."""
-    return dimensions.series_dimension(read_csv(spark, f"{folder}/{REGISTRY_SEED}", schemas.REGISTRY))
+    return dimensions.series_dimension(_read_seed(spark, folder, REGISTRY_SEED, schemas.REGISTRY))
+
+
+def _read_seed(spark: SparkSession, folder: str, name: str, schema: schemas.Schema) -> DataFrame:
+    seeds = filesystem.latest_write(spark, folder)
+    if seeds is None:
+        raise FileNotFoundError(f"No seeds in {folder}; build them first.")
+    return read_csv(spark, f"{seeds}/{name}", schema)

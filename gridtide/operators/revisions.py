@@ -9,6 +9,7 @@ from gridtide.schemas import DEMAND_KEY
 
 # Of two demand readings the later one wins, then the greater value; null is the lowest value.
 DEMAND_VERSION = ["ingested_at", "value"]
+WEATHER_VERSION = ["ingested_at"]
 
 # Each daily load fetches yesterday and this many days before it again.
 REVISION_WINDOW_DAYS = 14

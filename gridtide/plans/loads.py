@@ -72,7 +72,7 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = data.new_warehouse("weather_raw").weather_raw
     latest = weather_feed.latest_observations(data.parsed_responses())
     batch = materialize(latest.select(*PANEL_KEY, "temp_mean_c", "ingested_at"))
-    actions = materialize(upserts.merge_actions(table.read(), batch, PANEL_KEY))
+    actions = upserts.merge_actions(table.read(), batch, PANEL_KEY)
     table.merge(batch)
     return table.read().join(actions, PANEL_KEY, "left").fillna({"action": "kept"})
 

@@ -2,11 +2,11 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.jobs.bootstrap import import_logs
 from gridtide.operators import facts, splits
-from gridtide.session import new_run_folder
+from gridtide.session import new_run_folder, tune
 from gridtide.sources import demand_feed, weather_feed
 from gridtide.sources.landing import Landing
 from gridtide.sources.warehouse import Warehouse
@@ -18,6 +18,9 @@ TODAY = dt.date(2025, 7, 5)
 class Snapshot(Landing):
     """A landing folder, seen through lazy views of its current state."""
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(tune(spark), folder)
+
     def registry(self) -> DataFrame:
         """The tracked series."""
         return self.read("balancing_authorities")

@@ -1,5 +1,6 @@
-"""Small files and folders on whichever Hadoop file system a path names."""
+"""Small files and numbered output folders on whichever Hadoop file system a path names."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -7,6 +8,9 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+FINISHED = "_FINISHED"
+WRITE_NAME = re.compile(r"([0-9]{8,})-[0-9a-f]{8}")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
@@ -14,10 +18,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """What a folder holds, in order of name; nothing if it is missing."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Store a few lines of metadata, replacing what the file held."""
+    """Store a few lines of metadata in a new file."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
+    stream = file_system.create(location, False)
     try:
         stream.write(bytearray(text, "utf-8"))
     finally:
@@ -37,16 +49,33 @@ def read_note(spark: SparkSession, path: str) -> str | None:
 
 
 @contextmanager
-def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a new folder for one block, and remove it once the block has succeeded.
+def new_write(spark: SparkSession, parent: str, number: int | None = None) -> Iterator[str]:
+    """A fresh folder under ``parent`` that counts as finished once the block has succeeded.
 
-    After a failure the folder stays, because the next run may need its contents.
+    It is numbered after all earlier ones, unless ``number`` is given.
     """
-    path = f"{parent}/{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    yield path
-    file_system.delete(location, True)
+    if number is None:
+        number = 1 + max((found for found, _ in _writes(spark, parent)), default=0)
+    folder = f"{parent}/{number:08d}-{uuid.uuid4().hex[:8]}"
+    yield folder
+    write_note(spark, f"{folder}/{FINISHED}", "")
+
+
+def finished_writes(spark: SparkSession, parent: str, number: int | None = None) -> Iterator[str]:
+    """The folders that ``new_write`` has finished, newest first; all, or those of one number."""
+    for found, folder in sorted(_writes(spark, parent), reverse=True):
+        if number in (None, found) and exists(spark, f"{folder}/{FINISHED}"):
+            yield folder
+
+
+def latest_write(spark: SparkSession, parent: str) -> str | None:
+    """The newest finished folder under ``parent``, if there is one."""
+    return next(finished_writes(spark, parent), None)
+
+
+def _writes(spark: SparkSession, parent: str) -> list[tuple[int, str]]:
+    names = filter(None, map(WRITE_NAME.fullmatch, list_names(spark, parent)))
+    return [(int(name[1]), f"{parent}/{name[0]}") for name in names]
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

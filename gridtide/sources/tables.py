@@ -1,45 +1,38 @@
-"""Plain Parquet tables that jobs can change in place and rerun after a stop.
+"""Parquet tables and logs that a job can be stopped on at any moment and run again.
 
-A dated table is partitioned by month, and a change rewrites only the months it touches. Parquet
-has no transactions, so the new rows are staged in full and noted as pending before they replace
-the old ones. If a run stops while replacing them, readers see the staged rows and the next writer
-finishes the work. A table must have one writer at a time.
+Parquet has no transactions, so no file is ever changed or removed. Each write goes to a new folder,
+which readers ignore until it is marked as finished. A table must have one writer at a time.
 """
 
 import datetime as dt
 import json
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide import schemas
 from gridtide.functions.dates import year_month
 from gridtide.operators import upserts
 from gridtide.operators.periods import between
-from gridtide.session import materialize
+from gridtide.session import materialize, run_together
 from gridtide.sources import filesystem
 
 MONTH = "year_month"
-WRITTEN = "_SUCCESS"
+MONTH_FOLDERS = "_months.json"
 
 # An undated table behaves as if all its rows lay in this one month.
 WHOLE_TABLE = 0
 
 
-@dataclass(frozen=True)
-class _Change:
-    """Staged rows that are to replace ``months``, of which ``emptied`` get no rows."""
-
-    folder: str
-    months: list[int]
-    emptied: list[int]
-
-
 @dataclass(frozen=True)
 class Table:
-    """A folder of Parquet files with a declared schema; a missing folder is an empty table."""
+    """Rows that can be revised, partitioned by month. A missing folder is an empty table.
+
+    A change writes only the months it touches, and notes in which earlier folders the others lie.
+    A DataFrame keeps showing the rows as they were when it was read.
+    """
 
     spark: SparkSession
     path: str
@@ -49,184 +42,148 @@ class Table:
 
     def exists(self) -> bool:
         """Whether a first write of the table has finished."""
-        return self._has(WRITTEN) or self._pending() is not None
+        return filesystem.latest_write(self.spark, self.path) is not None
 
     def read(self, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
         """All rows, or those dated from ``start`` to ``end``; other months are not opened."""
-        rows = self._scan()
-        if start:
-            rows = rows.where(F.col(MONTH) >= _month_of(start))
-        if end:
-            rows = rows.where(F.col(MONTH) <= _month_of(end))
-        return between(rows, start, end, self.date_column).drop(MONTH)
-
-    def read_months(self, months: Sequence[int]) -> DataFrame:
+        rows = self.read_months(_months_between(start, end))
+        return between(rows, start, end, self.date_column)
+
+    def read_months(self, months: Collection[int]) -> DataFrame:
         """The rows of some months, numbered as ``months_of`` numbers them."""
-        return self._scan().where(F.col(MONTH).isin(list(months))).drop(MONTH)
+        wanted = (name for month, name in self._month_folders().items() if month in months)
+        return _read(self.spark, self.schema, (f"{self.path}/{name}" for name in wanted))
 
     def months_of(self, rows: DataFrame) -> list[int]:
         """The partitions in which ``rows`` belong. The calendar bounds their number."""
-        months = self._with_month(rows).select(MONTH).distinct().collect()
-        return sorted(row[MONTH] for row in months)
+        return sorted(month for (month,) in rows.select(self._month).distinct().collect())
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Start the table, empty or from ``rows``, unless it exists."""
         if not self.exists():
-            self.overwrite(self._empty() if rows is None else rows)
+            self.overwrite(schemas.no_rows(self.spark, self.schema) if rows is None else rows)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows``, which must not be read from this table, its whole contents."""
-        self._finish_pending()
-        self._write(rows, "static")
-
-    def overwrite_months(self, rows: DataFrame) -> None:
-        """Replace the months in which ``rows`` lie, unstaged: for rows a rerun can derive again."""
-        self._finish_pending()
-        self._write(rows, "dynamic" if self.exists() else "static")
+        """Make ``rows`` the table's whole contents."""
+        self._write(rows, kept={})
 
-    def append_new(self, batch: DataFrame) -> None:
-        """Log the rows whose key is not logged yet, so that a rerun adds nothing."""
-        self._finish_pending()
-        if not self.exists():
-            self._write(batch, "static")
+    def overwrite_months(self, months: Collection[int], rows: DataFrame) -> None:
+        """Make ``rows``, which must lie in ``months``, the whole contents of those months."""
+        if not months:
+            self.create()
             return
-        self._write(batch.join(self.read(), list(self.keys), "left_anti"), "static", "append")
+        stored = self._month_folders()
+        self._write(rows, kept={m: name for m, name in stored.items() if m not in months})
 
     def merge(self, batch: DataFrame) -> None:
         """Apply ``upserts.merge``, refusing a batch that holds a key twice."""
         batch = materialize(batch)
-        upserts.require_unique(batch, self.keys)
-        self.rewrite(self.months_of(batch), lambda rows: upserts.merge(rows, batch, self.keys))
+        months, _ = run_together(
+            self.spark,
+            lambda: self.months_of(batch),
+            lambda: upserts.require_unique(batch, self.keys),
+        )
+        self.overwrite_months(months, upserts.merge(self.read_months(months), batch, self.keys))
 
     def upsert_latest(self, batch: DataFrame, version: Sequence[str]) -> list[int]:
-        """Apply ``upserts.latest_wins`` and return the months that the batch touched."""
-        batch = materialize(batch)
+        """Apply ``upserts.latest_wins`` and return the months that the batch touched.
+
+        The batch's dates are read once before the batch itself, so it should be cheap to scan.
+        """
         months = self.months_of(batch)
-        self.rewrite(months, lambda rows: upserts.latest_wins(rows, batch, self.keys, version))
+        stored = self.read_months(months)
+        self.overwrite_months(months, upserts.latest_wins(stored, batch, self.keys, version))
         return months
 
     def replace_range(self, batch: DataFrame, start: dt.date, end: dt.date) -> None:
         """Apply ``upserts.replace_range``. An empty batch is taken as a failed run and ignored."""
         batch = materialize(between(batch, start, end, self.date_column))
-        filled = self.months_of(batch)
-        if not filled:
+        if batch.isEmpty():
             return
-        months = [m for m in range(_month_of(start), _month_of(end) + 1) if 1 <= m % 100 <= 12]
-        self.rewrite(
-            months,
-            lambda rows: upserts.replace_range(rows, batch, start, end, self.date_column),
-            may_empty=filled != months,
-        )
-
-    def rewrite(
-        self, months: list[int], change: Callable[[DataFrame], DataFrame], may_empty: bool = False
-    ) -> None:
-        """Replace the rows of ``months`` by ``change`` of them, safely against a stop.
+        months = _months_between(start, end)
+        rows = upserts.replace_range(self.read_months(months), batch, start, end, self.date_column)
+        self.overwrite_months(months, rows)
 
-        Pass ``may_empty`` if the change can leave a month without rows.
-        """
-        self._finish_pending()
-        if not months:
-            self.create()
-        elif not self._stores_any(months):
-            self.overwrite_months(change(self._empty()))
-        else:
-            with filesystem.staging_folder(self.spark, self._staging) as folder:
-                changed = schemas.conform(change(self.read_months(months)), self.schema)
-                changed.write.parquet(folder, mode="append")
-                filled = self.months_of(self._parquet(folder)) if may_empty else months
-                pending = _Change(folder, months, sorted(set(months) - set(filled)))
-                filesystem.write_note(self.spark, self._note, json.dumps(asdict(pending)))
-                self._finish_pending()
+    def superseded(self) -> list[str]:
+        """The month folders that later writes have replaced, which the table no longer needs."""
+        writes = list(filesystem.finished_writes(self.spark, self.path))
+        current = set(self._month_folders().values())
+        names = (name for folder in writes for name in self._months_in(folder).values())
+        return sorted(f"{self.path}/{name}" for name in names if name not in current)
 
     @property
-    def _staging(self) -> str:
-        return f"{self.path}.staging"
+    def _month(self) -> Column:
+        return year_month(F.col(self.date_column)) if self.date_column else F.lit(WHOLE_TABLE)
 
-    @property
-    def _note(self) -> str:
-        return f"{self._staging}/pending.json"
-
-    def _pending(self) -> _Change | None:
-        note = filesystem.read_note(self.spark, self._note) or ""
-        # A note that was cut short belongs to a change that had not begun.
-        return _Change(**json.loads(note)) if note.endswith("]}") else None
-
-    def _finish_pending(self) -> None:
-        pending = self._pending()
-        if pending is None:
-            return
-        self._write(self._parquet(pending.folder), "dynamic")
-        # A dynamic overwrite leaves alone the months for which it gets no rows.
-        for month in pending.emptied:
-            if self._has(f"{MONTH}={month}"):
-                self._empty().write.parquet(f"{self.path}/{MONTH}={month}", mode="overwrite")
-        filesystem.write_note(self.spark, self._note, "")
-
-    def _scan(self) -> DataFrame:
-        if not self._has(WRITTEN):
-            stored = self._with_month(self._empty())
-        elif self.date_column:
-            stored = self._parquet(self.path, {MONTH: "int"})
-        else:
-            stored = self._with_month(self._parquet(self.path))
-        pending = self._pending()
-        if pending is None:
-            return stored
-        staged = self._with_month(self._parquet(pending.folder))
-        return stored.where(~F.col(MONTH).isin(pending.months)).unionByName(staged)
-
-    def _write(self, rows: DataFrame, partitions: str, mode: str = "overwrite") -> None:
-        rows = schemas.conform(rows, self.schema)
+    def _write(self, rows: DataFrame, kept: dict[int, str]) -> None:
+        rows = schemas.conform(rows, self.schema).withColumn(MONTH, self._month)
         # Rebalancing splits a large month over many tasks and gathers a small one into one file.
-        if self.date_column:
-            writer = self._with_month(rows).hint("rebalance", MONTH).write.partitionBy(MONTH)
-        else:
-            writer = rows.hint("rebalance").write
-        writer.option("partitionOverwriteMode", partitions).parquet(self.path, mode=mode)
-        # Not every output committer leaves the marker.
-        if not self._has(WRITTEN):
-            filesystem.write_note(self.spark, f"{self.path}/{WRITTEN}", "")
-
-    def _stores_any(self, months: Sequence[int]) -> bool:
-        if not self.exists():
-            return False
-        return not self.date_column or any(self._has(f"{MONTH}={month}") for month in months)
-
-    def _with_month(self, rows: DataFrame) -> DataFrame:
-        month = year_month(F.col(self.date_column)) if self.date_column else F.lit(WHOLE_TABLE)
-        return rows.withColumn(MONTH, month)
-
-    def _parquet(self, path: str, partition: schemas.Schema | None = None) -> DataFrame:
-        schema = schemas.ddl({**self.schema, **(partition or {})})
-        return self.spark.read.schema(schema).parquet(path)
-
-    def _has(self, name: str) -> bool:
-        return filesystem.exists(self.spark, f"{self.path}/{name}")
-
-    def _empty(self) -> DataFrame:
-        return schemas.no_rows(self.spark, self.schema)
+        rows = rows.hint("rebalance", MONTH) if self.date_column else rows.hint("rebalance")
+        with filesystem.new_write(self.spark, self.path) as folder:
+            rows.write.partitionBy(MONTH).parquet(folder)
+            note = json.dumps({**kept, **self._months_in(folder)}, indent=2, sort_keys=True)
+            filesystem.write_note(self.spark, f"{folder}/{MONTH_FOLDERS}", note)
+
+    def _month_folders(self) -> dict[int, str]:
+        """Where each month lies now, relative to the table's path."""
+        latest = filesystem.latest_write(self.spark, self.path)
+        note = filesystem.read_note(self.spark, f"{latest}/{MONTH_FOLDERS}") if latest else "{}"
+        return {int(month): name for month, name in json.loads(note).items()}
+
+    def _months_in(self, folder: str) -> dict[int, str]:
+        prefix, relative = f"{MONTH}=", folder.removeprefix(f"{self.path}/")
+        return {
+            int(name.removeprefix(prefix)): f"{relative}/{name}"
+            for name in filesystem.list_names(self.spark, folder)
+            if name.startswith(prefix)
+        }
 
 
 @dataclass(frozen=True)
-class BatchLog:
-    """A log that a stream appends to. A batch that is replayed replaces its own partition."""
+class Log:
+    """Rows that are only ever added to. A missing folder is an empty log."""
 
     spark: SparkSession
     path: str
     schema: schemas.Schema
+    keys: Sequence[str] = ()
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one micro-batch."""
-        rows = schemas.conform(rows, self.schema)
-        rows.write.parquet(f"{self.path}/batch_id={batch_id}", mode="overwrite")
+    def exists(self) -> bool:
+        """Whether a first write of the log has finished."""
+        return filesystem.latest_write(self.spark, self.path) is not None
 
     def read(self) -> DataFrame:
-        """The rows of all batches so far."""
-        if not filesystem.exists(self.spark, self.path):
-            return schemas.no_rows(self.spark, self.schema)
-        return self.spark.read.schema(schemas.ddl(self.schema)).parquet(self.path).drop("batch_id")
+        """The rows logged so far."""
+        return _read(self.spark, self.schema, filesystem.finished_writes(self.spark, self.path))
+
+    def create(self, rows: DataFrame) -> None:
+        """Start the log from ``rows``, repeats included, unless it exists."""
+        if not self.exists():
+            self._write(rows)
+
+    def append_new(self, rows: DataFrame) -> None:
+        """Log the rows whose key is not logged yet, so that a rerun adds nothing."""
+        self._write(rows.join(self.read(), list(self.keys), "left_anti").hint("rebalance"))
+
+    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Log a micro-batch of the one stream that feeds this log, unless it is a replay."""
+        if not any(filesystem.finished_writes(self.spark, self.path, batch_id)):
+            self._write(rows, batch_id)
+
+    def _write(self, rows: DataFrame, number: int | None = None) -> None:
+        with filesystem.new_write(self.spark, self.path, number) as folder:
+            schemas.conform(rows, self.schema).write.parquet(folder)
+
+
+def _read(spark: SparkSession, schema: schemas.Schema, folders: Iterable[str]) -> DataFrame:
+    folders = list(folders)
+    if not folders:
+        return schemas.no_rows(spark, schema)
+    return spark.read.schema(schemas.ddl(schema)).parquet(*folders)
 
 
-def _month_of(day: dt.date) -> int:
-    return day.year * 100 + day.month
+def _months_between(start: dt.date | None, end: dt.date | None) -> range:
+    """Numbers that include every month of a date range; ``None`` leaves that side open."""
+    end = end or dt.date.max
+    first = start.year * 100 + start.month if start else WHOLE_TABLE
+    return range(first, end.year * 100 + end.month + 1)

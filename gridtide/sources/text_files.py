@@ -24,9 +24,9 @@ CSV_READ_OPTIONS = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
-    """Write a folder of CSV files. Sorted rows stay sorted across the files, by file name."""
-    rows.write.mode(mode).options(**CSV_DIALECT).csv(path)
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write a new folder of CSV files. Sorted rows stay sorted across the files, by file name."""
+    rows.write.options(**CSV_DIALECT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:

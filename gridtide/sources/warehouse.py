@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from gridtide import schemas
 from gridtide.operators.features import DEMAND_FEATURES
 from gridtide.schemas import DEMAND_KEY, PANEL_KEY
-from gridtide.sources.tables import BatchLog, Table
+from gridtide.sources.tables import Log, Table
 
 _HISTORY_COLUMNS = dict.fromkeys(DEMAND_FEATURES, "double")
 STORED_FEATURES = {"date": "date", "ba_code": "string", "demand_mwh": "double", **_HISTORY_COLUMNS}
@@ -26,24 +26,29 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        table = self._table
+        table, log = self._table, self._log
 
+        # What the feeds delivered.
         self.demand_raw = table("demand_raw", schemas.DEMAND_READINGS, DEMAND_KEY, "period")
         self.weather_raw = table("weather_raw", schemas.WEATHER_READINGS, PANEL_KEY, "date")
         self.weather_forecasts = table(
             "weather_forecasts", schemas.WEATHER_FORECASTS, ["request_id", "position"], "date"
         )
-        self.quarantine = table(
+
+        # What was set aside.
+        self.quarantine = log(
             "quarantine", schemas.QUARANTINE, ["feed", "request_id", "page_offset", "fetched_at"]
         )
         self.incomplete_requests = table("incomplete_requests", schemas.REQUEST_STATUS)
-        self.rejected_scoring_requests = table(
+        self.late_readings = log("late_readings", schemas.DEMAND_READINGS)
+        self.rejected_scoring_requests = log(
             "rejected_scoring_requests", schemas.REJECTED_SCORING_REQUESTS, ["request_id"]
         )
-        self.unknown_series_requests = table(
+        self.unknown_series_requests = log(
             "unknown_series_requests", schemas.UNKNOWN_SERIES_REQUESTS, ["request_id"]
         )
 
+        # The marts.
         self.dim_balancing_authority = table("dim_balancing_authority", schemas.REGISTRY)
         self.dim_calendar = table("dim_calendar", schemas.CALENDAR)
         self.fct_demand = table("fct_demand", schemas.DEMAND_FACT, PANEL_KEY, "date")
@@ -54,24 +59,22 @@ class Warehouse:
             "agg_prediction_accuracy_daily", schemas.DAILY_ACCURACY, ["date"]
         )
 
+        # What the incremental jobs and the streams maintain.
         self.scored_actuals = table("scored_actuals", schemas.DEMAND_READINGS, DEMAND_KEY, "period")
         self.demand_features = table("demand_features", STORED_FEATURES, PANEL_KEY, "date")
         self.series_tails = table("series_tails", SERIES_TAILS, PANEL_KEY)
         self.next_day_features = table("next_day_features", NEXT_DAY_FEATURES, ["ba_code"])
 
+        # The model's output and history.
         self.prediction_log = table("prediction_log", schemas.PREDICTIONS, PANEL_KEY, "date")
-        self.prediction_runs = table("prediction_runs", schemas.PREDICTION_RUNS, ["day"])
-        self.model_runs = table("model_runs", schemas.MODEL_RUNS, ["trained_at"])
-        self.model_releases = table("model_releases", schemas.MODEL_RELEASES, ["released_at"])
-        self.model_monitoring = table(
+        self.prediction_runs = log("prediction_runs", schemas.PREDICTION_RUNS, ["day"])
+        self.scored_instances = log("scored_instances", schemas.SCORED_INSTANCES)
+        self.model_runs = log("model_runs", schemas.MODEL_RUNS, ["trained_at"])
+        self.model_releases = log("model_releases", schemas.MODEL_RELEASES, ["released_at"])
+        self.model_monitoring = log(
             "model_monitoring", schemas.DRIFT_CHECKS, ["checked_at", "feature"]
         )
 
-        self.late_readings = BatchLog(spark, self.path("late_readings"), schemas.DEMAND_READINGS)
-        self.scored_instances = BatchLog(
-            spark, self.path("scored_instances"), schemas.SCORED_INSTANCES
-        )
-
     @property
     def marts(self) -> dict[str, Table]:
         """The star schema that reports read, by table name."""
@@ -92,6 +95,11 @@ class Warehouse:
         """A location under the root."""
         return "/".join((self.root, *parts))
 
+    def superseded(self) -> list[str]:
+        """The folders that no table needs any more, for a retention policy to act on."""
+        tables = (found for found in vars(self).values() if isinstance(found, Table))
+        return [folder for table in tables for folder in table.superseded()]
+
     def _table(
         self,
         name: str,
@@ -100,3 +108,6 @@ class Warehouse:
         date_column: str | None = None,
     ) -> Table:
         return Table(self.spark, self.path(name), schema, keys, date_column)
+
+    def _log(self, name: str, schema: schemas.Schema, keys: Sequence[str] = ()) -> Log:
+        return Log(self.spark, self.path(name), schema, keys)

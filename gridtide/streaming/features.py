@@ -8,7 +8,6 @@ from gridtide.operators import next_day, upserts
 from gridtide.operators.facts import versioned_panel
 from gridtide.operators.features import REACH
 from gridtide.schemas import PANEL_KEY
-from gridtide.sources.tables import WHOLE_TABLE
 from gridtide.sources.warehouse import Warehouse
 from gridtide.streaming.batches import for_each_batch
 
@@ -26,13 +25,9 @@ def refresh_next_day_features(
         arrived = versioned_panel(batch).select(
             *PANEL_KEY, "demand_mwh.ingested_at", F.col("demand_mwh.value").alias("demand_mwh")
         )
-
-        def advance(stored: DataFrame) -> DataFrame:
-            newest = next_day.last_rows(arrived, REACH)
-            days = upserts.latest_wins(stored, newest, PANEL_KEY, ["ingested_at", "demand_mwh"])
-            return next_day.last_rows(days, REACH)
-
-        warehouse.series_tails.rewrite([WHOLE_TABLE], advance)
+        stored, newest = warehouse.series_tails.read(), next_day.last_rows(arrived, REACH)
+        days = upserts.latest_wins(stored, newest, PANEL_KEY, ["ingested_at", "demand_mwh"])
+        warehouse.series_tails.overwrite(next_day.last_rows(days, REACH))
         tails = next_day.series_tails(warehouse.series_tails.read())
         warehouse.next_day_features.overwrite(
             tails.withColumns({"date": F.date_add("last_date", 1), **next_day.tail_features()})

@@ -21,11 +21,10 @@ def upsert_revisions(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         timely = revisions.is_timely(window_days)
-        latest = revisions.current_demand(batch.where(timely))
         run_together(
             warehouse.spark,
-            lambda: warehouse.demand_raw.upsert_latest(latest, DEMAND_VERSION),
-            lambda: warehouse.late_readings.write(batch.where(~timely), batch_id),
+            lambda: warehouse.demand_raw.upsert_latest(batch.where(timely), DEMAND_VERSION),
+            lambda: warehouse.late_readings.append_batch(batch.where(~timely), batch_id),
         )
 
     return for_each_batch(warehouse, "revisions", readings, apply, interval)
@@ -41,7 +40,7 @@ def ingest_pages(
         latest = facets.latest_kept_readings(demand_feed.entries(parsed), registry)
         run_together(
             warehouse.spark,
-            lambda: warehouse.demand_raw.upsert_latest(latest, DEMAND_VERSION),
+            lambda: warehouse.demand_raw.upsert_latest(materialize(latest), DEMAND_VERSION),
             lambda: warehouse.quarantine.append_new(demand_feed.rejects(parsed)),
         )
 

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from gridtide.functions.dates import date_literal, year_month
 from gridtide.operators import accuracy, facts
 from gridtide.operators.periods import date_bounds
-from gridtide.operators.revisions import DEMAND_VERSION, current_demand, current_weather
-from gridtide.session import materialize, run_together
+from gridtide.operators.revisions import DEMAND_VERSION, WEATHER_VERSION
+from gridtide.session import run_together
 from gridtide.sources.warehouse import Warehouse
 from gridtide.streaming.batches import for_each_batch
 
@@ -25,17 +25,14 @@ def refresh_fact(
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         is_demand = F.col("respondent").isNotNull()
-        new_demand = current_demand(batch.where(is_demand))
-        new_weather = current_weather(batch.where(~is_demand))
         demand_months, weather_months = run_together(
             warehouse.spark,
-            lambda: demand_raw.upsert_latest(new_demand, DEMAND_VERSION),
-            lambda: weather_raw.upsert_latest(new_weather, ["ingested_at"]),
+            lambda: demand_raw.upsert_latest(batch.where(is_demand), DEMAND_VERSION),
+            lambda: weather_raw.upsert_latest(batch.where(~is_demand), WEATHER_VERSION),
         )
         months = sorted({*demand_months, *weather_months})
-        warehouse.fct_demand.overwrite_months(
-            facts.demand_fact(demand_raw.read_months(months), weather_raw.read_months(months))
-        )
+        fact = facts.demand_fact(demand_raw.read_months(months), weather_raw.read_months(months))
+        warehouse.fct_demand.overwrite_months(months, fact)
 
     readings = demand.unionByName(weather, allowMissingColumns=True)
     return for_each_batch(warehouse, "fact", readings, apply, interval)
@@ -46,17 +43,16 @@ def refresh_accuracy(
 ) -> StreamingQuery:
     """Score a fixed set of predictions as their actuals arrive, and again when those are revised."""
     actuals = warehouse.scored_actuals
+    scored, daily = warehouse.fct_prediction_accuracy, warehouse.agg_prediction_accuracy_daily
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        months = actuals.upsert_latest(current_demand(batch), DEMAND_VERSION)
-        affected = predictions.where(year_month(F.col("date")).isin(months))
+        months = actuals.upsert_latest(batch, DEMAND_VERSION)
+        touched = year_month(F.col("date")).isin(months)
+        affected = predictions.where(touched)
         panel = facts.demand_panel(actuals.read_months(months))
-        scored = materialize(accuracy.prediction_errors(affected, panel))
-        run_together(
-            warehouse.spark,
-            lambda: warehouse.fct_prediction_accuracy.overwrite_months(scored),
-            lambda: warehouse.agg_prediction_accuracy_daily.merge(accuracy.daily_accuracy(scored)),
-        )
+        scored.overwrite_months(months, accuracy.prediction_errors(affected, panel))
+        pooled = accuracy.daily_accuracy(scored.read_months(months))
+        daily.overwrite(daily.read().where(~touched).unionByName(pooled))
 
     predicted = F.col("period").between(*map(date_literal, date_bounds(predictions)))
     return for_each_batch(warehouse, "accuracy", readings.where(predicted), apply, interval)

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridtide.models.demand_model import DemandModel
 from gridtide.models.forecasts import score_instances
-from gridtide.session import materialize
+from gridtide.session import materialize, run_together
 from gridtide.sources import scoring_feed
 from gridtide.sources.warehouse import Warehouse
 from gridtide.streaming.batches import for_each_batch
@@ -19,8 +19,12 @@ def score_requests(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         parsed = materialize(batch)
-        warehouse.rejected_scoring_requests.append_new(scoring_feed.rejects(parsed))
-        warehouse.scored_instances.write(score_instances(model, parsed), batch_id)
+        scored, rejected = score_instances(model, parsed), scoring_feed.rejects(parsed)
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.scored_instances.append_batch(scored, batch_id),
+            lambda: warehouse.rejected_scoring_requests.append_new(rejected),
+        )
 
     parsed_requests = scoring_feed.parse_requests(requests)
     return for_each_batch(warehouse, "scoring", parsed_requests, apply, interval)

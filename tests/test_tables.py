@@ -1,9 +1,11 @@
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from gridtide.operators.upserts import DuplicateKeyError
-from gridtide.sources.tables import Table
+from gridtide.sources import filesystem
+from gridtide.sources.tables import Log, Table
 from tests.builders import day, frame, tuples
 
 SCHEMA = {"date": "date", "code": "string", "value": "double", "version": "int"}
@@ -25,6 +27,30 @@ def table(spark, tmp_path):
     return table
 
 
+@pytest.fixture
+def log(spark, tmp_path):
+    return Log(spark, str(tmp_path / "log"), SCHEMA, ["date", "code"])
+
+
+@pytest.fixture
+def stopped(monkeypatch):
+    """A block in which a write stops after storing its rows, just before it would finish."""
+    write_note = filesystem.write_note
+
+    def stop_at_the_marker(spark, path, text):
+        if path.endswith(filesystem.FINISHED):
+            raise InterruptedError
+        write_note(spark, path, text)
+
+    @contextmanager
+    def block():
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(filesystem, "write_note", stop_at_the_marker)
+            yield
+
+    return block
+
+
 def files(table, pattern="**/*.parquet"):
     return set(Path(table.path).glob(pattern))
 
@@ -49,10 +75,10 @@ def test_a_merged_batch_wins_even_if_null_and_older(any_table):
 
 
 def test_a_merge_changes_only_the_columns_and_months_of_its_batch(table):
-    february = files(table, "*202402/*.parquet")
+    february = files(table, "*/*202402/*.parquet")
     table.merge(frame(SCHEMA, [(JANUARY, "A", None), (MARCH, "B", 7)]).drop("version"))
     assert tuples(table.read()) == [(JANUARY, "A", None, 2), *STORED[1:], (MARCH, "B", 7, None)]
-    assert february and february == files(table, "*202402/*.parquet")
+    assert february and february == files(table, "*/*202402/*.parquet")
 
 
 def test_a_batch_with_a_key_twice_is_refused(table):
@@ -82,24 +108,49 @@ def test_replacing_a_range_clears_months_that_the_batch_lacks(table):
         assert tuples(table.read()) == [STORED[0], *batch, STORED[2]]
 
 
-def test_appending_skips_keys_that_are_logged(any_table):
+def test_appending_skips_keys_that_are_logged(log):
+    log.create(frame(SCHEMA, STORED))
     for _ in range(2):
-        any_table.append_new(frame(SCHEMA, [(MARCH, "A", 9, 9), (MARCH, "B", 4, 1)]))
-    assert tuples(any_table.read()) == [*STORED, (MARCH, "B", 4, 1)]
+        log.append_new(frame(SCHEMA, [(MARCH, "A", 9, 9), (MARCH, "B", 4, 1)]))
+    assert tuples(log.read()) == [*STORED, (MARCH, "B", 4, 1)]
 
 
-def test_a_stop_while_replacing_files_loses_nothing(any_table, monkeypatch):
-    def lose_january_and_stop(table, *_):
-        place = f"{table.path}/year_month=202401" if table.date_column else table.path
-        frame(SCHEMA).write.parquet(place, mode="overwrite")
-        raise InterruptedError
+def test_a_batch_is_logged_once_whether_it_was_cut_short_or_replayed(log, stopped):
+    repeated = frame(SCHEMA, STORED[:1] * 2)
+    with stopped():
+        log.append_batch(repeated, batch_id=0)
+    assert (log.exists(), tuples(log.read())) == (False, [])
+    for batch_id in (0, 0, 1):
+        log.append_batch(repeated, batch_id)
+    assert tuples(log.read()) == STORED[:1] * 4
 
+
+def test_a_stopped_change_is_invisible_and_its_rerun_loses_nothing(any_table, stopped):
     first, second = (JANUARY, "B", 8, 1), (MARCH, "B", 9, 1)
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "_write", lose_january_and_stop)
-        any_table.merge(frame(SCHEMA, [first]))
-    assert tuples(any_table.read()) == sorted([*STORED, first])
-
-    any_table.merge(frame(SCHEMA, [second]))
-    plain_parquet = any_table.spark.read.parquet(any_table.path)
-    assert tuples(plain_parquet, *SCHEMA) == sorted([*STORED, first, second])
+    for change in (any_table.merge, any_table.overwrite):
+        with stopped():
+            change(frame(SCHEMA, [first]))
+        assert tuples(any_table.read()) == STORED
+
+    for row in (first, second):
+        any_table.merge(frame(SCHEMA, [row]))
+    assert tuples(any_table.read()) == sorted([*STORED, first, second])
+
+
+def test_a_reader_is_not_disturbed_by_a_later_write(any_table):
+    before, files_before = any_table.read(), files(any_table)
+    any_table.overwrite(before.where("value > 1"))
+    assert (tuples(before), tuples(any_table.read())) == (STORED, STORED[1:])
+    assert files_before < files(any_table)
+
+
+def test_only_replaced_months_are_reported_as_superseded(table):
+    (january,) = files(table, "*/*202401")
+    assert table.superseded() == []
+    table.merge(frame(SCHEMA, [(JANUARY, "B", 8, 1)]))
+    assert table.superseded() == [str(january)]
+
+
+def test_a_date_range_opens_only_its_months(table):
+    (opened,) = table.read(day(35), day(45)).inputFiles()
+    assert "202402" in opened
