@@ -175,8 +175,8 @@ def ingest_forecasts(call: Call) -> None:
 
 @command("--warehouse --from-landing")
 def build_marts(call: Call) -> None:
-    """Write the five marts anew."""
-    inputs = None
+    """Write every month of the five marts anew."""
+    inputs = marts.MartInputs.stored(call.warehouse)
     if call.options.from_landing:
         landing = Landing(call.spark, call.options.from_landing)
         bootstrap.import_logs(call.warehouse, landing, only=["seeds"])

@@ -40,8 +40,13 @@ def read_registry(spark: SparkSession, folder: str) -> DataFrame:
     return dimensions.series_dimension(_read_seed(spark, folder, REGISTRY_SEED, schemas.REGISTRY))
 
 
-def _read_seed(spark: SparkSession, folder: str, name: str, schema: schemas.Schema) -> DataFrame:
-    seeds = filesystem.latest_write(spark, folder)
-    if seeds is None:
+def current_version(spark: SparkSession, folder: str) -> str:
+    """The name of the subfolder that holds the seeds now in force."""
+    write = filesystem.latest_write(spark, folder)
+    if write is None:
         raise FileNotFoundError(f"No seeds in {folder}; build them first.")
-    return read_csv(spark, f"{seeds}/{name}", schema)
+    return write.removeprefix(f"{folder}/")
+
+
+def _read_seed(spark: SparkSession, folder: str, name: str, schema: schemas.Schema) -> DataFrame:
+    return read_csv(spark, f"{folder}/{current_version(spark, folder)}/{name}", schema)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridtide.models import first_guess
 from gridtide.operators.features import CATEGORICAL_FEATURES, DEMAND_FEATURES, LAGS, ROLLING_STDS
-from gridtide.session import materialize, run_together
+from gridtide.session import materialize_sized, run_together
 
 LEVEL = "level"
 GUESS = "guess"
@@ -60,7 +60,7 @@ class FeatureEncoder:
         averaged = ["demand_mwh", *_unscaled(features)]
         learnt = run_together(
             rows.sparkSession,
-            lambda: materialize(series_profiles(rows)),
+            lambda: materialize_sized(series_profiles(rows)),
             lambda: holiday_effects(rows) if "holiday_name" in features else {},
             lambda: rows.agg(*(F.avg(name).alias(name) for name in averaged)).first().asDict(),
         )

@@ -47,6 +47,13 @@ def demand_panel(readings: DataFrame) -> DataFrame:
     return versioned_panel(readings).select(*PANEL_KEY, *values)
 
 
+def pivot_measures(current: DataFrame) -> DataFrame:
+    """``demand_panel`` for readings that are already unique by key, which takes no sort."""
+    key = F.col("period").alias("date"), F.col("respondent").alias("ba_code")
+    values = {name: F.when(F.col("type") == code, F.col("value")) for name, code in MEASURES.items()}
+    return current.groupBy(*key).agg(*(F.max(value).alias(name) for name, value in values.items()))
+
+
 def measured_demand(readings: DataFrame) -> DataFrame:
     """The panel rows that have a demand. Other types of reading are dropped at the scan."""
     panel = demand_panel(readings.where(F.col("type") == schemas.DEMAND_TYPE))
@@ -65,8 +72,14 @@ def demand_fact(
 
     Both panels leave their aggregation partitioned by the join key, so the join adds no shuffle.
     """
-    joined = demand_panel(demand_readings).join(weather_panel(weather_readings), PANEL_KEY, "left")
-    return with_calendar(joined, calendar)
+    return _with_context(demand_panel(demand_readings), current_weather(weather_readings), calendar)
+
+
+def fact_from_current(
+    demand: DataFrame, weather: DataFrame, calendar: DataFrame | None = None
+) -> DataFrame:
+    """``demand_fact`` for merged tables, which hold only the current reading of each key."""
+    return _with_context(pivot_measures(demand), weather, calendar)
 
 
 def revised(new_version: Column, stored_value: Column) -> Column:
@@ -96,3 +109,8 @@ def fact_changes(
         .withColumn("action", F.when(stored.isNull(), "inserted").otherwise("updated"))
         .select(*PANEL_KEY, *values, "action")
     )
+
+
+def _with_context(panel: DataFrame, weather: DataFrame, calendar: DataFrame | None) -> DataFrame:
+    temperatures = weather.select(*PANEL_KEY, *TEMPERATURES)
+    return with_calendar(panel.join(temperatures, PANEL_KEY, "left"), calendar)

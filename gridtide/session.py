@@ -18,8 +18,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 TUNING = {
     # Split a hot join partition even when that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Readings compress to a few bytes each, so even a small file is worth several tasks.
-    "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # Readings compress to a few bytes each, so even a few megabytes are worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 SESSION_DEFAULTS = {
@@ -86,6 +87,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_sized(rows: DataFrame) -> DataFrame:
+    """``materialize`` as Parquet, from whose true size Spark can choose how to join the rows."""
+    folder = new_run_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order."""
     inherit = inheritable_thread_target(spark)

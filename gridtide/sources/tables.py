@@ -6,8 +6,8 @@ which readers ignore until it is marked as finished. A table must have one write
 
 import datetime as dt
 import json
-from collections.abc import Collection, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +20,20 @@ from gridtide.session import materialize, run_together
 from gridtide.sources import filesystem
 
 MONTH = "year_month"
-MONTH_FOLDERS = "_months.json"
+CONTENTS = "_contents.json"
 
 # An undated table behaves as if all its rows lay in this one month.
 WHOLE_TABLE = 0
 
 
+@dataclass(frozen=True)
+class StoredMonth:
+    """Where a month lies within its table, and which source data it was derived from, if any."""
+
+    folder: str
+    derived_from: str | None = None
+
+
 @dataclass(frozen=True)
 class Table:
     """Rows that can be revised, partitioned by month. A missing folder is an empty table.
@@ -46,18 +54,9 @@ class Table:
 
     def read(self, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
         """All rows, or those dated from ``start`` to ``end``; other months are not opened."""
-        rows = self.read_months(_months_between(start, end))
+        rows = self._read_months(_months_between(start, end))
         return between(rows, start, end, self.date_column)
 
-    def read_months(self, months: Collection[int]) -> DataFrame:
-        """The rows of some months, numbered as ``months_of`` numbers them."""
-        wanted = (name for month, name in self._month_folders().items() if month in months)
-        return _read(self.spark, self.schema, (f"{self.path}/{name}" for name in wanted))
-
-    def months_of(self, rows: DataFrame) -> list[int]:
-        """The partitions in which ``rows`` belong. The calendar bounds their number."""
-        return sorted(month for (month,) in rows.select(self._month).distinct().collect())
-
     def create(self, rows: DataFrame | None = None) -> None:
         """Start the table, empty or from ``rows``, unless it exists."""
         if not self.exists():
@@ -67,74 +66,101 @@ class Table:
         """Make ``rows`` the table's whole contents."""
         self._write(rows, kept={})
 
-    def overwrite_months(self, months: Collection[int], rows: DataFrame) -> None:
-        """Make ``rows``, which must lie in ``months``, the whole contents of those months."""
-        if not months:
-            self.create()
-            return
-        stored = self._month_folders()
-        self._write(rows, kept={m: name for m, name in stored.items() if m not in months})
-
     def merge(self, batch: DataFrame) -> None:
         """Apply ``upserts.merge``, refusing a batch that holds a key twice."""
         batch = materialize(batch)
         months, _ = run_together(
             self.spark,
-            lambda: self.months_of(batch),
+            lambda: self._months_of(batch),
             lambda: upserts.require_unique(batch, self.keys),
         )
-        self.overwrite_months(months, upserts.merge(self.read_months(months), batch, self.keys))
+        self._rewrite(months, lambda stored: upserts.merge(stored, batch, self.keys))
 
-    def upsert_latest(self, batch: DataFrame, version: Sequence[str]) -> list[int]:
-        """Apply ``upserts.latest_wins`` and return the months that the batch touched.
-
-        The batch's dates are read once before the batch itself, so it should be cheap to scan.
-        """
-        months = self.months_of(batch)
-        stored = self.read_months(months)
-        self.overwrite_months(months, upserts.latest_wins(stored, batch, self.keys, version))
-        return months
+    def upsert_latest(self, batch: DataFrame, version: Sequence[str]) -> None:
+        """Apply ``upserts.latest_wins``. The batch is read twice, first for its dates alone."""
+        months = self._months_of(batch)
+        self._rewrite(months, lambda stored: upserts.latest_wins(stored, batch, self.keys, version))
 
     def replace_range(self, batch: DataFrame, start: dt.date, end: dt.date) -> None:
         """Apply ``upserts.replace_range``. An empty batch is taken as a failed run and ignored."""
         batch = materialize(between(batch, start, end, self.date_column))
-        if batch.isEmpty():
-            return
-        months = _months_between(start, end)
-        rows = upserts.replace_range(self.read_months(months), batch, start, end, self.date_column)
-        self.overwrite_months(months, rows)
+        if not batch.isEmpty():
+            self._rewrite(
+                _months_between(start, end),
+                lambda stored: upserts.replace_range(stored, batch, start, end, self.date_column),
+            )
+
+    def derive(
+        self, sources: Sequence["Table"], compute: Callable[..., DataFrame], context: str = ""
+    ) -> None:
+        """Make the table ``compute`` of the sources' rows, skipping months that are up to date.
+
+        A month's rows must follow from the same month of the sources, and need rows in the first
+        source. ``context`` names whatever else they depend on.
+        """
+        inputs = [source._contents() for source in sources]
+        origins = {
+            month: " ".join([context, *(found[month].folder for found in inputs if month in found)])
+            for month in inputs[0]
+        }
+        stored = self._contents()
+        kept = {m: stored[m] for m in stored.keys() & origins if stored[m].derived_from == origins[m]}
+        stale = origins.keys() - kept
+        if stale or kept != stored or not self.exists():
+            self._write(compute(*(source._read_months(stale) for source in sources)), kept, origins)
 
     def superseded(self) -> list[str]:
         """The month folders that later writes have replaced, which the table no longer needs."""
         writes = list(filesystem.finished_writes(self.spark, self.path))
-        current = set(self._month_folders().values())
-        names = (name for folder in writes for name in self._months_in(folder).values())
-        return sorted(f"{self.path}/{name}" for name in names if name not in current)
+        current = {month.folder for month in self._contents().values()}
+        folders = (folder for write in writes for folder in self._month_folders(write).values())
+        return sorted(f"{self.path}/{folder}" for folder in folders if folder not in current)
 
     @property
     def _month(self) -> Column:
         return year_month(F.col(self.date_column)) if self.date_column else F.lit(WHOLE_TABLE)
 
-    def _write(self, rows: DataFrame, kept: dict[int, str]) -> None:
+    def _months_of(self, rows: DataFrame) -> set[int]:
+        """The partitions in which ``rows`` belong. The calendar bounds their number."""
+        return {month for (month,) in rows.select(self._month).distinct().collect()}
+
+    def _read_months(self, months: Collection[int]) -> DataFrame:
+        wanted = (found.folder for month, found in self._contents().items() if month in months)
+        return _read(self.spark, self.schema, (f"{self.path}/{folder}" for folder in wanted))
+
+    def _rewrite(self, months: Collection[int], change: Callable[[DataFrame], DataFrame]) -> None:
+        if months or not self.exists():
+            kept = {m: found for m, found in self._contents().items() if m not in months}
+            self._write(change(self._read_months(months)), kept)
+
+    def _write(
+        self, rows: DataFrame, kept: dict[int, StoredMonth], origins: dict[int, str] | None = None
+    ) -> None:
         rows = schemas.conform(rows, self.schema).withColumn(MONTH, self._month)
         # Rebalancing splits a large month over many tasks and gathers a small one into one file.
         rows = rows.hint("rebalance", MONTH) if self.date_column else rows.hint("rebalance")
-        with filesystem.new_write(self.spark, self.path) as folder:
-            rows.write.partitionBy(MONTH).parquet(folder)
-            note = json.dumps({**kept, **self._months_in(folder)}, indent=2, sort_keys=True)
-            filesystem.write_note(self.spark, f"{folder}/{MONTH_FOLDERS}", note)
-
-    def _month_folders(self) -> dict[int, str]:
-        """Where each month lies now, relative to the table's path."""
-        latest = filesystem.latest_write(self.spark, self.path)
-        note = filesystem.read_note(self.spark, f"{latest}/{MONTH_FOLDERS}") if latest else "{}"
-        return {int(month): name for month, name in json.loads(note).items()}
-
-    def _months_in(self, folder: str) -> dict[int, str]:
-        prefix, relative = f"{MONTH}=", folder.removeprefix(f"{self.path}/")
+        with filesystem.new_write(self.spark, self.path) as write:
+            rows.write.partitionBy(MONTH).parquet(write)
+            written = {
+                month: StoredMonth(folder, origins[month] if origins else None)
+                for month, folder in self._month_folders(write).items()
+            }
+            months = {month: asdict(found) for month, found in sorted((kept | written).items())}
+            note = json.dumps({"schema": schemas.ddl(self.schema), "months": months}, indent=2)
+            filesystem.write_note(self.spark, f"{write}/{CONTENTS}", note)
+
+    def _contents(self) -> dict[int, StoredMonth]:
+        write = filesystem.latest_write(self.spark, self.path)
+        if write is None:
+            return {}
+        months = json.loads(filesystem.read_note(self.spark, f"{write}/{CONTENTS}"))["months"]
+        return {int(month): StoredMonth(**found) for month, found in months.items()}
+
+    def _month_folders(self, write: str) -> dict[int, str]:
+        prefix, relative = f"{MONTH}=", write.removeprefix(f"{self.path}/")
         return {
             int(name.removeprefix(prefix)): f"{relative}/{name}"
-            for name in filesystem.list_names(self.spark, folder)
+            for name in filesystem.list_names(self.spark, write)
             if name.startswith(prefix)
         }
 

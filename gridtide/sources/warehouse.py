@@ -56,7 +56,7 @@ class Warehouse:
             "fct_prediction_accuracy", schemas.PREDICTION_ACCURACY, date_column="date"
         )
         self.agg_prediction_accuracy_daily = table(
-            "agg_prediction_accuracy_daily", schemas.DAILY_ACCURACY, ["date"]
+            "agg_prediction_accuracy_daily", schemas.DAILY_ACCURACY, date_column="date"
         )
 
         # What the incremental jobs and the streams maintain.

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridtide.functions.dates import date_literal, year_month
+from gridtide.functions.dates import date_literal
 from gridtide.operators import accuracy, facts
-from gridtide.operators.periods import date_bounds
+from gridtide.operators.periods import date_bounds, within_dates_of
 from gridtide.operators.revisions import DEMAND_VERSION, WEATHER_VERSION
 from gridtide.session import run_together
 from gridtide.sources.warehouse import Warehouse
@@ -25,14 +25,12 @@ def refresh_fact(
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         is_demand = F.col("respondent").isNotNull()
-        demand_months, weather_months = run_together(
+        run_together(
             warehouse.spark,
             lambda: demand_raw.upsert_latest(batch.where(is_demand), DEMAND_VERSION),
             lambda: weather_raw.upsert_latest(batch.where(~is_demand), WEATHER_VERSION),
         )
-        months = sorted({*demand_months, *weather_months})
-        fact = facts.demand_fact(demand_raw.read_months(months), weather_raw.read_months(months))
-        warehouse.fct_demand.overwrite_months(months, fact)
+        warehouse.fct_demand.derive([demand_raw, weather_raw], facts.fact_from_current)
 
     readings = demand.unionByName(weather, allowMissingColumns=True)
     return for_each_batch(warehouse, "fact", readings, apply, interval)
@@ -41,18 +39,17 @@ def refresh_fact(
 def refresh_accuracy(
     warehouse: Warehouse, readings: DataFrame, predictions: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Score a fixed set of predictions as their actuals arrive, and again when those are revised."""
-    actuals = warehouse.scored_actuals
-    scored, daily = warehouse.fct_prediction_accuracy, warehouse.agg_prediction_accuracy_daily
+    """Score a fixed set of predictions as their actuals arrive, and again after each revision."""
+    actuals, scored = warehouse.scored_actuals, warehouse.fct_prediction_accuracy
+
+    def score(current: DataFrame) -> DataFrame:
+        panel = facts.pivot_measures(current)
+        return accuracy.prediction_errors(within_dates_of(predictions, panel), panel)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        months = actuals.upsert_latest(batch, DEMAND_VERSION)
-        touched = year_month(F.col("date")).isin(months)
-        affected = predictions.where(touched)
-        panel = facts.demand_panel(actuals.read_months(months))
-        scored.overwrite_months(months, accuracy.prediction_errors(affected, panel))
-        pooled = accuracy.daily_accuracy(scored.read_months(months))
-        daily.overwrite(daily.read().where(~touched).unionByName(pooled))
+        actuals.upsert_latest(batch, DEMAND_VERSION)
+        scored.derive([actuals], score)
+        warehouse.agg_prediction_accuracy_daily.derive([scored], accuracy.daily_accuracy)
 
     predicted = F.col("period").between(*map(date_literal, date_bounds(predictions)))
     return for_each_batch(warehouse, "accuracy", readings.where(predicted), apply, interval)

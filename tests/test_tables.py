@@ -89,8 +89,9 @@ def test_a_batch_with_a_key_twice_is_refused(table):
 
 def test_the_newest_version_wins_and_the_batch_wins_ties(table):
     batch = [(JANUARY, "A", 9, 1), (FEBRUARY, "A", None, 2), (MARCH, "A", 0, 3)]
-    assert table.upsert_latest(frame(SCHEMA, batch), ["version"]) == [202401, 202402, 202403]
+    table.upsert_latest(frame(SCHEMA, batch), ["version"])
     assert tuples(table.read()) == [STORED[0], *batch[1:]]
+    assert [folder[-6:] for folder in table.superseded()] == ["202401", "202402", "202403"]
 
 
 def test_an_empty_batch_touches_no_file(table):
@@ -154,3 +155,21 @@ def test_only_replaced_months_are_reported_as_superseded(table):
 def test_a_date_range_opens_only_its_months(table):
     (opened,) = table.read(day(35), day(45)).inputFiles()
     assert "202402" in opened
+
+
+def test_a_derived_table_follows_its_source_and_computes_only_what_changed(spark, table, tmp_path):
+    copy = Table(spark, str(tmp_path / "copy"), SCHEMA, ["date", "code"], "date")
+
+    def dates_computed(context=""):
+        seen = []
+        copy.derive([table], lambda rows: seen.extend(tuples(rows, "date")) or rows, context)
+        assert tuples(copy.read()) == tuples(table.read())
+        return [date for (date,) in seen]
+
+    assert dates_computed() == [JANUARY, FEBRUARY, MARCH]
+    assert dates_computed() == []
+    table.replace_range(frame(SCHEMA, [(MARCH, "A", 9, 3)]), FEBRUARY, MARCH)
+    assert dates_computed() == [MARCH]
+    copy.merge(frame(SCHEMA, [(JANUARY, "STRAY", 0, 0), (day(200), "STRAY", 0, 0)]))
+    assert dates_computed() == [JANUARY]
+    assert dates_computed("another calendar") == [JANUARY, MARCH]
