@@ -17,6 +17,7 @@ from gridtide.models.boosting import DEFAULT_SETTINGS, BoostingSettings
 from gridtide.models.releases import current_model_path
 from gridtide.operators import governance, splits
 from gridtide.operators.drift import DEFAULT_WINDOWS, DriftWindows
+from gridtide.operators.fetching import HISTORY_START
 from gridtide.operators.next_day import LOOKBACK_DAYS
 from gridtide.operators.revisions import REVISION_WINDOW_DAYS
 from gridtide.operators.stability import PSI_THRESHOLD
@@ -139,7 +140,7 @@ def build_seeds(call: Call) -> None:
 @command("--landing --warehouse --start")
 def first_load(call: Call) -> None:
     """Set up a warehouse from the two feeds."""
-    start = call.options.start or bootstrap.HISTORY_START
+    start = call.options.start or HISTORY_START
     bootstrap.first_load(call.warehouse, call.landing, call.run_time, start)
 
 

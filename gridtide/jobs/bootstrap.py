@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 from gridtide.functions.dates import as_utc, instant_literal, shift
 from gridtide.jobs import ingest
 from gridtide.jobs.seeds import build_seeds
+from gridtide.operators.fetching import HISTORY_START
 from gridtide.operators.periods import between
 from gridtide.operators.revisions import current_demand, current_weather
 from gridtide.session import run_together
 from gridtide.sources.landing import Landing
 from gridtide.sources.warehouse import Warehouse
 
-HISTORY_START = dt.date(2019, 1, 1)
-
 
 def first_load(
     warehouse: Warehouse, landing: Landing, run_time: dt.datetime, start: dt.date = HISTORY_START

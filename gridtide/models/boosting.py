@@ -19,13 +19,18 @@ MAX_ROWS_PER_TASK = 2_000_000
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How the trees are grown. ``patience`` counts iterations without a lower validation error."""
+    """How the trees are grown.
+
+    ``patience`` counts iterations without a lower validation error. Without ``linear_start`` the
+    first guess is just the recent level, and the trees need several times as many iterations.
+    """
 
     learning_rate: float = 0.05
     max_depth: int = 6
     min_rows_per_leaf: int = 20
     max_iterations: int = 500
     patience: int = 20
+    linear_start: bool = True
     seed: int = 0
 
 

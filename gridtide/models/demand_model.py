@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from gridtide import schemas
 from gridtide.functions.errors import not_negative
-from gridtide.models.encoding import GUESS, LEVEL, PROFILE_SCHEMA, FeatureEncoder
+from gridtide.models.encoding import GUESS, LEVEL, FeatureEncoder
+from gridtide.models.profiles import PROFILE_SCHEMA
 from gridtide.operators.accuracy import PREDICTED
 from gridtide.operators.features import CATEGORICAL_FEATURES, all_present
 from gridtide.session import run_together

@@ -10,10 +10,11 @@ series' *profile*, which is learnt from the training rows and kept as a table to
 from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.models import first_guess
+from gridtide.models.profiles import series_profiles, typical_demand
 from gridtide.operators.features import CATEGORICAL_FEATURES, DEMAND_FEATURES, LAGS, ROLLING_STDS
 from gridtide.session import materialize_sized, run_together
 
@@ -32,15 +33,6 @@ LEVEL_SOURCES = ["demand_roll_mean_28", "demand_roll_mean_7", *LAGS, "mean_deman
 # A series stuck at zero keeps this share of its usual demand as level, which bounds its ratios.
 MIN_LEVEL_SHARE = 0.1
 
-# What a profile responds to, with the ridge penalty that steadies the slopes of short series.
-PROFILE_PENALTIES = {"is_weekend": 1.0, "heating_degree_days": 50.0, "cooling_degree_days": 50.0}
-PROFILE_SCHEMA = {
-    "ba_code": "string",
-    "mean_demand": "double",
-    "base_demand": "double",
-    **{f"per_{name}": "double" for name in PROFILE_PENALTIES},
-}
-
 MAX_HOLIDAY_NAMES = 1_000
 
 
@@ -55,7 +47,7 @@ class FeatureEncoder:
     guess_weights: dict[str, float]
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: list[str]) -> "FeatureEncoder":
+    def fit(cls, rows: DataFrame, features: list[str], linear_start: bool) -> "FeatureEncoder":
         """Learn from complete training rows."""
         averaged = ["demand_mwh", *_unscaled(features)]
         learnt = run_together(
@@ -64,7 +56,9 @@ class FeatureEncoder:
             lambda: holiday_effects(rows) if "holiday_name" in features else {},
             lambda: rows.agg(*(F.avg(name).alias(name) for name in averaged)).first().asDict(),
         )
-        draft = cls(features, *learnt, guess_weights={})
+        draft = cls(features, *learnt, guess_weights=first_guess.NO_CHANGE)
+        if not linear_start:
+            return draft
         weights = first_guess.fit(draft._looked_up(rows), draft._terms(), f"demand_mwh / {LEVEL}")
         return replace(draft, guess_weights=weights)
 
@@ -81,10 +75,9 @@ class FeatureEncoder:
     def _looked_up(self, rows: DataFrame) -> DataFrame:
         """The rows with their level and with what is known of their two categories."""
         recent = f"coalesce({', '.join(LEVEL_SOURCES)}, {self.means['demand_mwh']!r}D)"
-        responses = [f"per_{name} * {name}" for name in PROFILE_PENALTIES if name in self.features]
         known = {
             LEVEL: F.expr(f"greatest(abs({recent}), {MIN_LEVEL_SHARE}D * abs(mean_demand), 1D)"),
-            TYPICAL: F.expr(" + ".join(["base_demand", *responses])),
+            TYPICAL: F.expr(typical_demand(self.features)),
         }
         if self.holiday_effects:
             names, effects = zip(*self.holiday_effects.items(), strict=True)
@@ -115,42 +108,6 @@ class FeatureEncoder:
         return terms
 
 
-def series_profiles(rows: DataFrame) -> DataFrame:
-    """Per series, a ridge regression of demand on weekend and degree days, in one aggregation.
-
-    Weekends do not depend on the weather, so only the two degree-day slopes are solved together.
-    A column that ``rows`` lacks gets a slope of 0.
-    """
-    weekend, heating, cooling = PROFILE_PENALTIES
-    moments = ["avg(demand_mwh) AS mean_demand", f"covar_pop({heating}, {cooling}) AS overlap"]
-    for name, penalty in PROFILE_PENALTIES.items():
-        moments += [
-            f"avg({name}) AS mean_{name}",
-            f"var_pop({name}) + {penalty}D / count(*) AS var_{name}",
-            f"covar_pop(demand_mwh, {name}) AS cov_{name}",
-        ]
-
-    def joint_slope(name: str, other: str) -> Column:
-        determinant = f"var_{name} * var_{other} - overlap * overlap"
-        return F.expr(f"try_divide(cov_{name} * var_{other} - cov_{other} * overlap, {determinant})")
-
-    slopes = {
-        f"per_{weekend}": F.expr(f"cov_{weekend} / var_{weekend}"),
-        f"per_{heating}": joint_slope(heating, cooling),
-        f"per_{cooling}": joint_slope(cooling, heating),
-    }
-    base = " - ".join(["mean_demand", *(f"per_{n} * mean_{n}" for n in PROFILE_PENALTIES)])
-    absent = [F.lit(0.0).alias(name) for name in PROFILE_PENALTIES if name not in rows.columns]
-    return (
-        rows.select("*", *absent)
-        .groupBy("ba_code")
-        .agg(*map(F.expr, moments))
-        .withColumns(slopes)
-        .withColumn("base_demand", F.expr(base))
-        .select(*PROFILE_SCHEMA)
-    )
-
-
 def holiday_effects(rows: DataFrame) -> dict[str, float]:
     """For each holiday name, its demand relative to the four weeks before."""
     effect = F.coalesce(F.try_divide(F.sum("demand_mwh"), F.sum("demand_roll_mean_28")), F.lit(1.0))

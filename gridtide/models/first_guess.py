@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 INTERCEPT = "intercept"
 
+# The weights of the guess that demand stays at its recent level.
+NO_CHANGE = {INTERCEPT: 1.0}
+
 # Several terms say nearly the same; a slight penalty keeps their weights determined.
 RIDGE_PENALTY = 1e-5
 
@@ -45,5 +48,6 @@ def fit(rows: DataFrame, terms: Mapping[str, str], ratio: str) -> dict[str, floa
 
 def estimate(terms: Mapping[str, str], weights: Mapping[str, float]) -> Column:
     """The fitted ratio, from 0 to 2 however absurd a row's terms are."""
-    products = (f"{weights[name]!r}D * {sql}" for name, sql in terms.items())
-    return F.expr(f"least(greatest({weights[INTERCEPT]!r}D + {' + '.join(products)}, 0D), 2D)")
+    known = {INTERCEPT: "1D", **terms}
+    total = " + ".join(f"{weight!r}D * {known[name]}" for name, weight in weights.items())
+    return F.expr(f"least(greatest({total}, 0D), 2D)")

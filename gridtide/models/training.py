@@ -85,7 +85,7 @@ def fit(rows: DataFrame, settings: BoostingSettings) -> DemandModel:
     """Fit on all the labelled rows given, for exactly ``settings.max_iterations`` iterations."""
     features = feature_names(rows)
     rows = materialize(rows.select("date", "demand_mwh", *features))
-    encoder, examples = _prepare(rows, rows.count())
+    encoder, examples = _prepare(rows, rows.count(), settings)
     return DemandModel(encoder, boosting.grow(examples, settings, settings.max_iterations))
 
 
@@ -99,17 +99,19 @@ def train(split_rows: DataFrame, settings: BoostingSettings = DEFAULT_SETTINGS)
     n_train, n_valid = sizes.get(TRAIN, 0), sizes.get(VALID, 0)
     train_rows, valid_rows = (rows.where(F.col("split") == name) for name in (TRAIN, VALID))
 
-    encoder, seen = _prepare(train_rows, n_train)
+    encoder, seen = _prepare(train_rows, n_train, settings)
     held_out = boosting.examples(encoder.transform(valid_rows), n_valid) if n_valid else seen
     trees, stop = boosting.grow_until_stop(seen, held_out, settings)
     model = DemandModel(encoder, boosting.first_trees(trees, stop.best))
     return TrainingRun(model, valid_rows, n_train, n_valid, trees, seen, held_out)
 
 
-def _prepare(rows: DataFrame, n_rows: int) -> tuple[FeatureEncoder, DataFrame]:
+def _prepare(
+    rows: DataFrame, n_rows: int, settings: BoostingSettings
+) -> tuple[FeatureEncoder, DataFrame]:
     if n_rows == 0:
         raise ValueError("No row has a demand and all features; training needs a longer history.")
-    encoder = FeatureEncoder.fit(rows, feature_names(rows))
+    encoder = FeatureEncoder.fit(rows, feature_names(rows), settings.linear_start)
     return encoder, boosting.examples(encoder.transform(rows), n_rows)
 
 

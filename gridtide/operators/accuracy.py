@@ -24,6 +24,10 @@ OPERATOR_FORECAST = "demand_forecast_mwh"
 # How far back dashboards show accuracy.
 RECENT_DAYS = 90
 
+# Mean temperatures, in degrees Celsius, from which a day counts as mild and as hot.
+MILD_FROM_C = 10
+HOT_FROM_C = 25
+
 
 def recent(predictions: DataFrame, today: dt.date, n_days: int = RECENT_DAYS) -> DataFrame:
     """The predictions that dashboards show."""
@@ -137,6 +141,33 @@ def model_vs_operator(predictions: DataFrame, panel: DataFrame) -> DataFrame:
     )
 
 
+def accuracy_by_conditions(predictions: DataFrame, fact: DataFrame) -> DataFrame:
+    """Relative errors by kind of day and of weather. A positive ``bias`` means too high."""
+    actual, predicted, temperature = F.col("demand_mwh"), F.col(PREDICTED), F.col("temp_mean_c")
+    day_type = (
+        F.when(F.col("is_holiday") == 1, "holiday")
+        .when(F.col("is_weekend") == 1, "weekend")
+        .when(F.col("is_weekend") == 0, "workday")
+        .otherwise("unknown")
+    )
+    weather = (
+        F.when(temperature >= HOT_FROM_C, "hot")
+        .when(temperature >= MILD_FROM_C, "mild")
+        .when(temperature < MILD_FROM_C, "cold")
+        .otherwise("unknown")
+    )
+    return (
+        match_actuals(predictions.where(predicted.isNotNull()), fact.where(actual > 0))
+        .groupBy(day_type.alias("day_type"), weather.alias("weather"))
+        .agg(
+            F.count("*").alias("n"),
+            F.avg(errors.pct_error(actual, predicted)).alias("mape"),
+            F.avg((predicted - actual) / actual).alias("bias"),
+            F.avg(errors.pct_error(actual, F.col(OPERATOR_FORECAST))).alias("operator_mape"),
+        )
+    )
+
+
 def restatement(predictions: DataFrame, readings: DataFrame) -> DataFrame:
     """Each day's MAPE against the demand first published and against today's."""
     actuals = (

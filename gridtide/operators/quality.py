@@ -11,6 +11,10 @@ from gridtide.functions.dates import date_literal
 from gridtide.functions.temperature import last_known_temperature
 from gridtide.operators.periods import latest_date
 
+# Weather and weekends do not move demand this far beyond its range in the rows just before.
+SUSPECT_FACTOR = 1.5
+SUSPECT_LOOKBACK_ROWS = 7
+
 
 @dataclass(frozen=True)
 class Expectations:
@@ -94,6 +98,30 @@ def series_gaps(panel: DataFrame) -> DataFrame:
     )
 
 
+def suspect_demand(panel: DataFrame, factor: float = SUSPECT_FACTOR) -> DataFrame:
+    """The demands that look like metering faults, each with its ``reason``. Nothing is corrected.
+
+    A demand is ``not_positive``, ``stuck`` for the third time running, or a ``spike`` or ``dip``
+    beyond the range of the week before. Only earlier values count, so today's can be judged too.
+    """
+    demand = F.col("demand_mwh")
+    order = Window.partitionBy("ba_code").orderBy("date")
+    week_before = order.rowsBetween(-SUSPECT_LOOKBACK_ROWS, -1)
+    low, high = F.min(demand).over(week_before), F.max(demand).over(week_before)
+    last, second_last = (F.lag(demand, rows).over(order) for rows in (1, 2))
+    reason = (
+        F.when(demand <= 0, "not_positive")
+        .when((demand == last) & (demand == second_last), "stuck")
+        .when((high > 0) & (demand > high * factor), "spike")
+        .when(demand * factor < low, "dip")
+    )
+    return (
+        panel.where(demand.isNotNull())
+        .select("date", "ba_code", demand, reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+    )
+
+
 def _not_null_tests(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     nulls: list[Column] = [F.count_if(F.col(name).isNull()).alias(name) for name in columns]
     return (

@@ -66,3 +66,9 @@ def prediction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the series that the accuracy figures include, miss or count more than once."""
     data = Snapshot(spark, data_dir)
     return accuracy.coverage(data.predictions(), data.panel())
+
+
+def accuracy_by_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the predictions go wrong: errors on holidays, weekends and workdays, by temperature."""
+    data = Snapshot(spark, data_dir)
+    return accuracy.accuracy_by_conditions(data.predictions(), data.fact())

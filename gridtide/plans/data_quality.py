@@ -30,3 +30,8 @@ def series_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches without demand inside each series, across which its lags reach."""
     return quality.series_gaps(Snapshot(spark, data_dir).panel())
+
+
+def suspect_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current demands that look like faults, and that distort lags and accuracy figures."""
+    return quality.suspect_demand(Snapshot(spark, data_dir).measured_demand())

@@ -1,13 +1,23 @@
-"""Landed payloads: what is in them, and what is wrong with them."""
+"""The feeds: what to ask them for, what their payloads hold, and what is wrong with those."""
+
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.jobs import ingest
-from gridtide.plans.snapshot import Snapshot
+from gridtide.operators import fetching
+from gridtide.plans.snapshot import TODAY, Snapshot
 from gridtide.session import new_run_folder
 from gridtide.sources import demand_feed, weather_feed
 
 
+def fetch_plan(spark: SparkSession, data_dir: str, today: dt.date = TODAY) -> DataFrame:
+    """Today's requests to both feeds, reaching further back for series that are new or behind."""
+    data = Snapshot(spark, data_dir)
+    logs = data.read("demand_readings"), data.read("weather_readings")
+    return fetching.fetch_plan(data.registry(), *logs, today)
+
+
 def demand_payload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable entry of the landed demand pages as a typed row."""
     return demand_feed.entries(Snapshot(spark, data_dir).parsed_pages())
@@ -18,6 +28,11 @@ def demand_page_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand_feed.request_status(Snapshot(spark, data_dir).parsed_pages())
 
 
+def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages that incomplete demand requests still lack, so that only those are asked again."""
+    return demand_feed.missing_pages(Snapshot(spark, data_dir).parsed_pages())
+
+
 def facet_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the demand entries of the wanted types and zones, and count what became of all."""
     data = Snapshot(spark, data_dir)

@@ -10,12 +10,13 @@ from gridtide.functions.dates import at_utc
 from gridtide.jobs import bootstrap, ingest
 from gridtide.jobs.daily import DEMAND_LOAD, WEATHER_LOAD
 from gridtide.operators import facets, upserts
+from gridtide.operators.fetching import HISTORY_START
 from gridtide.plans.snapshot import TODAY, Snapshot
 from gridtide.schemas import DEMAND_KEY, PANEL_KEY
 from gridtide.session import materialize
 from gridtide.sources import demand_feed, weather_feed
 
-FULL_BACKFILL = ingest.LoadRange(start=bootstrap.HISTORY_START)
+FULL_BACKFILL = ingest.LoadRange(start=HISTORY_START)
 
 
 def ingest_demand_daily(spark: SparkSession, data_dir: str, today: dt.date = TODAY) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridtide import schemas
 from gridtide.functions import payloads
 from gridtide.functions.dates import parse_iso_date
+from gridtide.session import materialize
 
 ENTRY_SCHEMA = (
     "struct<period: string, respondent: string, type: string, timezone: string, value: string>"
@@ -73,10 +74,6 @@ def request_status(parsed: DataFrame) -> DataFrame:
     The newest readable attempt stands for its page. A request is exhausted when the feed ran out
     of entries before reaching the total it announced, so fetching it again would not help.
     """
-    attempt = F.when(F.col("n_entries").isNotNull(), F.col("fetched_at"))
-    pages = parsed.groupBy("request_id", "page_offset").agg(
-        F.max_by("n_entries", attempt).alias("size"), F.max_by("total", attempt).alias("total")
-    )
     readable_offset = F.when(F.col("size").isNotNull(), F.col("page_offset"))
     status = (
         F.when(F.col("n_entries") >= F.col("total"), "complete")
@@ -84,7 +81,8 @@ def request_status(parsed: DataFrame) -> DataFrame:
         .otherwise("incomplete")
     )
     return (
-        pages.groupBy("request_id")
+        _counted_pages(parsed)
+        .groupBy("request_id")
         .agg(
             F.count("size").alias("n_pages"),
             F.coalesce(F.sum("size"), F.lit(0)).alias("n_entries"),
@@ -96,6 +94,37 @@ def request_status(parsed: DataFrame) -> DataFrame:
     )
 
 
+def missing_pages(parsed: DataFrame) -> DataFrame:
+    """The offsets at which to resume the incomplete requests, and how often each was tried.
+
+    A page is due at the start, after every readable page, and wherever one was attempted.
+    """
+    page_key = ["request_id", "page_offset"]
+    attempts = materialize(parsed.select(*page_key, "fetched_at", "n_entries", "total").distinct())
+    offset = F.col("page_offset").cast("bigint")
+    due = _counted_pages(attempts).select(
+        "request_id", F.explode(F.array(F.lit(0), offset + F.col("size"))).alias("page_offset")
+    )
+    incomplete = request_status(attempts).where(F.col("status") == "incomplete")
+    return (
+        attempts.unionByName(due.dropna(), allowMissingColumns=True)
+        .groupBy(*page_key)
+        .agg(F.count("fetched_at").alias("n_attempts"), F.count("n_entries").alias("n_readable"))
+        .where(F.col("n_readable") == 0)
+        .join(incomplete, "request_id")
+        .where(F.col("total").isNull() | (F.col("page_offset") < F.col("total")))
+        .select(*page_key, "n_attempts")
+    )
+
+
+def _counted_pages(parsed: DataFrame) -> DataFrame:
+    """``size`` and ``total`` of each page's newest readable attempt; null if there is none."""
+    attempt = F.when(F.col("n_entries").isNotNull(), F.col("fetched_at"))
+    return parsed.groupBy("request_id", "page_offset").agg(
+        F.max_by("n_entries", attempt).alias("size"), F.max_by("total", attempt).alias("total")
+    )
+
+
 def _salvage(body: Column) -> Column:
     """A body's response with its entries parsed one by one.
 

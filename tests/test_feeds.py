@@ -3,7 +3,7 @@
 import json
 
 from gridtide import schemas
-from gridtide.operators import facets
+from gridtide.operators import facets, fetching
 from gridtide.sources import demand_feed, scoring_feed, weather_feed
 from tests.builders import at, day, entry, frame, page, registry, response, tuples
 
@@ -73,6 +73,41 @@ def test_request_status_counts_the_newest_readable_attempt_of_each_page():
     ]
 
 
+def test_only_the_pages_that_an_incomplete_request_lacks_are_asked_again():
+    two = [entry(1, 1), entry(2, 2)]
+    parsed = parse_pages(
+        *(page(two, "holes", offset, total=10) for offset in (2, 8)),
+        *(page("<html>", "holes", 6, at(number)) for number in (1, 2, 2)),
+        page(None, "holes", 8, at(30)),
+        page(None, "lost"),
+        page(two, "whole"),
+        page([], "dry", total=9),
+    )
+    assert tuples(demand_feed.missing_pages(parsed)) == [
+        ("holes", 0, 0),
+        ("holes", 4, 0),
+        ("holes", 6, 2),
+        ("lost", 0, 1),
+    ]
+
+
+def test_a_request_reaches_back_as_far_as_its_series_needs():
+    last_days = {"CURRENT": 29, "JUST IN": 15, "BEHIND": 14, "UNLISTED": 1}
+    readings = [(day(number), code, "D", 1, at(30)) for code, number in last_days.items()]
+    plan = fetching.fetch_plan(
+        registry("CURRENT", "JUST IN", "BEHIND", "NEW"),
+        frame(schemas.DEMAND_READINGS, readings),
+        frame(schemas.WEATHER_READINGS),
+        today=day(31),
+    )
+    assert tuples(plan, "ba_code", "feed", "start_date", "end_date", "reason") == [
+        ("BEHIND", "demand", day(15), day(30), "catch_up"),
+        ("CURRENT", "demand", day(16), day(30), "window"),
+        ("JUST IN", "demand", day(16), day(30), "window"),
+        ("NEW", "demand", fetching.HISTORY_START, day(30), "history"),
+    ]
+
+
 def test_facets_keep_a_registered_series_in_its_own_zone():
     others = [{"timezone": "Pacific"}, {"timezone": None}, {"type": "d"}, {"respondent": "north"}]
     entries = demand_feed.entries(

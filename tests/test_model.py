@@ -2,6 +2,7 @@
 
 import json
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -87,6 +88,15 @@ def test_metrics_describe_the_held_out_days_and_beat_last_week(run):
     assert model.median() < last_week.median() / 2
 
 
+def test_the_linear_start_is_ahead_of_trees_alone(fact):
+    rows = splits.training_split(fact)
+    with_start, without = (
+        training.train(rows, replace(TINY, linear_start=choice)).metrics()["rmse"]
+        for choice in (True, False)
+    )
+    assert with_start < without
+
+
 def test_a_loaded_model_predicts_the_same(spark, run, model_path):
     loaded = DemandModel.load(spark, model_path)
     assert loaded.features == run.model.features

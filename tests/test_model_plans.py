@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from gridtide.models.boosting import DEFAULT_SETTINGS
+from gridtide.models.profiles import PENALTIES
 from gridtide.operators.accuracy import PREDICTED
 from gridtide.operators.features import CALENDAR_FEATURES, DEMAND_FEATURES, NUMERIC_FEATURES
 from gridtide.plans import operations, scoring, streams, training
@@ -58,6 +59,20 @@ def assert_near_usual_level(rows):
     assert ((rows[PREDICTED] - rows.usual).abs() <= 0.35 * rows.usual).mean() >= 0.9
 
 
+def test_weather_sensitivity_is_a_ridge_regression_of_each_series(spark, data_dir, sql):
+    profiles = training.weather_sensitivity(spark, data_dir).toArrow().to_pandas()
+    causes = list(PENALTIES)
+    query = "-- uses: feature_table\nFROM feature_table WHERE date >= DATE '2023-07-06'"
+    days = sql(query).to_pandas().dropna(subset=["demand_mwh", *causes])
+    assert sorted(profiles.ba_code) == sorted(days.ba_code.unique())
+    for code, rows in days.groupby("ba_code"):
+        inputs = np.column_stack([np.ones(len(rows)), rows[causes]])
+        ridge = np.diag([0, *PENALTIES.values()])
+        best = np.linalg.solve(inputs.T @ inputs + ridge, inputs.T @ rows.demand_mwh)
+        found = profiles.set_index("ba_code").loc[code, "base_demand":].to_numpy()
+        np.testing.assert_allclose(found, best, rtol=1e-7, atol=1e-6)
+
+
 def test_boosted_trees(checked):
     query = """-- uses: training_split
         SELECT date, ba_code, demand_mwh, demand_lag_7 FROM training_split WHERE split = 'valid'"""

@@ -59,6 +59,16 @@ def test_gaps_join_null_and_absent_days_and_include_the_edges():
     ]
 
 
+def test_faults_are_judged_against_the_values_before_them():
+    values = [100, 100, None, 100, 150, 226, 66, 0, 100]
+    assert tuples(quality.suspect_demand(frame(PANEL, series(values))), "date", "reason") == [
+        (day(4), "stuck"),
+        (day(6), "spike"),
+        (day(7), "dip"),
+        (day(8), "not_positive"),
+    ]
+
+
 def test_quality_tests_count_null_rows_and_repeated_values():
     rows = frame({"code": "string"}, [("a",)] * 3 + [("A",), (None,), (None,)])
     expected = dict.fromkeys(["full", "empty"], quality.Expectations(["code"], ["code"]))
