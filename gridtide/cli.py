@@ -60,7 +60,7 @@ OPTIONS = {
     "--start": _date("first date of the range"),
     "--end": _date("last date of the range"),
     "--first-day": _date("first missed day", required=True),
-    "--since": {"type": dt.datetime.fromisoformat, "required": True, "help": "last refresh, in UTC"},
+    "--since": {"type": dt.datetime.fromisoformat, "required": True, "help": "last refresh (UTC)"},
     "--window-days": _number(REVISION_WINDOW_DAYS, "days to reload when there is no --start"),
     "--valid-days": _number(splits.VALID_DAYS, "days held out for validation"),
     "--lookback-days": _number(LOOKBACK_DAYS, "days of history to read"),

@@ -29,12 +29,14 @@ def refresh_fact(
 
 def store_features(warehouse: Warehouse, demand_log: DataFrame) -> None:
     """Store every day's lag and rolling features in full."""
-    warehouse.demand_features.overwrite(features.with_demand_features(facts.demand_panel(demand_log)))
+    panel = facts.demand_panel(demand_log)
+    warehouse.demand_features.overwrite(features.with_demand_features(panel))
 
 
 def refresh_features(warehouse: Warehouse, demand_log: DataFrame, since: dt.datetime) -> DataFrame:
     """Carry the readings ingested from ``since`` on into the stored features; return those rows."""
     stored = warehouse.demand_features
-    changes = materialize(features.feature_changes(stored.read(), facts.ingested(demand_log, since)))
+    new_readings = facts.ingested(demand_log, since)
+    changes = materialize(features.feature_changes(stored.read(), new_readings))
     stored.merge(changes)
     return changes

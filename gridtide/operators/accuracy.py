@@ -1,7 +1,7 @@
 """Predictions against actuals: the accuracy marts and the scores that compare forecasts.
 
 Dashboards use ``pct_error``, which leaves out actuals that are not positive. Scores for comparing
-models use ``floored_pct_error``, in which every pair counts. A repeated prediction counts each time.
+models use ``floored_pct_error``, in which every pair counts. Repeated predictions each count.
 """
 
 import datetime as dt
@@ -79,7 +79,9 @@ def series_accuracy(scored: DataFrame) -> DataFrame:
     )
 
 
-def series_scores(pairs: DataFrame, predicted: str = PREDICTED, by: Sequence[str] = ()) -> DataFrame:
+def series_scores(
+    pairs: DataFrame, predicted: str = PREDICTED, by: Sequence[str] = ()
+) -> DataFrame:
     """MAPE and RMSE of each series, over the pairs that have both values."""
     actual, forecast = F.col("demand_mwh"), F.col(predicted)
     return (

@@ -45,7 +45,8 @@ def holdout_scores(
 ) -> DataFrame:
     """Score both baselines, made once at the cutoff, and the operators on the held-out days."""
     cutoff = shift(latest_date(panel), -valid_days)
-    tails = series_tails(between(panel, None, cutoff), season).select("ba_code", "last_date", "tail")
+    history = between(panel, None, cutoff).select("date", "ba_code", "demand_mwh")
+    tails = series_tails(history, season)
     step = F.datediff("date", "last_date")
     forecasts = {name: F.when(step <= valid_days, made) for name, made in _baselines(step).items()}
     forecasts["operator"] = F.col(accuracy.OPERATOR_FORECAST)

@@ -50,8 +50,9 @@ def demand_panel(readings: DataFrame) -> DataFrame:
 def pivot_measures(current: DataFrame) -> DataFrame:
     """``demand_panel`` for readings that are already unique by key, which takes no sort."""
     key = F.col("period").alias("date"), F.col("respondent").alias("ba_code")
-    values = {name: F.when(F.col("type") == code, F.col("value")) for name, code in MEASURES.items()}
-    return current.groupBy(*key).agg(*(F.max(value).alias(name) for name, value in values.items()))
+    kind, value = F.col("type"), F.col("value")
+    measures = (F.max(F.when(kind == code, value)).alias(name) for name, code in MEASURES.items())
+    return current.groupBy(*key).agg(*measures)
 
 
 def measured_demand(readings: DataFrame) -> DataFrame:

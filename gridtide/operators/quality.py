@@ -40,11 +40,11 @@ def run_tests(tables: Mapping[str, DataFrame], expected: Mapping[str, Expectatio
 
 def summarize(rows: DataFrame, control_column: str) -> DataFrame:
     """One row with a table's size, extent and control total; null where a column is lacking."""
-    has_series = "ba_code" in rows.columns
+    n_series = F.count_distinct("ba_code") if "ba_code" in rows.columns else F.lit(None)
     day = F.col("date") if "date" in rows.columns else date_literal(None)
     return rows.agg(
         F.count("*").alias("n_rows"),
-        (F.count_distinct("ba_code") if has_series else F.lit(None)).cast("bigint").alias("n_series"),
+        n_series.cast("bigint").alias("n_series"),
         F.min(day).alias("first_date"),
         F.max(day).alias("last_date"),
         F.sum(control_column).cast("double").alias("control_total"),

@@ -40,7 +40,7 @@ def labelled_rows(extract: DataFrame) -> DataFrame:
 
 
 def training_split(extract: DataFrame, valid_days: int = VALID_DAYS) -> DataFrame:
-    """Labelled rows with a ``split`` column that holds out the extract's last days for all series."""
+    """Labelled rows with a ``split`` column that holds out the last days of the whole extract."""
     cutoff = date_literal(shift(latest_date(extract), -valid_days))
     split = F.when(F.col("date") <= cutoff, TRAIN).otherwise(VALID)
     return labelled_rows(extract).withColumn("split", split)

@@ -68,7 +68,7 @@ def first_load(spark: SparkSession, data_dir: str, today: dt.date = TODAY) -> Da
 
 
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh only the mean temperature, the one the model uses, and tell what each key underwent."""
+    """Refresh only the mean temperature, which the model uses, and tell what became of each key."""
     data = Snapshot(spark, data_dir)
     table = data.new_warehouse("weather_raw").weather_raw
     latest = weather_feed.latest_observations(data.parsed_responses())

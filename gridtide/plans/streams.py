@@ -55,5 +55,6 @@ def stream_score_instances(spark: SparkSession, data_dir: str, today: dt.date =
     """Every what-if record scored exactly once as its request arrives."""
     data = Snapshot(spark, data_dir)
     warehouse, model_path = data.new_warehouse(), saved_quick_model(data, today)
-    scoring.score_requests(warehouse, data.stream("scoring_requests"), model_path).awaitTermination()
+    requests = data.stream("scoring_requests")
+    scoring.score_requests(warehouse, requests, model_path).awaitTermination()
     return warehouse.scored_instances.read()

@@ -34,7 +34,7 @@ def instances(parsed: DataFrame, numeric: Sequence[str], categorical: Sequence[s
     schema = {**dict.fromkeys(numeric, "variant"), **dict.fromkeys(categorical, "string")}
     record = payloads.read_fields(F.col("text"), schemas.ddl(schema))
     return (
-        parsed.select("request_id", "received_at", F.posexplode("instances").alias("position", "text"))
+        parsed.select("*", F.posexplode("instances").alias("position", "text"))
         .withColumn("record", payloads.evaluate_once(record))
         .select(
             "request_id",

@@ -104,7 +104,11 @@ class Table:
             for month in inputs[0]
         }
         stored = self._contents()
-        kept = {m: stored[m] for m in stored.keys() & origins if stored[m].derived_from == origins[m]}
+        kept = {
+            month: stored[month]
+            for month, origin in origins.items()
+            if month in stored and stored[month].derived_from == origin
+        }
         stale = origins.keys() - kept
         if stale or kept != stored or not self.exists():
             self._write(compute(*(source._read_months(stale) for source in sources)), kept, origins)

@@ -38,10 +38,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """
     daily = F.col("document.daily")
     arrays = [daily[field].alias(name) for name, field in TEMPERATURE_ARRAYS.items()]
-    same_lengths = reduce(
-        and_,
-        (F.array_size(daily[f]) == F.array_size(daily["time"]) for f in TEMPERATURE_ARRAYS.values()),
-    )
+    n_days = F.array_size(daily["time"])
+    same_lengths = reduce(and_, (F.array_size(array) == n_days for array in arrays))
     readable = F.coalesce(same_lengths, F.lit(False))
     bad_dates = F.filter(daily["time"], lambda text: parse_iso_date(text).isNull())
     return (
@@ -104,7 +102,7 @@ def rejects(parsed: DataFrame) -> DataFrame:
 def _days(parsed: DataFrame, endpoint: str) -> DataFrame:
     return (
         parsed.where(F.col("endpoint") == endpoint)
-        .select("request_id", "ba_code", "fetched_at", F.posexplode("days").alias("position", "day"))
+        .select("*", F.posexplode("days").alias("position", "day"))
         .select(
             "request_id",
             "position",

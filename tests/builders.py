@@ -83,7 +83,7 @@ def page(content, request="r1", offset=0, fetched=None, total=None) -> tuple:
 def response(content, request="w1", endpoint="archive", fetched=None, code="NORTH") -> tuple:
     """A landed weather response, from mean temperatures by day number or from a raw body."""
     if isinstance(content, dict):
-        arrays = {f"temperature_2m_{kind}": list(content.values()) for kind in ("max", "min", "mean")}
+        arrays = {f"temperature_2m_{kind}": [*content.values()] for kind in ("max", "min", "mean")}
         times = [day(key).isoformat() if isinstance(key, int) else key for key in content]
         content = json.dumps({"daily": {"time": times, **arrays}})
     return request, code, "Etc/GMT+6", endpoint, fetched or at(20), content
@@ -100,8 +100,9 @@ def seasonal_logs(n_days: int) -> tuple[list[tuple], list[tuple]]:
     for code, size in {"NORTH": 9e5, "SOUTH": 3e5, "EAST": 2e6, "WEST": 5e4}.items():
         for number in range(1, n_days + 1):
             mean = 8 + 6 * math.sin(number / 15) + noise.gauss(0, 4)
-            load = size * (1 + 0.02 * max(18 - mean, 0)) * (0.85 if day(number).weekday() > 4 else 1)
+            weekend = 0.85 if day(number).weekday() > 4 else 1
+            load, landed = size * (1 + 0.02 * max(18 - mean, 0)) * weekend, at(number + 1)
             for kind, spread in (("D", 0.01), ("DF", 0.04)):
-                demand.append((day(number), code, kind, load * noise.gauss(1, spread), at(number + 1)))
+                demand.append((day(number), code, kind, load * noise.gauss(1, spread), landed))
             weather.append((day(number), code, mean + 5, mean - 5, mean, at(number + 1, 10, 10)))
     return demand, weather

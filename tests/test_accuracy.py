@@ -30,7 +30,8 @@ def test_scores_without_pairs_are_one_row_of_nothing():
 
 def test_coverage_tells_missing_from_repeated_predictions():
     logged = series([1], first=2) * 3 + series([None], "SOUTH", first=2)
-    found = accuracy.coverage(frame(schemas.PREDICTIONS, logged), frame(PANEL, series([1, None, 3])))
+    panel = frame(PANEL, series([1, None, 3]))
+    found = accuracy.coverage(frame(schemas.PREDICTIONS, logged), panel)
     assert tuples(found) == [(day(2), 1, 0, 1, 2), (day(3), 0, 1, 0, 0)]
 
 

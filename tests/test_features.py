@@ -46,7 +46,9 @@ def test_features_follow_the_columns_present_but_never_the_operator_forecast():
 
 def test_scoring_and_training_compute_the_same_features():
     noise = random.Random(1)
-    histories = {f"S{n}": [noise.choice([None, noise.random()]) for _ in range(n)] for n in range(1, 40)}
+    histories = {
+        f"S{n}": [noise.choice([None, noise.random()]) for _ in range(n)] for n in range(1, 40)
+    }
     histories["STUCK"] = [0.1] * 30
     known = [row for code, values in histories.items() for row in series(values, code)]
     next_days = [(day(len(values) + 1), code, -1) for code, values in histories.items()]
@@ -69,7 +71,8 @@ def test_the_next_day_is_shared_and_carries_the_last_known_temperature():
 def test_a_temperature_is_carried_for_sixty_days_only():
     rows = [(day(1), "NORTH", 1, 20), (day(61), "NORTH", 1, None), (day(62), "NORTH", 1, 5)]
     carried = next_day.carried_temperatures(frame(WITH_WEATHER, rows))
-    assert tuples(carried, "date", "carried_temp_c") == [(day(1), None), (day(61), 20), (day(62), None)]
+    expected = [(day(1), None), (day(61), 20), (day(62), None)]
+    assert tuples(carried, "date", "carried_temp_c") == expected
 
 
 def test_the_cutoff_is_set_before_incomplete_rows_are_dropped():

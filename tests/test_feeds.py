@@ -28,7 +28,8 @@ def test_only_plain_numerals_are_values():
 def test_entries_without_a_key_are_counted_and_spare_their_neighbours():
     periods = ["2024-02-30", "2024-1-5", "2024-01-05T00", " 2024-01-05", "", None, 20240105]
     bad = [entry(1, 1, period=period) for period in periods]
-    bad += [entry(1, 1, respondent=None), entry(1, 1, type=None), {}, None, 3, "text", [entry(1, 1)]]
+    bad += [entry(1, 1, respondent=None), entry(1, 1, type=None)]
+    bad += [{}, None, 3, "text", [entry(1, 1)]]
     parsed = parse_pages(page([entry(1, 10, note={"a": [1]}), *bad, entry(2, 20, timezone=None)]))
     assert tuples(demand_feed.entries(parsed), "value", "timezone") == [(10, "Central"), (20, None)]
     assert tuples(demand_feed.rejects(parsed), "reason", "n_bad_entries") == [
@@ -44,7 +45,8 @@ def test_unreadable_pages_give_no_rows_and_are_quarantined_once():
     pages = [page(body, offset=place) for place, body in enumerate(not_json + bad_shape)]
     parsed = parse_pages(*pages, *pages, page([], offset=99))
     assert demand_feed.entries(parsed).isEmpty()
-    assert tuples(demand_feed.rejects(parsed), "page_offset", "body", "reason", "n_bad_entries") == [
+    rejected = demand_feed.rejects(parsed)
+    assert tuples(rejected, "page_offset", "body", "reason", "n_bad_entries") == [
         (place, body, "not_json" if body in not_json else "bad_shape", None)
         for place, body in enumerate(not_json + bad_shape)
     ]

@@ -1,4 +1,4 @@
-"""Plans that fit a model: SQL states which rows they return, held-out accuracy how good they are."""
+"""Plans that fit a model. SQL states their rows, and held-out accuracy how good those are."""
 
 import numpy as np
 import pytest
@@ -13,12 +13,13 @@ from gridtide.plans.scoring import QUICK_SETTINGS
 from tests.comparison import assert_same_rows, run_sql
 
 COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in NUMERIC_FEATURES)
+NUMBERS = ", ".join(f"TRY_CAST((item -> '{n}')::TEXT AS DOUBLE) AS {n}" for n in NUMERIC_FEATURES)
 
 INSTANCES = f"""
 SELECT request_id, CAST(place - 1 AS INTEGER) AS position,
        {COMPLETE} AND (item ->> 'ba_code') || (item ->> 'holiday_name') IS NOT NULL AS complete,
        demand_roll_mean_7 AS usual
-FROM (SELECT *, {", ".join(f"TRY_CAST((item -> '{n}')::TEXT AS DOUBLE) AS {n}" for n in NUMERIC_FEATURES)}
+FROM (SELECT *, {NUMBERS}
       FROM (SELECT request_id, unnest(items) AS item, generate_subscripts(items, 1) AS place
             FROM (SELECT request_id, if(json_valid(body), body, NULL) -> '$.instances[*]' AS items
                   FROM scoring_requests)))

@@ -1,6 +1,7 @@
 """A small made-up deployment, run through the command line as an operator would."""
 
 import shutil
+from functools import partial
 
 import pytest
 
@@ -12,12 +13,15 @@ from tests.builders import at, day, entry, land, page, registry, response, seaso
 
 LAST_DAY = 100
 FIRST_TRAINING = at(LAST_DAY + 1, 12)
+NEXT_MORNING = at(LAST_DAY + 2)
 FEW_TREES = "--max-iterations 2"
 
 
-def run(spark, folder, command, run_time):
+def run(spark, folder, command, run_time=NEXT_MORNING):
     arguments = command.format(
-        landing=f"--landing {folder}/landing", warehouse=f"--warehouse {folder}/warehouse", at=folder
+        landing=f"--landing {folder}/landing",
+        warehouse=f"--warehouse {folder}/warehouse",
+        at=folder,
     )
     return cli.main([*arguments.split(), "--run-time", run_time.isoformat()], spark)
 
@@ -41,7 +45,7 @@ def original(spark, tmp_path_factory):
 def gridtide(spark, original, tmp_path):
     """Run commands on this test's own copy of the deployment."""
     shutil.copytree(original, tmp_path, dirs_exist_ok=True)
-    return lambda command, run_time=None: run(spark, tmp_path, command, run_time or at(LAST_DAY + 2))
+    return partial(run, spark, tmp_path)
 
 
 def stop(*_):
@@ -79,11 +83,12 @@ def test_a_day_that_stopped_before_its_release_resumes_there(gridtide, warehouse
     assert tables["model_runs"] == [2, day(LAST_DAY + 2)]
 
 
-def test_missed_days_see_only_the_readings_and_the_model_of_their_time(gridtide, warehouse, tmp_path):
+def test_missed_days_see_only_the_readings_and_model_of_their_time(gridtide, warehouse, tmp_path):
     first, second = LAST_DAY + 2, LAST_DAY + 3
     for name, log in zip(("demand_readings", "weather_readings"), seasonal_logs(110), strict=True):
         land(tmp_path / "landing", name, [row for row in log if row[0] > day(LAST_DAY)])
-    gridtide(f"catch-up {{landing}} {{warehouse}} --first-day {day(first)} {FEW_TREES}", at(second + 1))
+    command = f"catch-up {{landing}} {{warehouse}} --first-day {day(first)} {FEW_TREES}"
+    gridtide(command, at(second + 1))
 
     reports = daily.day_reports(warehouse)
     assert tuples(reports, "predicted_date", "n_predictions", "model_released_at", "promoted") == [

@@ -15,7 +15,8 @@ def test_a_later_null_withdraws_a_value():
 def test_within_one_load_the_greatest_value_wins():
     readings = log((99, at(2)), (None, at(3)), (-7, at(3)), (-2, at(3)))
     assert tuples(revisions.current_demand(readings), "value", "ingested_at") == [(-2, at(3))]
-    assert tuples(revisions.key_conflicts(readings), "n_rows", "n_values", "min_value") == [(3, 3, -7)]
+    conflicts = revisions.key_conflicts(readings)
+    assert tuples(conflicts, "n_rows", "n_values", "min_value") == [(3, 3, -7)]
 
 
 def test_a_day_with_only_other_types_has_an_empty_panel_row():
@@ -32,7 +33,9 @@ def test_weather_versions_are_not_mixed():
 
 def test_revisions_are_found_within_and_across_days():
     readings = log(
-        (10, at(2, 1)), (13, at(2, 5)), (13, at(2, 23)), (20, at(4, 1)), (None, at(4, 2)), (None, at(5))
+        *[(10, at(2, 1)), (13, at(2, 5)), (13, at(2, 23))],
+        *[(20, at(4, 1)), (None, at(4, 2))],
+        (None, at(5)),
     )
     assert tuples(revisions.revision_profile(readings)) == [
         ("D", 1, 3, 1, 1, 3),

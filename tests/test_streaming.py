@@ -26,7 +26,7 @@ def expected(data_dir):
 
 @pytest.fixture
 def replay(spark, data_dir, tmp_path, monkeypatch):
-    """Feed tables in two random halves, stopping once after the second was applied but not noted."""
+    """Feed tables in two random halves, stopping once when the second is applied but not noted."""
     for_each_batch = DataStreamWriter.foreachBatch
 
     def stop_after_each_batch(writer, apply):
@@ -43,7 +43,8 @@ def replay(spark, data_dir, tmp_path, monkeypatch):
         def deliver(half):
             for name in names:
                 table = pq.read_table(f"{data_dir}/{name}.parquet")
-                land(folder, name, table.take(np.random.default_rng(0).permutation(len(table))[half::2]))
+                order = np.random.default_rng(0).permutation(len(table))
+                land(folder, name, table.take(order[half::2]))
 
         def catch_up():
             start(*map(landing.stream, names)).awaitTermination()
@@ -76,7 +77,8 @@ def test_pages(warehouse, replay, expected, given):
 
 
 def test_fact(warehouse, replay, expected):
-    replay(lambda *both: marts.refresh_fact(warehouse, *both), "demand_readings", "weather_readings")
+    names = "demand_readings", "weather_readings"
+    replay(lambda *both: marts.refresh_fact(warehouse, *both), *names)
     assert_same_rows(warehouse.fct_demand.read(), expected("demand_fact"))
 
 
