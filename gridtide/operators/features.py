@@ -4,7 +4,7 @@ Lags and rolling frames count a series' rows, not calendar days, so they reach a
 end before the row itself: a day's own demand never enters its features.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,11 +15,12 @@ from gridtide.operators.facts import revised, versioned_panel
 from gridtide.schemas import PANEL_KEY
 
 LAGS = {f"demand_lag_{rows}": rows for rows in (1, 2, 3, 7, 14, 28)}
-ROLLING_MEANS = {f"demand_roll_mean_{rows}": rows for rows in (7, 28)}
-ROLLING_STDS = {f"demand_roll_std_{rows}": rows for rows in (7, 28)}
+ROLLING_ROWS = (7, 28)
+ROLLING_MEANS = {f"demand_roll_mean_{rows}": rows for rows in ROLLING_ROWS}
+ROLLING_STDS = {f"demand_roll_std_{rows}": rows for rows in ROLLING_ROWS}
 
 # How many earlier rows can affect a row's features.
-REACH = max(*LAGS.values(), *ROLLING_MEANS.values(), *ROLLING_STDS.values())
+REACH = max(*LAGS.values(), *ROLLING_ROWS)
 
 # The operator's forecast is no feature: it is not yet known when a day has to be predicted.
 DEMAND_FEATURES = [*LAGS, *ROLLING_MEANS, *ROLLING_STDS]
@@ -43,14 +44,49 @@ def all_present(names: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 
 
+def with_lags(panel: DataFrame) -> DataFrame:
+    """Add the lags of ``demand_mwh`` alone."""
+    order = Window.partitionBy("ba_code").orderBy("date")
+    return panel.withColumns({name: F.lag("demand_mwh", k).over(order) for name, k in LAGS.items()})
+
+
 def with_demand_features(panel: DataFrame, series: Sequence[str] = ("ba_code",)) -> DataFrame:
-    """Add the lags and rolling statistics of ``demand_mwh``, all in one shuffle and sort."""
-    order = Window.partitionBy(*series).orderBy("date")
-    columns = {name: F.lag("demand_mwh", rows).over(order) for name, rows in LAGS.items()}
-    for names, statistic in ((ROLLING_MEANS, F.avg), (ROLLING_STDS, F.stddev_samp)):
-        for name, rows in names.items():
-            columns[name] = statistic("demand_mwh").over(order.rowsBetween(-rows, -1))
-    return panel.withColumns(columns)
+    """Add the lags and rolling statistics of ``demand_mwh``, all in one shuffle and sort.
+
+    Spark aggregates a sliding frame anew for every row. Adding up lags takes half the time.
+    """
+    order = f"PARTITION BY {', '.join(series)} ORDER BY date"
+    return from_earlier_demand(panel, lambda k: f"lag(demand_mwh, {k}) OVER ({order})")
+
+
+def from_earlier_demand(rows: DataFrame, demand_before: Callable[[int], str]) -> DataFrame:
+    """Add the lags and rolling statistics, given SQL for the demand ``k`` rows before a row.
+
+    Sums are taken around the newest known demand. That avoids cancellation among large values, and
+    gives equal values a deviation of exactly 0.
+    """
+    back = range(1, REACH + 1)
+    terms = {"count": "IF(x{k} IS NULL, 0D, 1D)", "sum": "d{k}", "squares": "d{k} * d{k}"}
+    totals = [
+        f"{' + '.join(term.format(k=k) for k in back[:n])} AS {name}_{n}"
+        for name, term in terms.items()
+        for n in ROLLING_ROWS
+    ]
+    mean = "try_divide(centre * count_{n} + sum_{n}, count_{n})"
+    std = "sqrt(try_divide(count_{n} * squares_{n} - sum_{n} * sum_{n}, count_{n} * (count_{n} - 1)))"
+    found = [
+        *(f"x{k} AS {name}" for name, k in LAGS.items()),
+        *(f"{mean.format(n=n)} AS {name}" for name, n in ROLLING_MEANS.items()),
+        *(f"{std.format(n=n)} AS {name}" for name, n in ROLLING_STDS.items()),
+    ]
+    return (
+        rows.selectExpr("*", *(f"{demand_before(k)} AS x{k}" for k in back))
+        .withColumn("centre", F.expr(f"coalesce({', '.join(f'x{k}' for k in back)})"))
+        .selectExpr("*", *(f"coalesce(x{k} - centre, 0D) AS d{k}" for k in back))
+        .selectExpr("*", *totals)
+        # Unlike a projection, a generator keeps later filters from repeating all this arithmetic.
+        .select(*rows.columns, F.expr(f"inline(array(struct({', '.join(found)})))"))
+    )
 
 
 def with_context_features(rows: DataFrame) -> DataFrame:

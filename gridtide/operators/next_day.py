@@ -44,20 +44,15 @@ def series_tails(panel: DataFrame, length: int = features.REACH) -> DataFrame:
     return with_recency(panel).groupBy("ba_code").agg(*summary, temperature)
 
 
-def tail_features() -> dict[str, Column]:
-    """The lags and rolling statistics of the row that follows the array column ``tail``."""
-    columns = {name: f"get(tail, {rows - 1})" for name, rows in features.LAGS.items()}
-    for name, rows in features.ROLLING_MEANS.items():
-        columns[name] = _fold_tail(rows, "try_divide(s.total, s.n)")
-    for name, rows in features.ROLLING_STDS.items():
-        columns[name] = _fold_tail(rows, "IF(s.n > 1, sqrt(s.squares / (s.n - 1)), NULL)")
-    return {name: F.expr(sql) for name, sql in columns.items()}
+def demand_features_after(tails: DataFrame, day: Column) -> DataFrame:
+    """The lags and rolling statistics of a row dated ``day`` that follows each series' tail."""
+    rows = tails.withColumn("date", day)
+    return features.from_earlier_demand(rows, lambda k: f"get(tail, {k - 1})")
 
 
 def features_after_tails(tails: DataFrame, day: Column) -> DataFrame:
-    """Each series' features for ``day``: its true calendar, and the carried temperature."""
-    rows = tails.withColumns({"date": day, **tail_features()})
-    return features.with_context_features(derive_calendar(rows))
+    """All features for ``day``: it gets its true calendar, and the carried temperature."""
+    return features.with_context_features(derive_calendar(demand_features_after(tails, day)))
 
 
 def recent_history(
@@ -107,16 +102,3 @@ def carried_temperatures(fact: DataFrame, lookback_days: int = LOOKBACK_DAYS) ->
     )
     carried = F.last("temp_mean_c", ignorenulls=True).over(days_before)
     return fact.select(*PANEL_KEY, carried.alias("carried_temp_c"))
-
-
-def _fold_tail(n_rows: int, result: str) -> str:
-    """SQL for Welford's running moments over the newest rows; equal values give exactly 0."""
-    return f"""aggregate(
-        array_compact(slice(tail, 1, {n_rows})),
-        named_struct('n', 0, 'total', 0D, 'mean', 0D, 'squares', 0D),
-        (s, x) -> named_struct(
-            'n', s.n + 1,
-            'total', s.total + x,
-            'mean', s.mean + (x - s.mean) / (s.n + 1),
-            'squares', s.squares + (x - s.mean) * s.n / (s.n + 1) * (x - s.mean)),
-        s -> {result})"""

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from gridtide import schemas
 from gridtide.functions.dates import utc_date
+from gridtide.operators import skew
+from gridtide.operators.ordering import with_position
 from gridtide.schemas import DEMAND_KEY
 
 # Of two demand readings the later one wins, then the greater value; null is the lowest value.
@@ -76,48 +78,36 @@ def key_conflicts(readings: DataFrame) -> DataFrame:
     )
 
 
-def revision_profile(readings: DataFrame) -> DataFrame:
-    """How often, and by how much, values of each type change at each age.
-
-    A key that is polled all the time has very many versions, so they are compared in two steps:
-    first within each day of ingestion, then from one day's last version to the next day's first.
-    """
-    versions = (
-        readings.groupBy(*DEMAND_KEY, "ingested_at")
-        .agg(F.max("value").alias("value"))
-        .withColumn("age_days", age_days())
-    )
-    same_day = Window.partitionBy(*DEMAND_KEY, "age_days").orderBy("ingested_at")
-    days = (
-        versions.withColumn("before", F.lag(F.struct("value")).over(same_day))
-        .withColumns(_change_from(F.col("before"), F.col("value")))
-        .groupBy(*DEMAND_KEY, "age_days")
-        .agg(
-            F.count("*").alias("n_versions"),
-            F.sum("revised").alias("n_revisions"),
-            F.count("change").alias("n_changes"),
-            F.sum("change").alias("total_change"),
-            F.min_by("value", "ingested_at").alias("opening"),
-            F.max_by("value", "ingested_at").alias("value"),
-        )
-    )
-    same_key = Window.partitionBy(*DEMAND_KEY).orderBy("age_days")
-    total_change = F.sum(F.zeroifnull("total_change") + F.zeroifnull("change"))
+def revision_profile(readings: DataFrame, hot_key_rows: int = skew.HOT_KEY_ROWS) -> DataFrame:
+    """How often, and by how much, values of each type change at each age."""
+    value, before = F.col("value"), F.col("before")
+    revised = before.isNotNull() & ~before["value"].eqNullSafe(value)
     return (
-        days.withColumn("before", F.lag(F.struct("value")).over(same_key))
-        .withColumns(_change_from(F.col("before"), F.col("opening")))
-        .groupBy("type", "age_days")
+        version_history(readings, hot_key_rows)
+        .groupBy("type", age_days().alias("age_days"))
         .agg(
-            F.sum("n_versions").alias("n_versions"),
-            F.count_if(F.col("before").isNull()).alias("n_first"),
-            F.sum(F.col("n_revisions") + F.col("revised")).alias("n_revisions"),
-            F.try_divide(total_change, F.sum("n_changes") + F.count("change")).alias(
-                "mean_abs_change"
-            ),
+            F.count("*").alias("n_versions"),
+            F.count_if(before.isNull()).alias("n_first"),
+            F.count_if(revised).alias("n_revisions"),
+            F.avg(F.when(revised, F.abs(value - before["value"]))).alias("mean_abs_change"),
         )
     )
 
 
+def version_history(readings: DataFrame, hot_key_rows: int = skew.HOT_KEY_ROWS) -> DataFrame:
+    """One row per key and load, with the version ``before`` it as a struct; null for the first.
+
+    An ordinary key's versions are ordered in one task. Those of a key that is polled all the time
+    are numbered by a sort over many tasks instead, and each is joined to the number before.
+    """
+    hot = skew.hot_keys(readings, DEMAND_KEY, hot_key_rows)
+    if hot is None:
+        return _ordered_per_key(readings)
+    hot = F.broadcast(hot.select(DEMAND_KEY))
+    ordinary = _ordered_per_key(readings.join(hot, DEMAND_KEY, "left_anti"))
+    return ordinary.unionByName(_ordered_by_range(readings.join(hot, DEMAND_KEY, "left_semi")))
+
+
 def backfill_needs(readings: DataFrame, window_days: int = REVISION_WINDOW_DAYS) -> DataFrame:
     """Per series, the dates to backfill because the daily loads missed a value or its revision."""
     timely, latest = F.col("timely"), F.col("latest")
@@ -138,9 +128,17 @@ def backfill_needs(readings: DataFrame, window_days: int = REVISION_WINDOW_DAYS)
     )
 
 
-def _change_from(before: Column, value: Column) -> dict[str, Column]:
-    revised = before.isNotNull() & ~before["value"].eqNullSafe(value)
-    return {
-        "revised": revised.cast("int"),
-        "change": F.when(revised, F.abs(value - before["value"])),
-    }
+def _versions(readings: DataFrame) -> DataFrame:
+    return readings.groupBy(*DEMAND_KEY, "ingested_at").agg(F.max("value").alias("value"))
+
+
+def _ordered_per_key(readings: DataFrame) -> DataFrame:
+    order = Window.partitionBy(*DEMAND_KEY).orderBy("ingested_at")
+    versions = _versions(readings.repartition(*DEMAND_KEY))
+    return versions.withColumn("before", F.lag(F.struct("value")).over(order))
+
+
+def _ordered_by_range(readings: DataFrame) -> DataFrame:
+    numbered = with_position(_versions(readings), *DEMAND_KEY, "ingested_at")
+    earlier = numbered.selectExpr(*DEMAND_KEY, "position + 1 AS position", "struct(value) AS before")
+    return numbered.join(earlier, [*DEMAND_KEY, "position"], "left").drop("position")

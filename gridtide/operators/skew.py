@@ -2,7 +2,7 @@
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and it
 judges by input bytes. It cannot help a join against a freshly aggregated panel, or one that turns
-each small request into many rows. These joins first count the keys and treat the hot ones apart.
+each small request into many rows. These joins first look for hot keys and treat those apart.
 Without hot keys they are ordinary joins.
 """
 
@@ -18,13 +18,21 @@ MAX_HOT_KEYS = 10_000
 HOT_KEY_ROWS = 250_000
 HOT_KEY_REQUESTS = 2_000
 
+# Rows counted of a key that is just hot, which gives its size to within about a tenth.
+PROBES_PER_HOT_KEY = 100
+
 
 def hot_keys(rows: DataFrame, keys: list[str], threshold: int) -> DataFrame | None:
-    """The most frequent keys with more than ``threshold`` rows and their ``count``, if any."""
-    hot = rows.groupBy(*keys).count().where(F.col("count") > threshold)
-    if hot.isEmpty():
-        return None
-    return materialize(hot.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS))
+    """The most frequent keys with over about ``threshold`` rows and their ``count``, if any.
+
+    The counts are estimates, so that finding the keys costs no shuffle of the table. They choose
+    only the route that a key's rows take; every row is processed either way.
+    """
+    share = min(1.0, PROBES_PER_HOT_KEY / threshold)
+    counts = rows.sample(share, seed=0).groupBy(*keys).agg((F.count("*") / share).alias("count"))
+    hot = counts.where(F.col("count") > threshold).orderBy(F.desc("count"), *keys)
+    hot = materialize(hot.limit(MAX_HOT_KEYS))
+    return None if hot.isEmpty() else hot
 
 
 def lookup_join(

@@ -16,8 +16,7 @@ from gridtide.sources import weather_feed
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's demand beside that of 1, 2, 3, 7, 14 and 28 rows before."""
-    rows = features.with_demand_features(Snapshot(spark, data_dir).panel())
-    return rows.select(*PANEL_KEY, "demand_mwh", *features.LAGS)
+    return features.with_lags(Snapshot(spark, data_dir).panel().select(*PANEL_KEY, "demand_mwh"))
 
 
 def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:

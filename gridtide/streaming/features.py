@@ -29,8 +29,7 @@ def refresh_next_day_features(
         days = upserts.latest_wins(stored, newest, PANEL_KEY, ["ingested_at", "demand_mwh"])
         warehouse.series_tails.overwrite(next_day.last_rows(days, REACH))
         tails = next_day.series_tails(warehouse.series_tails.read())
-        warehouse.next_day_features.overwrite(
-            tails.withColumns({"date": F.date_add("last_date", 1), **next_day.tail_features()})
-        )
+        ready = next_day.demand_features_after(tails, F.date_add("last_date", 1))
+        warehouse.next_day_features.overwrite(ready)
 
     return for_each_batch(warehouse, "next_day_features", readings, apply, interval)

@@ -1,3 +1,5 @@
+import pytest
+
 from gridtide import schemas
 from gridtide.operators import facts, quality, revisions
 from tests.builders import PANEL, at, day, frame, series, tuples
@@ -31,13 +33,14 @@ def test_weather_versions_are_not_mixed():
     assert tuples(current, *schemas.TEMPERATURES) == [(None, 2, None)]
 
 
-def test_revisions_are_found_within_and_across_days():
+@pytest.mark.parametrize("hot_key_rows", [100, 2], ids=["ordinary key", "hot key"])
+def test_revisions_are_found_within_and_across_days(hot_key_rows):
     readings = log(
         *[(10, at(2, 1)), (13, at(2, 5)), (13, at(2, 23))],
         *[(20, at(4, 1)), (None, at(4, 2))],
         (None, at(5)),
     )
-    assert tuples(revisions.revision_profile(readings)) == [
+    assert tuples(revisions.revision_profile(readings, hot_key_rows)) == [
         ("D", 1, 3, 1, 1, 3),
         ("D", 3, 2, 0, 2, 7),
         ("D", 4, 1, 0, 0, None),

@@ -1,8 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from gridtide.operators import skew
+from gridtide.operators import revisions, skew
+from gridtide.plans.definitions import definition
+from gridtide.sources.landing import Landing
 from tests.builders import tuples
+from tests.comparison import assert_same_rows, run_sql
 
 
 @pytest.fixture
@@ -36,3 +39,14 @@ def test_a_hot_key_fans_out_over_several_tasks(spark, requests):
     assert tuples(joined) == tuples(requests.join(answers, "key"))
     tasks = joined.select("key", F.spark_partition_id()).distinct().where("key = 0")
     assert tasks.count() > 3
+
+
+def test_hot_keys_are_found_in_a_table_that_is_only_probed(spark):
+    rows = spark.range(300_000).selectExpr("IF(id % 3 = 0, 0, id) AS key")
+    assert tuples(skew.hot_keys(rows, ["key"], 20_000)) == [(0, pytest.approx(100_000, rel=0.2))]
+
+
+def test_revisions_of_hot_and_ordinary_keys_together_equal_their_definition(spark, data_dir):
+    readings = Landing(spark, data_dir).read("demand_readings")
+    profile = revisions.revision_profile(readings, hot_key_rows=2)
+    assert_same_rows(profile, run_sql(definition("revision_profile"), data_dir))
