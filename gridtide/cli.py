@@ -11,18 +11,29 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.functions.dates import as_utc, shift
-from gridtide.jobs import bootstrap, daily, ingest, marts, monitoring, prediction, refresh, seeds
-from gridtide.jobs import training as training_jobs
+from gridtide.jobs import (
+    bootstrap,
+    daily,
+    dashboard,
+    ingest,
+    marts,
+    monitoring,
+    prediction,
+    refresh,
+    seeds,
+    training,
+)
+from gridtide.models import releases
 from gridtide.models.boosting import DEFAULT_SETTINGS, BoostingSettings
-from gridtide.models.releases import current_model_path
-from gridtide.operators import governance, splits
+from gridtide.models.demand_model import DemandModel
+from gridtide.operators import fetching, governance, splits
 from gridtide.operators.drift import DEFAULT_WINDOWS, DriftWindows
-from gridtide.operators.fetching import HISTORY_START
 from gridtide.operators.next_day import LOOKBACK_DAYS
 from gridtide.operators.revisions import REVISION_WINDOW_DAYS
 from gridtide.operators.stability import PSI_THRESHOLD
 from gridtide.session import build_session
 from gridtide.sources.landing import FILES_PER_BATCH, Landing
+from gridtide.sources.text_files import write_json
 from gridtide.sources.warehouse import Warehouse
 from gridtide.streaming import features as feature_streams
 from gridtide.streaming import ingest as ingest_streams
@@ -30,6 +41,7 @@ from gridtide.streaming import marts as mart_streams
 from gridtide.streaming import scoring as scoring_streams
 
 STREAMS = ("revisions", "pages", "fact", "accuracy", "features", "scoring")
+TRAINING_OPTIONS = "--warehouse --start --end --valid-days --mape-threshold --max-iterations"
 
 
 def _path(purpose: str) -> dict:
@@ -76,6 +88,7 @@ OPTIONS = {
     "--dry-run": _switch("only show the decision"),
     "--interval": {"help": "keep running, with a batch every such interval, such as '5 minutes'"},
     "--files-per-batch": _number(FILES_PER_BATCH, "most files in one micro-batch"),
+    "version": {"help": "path of a saved model"},
     "stream": {"choices": STREAMS},
     "plan": {"help": "a function of gridtide.plans, such as accuracy.daily_accuracy"},
 }
@@ -110,7 +123,7 @@ class Call:
 
     @property
     def model_path(self) -> str:
-        return self.options.model or current_model_path(self.warehouse, self.run_time)
+        return self.options.model or releases.current_model_path(self.warehouse, self.run_time)
 
     @property
     def settings(self) -> BoostingSettings:
@@ -140,7 +153,7 @@ def build_seeds(call: Call) -> None:
 @command("--landing --warehouse --start")
 def first_load(call: Call) -> None:
     """Set up a warehouse from the two feeds."""
-    start = call.options.start or HISTORY_START
+    start = call.options.start or fetching.HISTORY_START
     bootstrap.first_load(call.warehouse, call.landing, call.run_time, start)
 
 
@@ -150,6 +163,14 @@ def import_logs(call: Call) -> None:
     bootstrap.import_logs(call.warehouse, call.landing)
 
 
+@command("--landing --warehouse --window-days --output")
+def plan_fetches(call: Call) -> None:
+    """Write the requests that a fetcher has to make today, as JSON lines."""
+    stored = call.warehouse.demand_raw.read(), call.warehouse.weather_raw.read()
+    requests = fetching.fetch_plan(call.registry, *stored, call.today, call.options.window_days)
+    write_json(requests, call.options.output)
+
+
 @command("--landing --warehouse --window-days --start --end")
 def ingest_demand(call: Call) -> None:
     """Load demand: the trailing window, or a backfill from --start."""
@@ -217,14 +238,14 @@ def extract(call: Call) -> None:
     """Export the training range of the demand fact as CSV."""
     dates = splits.training_range(call.today, call.options.start, call.options.end)
     fact = call.warehouse.fct_demand.read(*dates)
-    training_jobs.export_training_extract(fact, call.options.output, call.today, *dates)
+    training.export_training_extract(fact, call.options.output, call.today, *dates)
 
 
-@command("--warehouse --start --end --valid-days --mape-threshold --max-iterations")
+@command(TRAINING_OPTIONS)
 def train(call: Call) -> None:
     """Train a model, log the run, and release the model if it passes the gate."""
     options = call.options
-    training_jobs.train_and_publish(
+    training.train_and_publish(
         call.warehouse,
         call.run_time,
         options.start,
@@ -240,11 +261,15 @@ def train_csv(call: Call) -> None:
     """Train on a CSV extract and print the path of the saved model."""
     options = call.options
     paths = options.data, options.models, options.run_log
-    print(
-        training_jobs.train_from_csv(
-            call.spark, *paths, call.run_time, options.valid_days, call.settings
-        )
-    )
+    choices = call.run_time, options.valid_days, call.settings
+    print(training.train_from_csv(call.spark, *paths, *choices))
+
+
+@command("version --warehouse")
+def release(call: Call) -> None:
+    """Make a saved model the current one without the gate, for instance to roll back."""
+    DemandModel.load(call.spark, call.options.version)
+    releases.release(call.warehouse, call.options.version, call.run_time)
 
 
 @command("--warehouse --model --lookback-days")
@@ -279,6 +304,20 @@ def forecast(call: Call) -> None:
     answers.write.parquet(call.options.output)
 
 
+@command("--landing --warehouse --output")
+def look_up(call: Call) -> None:
+    """Answer the landed history and accuracy requests, in one subfolder each."""
+    requests = call.landing.read("lookup_requests")
+    for route, answers in dashboard.answer_lookups(call.warehouse, requests, call.today).items():
+        answers.write.parquet(f"{call.options.output}/{route}")
+
+
+@command("--warehouse --output")
+def publish_dashboard(call: Call) -> None:
+    """Write the dashboard's feeds as JSON lines and print the folder that holds them."""
+    print(dashboard.publish(call.warehouse, call.options.output, call.today))
+
+
 @command("--warehouse --reference-days --current-days --psi-threshold")
 def check_drift(call: Call) -> None:
     """Log and show the drift of every numeric feature."""
@@ -289,7 +328,7 @@ def check_drift(call: Call) -> None:
     ).show(truncate=False)
 
 
-@command("--warehouse --min-drifted --mape-threshold --force --dry-run --max-iterations")
+@command(f"{TRAINING_OPTIONS} --min-drifted --force --dry-run")
 def retrain(call: Call) -> None:
     """Train again if the latest drift check or training run calls for it."""
     options = call.options
@@ -298,9 +337,7 @@ def retrain(call: Call) -> None:
     )
     decision.show(truncate=False)
     if decision.first()["retrain"] and not options.dry_run:
-        training_jobs.train_and_publish(
-            call.warehouse, call.run_time, threshold=options.mape_threshold, settings=call.settings
-        )
+        train(call)
 
 
 @command("--landing --warehouse --max-iterations")

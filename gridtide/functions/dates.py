@@ -20,13 +20,19 @@ def at_utc(day: dt.date, time: dt.time = dt.time.min) -> dt.datetime:
 
 
 def shift(day: dt.date | None, days: int) -> dt.date | None:
-    """``day`` moved by whole days. ``None``, the latest date of an empty table, stays ``None``."""
-    return None if day is None else day + dt.timedelta(days=days)
+    """``day`` moved by whole days, at most to the end of the calendar.
+
+    ``None``, the latest date of an empty table, stays ``None``.
+    """
+    if day is None:
+        return None
+    return dt.date.fromordinal(min(max(day.toordinal() + days, 1), dt.date.max.toordinal()))
 
 
 def date_literal(day: dt.date | None) -> Column:
     """A constant of type date, null for ``None``."""
-    return F.lit(day).cast("date")
+    # PySpark cannot pass on a date before the year 1000, such as the placeholder 0001-01-01.
+    return F.lit(day and day.isoformat()).cast("date")
 
 
 def instant_literal(instant: dt.datetime) -> Column:

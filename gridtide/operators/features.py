@@ -73,7 +73,8 @@ def from_earlier_demand(rows: DataFrame, demand_before: Callable[[int], str]) ->
         for n in ROLLING_ROWS
     ]
     mean = "try_divide(centre * count_{n} + sum_{n}, count_{n})"
-    std = "sqrt(try_divide(count_{n} * squares_{n} - sum_{n} * sum_{n}, count_{n} * (count_{n} - 1)))"
+    spread, pairs = "count_{n} * squares_{n} - sum_{n} * sum_{n}", "count_{n} * (count_{n} - 1)"
+    std = f"sqrt(try_divide({spread}, {pairs}))"
     found = [
         *(f"x{k} AS {name}" for name, k in LAGS.items()),
         *(f"{mean.format(n=n)} AS {name}" for name, n in ROLLING_MEANS.items()),

@@ -49,11 +49,8 @@ def history_answers(requests: DataFrame, panel: DataFrame) -> DataFrame:
     )
 
 
-def accuracy_answers(
-    requests: DataFrame, predictions: DataFrame, panel: DataFrame, today: dt.date
-) -> DataFrame:
-    """The recent predictions of each request's series beside their actuals."""
-    scored = accuracy.prediction_errors(accuracy.recent(predictions, today), panel)
+def accuracy_answers(requests: DataFrame, scored: DataFrame) -> DataFrame:
+    """The ``scored`` predictions of each request's series beside their actuals."""
     return fan_out_join(requests.select("request_id", "ba_code"), scored, "ba_code").select(
         "request_id", "ba_code", "date", PREDICTED, "actual_demand_mwh"
     )

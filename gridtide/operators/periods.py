@@ -5,15 +5,17 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridtide.functions.dates import date_literal
+
 
 def between(
     rows: DataFrame, start: dt.date | None, end: dt.date | None = None, column: str = "date"
 ) -> DataFrame:
     """The rows dated from ``start`` to ``end`` inclusive; ``None`` leaves that side open."""
     if start is not None:
-        rows = rows.where(F.col(column) >= start)
+        rows = rows.where(F.col(column) >= date_literal(start))
     if end is not None:
-        rows = rows.where(F.col(column) <= end)
+        rows = rows.where(F.col(column) <= date_literal(end))
     return rows
 
 

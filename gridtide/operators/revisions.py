@@ -140,5 +140,7 @@ def _ordered_per_key(readings: DataFrame) -> DataFrame:
 
 def _ordered_by_range(readings: DataFrame) -> DataFrame:
     numbered = with_position(_versions(readings), *DEMAND_KEY, "ingested_at")
-    earlier = numbered.selectExpr(*DEMAND_KEY, "position + 1 AS position", "struct(value) AS before")
+    earlier = numbered.selectExpr(
+        *DEMAND_KEY, "position + 1 AS position", "struct(value) AS before"
+    )
     return numbered.join(earlier, [*DEMAND_KEY, "position"], "left").drop("position")

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridtide.functions.dates import date_literal
+
 
 class DuplicateKeyError(ValueError):
     """Rows that must be unique by key are not."""
@@ -66,6 +68,5 @@ def replace_range(
     target: DataFrame, batch: DataFrame, start: dt.date, end: dt.date, column: str = "date"
 ) -> DataFrame:
     """Drop every series' rows from ``start`` to ``end`` inclusive and add the batch instead."""
-    return target.where(~F.col(column).between(start, end)).unionByName(
-        batch.select(target.columns)
-    )
+    replaced = F.col(column).between(date_literal(start), date_literal(end))
+    return target.where(~replaced).unionByName(batch.select(target.columns))

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtide.jobs.marts import export_accuracy_feed
+from gridtide.jobs.dashboard import export_accuracy_feed
 from gridtide.operators import accuracy
 from gridtide.plans.snapshot import TODAY, Snapshot
 from gridtide.session import new_run_folder

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtide import schemas
-from gridtide.operators import dimensions, governance, lookups
+from gridtide.operators import accuracy, dimensions, governance, lookups
 from gridtide.plans.snapshot import TODAY, Snapshot
 
 
@@ -32,7 +32,8 @@ def recent_accuracy(spark: SparkSession, data_dir: str, today: dt.date = TODAY)
     """The answer to each accuracy request: ninety days of predictions beside their actuals."""
     data = Snapshot(spark, data_dir)
     requests = lookups.on_route(data.read("lookup_requests"), lookups.ACCURACY)
-    return lookups.accuracy_answers(requests, data.predictions(), data.panel(), today)
+    scored = accuracy.prediction_errors(accuracy.recent(data.predictions(), today), data.panel())
+    return lookups.accuracy_answers(requests, scored)
 
 
 def forecast_timeline(spark: SparkSession, data_dir: str, today: dt.date = TODAY) -> DataFrame:

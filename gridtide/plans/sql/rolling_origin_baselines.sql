@@ -13,5 +13,8 @@ SELECT method, step, count(demand_mwh - forecast) AS n,
        avg(abs(demand_mwh - forecast)) AS mae,
        avg(abs(demand_mwh - forecast) / greatest(abs(demand_mwh), 1)) AS mape,
        sqrt(avg((demand_mwh - forecast) ** 2)) AS rmse
-FROM forecasts LEFT JOIN measure_pivot USING (ba_code, date)
+FROM (SELECT method, CAST(unnest(range(1, 8)) AS INTEGER) AS step
+      FROM unnest(['naive', 'seasonal_naive']) AS methods (method))
+LEFT JOIN forecasts USING (method, step)
+LEFT JOIN measure_pivot USING (ba_code, date)
 GROUP BY method, step

@@ -73,6 +73,12 @@ def latest_write(spark: SparkSession, parent: str) -> str | None:
     return next(finished_writes(spark, parent), None)
 
 
+def writes_before(spark: SparkSession, parent: str, later: str) -> list[str]:
+    """The folders of ``new_write``, finished or abandoned, that are older than a ``later`` one."""
+    folders = [folder for _, folder in sorted(_writes(spark, parent))]
+    return folders[: folders.index(later)]
+
+
 def _writes(spark: SparkSession, parent: str) -> list[tuple[int, str]]:
     names = filter(None, map(WRITE_NAME.fullmatch, list_names(spark, parent)))
     return [(int(name[1]), f"{parent}/{name[0]}") for name in names]

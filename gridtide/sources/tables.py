@@ -114,11 +114,17 @@ class Table:
             self._write(compute(*(source._read_months(stale) for source in sources)), kept, origins)
 
     def superseded(self) -> list[str]:
-        """The month folders that later writes have replaced, which the table no longer needs."""
-        writes = list(filesystem.finished_writes(self.spark, self.path))
-        current = {month.folder for month in self._contents().values()}
-        folders = (folder for write in writes for folder in self._month_folders(write).values())
-        return sorted(f"{self.path}/{folder}" for folder in folders if folder not in current)
+        """The folders that the table no longer needs: whole earlier writes, or months of them."""
+        latest = filesystem.latest_write(self.spark, self.path)
+        if latest is None:
+            return []
+        needed = {month.folder for month in self._contents().values()}
+        unneeded = []
+        for write in filesystem.writes_before(self.spark, self.path, latest):
+            months = set(self._month_folders(write).values())
+            replaced = [f"{self.path}/{folder}" for folder in sorted(months - needed)]
+            unneeded += replaced if months & needed else [write]
+        return unneeded
 
     @property
     def _month(self) -> Column:
@@ -193,7 +199,11 @@ class Log:
 
     def append_new(self, rows: DataFrame) -> None:
         """Log the rows whose key is not logged yet, so that a rerun adds nothing."""
-        self._write(rows.join(self.read(), list(self.keys), "left_anti").hint("rebalance"))
+        if self.exists():
+            rows = materialize(rows.join(self.read(), list(self.keys), "left_anti"))
+            if rows.isEmpty():
+                return
+        self._write(rows.hint("rebalance"))
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Log a micro-batch of the one stream that feeds this log, unless it is a replay."""

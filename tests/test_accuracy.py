@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from gridtide import schemas
@@ -28,6 +30,11 @@ def test_scores_without_pairs_are_one_row_of_nothing():
     assert tuples(accuracy.operator_scores(frame(PANEL, series([1])))) == [(None, None, 0)]
 
 
+def test_placeholder_dates_are_matched_like_any_others():
+    rows = [(date, "NORTH", 1) for date in (dt.date.min, day(1), dt.date.max)]
+    assert tuples(pairs(rows, rows), "date", "ba_code", "demand_mwh") == rows
+
+
 def test_coverage_tells_missing_from_repeated_predictions():
     logged = series([1], first=2) * 3 + series([None], "SOUTH", first=2)
     panel = frame(PANEL, series([1, None, 3]))

@@ -4,7 +4,7 @@ import csv
 import json
 
 from gridtide import schemas
-from gridtide.jobs import bootstrap, ingest, marts, refresh, training
+from gridtide.jobs import bootstrap, dashboard, ingest, marts, refresh, training
 from gridtide.operators import facts
 from gridtide.sources.landing import Landing
 from tests.builders import at, day, entry, frame, land, page, registry, response, tuples
@@ -81,7 +81,7 @@ def test_the_training_extract_is_ordered_by_series_and_date(tmp_path):
 
 def test_the_accuracy_feed_lists_scored_days_in_order(tmp_path):
     days = [(day(3), 1, 2, 0.1, 2), (day(2), 1, 2, None, 2), (day(1), 1, 2, 1 / 3, 2)]
-    marts.export_accuracy_feed(frame(schemas.DAILY_ACCURACY, days), str(tmp_path / "feed"))
+    dashboard.export_accuracy_feed(frame(schemas.DAILY_ACCURACY, days), str(tmp_path / "feed"))
     text = "".join(part.read_text() for part in sorted(tmp_path.glob("feed/*.json")))
     points = [json.loads(line) for line in text.splitlines()]
     assert [(p["date"], p["mape"]) for p in points] == [("2024-01-01", 1 / 3), ("2024-01-03", 0.1)]

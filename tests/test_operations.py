@@ -1,5 +1,6 @@
 """A small made-up deployment, run through the command line as an operator would."""
 
+import json
 import shutil
 from functools import partial
 
@@ -52,6 +53,11 @@ def stop(*_):
     raise InterruptedError
 
 
+def json_lines(folder, pattern):
+    text = "".join(part.read_text() for part in sorted(folder.glob(f"{pattern}/*.json")))
+    return [json.loads(line) for line in text.splitlines()]
+
+
 def test_a_rejected_model_is_logged_but_does_not_serve(gridtide, warehouse):
     serving = releases.current_model_path(warehouse)
     gridtide("train {warehouse} --mape-threshold 0 " + FEW_TREES)
@@ -132,3 +138,38 @@ def test_streams_and_reports_run_from_the_command_line(spark, gridtide, warehous
     columns = "ba_code", "date", "demand_lag_28"
     assert tuples(warehouse.next_day_features.read(), *columns) == tuples(report, *columns)
     assert report.count() == 4
+
+
+def test_the_dashboard_and_callers_are_served_from_the_warehouse(spark, gridtide, tmp_path):
+    asked = [(1, at(1), "history", "NORTH", 3), (2, at(1), "accuracy", "WEST")]
+    land(tmp_path / "landing", "lookup_requests", asked)
+    gridtide("backfill-predictions {warehouse} --backfill-days 2")
+    gridtide("build-marts {warehouse}")
+    gridtide("publish-dashboard {warehouse} --output {at}/site")
+    gridtide("look-up {landing} {warehouse} --output {at}/answers")
+
+    def feed(name):
+        return json_lines(tmp_path, f"site/*/{name}")
+
+    last_days = [day(LAST_DAY - back) for back in (2, 1, 0)]
+    assert [row["ba_name"] for row in feed("series")] == ["North", "South"]
+    assert [row["date"] for row in feed("daily_accuracy")] == [str(date) for date in last_days[1:]]
+    assert [row["n"] for row in feed("series_accuracy")] == [2] * 4
+    assert (len(feed("timelines")), len(feed("model")), feed("drift")) == (4 * 90, 1, [])
+    for route, request, dates in (("history", 1, last_days), ("accuracy", 2, last_days[1:])):
+        answers = spark.read.parquet(f"{tmp_path}/answers/{route}")
+        assert tuples(answers, "request_id", "date") == [(request, date) for date in dates]
+
+
+def test_only_a_whole_saved_model_can_be_released_by_hand(gridtide, warehouse, tmp_path):
+    shutil.copytree(releases.current_model_path(warehouse), tmp_path / "other")
+    gridtide("release {at}/other {warehouse}")
+    with pytest.raises(FileNotFoundError):
+        gridtide("release {at}/landing {warehouse}", at(LAST_DAY + 3))
+    assert releases.current_model_path(warehouse) == f"{tmp_path}/other"
+
+
+def test_after_a_long_outage_the_fetcher_is_told_to_catch_up(gridtide, tmp_path):
+    gridtide("plan-fetches {landing} {warehouse} --output {at}/requests", at(LAST_DAY + 30))
+    starts = [request["start_date"] for request in json_lines(tmp_path, "requests")]
+    assert starts == [str(day(LAST_DAY + 1))] * 2

@@ -1,4 +1,6 @@
+import shutil
 from contextlib import contextmanager
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -89,9 +91,11 @@ def test_a_batch_with_a_key_twice_is_refused(table):
 
 def test_the_newest_version_wins_and_the_batch_wins_ties(table):
     batch = [(JANUARY, "A", 9, 1), (FEBRUARY, "A", None, 2), (MARCH, "A", 0, 3)]
+    before = files(table)
     table.upsert_latest(frame(SCHEMA, batch), ["version"])
+    rewritten = sorted(file.parent.name[-6:] for file in files(table) - before)
+    assert rewritten == ["202401", "202402", "202403"]
     assert tuples(table.read()) == [STORED[0], *batch[1:]]
-    assert [folder[-6:] for folder in table.superseded()] == ["202401", "202402", "202403"]
 
 
 def test_an_empty_batch_touches_no_file(table):
@@ -152,6 +156,21 @@ def test_only_replaced_months_are_reported_as_superseded(table):
     assert table.superseded() == [str(january)]
 
 
+def test_a_table_is_whole_without_its_superseded_folders(any_table, stopped, tmp_path):
+    with stopped():
+        any_table.overwrite(frame(SCHEMA, STORED))
+    for value in (7, 8):
+        any_table.merge(frame(SCHEMA, [(JANUARY, "A", value, 3)]))
+    unneeded = any_table.superseded()
+    assert len(unneeded) == 3
+
+    def superseded(folder, names):
+        return [name for name in names if f"{folder}/{name}" in unneeded]
+
+    pruned = shutil.copytree(any_table.path, str(tmp_path / "pruned"), ignore=superseded)
+    assert tuples(replace(any_table, path=pruned).read()) == [(JANUARY, "A", 8, 3), *STORED[1:]]
+
+
 def test_a_date_range_opens_only_its_months(table):
     (opened,) = table.read(day(35), day(45)).inputFiles()
     assert "202402" in opened
