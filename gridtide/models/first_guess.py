@@ -2,7 +2,7 @@
 
 Much of a day's demand follows linearly from the days before it. Trees approach a slope only in
 small steps, and each of their levels is a pass over all rows. A regression takes the slopes in one
-pass, which leaves the trees what is not linear and lets them finish in a fraction of the rounds.
+pass, which leaves the trees what is not linear and lets them finish in far fewer iterations.
 """
 
 from collections.abc import Mapping

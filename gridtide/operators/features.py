@@ -62,28 +62,31 @@ def with_demand_features(panel: DataFrame, series: Sequence[str] = ("ba_code",))
 def from_earlier_demand(rows: DataFrame, demand_before: Callable[[int], str]) -> DataFrame:
     """Add the lags and rolling statistics, given SQL for the demand ``k`` rows before a row.
 
-    Sums are taken around the newest known demand. That avoids cancellation among large values, and
-    gives equal values a deviation of exactly 0.
+    Sums are taken of the offsets from the newest known demand. That avoids cancellation among large
+    values, and gives equal values a deviation of exactly 0.
     """
     back = range(1, REACH + 1)
-    terms = {"count": "IF(x{k} IS NULL, 0D, 1D)", "sum": "d{k}", "squares": "d{k} * d{k}"}
+    terms = {
+        "_known": "IF(_lag{k} IS NULL, 0D, 1D)",
+        "_sum": "_offset{k}",
+        "_square": "_offset{k} * _offset{k}",
+    }
     totals = [
-        f"{' + '.join(term.format(k=k) for k in back[:n])} AS {name}_{n}"
+        f"{' + '.join(term.format(k=k) for k in back[:n])} AS {name}{n}"
         for name, term in terms.items()
         for n in ROLLING_ROWS
     ]
-    mean = "try_divide(centre * count_{n} + sum_{n}, count_{n})"
-    spread, pairs = "count_{n} * squares_{n} - sum_{n} * sum_{n}", "count_{n} * (count_{n} - 1)"
-    std = f"sqrt(try_divide({spread}, {pairs}))"
+    mean = "try_divide(_newest * _known{n} + _sum{n}, _known{n})"
+    variance = "try_divide(_known{n} * _square{n} - _sum{n} * _sum{n}, _known{n} * (_known{n} - 1))"
     found = [
-        *(f"x{k} AS {name}" for name, k in LAGS.items()),
+        *(f"_lag{k} AS {name}" for name, k in LAGS.items()),
         *(f"{mean.format(n=n)} AS {name}" for name, n in ROLLING_MEANS.items()),
-        *(f"{std.format(n=n)} AS {name}" for name, n in ROLLING_STDS.items()),
+        *(f"sqrt({variance.format(n=n)}) AS {name}" for name, n in ROLLING_STDS.items()),
     ]
     return (
-        rows.selectExpr("*", *(f"{demand_before(k)} AS x{k}" for k in back))
-        .withColumn("centre", F.expr(f"coalesce({', '.join(f'x{k}' for k in back)})"))
-        .selectExpr("*", *(f"coalesce(x{k} - centre, 0D) AS d{k}" for k in back))
+        rows.selectExpr("*", *(f"{demand_before(k)} AS _lag{k}" for k in back))
+        .selectExpr("*", f"coalesce({', '.join(f'_lag{k}' for k in back)}) AS _newest")
+        .selectExpr("*", *(f"coalesce(_lag{k} - _newest, 0D) AS _offset{k}" for k in back))
         .selectExpr("*", *totals)
         # Unlike a projection, a generator keeps later filters from repeating all this arithmetic.
         .select(*rows.columns, F.expr(f"inline(array(struct({', '.join(found)})))"))

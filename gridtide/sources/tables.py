@@ -200,7 +200,7 @@ class Log:
     def append_new(self, rows: DataFrame) -> None:
         """Log the rows whose key is not logged yet, so that a rerun adds nothing."""
         if self.exists():
-            rows = materialize(rows.join(self.read(), list(self.keys), "left_anti"))
+            rows = materialize(rows).join(self.read(), list(self.keys), "left_anti")
             if rows.isEmpty():
                 return
         self._write(rows.hint("rebalance"))

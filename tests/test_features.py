@@ -1,4 +1,5 @@
 import random
+import statistics
 
 import pytest
 
@@ -28,6 +29,20 @@ def test_lags_count_rows_and_reach_across_gaps():
     assert row["demand_roll_mean_7"] == 15
 
 
+def test_rolling_statistics_stay_exact_for_large_levels_and_after_an_outlier():
+    noise = random.Random(2)
+    values = [noise.choice([None, *[1e12 + noise.random()] * 5]) for _ in range(80)]
+    values[20] = -1e18
+    rows = features.build_features(frame(PANEL, series(values))).orderBy("date").collect()
+    for place, row in enumerate(rows):
+        for size in features.ROLLING_ROWS:
+            known = [value for value in values[:place][-size:] if value is not None]
+            mean = statistics.mean(known) if known else None
+            deviation = statistics.stdev(known) if len(known) > 1 else None
+            found = row[f"demand_roll_mean_{size}"], row[f"demand_roll_std_{size}"]
+            assert found == pytest.approx((mean, deviation), rel=1e-12)
+
+
 def test_missing_weather_is_not_a_mild_day():
     rows = frame({"temp_mean_c": "double"}, [(None,), (10,), (18,), (25,)])
     assert tuples(features.with_context_features(rows)) == [

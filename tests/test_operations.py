@@ -89,6 +89,16 @@ def test_a_day_that_stopped_before_its_release_resumes_there(gridtide, warehouse
     assert tables["model_runs"] == [2, day(LAST_DAY + 2)]
 
 
+def test_a_day_without_a_model_trains_one_and_predicts_when_run_again(spark, gridtide, tmp_path):
+    fresh = Warehouse(spark, f"{tmp_path}/fresh")
+    command = "run-day {landing} --warehouse {at}/fresh " + FEW_TREES
+    gridtide("import-logs {landing} --warehouse {at}/fresh")
+    for n_predictions in (0, 4):
+        gridtide(command)
+        assert fresh.prediction_log.read().count() == n_predictions
+        assert tuples(fresh.model_runs.read(), "promoted") == [(True,)]
+
+
 def test_missed_days_see_only_the_readings_and_model_of_their_time(gridtide, warehouse, tmp_path):
     first, second = LAST_DAY + 2, LAST_DAY + 3
     for name, log in zip(("demand_readings", "weather_readings"), seasonal_logs(110), strict=True):
