@@ -87,7 +87,10 @@ class FeatureEncoder:
 
     def _ratios(self) -> dict[str, str]:
         """SQL for each demand figure over the level; a missing one is taken to equal the level."""
-        return {name: f"coalesce({name} / {LEVEL}, 1D)" for name in (*DEMAND_FEATURES, TYPICAL)}
+        ratios = {name: f"coalesce({name} / {LEVEL}, 1D)" for name in DEMAND_FEATURES}
+        # A profile that is far from the row's own level no longer describes the series.
+        typical = f"{TYPICAL} / {LEVEL}"
+        return {**ratios, TYPICAL: f"IF({first_guess.is_usual(typical)}, {typical}, 1D)"}
 
     def _context(self) -> dict[str, str]:
         """SQL for the other inputs; whatever is missing or unseen is taken to be average."""

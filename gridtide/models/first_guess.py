@@ -25,6 +25,12 @@ USUAL_RANGE = (0.5, 1.5)
 UNUSUAL_WEIGHT = 1e-3
 
 
+def is_usual(ratio: str) -> str:
+    """SQL for whether a ratio lies in the usual range."""
+    low, high = USUAL_RANGE
+    return f"{ratio} BETWEEN {low}D AND {high}D"
+
+
 def clipped(ratio: str) -> str:
     """SQL for a ratio held within the usual range, so that one fault cannot carry a sum away."""
     low, high = USUAL_RANGE
@@ -39,7 +45,7 @@ def fit(rows: DataFrame, terms: Mapping[str, str], ratio: str) -> dict[str, floa
     examples = rows.select(
         array_to_vector(F.expr(f"array({', '.join(terms.values())})")).alias("features"),
         F.expr(f"{clipped(ratio)} AS label"),
-        F.expr(f"IF({ratio} = {clipped(ratio)}, 1D, {UNUSUAL_WEIGHT}D) AS weight"),
+        F.expr(f"IF({is_usual(ratio)}, 1D, {UNUSUAL_WEIGHT}D) AS weight"),
     )
     line = LinearRegression(weightCol="weight", regParam=RIDGE_PENALTY).fit(examples)
     slopes = zip(terms, line.coefficients.toArray().tolist(), strict=True)

@@ -63,6 +63,9 @@ def current_weather(readings: DataFrame) -> DataFrame:
 def key_conflicts(readings: DataFrame) -> DataFrame:
     """Keys that a single load delivered several times, and whether their values disagree."""
     load_key = ["ingested_at", "respondent", "type", "period"]
+    if skew.hot_keys(readings, load_key, skew.HOT_KEY_ROWS) is None:
+        # One shuffle then serves both aggregations. A hot key needs them to combine beforehand.
+        readings = readings.repartition(*load_key)
     return (
         readings.groupBy(*load_key, "value")
         .count()

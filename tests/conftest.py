@@ -21,8 +21,6 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Kiritimati",
             "spark.ui.showConsoleProgress": "false",
-            # On test-sized data, the optimizing compiler costs more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.driver.memory": "4g",
         },
     )

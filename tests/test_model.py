@@ -15,6 +15,7 @@ from gridtide.models.boosting import BoostingSettings, StoppingPoint
 from gridtide.models.demand_model import DemandModel
 from gridtide.operators import facts, splits
 from gridtide.operators.accuracy import PREDICTED
+from gridtide.operators.features import DEMAND_FEATURES
 from gridtide.schemas import PANEL_KEY
 from gridtide.session import materialize
 from gridtide.sources.landing import Landing
@@ -97,6 +98,13 @@ def test_the_linear_start_is_ahead_of_trees_alone(fact):
     assert with_start < without
 
 
+@pytest.mark.parametrize("growth", [0.3, 5])
+def test_a_series_that_has_left_its_old_level_is_predicted_at_the_new_one(run, growth):
+    moved = run.valid_rows.withColumns({name: F.col(name) * growth for name in DEMAND_FEATURES})
+    rows = run.model.predict(moved).toArrow().to_pandas()
+    assert (rows[PREDICTED] / rows.demand_mwh).median() == pytest.approx(growth, rel=0.1)
+
+
 def test_a_loaded_model_predicts_the_same(spark, run, model_path):
     loaded = DemandModel.load(spark, model_path)
     assert loaded.features == run.model.features

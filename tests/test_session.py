@@ -20,6 +20,15 @@ def test_a_cluster_must_name_a_shared_folder():
         session.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_tuning_fills_in_only_what_the_session_left_unset(spark):
+    own = spark.newSession()
+    chosen, *others = session.TUNING
+    own.conf.set(chosen, "false")
+    session.tune(own)
+    assert own.conf.get(chosen) == "false"
+    assert [own.conf.get(name) for name in others] == [session.TUNING[name] for name in others]
+
+
 def test_materialized_rows_are_computed_once(spark):
     rows = session.materialize(spark.range(3).selectExpr("reflect('java.lang.Math', 'random')"))
     assert rows.collect() == rows.collect()
