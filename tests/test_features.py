@@ -39,8 +39,9 @@ def test_rolling_statistics_stay_exact_for_large_levels_and_after_an_outlier():
             known = [value for value in values[:place][-size:] if value is not None]
             mean = statistics.mean(known) if known else None
             deviation = statistics.stdev(known) if len(known) > 1 else None
-            found = row[f"demand_roll_mean_{size}"], row[f"demand_roll_std_{size}"]
-            assert found == pytest.approx((mean, deviation), rel=1e-12)
+            for name, exact in (("mean", mean), ("std", deviation)):
+                expected = None if exact is None else pytest.approx(exact, rel=1e-12)
+                assert row[f"demand_roll_{name}_{size}"] == expected
 
 
 def test_missing_weather_is_not_a_mild_day():
