@@ -6,6 +6,7 @@ A *filling* is the list of lengths in one bin, longest first.
 import bisect
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 Filling = list[int]
 
@@ -67,6 +68,7 @@ class _Search:
     def improve(self, incumbent: list[Filling]) -> list[Filling]:
         """The best of ``incumbent`` and all packings that the search reaches."""
         path: list[Filling] = []
+        deepest: list[Filling] = []
         branches: list[Iterator[Filling]] = []
         waste = 0
         while self.steps_left > 0:
@@ -87,9 +89,14 @@ class _Search:
                 waste += self.capacity - sum(filling)
                 path.append(filling)
                 self._take(filling)
+                if len(path) > len(deepest):
+                    deepest = list(path)
                 if not self.free:
                     incumbent = list(path)
-        return incumbent
+        # A search that ran out of steps still offers its deepest branch, finished by best fit.
+        rest = Counter(chain(*incumbent)) - Counter(chain(*deepest))
+        finished = deepest + best_fit_decreasing(list(rest.elements()), self.capacity)
+        return min(incumbent, finished, key=len)
 
     def _fillings(self, max_waste: int) -> Iterator[Filling]:
         """The undominated fillings around the longest free piece, those with less waste first."""

@@ -4,7 +4,7 @@ A service that logs the whole conversation after every turn leaves all its prefi
 on them would count the first turns many times over.
 
 The input has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored, and no rows
-give no rows. Turns follow their numbers, which may have gaps; a null number comes last. Rows that
+give no rows. Turns follow their numbers, which may have gaps; a null number counts as -1. Rows that
 share a conversation and a number are versions of one turn, of which the longest stands. A null text
 is empty, a null role is ``unknown``, and a null ``conv_id`` names a conversation like any other.
 """
@@ -71,7 +71,7 @@ def maximal_conversations(log: DataFrame) -> DataFrame:
 def _turns(log: DataFrame, turns_per_part: int) -> DataFrame:
     """The log with a ``cell`` (conversation and part) and a ``version`` (length and digest)."""
     role, text = F.coalesce("role", F.lit("unknown")), or_empty("text")
-    turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(-1))
     part = F.call_function("div", turn, F.lit(turns_per_part))
     digest = [F.xxhash64(F.lit(lane), role, text).alias(lane) for lane in HASH_LANES]
     return log.select(

@@ -50,10 +50,14 @@ class DigestIndex:
         self.spark.catalog.refreshTable(self.table)
         return self.spark.table(self.table)
 
-    def append(self, entries: DataFrame) -> None:
-        """Add digests that the index lacks, as one sorted file for each bucket."""
-        by_bucket = entries.select("digest", "keep_id").repartition(self.n_buckets, "digest")
-        by_bucket.write.insertInto(self.table)
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Merge ``rows`` with the index by ``digest``, after dealing them into its buckets."""
+        by_bucket = rows.repartition(self.n_buckets, "digest")
+        return by_bucket.join(self.read().hint("merge"), "digest", how)
+
+    def append_new(self, entries: DataFrame) -> None:
+        """Add the distinct ``entries`` whose digest the index lacks, one sorted file per bucket."""
+        self.join(entries.select("digest", "keep_id"), "left_anti").write.insertInto(self.table)
 
 
 def mark_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
@@ -74,9 +78,9 @@ def mark_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
         F.sum("count").alias("group_size"),
         hot_groups.salts_seen(),
     )
-    index.append(texts.join(index.read().hint("merge"), "digest", "left_anti"))
+    index.append_new(texts)
 
-    settled = texts.drop("keep_id").join(index.read().hint("merge"), "digest")
+    settled = index.join(texts.drop("keep_id"))
     stays = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("repeat") == 1)
     return (
         hot_groups.join_back(rows, settled, "digest")
