@@ -1,11 +1,18 @@
 """MLlib's gradient-boosted trees, with early stopping that has patience."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass
-
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from itertools import islice
+
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    DecisionTreeRegressor,
+    GBTRegressionModel,
+    GBTRegressor,
+)
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.models.encoding import GUESS, LEVEL, VECTOR
@@ -14,15 +21,23 @@ from gridtide.session import materialize
 
 # Every tree level is a pass over all partitions, so they should be neither tiny nor huge.
 MIN_ROWS_PER_TASK = 12_000
-MAX_ROWS_PER_TASK = 2_000_000
+MAX_ROWS_PER_TASK = 500_000
+TASKS_FOR_SMALL_SETS = 8
+
+# Residuals are stored this often; in between, they are derived from the trees grown since.
+TREES_PER_CHECKPOINT = 25
+
+Tree = DecisionTreeRegressionModel
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
     """How the trees are grown.
 
-    ``patience`` counts iterations without a lower validation error. Without ``linear_start`` the
-    first guess is just the recent level, and the trees need several times as many iterations.
+    ``learning_rate`` is MLlib's step size: the first tree counts in full, and each later one
+    follows the gradient of the squared error, which is twice the residual. ``patience`` counts
+    iterations without a lower validation error. Boosting starts from each row's recent level, or
+    with ``linear_start`` from a regression, which leaves the trees far less to learn.
     """
 
     learning_rate: float = 0.05
@@ -30,7 +45,7 @@ class BoostingSettings:
     min_rows_per_leaf: int = 20
     max_iterations: int = 500
     patience: int = 20
-    linear_start: bool = True
+    linear_start: bool = False
     seed: int = 0
 
 
@@ -61,10 +76,11 @@ def examples(encoded: DataFrame, n_rows: int) -> DataFrame:
 
     The label is what the first guess misses of demand over level. The weight is the squared level,
     so the weighted loss is the plain squared error of demand. MLlib picks the rows for its split
-    candidates by position, so a fixed layout makes the model independent of the order of reading.
+    candidates by position, so the layout follows from the rows alone: neither the order of reading
+    nor the size of the cluster changes the model.
     """
-    cores = encoded.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(1, min(cores, n_rows // MIN_ROWS_PER_TASK), n_rows // MAX_ROWS_PER_TASK)
+    n_small_tasks = min(TASKS_FOR_SMALL_SETS, n_rows // MIN_ROWS_PER_TASK)
+    n_tasks = max(1, n_small_tasks, n_rows // MAX_ROWS_PER_TASK)
     label, weight = f"demand_mwh / {LEVEL} - {GUESS}", f"{LEVEL} * {LEVEL}"
     return materialize(
         encoded.repartition(n_tasks, *PANEL_KEY)
@@ -76,14 +92,7 @@ def examples(encoded: DataFrame, n_rows: int) -> DataFrame:
 def grow(train: DataFrame, settings: BoostingSettings, n_trees: int) -> GBTRegressionModel:
     """Boost for exactly ``n_trees`` iterations."""
     return GBTRegressor(
-        featuresCol=VECTOR,
-        weightCol="weight",
-        lossType="squared",
-        maxIter=n_trees,
-        stepSize=settings.learning_rate,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_rows_per_leaf,
-        seed=settings.seed,
+        lossType="squared", maxIter=n_trees, stepSize=settings.learning_rate, **_shape(settings)
     ).fit(train)
 
 
@@ -92,18 +101,20 @@ def grow_until_stop(
 ) -> tuple[GBTRegressionModel, StoppingPoint]:
     """Boost until the validation error has stopped falling; return the trees up to that point.
 
-    MLlib's own early stopping gives up at the first setback, and a fit cannot be continued. So a
-    budget of trees is grown and judged, and tripled if it was too small. A longer fit begins with
-    the same trees, so the outcome does not depend on the budget.
+    MLlib's own early stopping gives up at the first setback, and its fit cannot be continued. So it
+    grows only the trees that patience needs in any case, and later ones are added one by one. Each
+    tree is grown once, and none beyond the stop.
     """
-    budget = 1 + 3 * settings.patience // 2
-    while True:
-        budget = min(budget, settings.max_iterations)
-        trees = grow(train, settings, budget)
-        stop = stopping_point(rmse_by_iteration(trees, valid), settings.patience)
-        if stop.last - stop.best >= settings.patience or budget == settings.max_iterations:
-            return first_trees(trees, stop.last), stop
-        budget *= 3
+    model = grow(train, settings, min(1 + settings.patience, settings.max_iterations))
+    trees = model.trees
+    with closing(_further_trees(train, trees.copy(), settings)) as further:
+        while True:
+            stop = stopping_point(rmse_by_iteration(model, valid), settings.patience)
+            n_needed = min(stop.best + settings.patience, settings.max_iterations)
+            if n_needed <= len(trees):
+                return model, stop
+            trees += islice(further, n_needed - len(trees))
+            model = _ensemble(trees, _weights(len(trees), settings))
 
 
 def rmse_by_iteration(trees: GBTRegressionModel, rows: DataFrame) -> list[float]:
@@ -112,17 +123,58 @@ def rmse_by_iteration(trees: GBTRegressionModel, rows: DataFrame) -> list[float]
     return [math.sqrt(loss * mean_weight) for loss in trees.evaluateEachIteration(rows, "squared")]
 
 
-def first_trees(trees: GBTRegressionModel, n_trees: int) -> GBTRegressionModel:
+def first_trees(model: GBTRegressionModel, n_trees: int) -> GBTRegressionModel:
     """The model as it stood after ``n_trees`` iterations, without fitting it again."""
-    if n_trees == trees.getNumTrees:
-        return trees
-    # Only the JVM class has a constructor that takes trees.
-    whole = trees._to_java()
-    shorter = trees._new_java_obj(
-        whole.getClass().getName(),
-        whole.uid(),
-        whole.trees()[:n_trees],
-        whole.treeWeights()[:n_trees],
-        whole.numFeatures(),
+    return _ensemble(model.trees[:n_trees], model.treeWeights[:n_trees])
+
+
+def _further_trees(
+    train: DataFrame, trees: list[Tree], settings: BoostingSettings
+) -> Iterator[Tree]:
+    """The trees with which ``grow`` would go on after ``trees``."""
+
+    def residuals(rows: DataFrame, n_settled: int) -> DataFrame:
+        recent = _ensemble(trees[n_settled:], _weights(len(trees), settings)[n_settled:])
+        return recent.transform(rows).selectExpr(VECTOR, "label - prediction AS label", "weight")
+
+    learner = DecisionTreeRegressor(**_shape(settings))
+    unexplained = residuals(train, 0)
+    while True:
+        n_settled = len(trees)
+        unexplained = stored = materialize(unexplained).persist()
+        try:
+            for _ in range(TREES_PER_CHECKPOINT):
+                trees.append(learner.fit(unexplained.withColumn("label", 2 * F.col("label"))))
+                yield trees[-1]
+                unexplained = residuals(stored, n_settled)
+        finally:
+            stored.unpersist()
+
+
+def _shape(settings: BoostingSettings) -> dict[str, object]:
+    return {
+        "featuresCol": VECTOR,
+        "weightCol": "weight",
+        "maxDepth": settings.max_depth,
+        "minInstancesPerNode": settings.min_rows_per_leaf,
+        "seed": settings.seed,
+    }
+
+
+def _weights(n_trees: int, settings: BoostingSettings) -> list[float]:
+    return [1.0] + [settings.learning_rate] * (n_trees - 1)
+
+
+def _ensemble(trees: Sequence[Tree], weights: Sequence[float]) -> GBTRegressionModel:
+    """Weighted trees as one model. Only the JVM class has a constructor that takes trees."""
+    first, package = trees[0], "org.apache.spark.ml.regression"
+    jvm = SparkSession.active()._jvm
+    tree_class = getattr(jvm, f"{package}.DecisionTreeRegressionModel")
+    model = getattr(jvm, f"{package}.GBTRegressionModel")(
+        f"gbtr_{first.uid}",
+        first._new_java_array([tree._java_obj for tree in trees], tree_class),
+        first._new_java_array([float(weight) for weight in weights], jvm.double),
+        first.numFeatures,
     )
-    return GBTRegressionModel._from_java(shorter.copy(whole.extractParamMap()))
+    model.setFeaturesCol(VECTOR).set(model.weightCol(), "weight")
+    return GBTRegressionModel._from_java(model)

@@ -1,4 +1,4 @@
-"""The linear estimate from which boosting starts.
+"""A linear estimate from which boosting can start, if ``linear_start`` asks for it.
 
 Much of a day's demand follows linearly from the days before it. Trees approach a slope only in
 small steps, and each of their levels is a pass over all rows. A regression takes the slopes in one

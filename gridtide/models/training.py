@@ -90,17 +90,16 @@ def fit(rows: DataFrame, settings: BoostingSettings) -> DemandModel:
 
 
 def train(split_rows: DataFrame, settings: BoostingSettings = DEFAULT_SETTINGS) -> TrainingRun:
-    """Fit on the rows of ``training_split``; the validation rows only choose where to stop.
-
-    Without validation rows the training error has to choose, and the run has no metrics.
-    """
+    """Fit on the rows of ``training_split``; the validation rows only choose where to stop."""
     rows = materialize(split_rows)
     sizes = dict(rows.groupBy("split").count().collect())
     n_train, n_valid = sizes.get(TRAIN, 0), sizes.get(VALID, 0)
     train_rows, valid_rows = (rows.where(F.col("split") == name) for name in (TRAIN, VALID))
 
     encoder, seen = _prepare(train_rows, n_train, settings)
-    held_out = boosting.examples(encoder.transform(valid_rows), n_valid) if n_valid else seen
+    if n_valid == 0:
+        raise ValueError("No held-out row has a demand and all features, so none can validate.")
+    held_out = boosting.examples(encoder.transform(valid_rows), n_valid)
     trees, stop = boosting.grow_until_stop(seen, held_out, settings)
     model = DemandModel(encoder, boosting.first_trees(trees, stop.best))
     return TrainingRun(model, valid_rows, n_train, n_valid, trees, seen, held_out)

@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
 from gridtide import schemas
@@ -63,10 +64,38 @@ def test_the_kept_model_is_that_of_the_best_iteration(run):
     assert curve.train_rmse.is_monotonic_decreasing
 
 
-def test_a_budget_that_is_too_small_is_raised(run):
-    patient = BoostingSettings(learning_rate=0.01, max_depth=1, max_iterations=11, patience=1)
-    trees, stop = boosting.grow_until_stop(run.train_examples, run.train_examples, patient)
-    assert (trees.getNumTrees, stop) == (11, StoppingPoint(11, 11))
+def test_the_kept_iteration_clearly_beats_the_first(fact):
+    shallow = BoostingSettings(max_depth=2, max_iterations=25)
+    curve = training.train(splits.training_split(fact), shallow).learning_curve()
+    errors = curve.toArrow().to_pandas().valid_rmse
+    assert errors.min() < 0.8 * errors[0]
+
+
+def test_each_tree_is_grown_once_and_as_in_one_long_fit(run, monkeypatch):
+    patient = BoostingSettings(learning_rate=0.01, max_depth=2, max_iterations=11, patience=1)
+    rows, grown = run.train_examples, []
+    at_once = boosting.rmse_by_iteration(boosting.grow(rows, patient, 11), rows)
+    fit = Estimator.fit
+
+    def counting_fit(learner, examples):
+        model = fit(learner, examples)
+        grown.append(getattr(model, "getNumTrees", 1))
+        return model
+
+    monkeypatch.setattr(Estimator, "fit", counting_fit)
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 4)
+    trees, stop = boosting.grow_until_stop(rows, rows, patient)
+    assert (trees.getNumTrees, sum(grown), stop) == (11, 11, StoppingPoint(11, 11))
+    assert boosting.rmse_by_iteration(trees, rows) == pytest.approx(at_once)
+
+    grown.clear()
+    _, stop = boosting.grow_until_stop(rows, run.valid_examples, HASTY)
+    assert sum(grown) == stop.best + HASTY.patience
+
+
+def test_training_without_validation_rows_is_refused(fact):
+    with pytest.raises(ValueError, match="held-out"):
+        training.train(splits.training_split(fact, valid_days=0), TINY)
 
 
 def test_metrics_describe_the_held_out_days_and_beat_last_week(run):
