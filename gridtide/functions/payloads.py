@@ -10,6 +10,7 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 MISFIT = "misfit"
 
 DECIMAL_PATTERN = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+JSON_STRING_PATTERN = r'"((?:[^"\\]++|\\.)*+)"'
 
 NOT_JSON = "not_json"
 BAD_SHAPE = "bad_shape"
@@ -25,10 +26,18 @@ def is_json(body: Column) -> Column:
     """Whether ``body`` is one complete JSON value and nothing else. Never null.
 
     ``from_json`` stops after the first value and salvages what it can from a broken one. So the
-    body is placed in front of a marker field, which the parser reaches only if all is well.
+    body is placed in an array in front of a marker, which is the second and last element only if
+    all is well. The marker is the body's own hash, so no body can bring it along.
     """
-    wrapped = F.concat(F.lit('{"body":'), body, F.lit(',"body_is_whole":true}'))
-    return read_fields(wrapped, "body_is_whole boolean")["body_is_whole"].isNotNull()
+    marker = F.xxhash64(body).cast("string")
+    wrapped = F.concat(F.lit("["), body, F.lit(',"'), marker, F.lit('"]'))
+    elements = F.from_json(wrapped, "array<string>", STRICT_JSON)
+    return F.slice(elements, 2, 2).eqNullSafe(F.array(marker))
+
+
+def with_marked_strings(body: Column, mark: str) -> Column:
+    """Valid JSON with ``mark`` at the start of every string, field names included."""
+    return F.regexp_replace(body, JSON_STRING_PATTERN, f'"{mark}$1"')
 
 
 def read_body(body: Column, schema: str) -> Column:

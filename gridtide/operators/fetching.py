@@ -5,8 +5,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridtide import schemas
 from gridtide.functions.dates import shift
 from gridtide.operators.revisions import REVISION_WINDOW_DAYS
+from gridtide.sources.weather_feed import ARCHIVE, FORECAST, FORECAST_DAYS
 
 # Where the history of a newly tracked series begins.
 HISTORY_START = dt.date(2019, 1, 1)
@@ -20,39 +22,49 @@ def fetch_plan(
     window_days: int = REVISION_WINDOW_DAYS,
     history_start: dt.date = HISTORY_START,
 ) -> DataFrame:
-    """One request per tracked series and feed, with its facets, its dates and the ``reason``.
+    """Each tracked series' requests for demand, observed weather and the weather forecast.
 
-    Normally that is the revision ``window``. A series whose readings end before the window must
-    ``catch_up``, and one without any needs its whole ``history``. A feed is not asked about a
+    A request has all its facets, its dates and their ``reason``. Normally that is the revision
+    ``window``. A series whose readings end before the window must ``catch_up``, and one without any
+    needs its whole ``history``. A forecast covers the ``week_ahead``. A feed is not asked about a
     series whose zone or place is unknown.
     """
+    types = F.lit(f"{schemas.DEMAND_TYPE},{schemas.OPERATOR_FORECAST_TYPE}")
     demand = (
         registry.select("ba_code", F.col("feed_timezone").alias("timezone"))
         .dropna()
         .join(_last_dates(demand_readings, "respondent", "period"), "ba_code", "left")
-        .withColumns({"feed": F.lit("demand"), "end_date": F.lit(shift(today, -1))})
+        .withColumns({"feed": F.lit("demand"), "types": types, "end_date": F.lit(shift(today, -1))})
     )
-    weather = (
+    places = (
         registry.selectExpr("ba_code", "weather_iana_tz AS timezone", "weather_lat", "weather_lon")
         .dropna(subset=["weather_lat", "weather_lon"])
-        .join(_last_dates(weather_readings, "ba_code", "date"), "ba_code", "left")
-        .withColumns({"feed": F.lit("weather"), "end_date": F.lit(today)})
+        .withColumn("feed", F.lit("weather"))
     )
+    weather = places.join(_last_dates(weather_readings, "ba_code", "date"), "ba_code", "left")
+    weather = weather.withColumns({"endpoint": F.lit(ARCHIVE), "end_date": F.lit(today)})
+    week_ahead = {
+        "endpoint": FORECAST,
+        "start_date": today,
+        "end_date": shift(today, FORECAST_DAYS - 1),
+        "reason": "week_ahead",
+    }
+    forecasts = places.withColumns({name: F.lit(value) for name, value in week_ahead.items()})
     window_start, first_missing = F.date_sub("end_date", window_days), F.date_add("last_date", 1)
     reason = (
         F.when(first_missing.isNull(), "history")
         .when(first_missing < window_start, "catch_up")
         .otherwise("window")
     )
-    return demand.unionByName(weather, allowMissingColumns=True).select(
-        "feed",
-        "ba_code",
-        "timezone",
-        "weather_lat",
-        "weather_lon",
-        F.least(window_start, F.coalesce(first_missing, F.lit(history_start))).alias("start_date"),
-        "end_date",
-        reason.alias("reason"),
+    start = F.least(window_start, F.coalesce(first_missing, F.lit(history_start)))
+    return (
+        demand.unionByName(weather, allowMissingColumns=True)
+        .withColumns({"start_date": start, "reason": reason})
+        .unionByName(forecasts, allowMissingColumns=True)
+        .select(
+            *("feed", "endpoint", "ba_code", "timezone", "types", "weather_lat", "weather_lon"),
+            *("start_date", "end_date", "reason"),
+        )
     )
 
 

@@ -11,7 +11,7 @@ from gridtide.functions.dates import date_literal
 from gridtide.functions.temperature import last_known_temperature
 from gridtide.operators.periods import latest_date
 
-# Weather and weekends do not move demand this far beyond its range in the rows just before.
+# Weather and weekends do not move demand this far from its median in the rows just before.
 SUSPECT_FACTOR = 1.5
 SUSPECT_LOOKBACK_ROWS = 7
 
@@ -102,21 +102,25 @@ def suspect_demand(panel: DataFrame, factor: float = SUSPECT_FACTOR) -> DataFram
     """The demands that look like metering faults, each with its ``reason``. Nothing is corrected.
 
     A demand is ``not_positive``, ``stuck`` for the third time running, or a ``spike`` or ``dip``
-    beyond the range of the week before. Only earlier values count, so today's can be judged too.
+    against the median of the positive values in the week before, which a few faults do not move.
+    Only earlier values count, so today's can be judged too.
     """
-    demand = F.col("demand_mwh")
+    demand, usual = F.col("demand_mwh"), F.col("usual")
     order = Window.partitionBy("ba_code").orderBy("date")
-    week_before = order.rowsBetween(-SUSPECT_LOOKBACK_ROWS, -1)
-    low, high = F.min(demand).over(week_before), F.max(demand).over(week_before)
-    last, second_last = (F.lag(demand, rows).over(order) for rows in (1, 2))
+    earlier = [F.lag(demand, rows).over(order) for rows in range(1, SUSPECT_LOOKBACK_ROWS + 1)]
+    positive = F.sort_array(F.filter("earlier", lambda value: value > 0))
+    middle = (f"get(positive, (size(positive) - {shift}) div 2) / 2" for shift in (0, 1))
     reason = (
         F.when(demand <= 0, "not_positive")
-        .when((demand == last) & (demand == second_last), "stuck")
-        .when((high > 0) & (demand > high * factor), "spike")
-        .when(demand * factor < low, "dip")
+        .when((demand == F.col("earlier")[0]) & (demand == F.col("earlier")[1]), "stuck")
+        .when(demand > usual * factor, "spike")
+        .when(demand * factor < usual, "dip")
     )
     return (
         panel.where(demand.isNotNull())
+        .withColumn("earlier", F.array(*earlier))
+        .withColumn("positive", positive)
+        .withColumn("usual", F.expr(" + ".join(middle)))
         .select("date", "ba_code", demand, reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )

@@ -29,7 +29,7 @@ def demand_page_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages that incomplete demand requests still lack, so that only those are asked again."""
+    """The entries that incomplete demand requests lack, so that only those are asked again."""
     return demand_feed.missing_pages(Snapshot(spark, data_dir).parsed_pages())
 
 

@@ -11,7 +11,8 @@ WITH requests AS (
     FROM balancing_authorities AS tracked
     WHERE weather_lat IS NOT NULL AND weather_lon IS NOT NULL
 )
-SELECT feed, ba_code, timezone, weather_lat, weather_lon,
+SELECT feed, if(feed = 'weather', 'archive', NULL) AS endpoint, ba_code, timezone,
+       if(feed = 'demand', 'D,DF', NULL) AS types, weather_lat, weather_lon,
        CASE WHEN last_date IS NULL THEN DATE '2019-01-01'
             WHEN end_date - last_date > 15 THEN last_date + 1
             ELSE end_date - 14 END AS start_date,
@@ -20,3 +21,8 @@ SELECT feed, ba_code, timezone, weather_lat, weather_lon,
             WHEN end_date - last_date > 15 THEN 'catch_up'
             ELSE 'window' END AS reason
 FROM requests
+UNION ALL
+SELECT feed, 'forecast', ba_code, timezone, NULL, weather_lat, weather_lon,
+       DATE '2025-07-05', DATE '2025-07-11', 'week_ahead'
+FROM requests
+WHERE feed = 'weather'

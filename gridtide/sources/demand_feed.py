@@ -4,7 +4,7 @@
 it and parse each body only once.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtide import schemas
@@ -40,6 +40,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         .select(
             "request_id",
             "ba_code",
+            "timezone",
             "page_offset",
             "fetched_at",
             F.col("response.total").try_cast("bigint").alias("total"),
@@ -95,25 +96,33 @@ def request_status(parsed: DataFrame) -> DataFrame:
 
 
 def missing_pages(parsed: DataFrame) -> DataFrame:
-    """The offsets at which to resume the incomplete requests, and how often each was tried.
+    """The stretches of entries that incomplete requests lack, and how often each was tried.
 
-    A page is due at the start, after every readable page, and wherever one was attempted.
+    A stretch starts at a ``page_offset`` that is due: the request's start, the end of a readable
+    page, or a failed attempt. It reaches to ``end_offset``, where the next known page starts or the
+    total is met, and so may span several pages; without either, the end is null.
     """
     page_key = ["request_id", "page_offset"]
-    attempts = materialize(parsed.select(*page_key, "fetched_at", "n_entries", "total").distinct())
+    facets = F.struct("ba_code", "timezone").alias("facets")
+    attempts = materialize(
+        parsed.select(*page_key, facets, "fetched_at", "n_entries", "total").distinct()
+    )
     offset = F.col("page_offset").cast("bigint")
     due = _counted_pages(attempts).select(
         "request_id", F.explode(F.array(F.lit(0), offset + F.col("size"))).alias("page_offset")
     )
+    asked_for = attempts.groupBy("request_id").agg(F.max("facets").alias("facets"))
     incomplete = request_status(attempts).where(F.col("status") == "incomplete")
+    in_order = Window.partitionBy("request_id").orderBy("page_offset")
     return (
         attempts.unionByName(due.dropna(), allowMissingColumns=True)
         .groupBy(*page_key)
         .agg(F.count("fetched_at").alias("n_attempts"), F.count("n_entries").alias("n_readable"))
+        .join(incomplete.join(asked_for, "request_id"), "request_id")
+        .withColumn("end_offset", F.least(F.lead("page_offset").over(in_order), "total"))
         .where(F.col("n_readable") == 0)
-        .join(incomplete, "request_id")
         .where(F.col("total").isNull() | (F.col("page_offset") < F.col("total")))
-        .select(*page_key, "n_attempts")
+        .select("request_id", "facets.*", "page_offset", "end_offset", "n_attempts")
     )
 
 

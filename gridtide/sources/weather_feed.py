@@ -6,7 +6,7 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtide import schemas
@@ -25,8 +25,8 @@ TEMPERATURE_ARRAYS = {
 }
 
 # Temperatures are variants, which tell the number 21.5 from the text "21.5".
-BODY_SCHEMA = "daily struct<time: array<string>, {}>".format(
-    ", ".join(f"{name}: array<variant>" for name in TEMPERATURE_ARRAYS.values())
+BODY_SCHEMA = "daily struct<time: array<string>, {}>, {} string".format(
+    ", ".join(f"{name}: array<variant>" for name in TEMPERATURE_ARRAYS.values()), payloads.MISFIT
 )
 
 
@@ -36,7 +36,9 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     ``days`` is null unless all four arrays are there and equally long: once one is short, no
     temperature can be matched to its date with certainty. Only faulty responses keep their body.
     """
-    daily = F.col("document.daily")
+    document, daily = F.col("document"), F.col("daily")
+    fits = document[payloads.MISFIT].isNull()
+    whole_or_salvaged = F.when(fits, document["daily"]).otherwise(_salvage(F.col("body")))
     arrays = [daily[field].alias(name) for name, field in TEMPERATURE_ARRAYS.items()]
     n_days = F.array_size(daily["time"])
     same_lengths = reduce(and_, (F.array_size(array) == n_days for array in arrays))
@@ -46,8 +48,9 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         responses.withColumn(
             "document", payloads.evaluate_once(payloads.read_body(F.col("body"), BODY_SCHEMA))
         )
+        .withColumn("daily", payloads.evaluate_once(whole_or_salvaged))
         .withColumn("n_bad_entries", F.when(readable, F.array_size(bad_dates)).cast("bigint"))
-        .withColumn("reason", payloads.fault(F.col("document"), readable, F.col("n_bad_entries")))
+        .withColumn("reason", payloads.fault(document, readable, F.col("n_bad_entries")))
         .select(
             "request_id",
             "ba_code",
@@ -99,6 +102,22 @@ def rejects(parsed: DataFrame) -> DataFrame:
     return schemas.conform(faulty, schemas.QUARANTINE).distinct()
 
 
+def _salvage(body: Column) -> Column:
+    """A body's arrays with the temperatures parsed one by one, so that none can spoil the others.
+
+    They are first read as text. Marking all strings keeps ``"21.5"`` from passing as a number.
+    """
+    arrays = ", ".join(f"_{name}: array<string>" for name in TEMPERATURE_ARRAYS.values())
+    marked = payloads.with_marked_strings(body, "_")
+    texts = payloads.read_fields(marked, f"_daily struct<{arrays}>")["_daily"]
+    time = payloads.read_fields(body, "daily struct<time: array<string>>")["daily"]["time"]
+    temperatures = (
+        F.transform(texts[f"_{name}"], lambda text: F.try_parse_json(text)).alias(name)
+        for name in TEMPERATURE_ARRAYS.values()
+    )
+    return F.struct(time.alias("time"), *temperatures)
+
+
 def _days(parsed: DataFrame, endpoint: str) -> DataFrame:
     return (
         parsed.where(F.col("endpoint") == endpoint)

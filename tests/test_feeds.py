@@ -41,6 +41,7 @@ def test_unreadable_pages_give_no_rows_and_are_quarantined_once():
     good = json.dumps({"response": {"data": [entry(1, 1)]}})
     not_json = [None, "", " ", "<html>", good[:-1], good[:40], good + "}", good + " x", good + good]
     not_json += [good.replace('"', "'"), good.replace(": 1}", ": NaN}"), f"{good},{good}"]
+    not_json += [good + ',"x":1', good + ',"x"]', good + "]", good + ",", f'"x":{good}']
     bad_shape = ["{}", "null", "7", f"[{good}]", '{"response": 1}', '{"response": {"data": {}}}']
     pages = [page(body, offset=place) for place, body in enumerate(not_json + bad_shape)]
     parsed = parse_pages(*pages, *pages, page([], offset=99))
@@ -84,12 +85,15 @@ def test_only_the_pages_that_an_incomplete_request_lacks_are_asked_again():
         page(None, "lost"),
         page(two, "whole"),
         page([], "dry", total=9),
+        *(page(two, "wide", offset, total=12) for offset in (0, 6)),
     )
     assert tuples(demand_feed.missing_pages(parsed)) == [
-        ("holes", 0, 0),
-        ("holes", 4, 0),
-        ("holes", 6, 2),
-        ("lost", 0, 1),
+        ("holes", "NORTH", "Central", 0, 2, 0),
+        ("holes", "NORTH", "Central", 4, 6, 0),
+        ("holes", "NORTH", "Central", 6, 8, 2),
+        ("lost", "NORTH", "Central", 0, None, 1),
+        ("wide", "NORTH", "Central", 2, 6, 0),
+        ("wide", "NORTH", "Central", 8, 12, 0),
     ]
 
 
@@ -110,6 +114,17 @@ def test_a_request_reaches_back_as_far_as_its_series_needs():
     ]
 
 
+def test_a_series_with_a_place_is_asked_for_at_all_three_endpoints():
+    tracked = frame(schemas.REGISTRY, [("NORTH", "North", "Central", "Town", 45, -93, "Etc/GMT+6")])
+    logs = frame(schemas.DEMAND_READINGS), frame(schemas.WEATHER_READINGS, [(day(30), "NORTH")])
+    plan = fetching.fetch_plan(tracked, *logs, today=day(31), history_start=day(1))
+    assert tuples(plan, "feed", "endpoint", "types", "timezone", "start_date", "end_date") == [
+        ("demand", None, "D,DF", "Central", day(1), day(30)),
+        ("weather", "archive", None, "Etc/GMT+6", day(17), day(31)),
+        ("weather", "forecast", None, "Etc/GMT+6", day(31), day(37)),
+    ]
+
+
 def test_facets_keep_a_registered_series_in_its_own_zone():
     others = [{"timezone": "Pacific"}, {"timezone": None}, {"type": "d"}, {"respondent": "north"}]
     entries = demand_feed.entries(
@@ -137,6 +152,21 @@ def test_only_json_numbers_are_temperatures():
     assert tuples(weather_feed.rejects(parsed), "reason", "n_bad_entries") == [("bad_entries", 1)]
 
 
+def test_an_object_with_a_repeated_key_is_just_no_temperature():
+    means = {1: 21.5, 2: "OBJECT", 3: "21.5", 4: 'a "7" \\', 5: -3, 6: None}
+    parsed = parse_responses(response(response(means)[-1].replace('"OBJECT"', '{"a":1,"a":2}')))
+    found = tuples(weather_feed.observed_days(parsed), "date", "temp_mean_c")
+    assert found == [(day(number), {1: 21.5, 5: -3}.get(number)) for number in means]
+    assert weather_feed.rejects(parsed).isEmpty()
+
+
+def test_a_body_that_goes_on_after_its_value_is_no_json_in_any_feed():
+    weather = parse_responses(response(response({1: 5})[-1] + ',"x":1'))
+    request = frame(schemas.SCORING_REQUESTS, [(1, at(1), '{"instances":[{}]},"x":1')])
+    for parsed in (weather, scoring_feed.parse_requests(request)):
+        assert tuples(parsed, "reason") == [("not_json",)]
+
+
 def test_weather_arrays_must_all_be_there_and_equally_long():
     daily = json.loads(response({1: 5, 2: 6})[-1])["daily"]
     broken = [{**daily, "temperature_2m_min": wrong} for wrong in ([1], None, "none", {})]

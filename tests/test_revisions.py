@@ -75,6 +75,16 @@ def test_faults_are_judged_against_the_values_before_them():
     ]
 
 
+def test_one_fault_does_not_hide_the_next():
+    rows = series([100, 101, 102, 103, 0, 104, 30])
+    rows += series([100, 101, 102, 103, 200, 202, 204], "B")
+    assert tuples(quality.suspect_demand(frame(PANEL, rows)), "demand_mwh", "reason") == [
+        (0, "not_positive"),
+        (30, "dip"),
+        *((value, "spike") for value in (200, 202, 204)),
+    ]
+
+
 def test_quality_tests_count_null_rows_and_repeated_values():
     rows = frame({"code": "string"}, [("a",)] * 3 + [("A",), (None,), (None,)])
     expected = dict.fromkeys(["full", "empty"], quality.Expectations(["code"], ["code"]))
