@@ -1,3 +1,3 @@
 """Daily load forecasting for many grid regions on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

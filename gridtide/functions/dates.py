@@ -52,6 +52,6 @@ def parse_iso_date(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE_PATTERN), text.try_cast("date"))
 
 
-def year_month(day: Column) -> Column:
-    """A date's month as a number that sorts and reads well, such as 202507."""
-    return F.year(day) * 100 + F.month(day)
+def day_number(column: str) -> str:
+    """SQL for a date column as a number that sorts and reads well, such as 20250705."""
+    return f"(year(`{column}`) * 10000 + month(`{column}`) * 100 + day(`{column}`))"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gridtide.functions.dates import as_utc, instant_literal, shift
 from gridtide.jobs import ingest
+from gridtide.jobs.marts import build_marts
 from gridtide.jobs.seeds import build_seeds
 from gridtide.operators.fetching import HISTORY_START
 from gridtide.operators.periods import between
@@ -31,7 +32,9 @@ def first_load(
     )
     load = ingest.LoadRange(start)
     ingest.ingest_demand(warehouse, landing.read("demand_pages"), registry, run_time, load)
-    ingest.ingest_weather(warehouse, landing.read("weather_responses"), registry, run_time, load)
+    responses = landing.read("weather_responses")
+    ingest.ingest_weather(warehouse, responses, registry, run_time, load, skip_marts=True)
+    build_marts(warehouse)
 
 
 def import_logs(

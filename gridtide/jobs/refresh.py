@@ -3,26 +3,37 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from gridtide.functions.dates import shift
 from gridtide.operators import facts, features
 from gridtide.operators.dimensions import with_calendar
+from gridtide.operators.next_day import LOOKBACK_DAYS
 from gridtide.operators.periods import between, date_bounds
-from gridtide.session import materialize
+from gridtide.operators.revisions import DEMAND_VERSION, WEATHER_VERSION
+from gridtide.session import materialize, run_together
+from gridtide.sources.tables import Table
 from gridtide.sources.warehouse import Warehouse
 
 
 def refresh_fact(
     warehouse: Warehouse, demand_log: DataFrame, weather_log: DataFrame, since: dt.datetime
 ) -> DataFrame:
-    """Apply the readings ingested from ``since`` on to the stored fact; return what changed."""
-    new_dates = (
-        facts.ingested(weather_log, since)
-        .select("date")
-        .union(facts.ingested(demand_log, since).select("period"))
+    """Apply the readings ingested from ``since`` on to the stored fact; return what changed.
+
+    The raw tables take the same readings, so that the next build of the marts keeps the changes.
+    """
+    new_demand, new_weather = facts.ingested(demand_log, since), facts.ingested(weather_log, since)
+    dates = new_weather.select("date").union(new_demand.select("period"))
+    new_dates = materialize(dates.distinct())
+    stored = warehouse.fct_demand.read_parts_of(new_dates)
+    weather = between(weather_log, *date_bounds(new_dates))
+    changes, *_ = run_together(
+        warehouse.spark,
+        lambda: materialize(facts.fact_changes(stored, demand_log, weather, since)),
+        lambda: warehouse.demand_raw.upsert_latest(new_demand, DEMAND_VERSION),
+        lambda: warehouse.weather_raw.upsert_latest(new_weather, WEATHER_VERSION),
     )
-    first, last = date_bounds(new_dates)
-    stored, weather = warehouse.fct_demand.read(first, last), between(weather_log, first, last)
-    changes = materialize(facts.fact_changes(stored, demand_log, weather, since))
     warehouse.fct_demand.merge(with_calendar(changes.drop("action")))
     return changes
 
@@ -37,6 +48,28 @@ def refresh_features(warehouse: Warehouse, demand_log: DataFrame, since: dt.date
     """Carry the readings ingested from ``since`` on into the stored features; return those rows."""
     stored = warehouse.demand_features
     new_readings = facts.ingested(demand_log, since)
-    changes = materialize(features.feature_changes(stored.read(), new_readings))
+    changes = materialize(features.feature_changes(_in_reach(stored, new_readings), new_readings))
     stored.merge(changes)
     return changes
+
+
+def _in_reach(stored: Table, new_readings: DataFrame) -> DataFrame:
+    """Each touched series' stored rows, from at least ``REACH`` rows before its first new reading.
+
+    A fixed number of days usually holds those rows. Only series that it leaves short, for their
+    gaps or their youth, are read further back.
+    """
+    starts = materialize(
+        new_readings.groupBy(F.col("respondent").alias("ba_code"))
+        .agg(F.min("period").alias("first_new"))
+        .withColumn("start", F.date_sub("first_new", LOOKBACK_DAYS))
+    )
+    oldest_new, _ = date_bounds(starts, "first_new")
+    recent = stored.read(shift(oldest_new, -LOOKBACK_DAYS)).join(starts, "ba_code")
+    recent = recent.where("date >= start")
+    n_before = recent.where("date < first_new").groupBy("ba_code").count()
+    covered = n_before.where(F.col("count") >= features.REACH)
+    short = materialize(starts.join(covered, "ba_code", "left_anti"))
+    if short.isEmpty():
+        return recent
+    return recent.unionByName(stored.read().join(short, "ba_code").where("date < start"))

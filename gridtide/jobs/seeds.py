@@ -49,4 +49,5 @@ def current_version(spark: SparkSession, folder: str) -> str:
 
 
 def _read_seed(spark: SparkSession, folder: str, name: str, schema: schemas.Schema) -> DataFrame:
-    return read_csv(spark, f"{folder}/{current_version(spark, folder)}/{name}", schema)
+    path = f"{folder}/{current_version(spark, folder)}/{name}"
+    return read_csv(spark, path, schema, line_breaks=True)

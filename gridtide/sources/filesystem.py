@@ -29,7 +29,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # One text for the whole listing, since each call into the JVM costs more than a listed entry.
+    entries = file_system.listStatus(location)
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    if not len(paths):
+        return []
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    return sorted(f",{listing}".split(f",{paths[0].getParent().toString()}/")[1:])
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
@@ -55,28 +61,18 @@ def read_note(spark: SparkSession, path: str) -> str | None:
 
 
 @contextmanager
-def new_write(spark: SparkSession, parent: str, number: int | None = None) -> Iterator[str]:
-    """A fresh folder under ``parent`` that counts as finished once the block has succeeded.
-
-    It is numbered after all earlier ones, unless ``number`` is given.
-    """
-    if number is None:
-        number = 1 + max((found for found, _ in _writes(spark, parent)), default=0)
+def new_write(spark: SparkSession, parent: str) -> Iterator[str]:
+    """The next numbered folder under ``parent``, finished once the block has succeeded."""
+    number = 1 + max((found for found, _ in _writes(spark, parent)), default=0)
     folder = f"{parent}/{number:08d}-{uuid.uuid4().hex[:8]}"
     yield folder
     write_note(spark, f"{folder}/{FINISHED}", "")
 
 
-def finished_writes(spark: SparkSession, parent: str, number: int | None = None) -> Iterator[str]:
-    """The folders that ``new_write`` has finished, newest first; all, or those of one number."""
-    for found, folder in sorted(_writes(spark, parent), reverse=True):
-        if number in (None, found) and exists(spark, f"{folder}/{FINISHED}"):
-            yield folder
-
-
 def latest_write(spark: SparkSession, parent: str) -> str | None:
     """The newest finished folder under ``parent``, if there is one."""
-    return next(finished_writes(spark, parent), None)
+    newest_first = (folder for _, folder in sorted(_writes(spark, parent), reverse=True))
+    return next((folder for folder in newest_first if exists(spark, f"{folder}/{FINISHED}")), None)
 
 
 def writes_before(spark: SparkSession, parent: str, later: str) -> list[str]:

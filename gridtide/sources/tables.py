@@ -6,40 +6,47 @@ which readers ignore until it is marked as finished. A table must have one write
 
 import datetime as dt
 import json
+import uuid
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import astuple, dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide import schemas
-from gridtide.functions.dates import year_month
+from gridtide.functions.dates import day_number
 from gridtide.operators import upserts
 from gridtide.operators.periods import between
 from gridtide.session import materialize, run_together
 from gridtide.sources import filesystem
+from gridtide.sources.filesystem import FINISHED
 
+PART = "part"
 MONTH = "year_month"
 CONTENTS = "_contents.json"
 
-# An undated table behaves as if all its rows lay in this one month.
-WHOLE_TABLE = 0
+# A write of more days than this stores them by month, so that a bulk load makes few files.
+MAX_DAY_FOLDERS = 62
 
 
 @dataclass(frozen=True)
-class StoredMonth:
-    """Where a month lies within its table, and which source data it was derived from, if any."""
+class StoredPart:
+    """Where a part lies, how many were written there, and what it was derived from, if anything."""
 
     folder: str
+    n_in_folder: int
     derived_from: str | None = None
 
 
 @dataclass(frozen=True)
 class Table:
-    """Rows that can be revised, partitioned by month. A missing folder is an empty table.
+    """Rows that can be revised. A missing folder is an empty table.
 
-    A change writes only the months it touches, and notes in which earlier folders the others lie.
-    A DataFrame keeps showing the rows as they were when it was read.
+    The table consists of *parts*: its days or, without a date column, ``n_buckets`` hash buckets of
+    its first key. A change writes only the parts it touches, and notes in which earlier folders the
+    others lie. A DataFrame keeps showing the rows as they were when it was read.
     """
 
     spark: SparkSession
@@ -47,16 +54,21 @@ class Table:
     schema: schemas.Schema
     keys: Sequence[str] = ()
     date_column: str | None = None
+    n_buckets: int = 1
 
     def exists(self) -> bool:
         """Whether a first write of the table has finished."""
         return filesystem.latest_write(self.spark, self.path) is not None
 
     def read(self, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
-        """All rows, or those dated from ``start`` to ``end``; other months are not opened."""
-        rows = self._read_months(_months_between(start, end))
+        """All rows, or those dated from ``start`` to ``end``; other folders are not opened."""
+        rows = self._read_parts(_days_between(start, end))
         return between(rows, start, end, self.date_column)
 
+    def read_parts_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of those days, or buckets, in which ``rows`` belong."""
+        return self._read_parts(self._parts_of(rows))
+
     def create(self, rows: DataFrame | None = None) -> None:
         """Start the table, empty or from ``rows``, unless it exists."""
         if not self.exists():
@@ -66,164 +78,256 @@ class Table:
         """Make ``rows`` the table's whole contents."""
         self._write(rows, kept={})
 
+    def mirror(self, rows: DataFrame) -> None:
+        """``overwrite`` that leaves alone the parts whose rows are already the same."""
+        if not self.exists():
+            self.overwrite(rows)
+            return
+        signed = schemas.conform(rows, self.schema).withColumn("sign", F.lit(1))
+        signed = signed.union(self.read().withColumn("sign", F.lit(-1)))
+        surplus = signed.groupBy(*self.schema).agg(F.sum("sign").alias("surplus"))
+        parts = self._parts_of(surplus.where("surplus != 0"))
+        self._rewrite(parts, lambda _stored: self._within(rows, parts))
+
     def merge(self, batch: DataFrame) -> None:
         """Apply ``upserts.merge``, refusing a batch that holds a key twice."""
         batch = materialize(batch)
-        months, _ = run_together(
+        parts, _ = run_together(
             self.spark,
-            lambda: self._months_of(batch),
+            lambda: self._parts_of(batch),
             lambda: upserts.require_unique(batch, self.keys),
         )
-        self._rewrite(months, lambda stored: upserts.merge(stored, batch, self.keys))
+        self._rewrite(parts, lambda stored: upserts.merge(stored, batch, self.keys))
 
     def upsert_latest(self, batch: DataFrame, version: Sequence[str]) -> None:
-        """Apply ``upserts.latest_wins``. The batch is read twice, first for its dates alone."""
-        months = self._months_of(batch)
-        self._rewrite(months, lambda stored: upserts.latest_wins(stored, batch, self.keys, version))
+        """Apply ``upserts.latest_wins`` to the batch's keys; other stored rows only pass through.
+
+        The batch is read several times: for its dates, for its keys and in full.
+        """
+        keys = list(self.keys)
+
+        def resolve(stored: DataFrame) -> DataFrame:
+            contested = batch.select(keys).distinct()
+            rivals = stored.join(contested, keys, "left_semi")
+            winners = upserts.latest_wins(rivals, batch, keys, version)
+            return stored.join(contested, keys, "left_anti").unionByName(winners)
+
+        self._rewrite(self._parts_of(batch), resolve)
 
     def replace_range(self, batch: DataFrame, start: dt.date, end: dt.date) -> None:
         """Apply ``upserts.replace_range``. An empty batch is taken as a failed run and ignored."""
         batch = materialize(between(batch, start, end, self.date_column))
         if not batch.isEmpty():
+            covered = filter(_days_between(start, end).__contains__, self._contents())
             self._rewrite(
-                _months_between(start, end),
+                self._parts_of(batch).union(covered),
                 lambda stored: upserts.replace_range(stored, batch, start, end, self.date_column),
             )
 
+    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
+        """Drop the rows that match one of ``groups`` in all its columns, and add ``rows``."""
+        self._rewrite(
+            self._parts_of(groups),
+            lambda stored: stored.join(groups, groups.columns, "left_anti").unionByName(
+                schemas.conform(rows, self.schema)
+            ),
+        )
+
     def derive(
         self, sources: Sequence["Table"], compute: Callable[..., DataFrame], context: str = ""
     ) -> None:
-        """Make the table ``compute`` of the sources' rows, skipping months that are up to date.
+        """Make the table ``compute`` of the sources' rows, skipping days that are up to date.
 
-        A month's rows must follow from the same month of the sources, and need rows in the first
+        A day's rows must follow from the same day of the sources, and need rows in the first
         source. ``context`` names whatever else they depend on.
         """
         inputs = [source._contents() for source in sources]
         origins = {
-            month: " ".join([context, *(found[month].folder for found in inputs if month in found)])
-            for month in inputs[0]
+            day: " ".join([context, *(found[day].folder for found in inputs if day in found)])
+            for day in inputs[0]
         }
         stored = self._contents()
         kept = {
-            month: stored[month]
-            for month, origin in origins.items()
-            if month in stored and stored[month].derived_from == origin
+            day: stored[day]
+            for day, origin in origins.items()
+            if day in stored and stored[day].derived_from == origin
         }
         stale = origins.keys() - kept
         if stale or kept != stored or not self.exists():
-            self._write(compute(*(source._read_months(stale) for source in sources)), kept, origins)
+            rows = compute(*(source._read_parts(stale) for source in sources))
+            self._write(rows, kept, stale, origins)
 
     def superseded(self) -> list[str]:
-        """The folders that the table no longer needs: whole earlier writes, or months of them."""
+        """The folders that the table no longer needs: whole earlier writes, or folders of them."""
         latest = filesystem.latest_write(self.spark, self.path)
         if latest is None:
             return []
-        needed = {month.folder for month in self._contents().values()}
+        needed = {part.folder for part in self._contents().values()}
         unneeded = []
         for write in filesystem.writes_before(self.spark, self.path, latest):
-            months = set(self._month_folders(write).values())
-            replaced = [f"{self.path}/{folder}" for folder in sorted(months - needed)]
-            unneeded += replaced if months & needed else [write]
+            folders = set(self._folders(write).values())
+            replaced = [f"{self.path}/{folder}" for folder in sorted(folders - needed)]
+            unneeded += replaced if folders & needed else [write]
         return unneeded
 
     @property
-    def _month(self) -> Column:
-        return year_month(F.col(self.date_column)) if self.date_column else F.lit(WHOLE_TABLE)
-
-    def _months_of(self, rows: DataFrame) -> set[int]:
-        """The partitions in which ``rows`` belong. The calendar bounds their number."""
-        return {month for (month,) in rows.select(self._month).distinct().collect()}
-
-    def _read_months(self, months: Collection[int]) -> DataFrame:
-        wanted = (found.folder for month, found in self._contents().items() if month in months)
-        return _read(self.spark, self.schema, (f"{self.path}/{folder}" for folder in wanted))
-
-    def _rewrite(self, months: Collection[int], change: Callable[[DataFrame], DataFrame]) -> None:
-        if months or not self.exists():
-            kept = {m: found for m, found in self._contents().items() if m not in months}
-            self._write(change(self._read_months(months)), kept)
+    def _part(self) -> str:
+        """SQL for the number of a row's part."""
+        if self.date_column:
+            return day_number(self.date_column)
+        return f"pmod(xxhash64(`{self.keys[0]}`), {self.n_buckets})" if self.n_buckets > 1 else "0"
+
+    def _parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts in which ``rows`` belong. The calendar or the buckets bound their number."""
+        return {part for (part,) in rows.selectExpr(self._part).distinct().collect()}
+
+    def _within(self, rows: DataFrame, parts: Iterable[int]) -> DataFrame:
+        return rows.where(f"{self._part} IN ({', '.join(map(str, parts))})")
+
+    def _read_parts(self, parts: Collection[int]) -> DataFrame:
+        """Folders that are wanted whole are one scan; from the others, days are picked by write."""
+        wanted = {part: found for part, found in self._contents().items() if part in parts}
+        n_wanted = Counter(found.folder for found in wanted.values())
+        whole, picked = [], defaultdict(list)
+        for part, found in wanted.items():
+            if n_wanted[found.folder] == found.n_in_folder:
+                whole.append(part)
+            else:
+                picked[found.folder.partition("/")[0]].append(part)
+
+        def scan(some: list[int]) -> DataFrame:
+            folders = sorted({f"{self.path}/{wanted[part].folder}" for part in some})
+            return _read(self.spark, self.schema, folders)
+
+        partial_scans = (self._within(scan(days), days) for days in picked.values())
+        return reduce(DataFrame.union, partial_scans, scan(whole))
+
+    def _rewrite(self, parts: Collection[int], change: Callable[[DataFrame], DataFrame]) -> None:
+        if parts or not self.exists():
+            kept = {part: found for part, found in self._contents().items() if part not in parts}
+            self._write(change(self._read_parts(parts)), kept, parts)
 
     def _write(
-        self, rows: DataFrame, kept: dict[int, StoredMonth], origins: dict[int, str] | None = None
+        self,
+        rows: DataFrame,
+        kept: dict[int, StoredPart],
+        touched: Collection[int] | None = None,
+        origins: dict[int, str] | None = None,
     ) -> None:
-        rows = schemas.conform(rows, self.schema).withColumn(MONTH, self._month)
-        # Rebalancing splits a large month over many tasks and gathers a small one into one file.
-        rows = rows.hint("rebalance", MONTH) if self.date_column else rows.hint("rebalance")
+        by_month = self.date_column and (touched is None or len(touched) > MAX_DAY_FOLDERS)
+        name, number = (MONTH, f"{self._part} div 100") if by_month else (PART, self._part)
+        rows = schemas.conform(rows, self.schema).withColumn(name, F.expr(number))
         with filesystem.new_write(self.spark, self.path) as write:
-            rows.write.partitionBy(MONTH).parquet(write)
-            written = {
-                month: StoredMonth(folder, origins[month] if origins else None)
-                for month, folder in self._month_folders(write).items()
-            }
-            months = {month: asdict(found) for month, found in sorted((kept | written).items())}
-            note = json.dumps({"schema": schemas.ddl(self.schema), "months": months}, indent=2)
+            # Rebalancing splits a large folder over many tasks and gathers a small one in one file.
+            rows.hint("rebalance", name).write.partitionBy(name).parquet(write)
+            written = self._parts_in(write, by_month)
+            for day in written if origins else ():
+                written[day] = replace(written[day], derived_from=origins[day])
+            parts = {part: astuple(found) for part, found in sorted((kept | written).items())}
+            note = json.dumps({"schema": schemas.ddl(self.schema), "parts": parts})
             filesystem.write_note(self.spark, f"{write}/{CONTENTS}", note)
 
-    def _contents(self) -> dict[int, StoredMonth]:
+    def _parts_in(self, write: str, by_month: bool) -> dict[int, StoredPart]:
+        folders = self._folders(write)
+        if not by_month:
+            return {part: StoredPart(folder, 1) for part, folder in folders.items()}
+        paths = [f"{self.path}/{folder}" for folder in folders.values()]
+        days = self._parts_of(_read(self.spark, self.schema, paths))
+        n_days = Counter(day // 100 for day in days)
+        return {day: StoredPart(folders[day // 100], n_days[day // 100]) for day in days}
+
+    def _contents(self) -> dict[int, StoredPart]:
         write = filesystem.latest_write(self.spark, self.path)
         if write is None:
             return {}
-        months = json.loads(filesystem.read_note(self.spark, f"{write}/{CONTENTS}"))["months"]
-        return {int(month): StoredMonth(**found) for month, found in months.items()}
-
-    def _month_folders(self, write: str) -> dict[int, str]:
-        prefix, relative = f"{MONTH}=", write.removeprefix(f"{self.path}/")
-        return {
-            int(name.removeprefix(prefix)): f"{relative}/{name}"
-            for name in filesystem.list_names(self.spark, write)
-            if name.startswith(prefix)
-        }
+        note = json.loads(filesystem.read_note(self.spark, f"{write}/{CONTENTS}"))
+        if "parts" not in note:
+            raise ValueError(f"{self.path} was written by version 0.1; import its logs anew.")
+        return {int(part): StoredPart(*found) for part, found in note["parts"].items()}
+
+    def _folders(self, write: str) -> dict[int, str]:
+        """The data folders of a write by their number, relative to the table."""
+        relative = write.removeprefix(f"{self.path}/")
+        names = (name for name in filesystem.list_names(self.spark, write) if "=" in name)
+        return {int(name.partition("=")[2]): f"{relative}/{name}" for name in names}
 
 
 @dataclass(frozen=True)
 class Log:
-    """Rows that are only ever added to. A missing folder is an empty log."""
+    """Rows that are only ever added to. A missing folder is an empty log.
+
+    ``section`` puts each row in a stretch of time or of ids, and must agree for rows of one key.
+    Writes are listed by section, so an append looks only at the sections of its own rows and costs
+    the same however long the log has grown.
+    """
 
     spark: SparkSession
     path: str
     schema: schemas.Schema
     keys: Sequence[str] = ()
+    section: Callable[[], Column] = lambda: F.lit("all")
 
     def exists(self) -> bool:
         """Whether a first write of the log has finished."""
-        return filesystem.latest_write(self.spark, self.path) is not None
+        return filesystem.exists(self.spark, f"{self.path}/{FINISHED}")
 
     def read(self) -> DataFrame:
         """The rows logged so far."""
-        return _read(self.spark, self.schema, filesystem.finished_writes(self.spark, self.path))
+        return self._read_writes(filesystem.list_names(self.spark, f"{self.path}/{FINISHED}"))
 
     def create(self, rows: DataFrame) -> None:
         """Start the log from ``rows``, repeats included, unless it exists."""
         if not self.exists():
-            self._write(rows)
+            self._write(rows, self._sections_of(rows))
 
     def append_new(self, rows: DataFrame) -> None:
         """Log the rows whose key is not logged yet, so that a rerun adds nothing."""
-        if self.exists():
-            rows = materialize(rows).join(self.read(), list(self.keys), "left_anti")
-            if rows.isEmpty():
-                return
-        self._write(rows.hint("rebalance"))
+        rows = materialize(rows)
+        sections = self._sections_of(rows)
+        if earlier := self._writes_in(sections):
+            rows = materialize(rows.join(self._read_writes(earlier), list(self.keys), "left_anti"))
+            sections = self._sections_of(rows)
+        if sections:
+            self._write(rows.hint("rebalance"), sections)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Log a micro-batch of the one stream that feeds this log, unless it is a replay."""
-        if not any(filesystem.finished_writes(self.spark, self.path, batch_id)):
-            self._write(rows, batch_id)
+        sections = [f"batch-{batch_id}"]
+        if not self._writes_in(sections):
+            self._write(rows, sections)
 
-    def _write(self, rows: DataFrame, number: int | None = None) -> None:
-        with filesystem.new_write(self.spark, self.path, number) as folder:
-            schemas.conform(rows, self.schema).write.parquet(folder)
+    def _sections_of(self, rows: DataFrame) -> list[str]:
+        return [str(name) for (name,) in rows.select(self.section()).distinct().collect()]
 
+    def _writes_in(self, sections: Iterable[str]) -> list[str]:
+        listed = (filesystem.list_names(self.spark, f"{self.path}/sections/{s}") for s in sections)
+        return [
+            write
+            for write in sorted(set().union(*listed))
+            if filesystem.exists(self.spark, f"{self.path}/{FINISHED}/{write}")
+        ]
 
-def _read(spark: SparkSession, schema: schemas.Schema, folders: Iterable[str]) -> DataFrame:
-    folders = list(folders)
+    def _read_writes(self, writes: Iterable[str]) -> DataFrame:
+        return _read(self.spark, self.schema, [f"{self.path}/writes/{write}" for write in writes])
+
+    def _write(self, rows: DataFrame, sections: Iterable[str]) -> None:
+        write = uuid.uuid4().hex
+        schemas.conform(rows, self.schema).write.parquet(f"{self.path}/writes/{write}")
+        for section in sections:
+            filesystem.write_note(self.spark, f"{self.path}/sections/{section}/{write}", "")
+        filesystem.write_note(self.spark, f"{self.path}/{FINISHED}/{write}", "")
+
+
+def _read(spark: SparkSession, schema: schemas.Schema, folders: Sequence[str]) -> DataFrame:
     if not folders:
         return schemas.no_rows(spark, schema)
     return spark.read.schema(schemas.ddl(schema)).parquet(*folders)
 
 
-def _months_between(start: dt.date | None, end: dt.date | None) -> range:
-    """Numbers that include every month of a date range; ``None`` leaves that side open."""
-    end = end or dt.date.max
-    first = start.year * 100 + start.month if start else WHOLE_TABLE
-    return range(first, end.year * 100 + end.month + 1)
+def _days_between(start: dt.date | None, end: dt.date | None) -> range:
+    """Numbers that include every day of a date range; ``None`` leaves that side open."""
+
+    def number(day: dt.date) -> int:
+        return day.year * 10_000 + day.month * 100 + day.day
+
+    return range(number(start) if start else 0, number(end or dt.date.max) + 1)

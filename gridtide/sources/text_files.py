@@ -1,6 +1,7 @@
 """CSV and JSON-lines folders whose contents come back exactly as they were written."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridtide import schemas
 
@@ -18,7 +19,6 @@ CSV_DIALECT = {
 CSV_READ_OPTIONS = {
     **CSV_DIALECT,
     "nullValue": "\x00no value\x00",
-    "multiLine": "true",
     "enforceSchema": "false",
     "mode": "FAILFAST",
 }
@@ -29,9 +29,19 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**CSV_DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:
-    """Read CSV under a declared schema; another header or a malformed row fails the job."""
-    return spark.read.schema(schemas.ddl(schema)).options(**CSV_READ_OPTIONS).csv(path)
+def read_csv(
+    spark: SparkSession, path: str, schema: schemas.Schema, line_breaks: bool | None = None
+) -> DataFrame:
+    """Read CSV under a declared schema; another header or a malformed row fails the job.
+
+    A file whose fields may hold ``line_breaks`` has to be parsed by a single task. Unless the
+    caller knows, a first parallel pass looks whether any line ends inside quotes.
+    """
+    if line_breaks is None:
+        open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
+        line_breaks = spark.read.text(path).where(open_quote).count() > 0
+    reader = spark.read.schema(schemas.ddl(schema))
+    return reader.options(**CSV_READ_OPTIONS, multiLine=line_breaks).csv(path)
 
 
 def read_csv_columns(spark: SparkSession, path: str, known: schemas.Schema) -> DataFrame:

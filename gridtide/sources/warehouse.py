@@ -1,10 +1,12 @@
 """The layout of the folder in which the jobs keep their tables, seeds and models."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from gridtide import schemas
+from gridtide.functions.dates import utc_date
 from gridtide.operators.features import DEMAND_FEATURES
 from gridtide.schemas import DEMAND_KEY, PANEL_KEY
 from gridtide.sources.tables import Log, Table
@@ -19,6 +21,21 @@ SERIES_TAILS = {
     "demand_mwh": "double",
 }
 
+# Tables that are kept by series have this many parts, so that a small batch rewrites few series.
+SERIES_BUCKETS = 32
+
+
+def _by_day(stamp: str) -> Callable[[], Column]:
+    return lambda: utc_date(stamp)
+
+
+def _by_month(stamp: str) -> Callable[[], Column]:
+    return lambda: F.trunc(utc_date(stamp), "month")
+
+
+def _by_million_requests() -> Column:
+    return F.expr("request_id div 1000000 % 1000")
+
 
 class Warehouse:
     """Everything that one deployment stores, under one root on a shared file system."""
@@ -36,16 +53,16 @@ class Warehouse:
         )
 
         # What was set aside.
-        self.quarantine = log(
-            "quarantine", schemas.QUARANTINE, ["feed", "request_id", "page_offset", "fetched_at"]
-        )
+        fetch = ["feed", "request_id", "page_offset", "fetched_at"]
+        request = ["request_id"], _by_million_requests
+        self.quarantine = log("quarantine", schemas.QUARANTINE, fetch, _by_day("fetched_at"))
         self.incomplete_requests = table("incomplete_requests", schemas.REQUEST_STATUS)
         self.late_readings = log("late_readings", schemas.DEMAND_READINGS)
         self.rejected_scoring_requests = log(
-            "rejected_scoring_requests", schemas.REJECTED_SCORING_REQUESTS, ["request_id"]
+            "rejected_scoring_requests", schemas.REJECTED_SCORING_REQUESTS, *request
         )
         self.unknown_series_requests = log(
-            "unknown_series_requests", schemas.UNKNOWN_SERIES_REQUESTS, ["request_id"]
+            "unknown_series_requests", schemas.UNKNOWN_SERIES_REQUESTS, *request
         )
 
         # The marts.
@@ -61,18 +78,23 @@ class Warehouse:
 
         # What the incremental jobs and the streams maintain.
         self.scored_actuals = table("scored_actuals", schemas.DEMAND_READINGS, DEMAND_KEY, "period")
+        self.scored_predictions = table("scored_predictions", schemas.PREDICTIONS, (), "date")
         self.demand_features = table("demand_features", STORED_FEATURES, PANEL_KEY, "date")
-        self.series_tails = table("series_tails", SERIES_TAILS, PANEL_KEY)
-        self.next_day_features = table("next_day_features", NEXT_DAY_FEATURES, ["ba_code"])
+        self.series_tails = self._table_by_series("series_tails", SERIES_TAILS)
+        self.next_day_features = self._table_by_series("next_day_features", NEXT_DAY_FEATURES)
 
         # The model's output and history.
         self.prediction_log = table("prediction_log", schemas.PREDICTIONS, PANEL_KEY, "date")
-        self.prediction_runs = log("prediction_runs", schemas.PREDICTION_RUNS, ["day"])
+        self.prediction_runs = log(
+            "prediction_runs", schemas.PREDICTION_RUNS, ["day"], lambda: F.col("day")
+        )
         self.scored_instances = log("scored_instances", schemas.SCORED_INSTANCES)
-        self.model_runs = log("model_runs", schemas.MODEL_RUNS, ["trained_at"])
-        self.model_releases = log("model_releases", schemas.MODEL_RELEASES, ["released_at"])
-        self.model_monitoring = log(
-            "model_monitoring", schemas.DRIFT_CHECKS, ["checked_at", "feature"]
+        self.model_runs = self._timed_log("model_runs", schemas.MODEL_RUNS, "trained_at")
+        self.model_releases = self._timed_log(
+            "model_releases", schemas.MODEL_RELEASES, "released_at"
+        )
+        self.model_monitoring = self._timed_log(
+            "model_monitoring", schemas.DRIFT_CHECKS, "checked_at", "feature"
         )
 
     @property
@@ -109,5 +131,11 @@ class Warehouse:
     ) -> Table:
         return Table(self.spark, self.path(name), schema, keys, date_column)
 
-    def _log(self, name: str, schema: schemas.Schema, keys: Sequence[str] = ()) -> Log:
-        return Log(self.spark, self.path(name), schema, keys)
+    def _table_by_series(self, name: str, schema: schemas.Schema) -> Table:
+        return Table(self.spark, self.path(name), schema, ["ba_code"], n_buckets=SERIES_BUCKETS)
+
+    def _log(self, name: str, schema: schemas.Schema, *keys_and_section) -> Log:
+        return Log(self.spark, self.path(name), schema, *keys_and_section)
+
+    def _timed_log(self, name: str, schema: schemas.Schema, stamp: str, *more_keys: str) -> Log:
+        return self._log(name, schema, [stamp, *more_keys], _by_month(stamp))

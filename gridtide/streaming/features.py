@@ -8,6 +8,7 @@ from gridtide.operators import next_day, upserts
 from gridtide.operators.facts import versioned_panel
 from gridtide.operators.features import REACH
 from gridtide.schemas import PANEL_KEY
+from gridtide.session import materialize, run_together
 from gridtide.sources.warehouse import Warehouse
 from gridtide.streaming.batches import for_each_batch
 
@@ -18,18 +19,27 @@ def refresh_next_day_features(
     """Maintain one row of lag and rolling features per series.
 
     The state is each series' last ``REACH`` days. Days are never removed from a series, so one
-    that has dropped out of the tail cannot matter again, however late it is revised.
+    that has dropped out of the tail cannot matter again, however late it is revised. A batch
+    recomputes only its own series, and rewrites only their buckets.
     """
+    state = warehouse.series_tails
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         arrived = versioned_panel(batch).select(
             *PANEL_KEY, "demand_mwh.ingested_at", F.col("demand_mwh.value").alias("demand_mwh")
         )
-        stored, newest = warehouse.series_tails.read(), next_day.last_rows(arrived, REACH)
+        newest = materialize(next_day.last_rows(arrived, REACH))
+        series = newest.select("ba_code").distinct()
+        stored = state.read_parts_of(series).join(series, "ba_code", "left_semi")
         days = upserts.latest_wins(stored, newest, PANEL_KEY, ["ingested_at", "demand_mwh"])
-        warehouse.series_tails.overwrite(next_day.last_rows(days, REACH))
-        tails = next_day.series_tails(warehouse.series_tails.read())
-        ready = next_day.demand_features_after(tails, F.date_add("last_date", 1))
-        warehouse.next_day_features.overwrite(ready)
+        days = materialize(next_day.last_rows(days, REACH))
+        ready = next_day.demand_features_after(
+            next_day.series_tails(days), F.date_add("last_date", 1)
+        )
+        run_together(
+            warehouse.spark,
+            lambda: state.replace_groups(series, days),
+            lambda: warehouse.next_day_features.replace_groups(series, ready),
+        )
 
     return for_each_batch(warehouse, "next_day_features", readings, apply, interval)

@@ -1,16 +1,14 @@
 """Keep the demand fact and the accuracy marts current as readings arrive.
 
 A join of two streams cannot take back a row when one side is revised. So each batch is upserted
-into a table of current readings, and the months it touched are derived again from there.
+into a table of current readings, and the days it touched are derived again from there.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridtide.functions.dates import date_literal
 from gridtide.operators import accuracy, facts
-from gridtide.operators.periods import date_bounds, within_dates_of
 from gridtide.operators.revisions import DEMAND_VERSION, WEATHER_VERSION
 from gridtide.session import run_together
 from gridtide.sources.warehouse import Warehouse
@@ -39,17 +37,26 @@ def refresh_fact(
 def refresh_accuracy(
     warehouse: Warehouse, readings: DataFrame, predictions: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Score a fixed set of predictions as their actuals arrive, and again after each revision."""
-    actuals, scored = warehouse.scored_actuals, warehouse.fct_prediction_accuracy
+    """Score predictions as their actuals arrive, and again after each revision.
 
-    def score(current: DataFrame) -> DataFrame:
-        panel = facts.pivot_measures(current)
-        return accuracy.prediction_errors(within_dates_of(predictions, panel), panel)
+    ``predictions`` is read when the stream starts. Every actual is kept, predicted or not, so a
+    restart with a longer log also scores the days whose readings came earlier.
+    """
+    actuals, logged = warehouse.scored_actuals, warehouse.scored_predictions
+    scored = warehouse.fct_prediction_accuracy
+
+    def score(predicted: DataFrame, current: DataFrame) -> DataFrame:
+        return accuracy.prediction_errors(predicted, facts.pivot_measures(current))
+
+    def refresh_marts() -> None:
+        scored.derive([logged, actuals], score, context="stream")
+        warehouse.agg_prediction_accuracy_daily.derive([scored], accuracy.daily_accuracy)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         actuals.upsert_latest(batch, DEMAND_VERSION)
-        scored.derive([actuals], score)
-        warehouse.agg_prediction_accuracy_daily.derive([scored], accuracy.daily_accuracy)
+        refresh_marts()
 
-    predicted = F.col("period").between(*map(date_literal, date_bounds(predictions)))
-    return for_each_batch(warehouse, "accuracy", readings.where(predicted), apply, interval)
+    logged.mirror(predictions)
+    if actuals.exists():
+        refresh_marts()
+    return for_each_batch(warehouse, "accuracy", readings, apply, interval)

@@ -2,15 +2,34 @@
 
 import csv
 import json
+from pathlib import Path
+
+import pytest
 
 from gridtide import schemas
-from gridtide.jobs import bootstrap, dashboard, ingest, marts, refresh, training
-from gridtide.operators import facts
+from gridtide.jobs import bootstrap, dashboard, ingest, marts, refresh, seeds, training
+from gridtide.operators import facts, features
+from gridtide.sources import text_files
 from gridtide.sources.landing import Landing
-from tests.builders import at, day, entry, frame, land, page, registry, response, tuples
+from tests.builders import PANEL, at, day, entry, frame, land, page, registry, response, tuples
 from tests.comparison import assert_same_rows
 
 
+@pytest.fixture
+def stocked(warehouse):
+    """A warehouse with sixty days of demand and its marts."""
+    seeds.build_seeds(registry(), warehouse.seeds)
+    readings = [(day(n), "NORTH", "D", 10, at(n + 1)) for n in range(1, 61)]
+    warehouse.demand_raw.create(frame(schemas.DEMAND_READINGS, readings))
+    warehouse.weather_raw.create()
+    marts.build_marts(warehouse)
+    return warehouse
+
+
+def files(warehouse, pattern="**/*"):
+    return set(Path(warehouse.root).glob(pattern))
+
+
 def test_the_daily_demand_load_covers_yesterday_and_fourteen_days_before(warehouse):
     stored = [(day(4), "NORTH", "D", 1, at(5)), (day(5), "NORTH", "D", 1, at(25))]
     warehouse.demand_raw.create(frame(schemas.DEMAND_READINGS, stored))
@@ -27,6 +46,50 @@ def test_the_daily_demand_load_covers_yesterday_and_fourteen_days_before(warehou
     assert tuples(warehouse.incomplete_requests.read(), "request_id") == [("r2",)]
 
 
+def test_empty_loads_change_no_table(stocked):
+    def load_demand(*pages):
+        ingest.ingest_demand(stocked, frame(schemas.DEMAND_PAGES, pages), registry(), at(62))
+
+    load_demand(page([entry(61, 5)], "r1", total=2), page("<html>", "r2"))
+    before = files(stocked)
+    load_demand()
+    ingest.ingest_weather(stocked, frame(schemas.WEATHER_RESPONSES), registry(), at(62))
+    assert files(stocked) == before
+    load_demand(page([], "r2"))
+    assert tuples(stocked.incomplete_requests.read(), "request_id") == [("r1",)]
+
+
+def test_a_late_reading_rewrites_only_its_day_and_survives_the_next_build(stocked):
+    before = files(stocked, "*demand*/*/*=*")
+    late = frame(schemas.DEMAND_READINGS, [(day(9), "NORTH", "D", 99, at(70))])
+    refresh.refresh_fact(stocked, late, frame(schemas.WEATHER_READINGS), since=at(70))
+    marts.build_marts(stocked)
+    written = {(path.parts[-3], path.name) for path in files(stocked, "*demand*/*/*=*") - before}
+    assert written == {("demand_raw", "part=20240109"), ("fct_demand", "part=20240109")}
+    expected = [(day(n), 99 if n == 9 else 10) for n in range(1, 61)]
+    assert tuples(stocked.fct_demand.read(), "date", "demand_mwh") == expected
+
+
+def test_refreshed_features_reach_across_a_gap_longer_than_the_usual_lookback(warehouse):
+    days = {"STEADY": range(1, 300), "GAPPED": [*range(1, 40), 280], "SPARSE": range(1, 300, 9)}
+    readings = [(day(n), code, "D", n, at(300)) for code, found in days.items() for n in found]
+    readings += [(day(290), code, "D", 0, at(310)) for code in (*days, "NEW")]
+    log = frame(schemas.DEMAND_READINGS, readings)
+    refresh.store_features(warehouse, facts.ingested(log, before=at(310)))
+    refresh.refresh_features(warehouse, log, since=at(310))
+    stored = warehouse.demand_features.read()
+    rebuilt = features.with_demand_features(facts.demand_panel(log))
+    assert_same_rows(stored, rebuilt.select(stored.columns))
+
+
+@pytest.mark.parametrize("code,is_split", [('a "b", c', True), ("a\nb", False), ("a\rb", False)])
+def test_one_csv_file_is_split_unless_a_field_has_a_line_break(spark, tmp_path, code, is_split):
+    rows = [(day(number), code, number) for number in range(30_000)]
+    text_files.write_csv(frame(PANEL, rows).coalesce(1), str(tmp_path / "csv"))
+    read_back = text_files.read_csv(spark, str(tmp_path / "csv"), PANEL)
+    assert (read_back.rdd.getNumPartitions() > 1, tuples(read_back)) == (is_split, rows)
+
+
 def test_a_weather_backfill_can_be_loaded_in_pieces(warehouse):
     means = {1: 5, 40: 6, 80: 7}
     responses = frame(

@@ -6,11 +6,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from gridtide import schemas
 from gridtide.operators.revisions import is_timely
 from gridtide.plans.definitions import definition
 from gridtide.sources.landing import Landing
 from gridtide.streaming import features, ingest, marts
-from tests.builders import land
+from tests.builders import at, day, frame, land, tuples
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -89,6 +90,19 @@ def test_accuracy(warehouse, replay, expected, given):
     assert_same_rows(warehouse.agg_prediction_accuracy_daily.read(), expected("daily_accuracy"))
 
 
+def test_accuracy_restarted_with_a_longer_log_scores_earlier_readings(spark, warehouse, tmp_path):
+    def errors_after(readings, predicted_days):
+        land(tmp_path, "demand_readings", [(day(n), "NORTH", "D", 10 + n, at(9)) for n in readings])
+        predictions = frame(schemas.PREDICTIONS, [(day(n), "NORTH", 10) for n in predicted_days])
+        stream = Landing(spark, str(tmp_path)).stream("demand_readings")
+        marts.refresh_accuracy(warehouse, stream, predictions).awaitTermination()
+        return tuples(warehouse.agg_prediction_accuracy_daily.read(), "mae", "n_predictions")
+
+    assert errors_after([1, 2], [1]) == [(1, 1)]
+    assert errors_after([3], [1, 2, 3]) == [(1, 1), (2, 1), (3, 1)]
+    assert errors_after([], [1, 1, 2, 3]) == [(1, 2), (2, 1), (3, 1)]
+
+
 def test_next_day_features(warehouse, replay, expected):
     replay(lambda stream: features.refresh_next_day_features(warehouse, stream), "demand_readings")
     assert_same_rows(warehouse.next_day_features.read(), expected("stream_next_day_features"))

@@ -4,6 +4,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridtide.operators.upserts import DuplicateKeyError
 from gridtide.sources import filesystem
@@ -15,7 +16,7 @@ JANUARY, FEBRUARY, MARCH = day(5), day(40), day(70)
 STORED = [(JANUARY, "A", 1, 2), (FEBRUARY, "A", 2, 2), (MARCH, "A", 3, 2)]
 
 
-@pytest.fixture(params=["date", None], ids=["by month", "undated"])
+@pytest.fixture(params=["date", None], ids=["by day", "undated"])
 def any_table(spark, tmp_path, request):
     table = Table(spark, str(tmp_path / "table"), SCHEMA, ["date", "code"], request.param)
     table.create(frame(SCHEMA, STORED))
@@ -40,7 +41,7 @@ def stopped(monkeypatch):
     write_note = filesystem.write_note
 
     def stop_at_the_marker(spark, path, text):
-        if path.endswith(filesystem.FINISHED):
+        if filesystem.FINISHED in path:
             raise InterruptedError
         write_note(spark, path, text)
 
@@ -93,11 +94,56 @@ def test_the_newest_version_wins_and_the_batch_wins_ties(table):
     batch = [(JANUARY, "A", 9, 1), (FEBRUARY, "A", None, 2), (MARCH, "A", 0, 3)]
     before = files(table)
     table.upsert_latest(frame(SCHEMA, batch), ["version"])
-    rewritten = sorted(file.parent.name[-6:] for file in files(table) - before)
-    assert rewritten == ["202401", "202402", "202403"]
+    rewritten = sorted(file.parent.name[-8:] for file in files(table) - before)
+    assert rewritten == ["20240105", "20240209", "20240310"]
     assert tuples(table.read()) == [STORED[0], *batch[1:]]
 
 
+def test_a_day_of_a_bulk_load_can_be_revised_or_cleared_by_itself(table):
+    month = [(day(number), "A", number, 1) for number in range(1, 32)]
+    table.overwrite(frame(SCHEMA, month))
+    before = files(table)
+    table.upsert_latest(frame(SCHEMA, [(day(9), "A", 0, 2)]), ["version"])
+    assert [file.parent.name for file in files(table) - before] == ["part=20240109"]
+    table.replace_range(frame(SCHEMA, month[:1]), day(1), day(3))
+    assert tuples(table.read()) == [month[0], *month[3:8], (day(9), "A", 0, 2), *month[9:]]
+    assert tuples(table.read(day(8), day(9)), "value") == [(0,), (8,)]
+
+
+def test_a_mirror_rewrites_only_the_days_that_differ(table):
+    before, rows = files(table), [STORED[0], STORED[1], STORED[1]]
+    for _ in range(2):
+        table.mirror(frame(SCHEMA, rows))
+        assert tuples(table.read()) == rows
+        assert [file.parent.name for file in files(table) - before] == ["part=20240209"]
+
+
+def test_replacing_a_group_rewrites_only_its_bucket(spark, tmp_path):
+    table = Table(spark, str(tmp_path), SCHEMA, ["code"], n_buckets=4)
+    rows = [(JANUARY, code, 1, 1) for code in "ABCDEFGH"]
+    table.create(frame(SCHEMA, rows))
+    before = files(table)
+    table.replace_groups(frame(SCHEMA, STORED).select("code"), frame(SCHEMA, STORED[1:]))
+    assert len(before) > len(files(table) - before) == 1
+    assert tuples(table.read()) == rows[1:] + STORED[1:]
+
+
+def test_an_append_does_not_look_at_the_rest_of_a_growing_log(log, monkeypatch):
+    log, seen = replace(log, section=lambda: F.col("date")), []
+
+    def watched(function):
+        return lambda *arguments: seen.append(result := function(*arguments)) or result
+
+    for name in ("exists", "list_names"):
+        monkeypatch.setattr(filesystem, name, watched(getattr(filesystem, name)))
+    for number in range(4):
+        seen.clear()
+        log.append_new(frame(SCHEMA, [(day(number), "A")]))
+        log.append_batch(frame(SCHEMA, STORED), number)
+        assert seen == [[], []]
+    assert log.read().count() == 4 * 4
+
+
 def test_an_empty_batch_touches_no_file(table):
     before = files(table)
     table.merge(frame(SCHEMA))
