@@ -21,12 +21,13 @@ from gridtide.jobs import (
     prediction,
     refresh,
     seeds,
+    series,
     training,
 )
 from gridtide.models import releases
 from gridtide.models.boosting import DEFAULT_SETTINGS, BoostingSettings
 from gridtide.models.demand_model import DemandModel
-from gridtide.operators import fetching, governance, splits
+from gridtide.operators import fetching, governance, lookups, splits
 from gridtide.operators.drift import DEFAULT_WINDOWS, DriftWindows
 from gridtide.operators.next_day import LOOKBACK_DAYS
 from gridtide.operators.revisions import REVISION_WINDOW_DAYS
@@ -69,6 +70,8 @@ OPTIONS = {
     "--run-log": _path("folder of the JSON run records"),
     "--model": {"help": "saved model to use instead of the current one"},
     "--from-landing": {"help": "read this landing folder's logs instead of the raw tables"},
+    "--series": {"help": "answer for this one code instead of the requests in --landing"},
+    "--history-rows": _number(lookups.HISTORY_ROWS, "days of history for --series"),
     "--start": _date("first date of the range"),
     "--end": _date("last date of the range"),
     "--first-day": _date("first missed day", required=True),
@@ -135,7 +138,10 @@ COMMANDS: dict[Command, list[str]] = {}
 
 
 def command(options: str) -> Callable[[Command], Command]:
-    """Register a function as the subcommand of its name, taking these ``OPTIONS``."""
+    """Register a function as the subcommand of its name, taking these ``OPTIONS``.
+
+    Of options that are joined by ``|``, exactly one must be given.
+    """
 
     def register(function: Command) -> Command:
         COMMANDS[function] = options.split()
@@ -197,7 +203,7 @@ def ingest_forecasts(call: Call) -> None:
 
 @command("--warehouse --from-landing")
 def build_marts(call: Call) -> None:
-    """Write every month of the five marts anew."""
+    """Write every day of the five marts anew."""
     inputs = marts.MartInputs.stored(call.warehouse)
     if call.options.from_landing:
         landing = Landing(call.spark, call.options.from_landing)
@@ -296,22 +302,34 @@ def score(call: Call) -> None:
     scored.write.parquet(call.options.output)
 
 
-@command("--landing --warehouse --model --output")
-def forecast(call: Call) -> None:
-    """Answer the landed forecast requests."""
+@command("--landing|--series --warehouse --model --output")
+def forecast(call: Call) -> int | None:
+    """Answer the landed forecast requests, or for one series; an unknown one has exit status 1."""
+    if call.options.series is not None:
+        return _answer_series(call, [lookups.FORECAST], model_path=call.model_path)
     requests, fact = call.landing.read("lookup_requests"), call.warehouse.fct_demand.read()
     answers = prediction.forecast_on_demand(call.warehouse, requests, fact, call.model_path)
     answers.write.parquet(call.options.output)
 
 
-@command("--landing --warehouse --output")
-def look_up(call: Call) -> None:
-    """Answer the landed history and accuracy requests, in one subfolder each."""
+@command("--landing|--series --warehouse --history-rows --output")
+def look_up(call: Call) -> int | None:
+    """Answer the landed history and accuracy requests in one subfolder each, or for one series."""
+    if call.options.series is not None:
+        routes = [lookups.HISTORY, lookups.ACCURACY]
+        return _answer_series(call, routes, n_rows=call.options.history_rows)
     requests = call.landing.read("lookup_requests")
     for route, answers in dashboard.answer_lookups(call.warehouse, requests, call.today).items():
         answers.write.parquet(f"{call.options.output}/{route}")
 
 
+def _answer_series(call: Call, routes: list[str], **choices: object) -> int:
+    stored = call.warehouse.fct_demand.read(), call.warehouse.prediction_log.read()
+    answers = series.look_up_series(*stored, call.options.series, call.today, **choices)
+    answers.where(answers["route"].isin(routes)).write.parquet(call.options.output)
+    return 1 if answers.isEmpty() else 0
+
+
 @command("--warehouse --output")
 def publish_dashboard(call: Call) -> None:
     """Write the dashboard's feeds as JSON lines and print the folder that holds them."""
@@ -351,7 +369,8 @@ def run_day(call: Call) -> None:
 def catch_up(call: Call) -> None:
     """Replay the days missed in an outage, up to --end or else yesterday."""
     days = call.options.first_day, call.options.end or shift(call.today, -1)
-    daily.catch_up(call.warehouse, call.landing, *days, call.settings).orderBy("day").show(366)
+    reports = daily.catch_up(call.warehouse, call.landing, *days, call.settings)
+    reports.orderBy("day").show(reports.count())
 
 
 @command("stream --landing --warehouse --model --interval --files-per-batch")
@@ -406,7 +425,12 @@ def build_parser() -> argparse.ArgumentParser:
         subcommand = subcommands.add_parser(name, help=purpose, description=purpose)
         subcommand.set_defaults(run=function)
         for option in options:
-            subcommand.add_argument(option, **OPTIONS[option])
+            if "|" in option:
+                either = subcommand.add_mutually_exclusive_group(required=True)
+                for choice in option.split("|"):
+                    either.add_argument(choice, **{**OPTIONS[choice], "required": False})
+            else:
+                subcommand.add_argument(option, **OPTIONS[option])
         subcommand.add_argument(
             "--run-time",
             type=dt.datetime.fromisoformat,

@@ -5,6 +5,7 @@ first, with nulls in their places. One small row per series then stands in for t
 """
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,19 +20,23 @@ from gridtide.schemas import PANEL_KEY
 # Days of history read for scoring: enough for the longest lag even if half the days are missing.
 LOOKBACK_DAYS = 60
 
+BY_CODE = ("ba_code",)
 
-def with_recency(panel: DataFrame) -> DataFrame:
+
+def with_recency(panel: DataFrame, series: Sequence[str] = BY_CODE) -> DataFrame:
     """Add ``recency``: 1 for a series' last row, 2 for the one before, and so on."""
-    newest_first = Window.partitionBy("ba_code").orderBy(F.desc("date"))
+    newest_first = Window.partitionBy(*series).orderBy(F.desc("date"))
     return panel.withColumn("recency", F.row_number().over(newest_first))
 
 
-def last_rows(panel: DataFrame, n_rows: int) -> DataFrame:
+def last_rows(panel: DataFrame, n_rows: int, series: Sequence[str] = BY_CODE) -> DataFrame:
     """Each series' last rows with their ``recency``. Spark drops most others before the shuffle."""
-    return with_recency(panel).where(F.col("recency") <= n_rows)
+    return with_recency(panel, series).where(F.col("recency") <= n_rows)
 
 
-def series_tails(panel: DataFrame, length: int = features.REACH) -> DataFrame:
+def series_tails(
+    panel: DataFrame, length: int = features.REACH, series: Sequence[str] = BY_CODE
+) -> DataFrame:
     """Per series: ``last_date``, ``tail`` and, if the panel has weather, the last temperature."""
     recent = F.when(F.col("recency") <= length, F.struct("recency", "demand_mwh"))
     summary = [
@@ -39,9 +44,9 @@ def series_tails(panel: DataFrame, length: int = features.REACH) -> DataFrame:
         F.sort_array(F.collect_list(recent))["demand_mwh"].alias("tail"),
     ]
     if "temp_mean_c" not in panel.columns:
-        return last_rows(panel, length).groupBy("ba_code").agg(*summary)
+        return last_rows(panel, length, series).groupBy(*series).agg(*summary)
     temperature = last_known_temperature().alias("temp_mean_c")
-    return with_recency(panel).groupBy("ba_code").agg(*summary, temperature)
+    return with_recency(panel, series).groupBy(*series).agg(*summary, temperature)
 
 
 def demand_features_after(tails: DataFrame, day: Column) -> DataFrame:

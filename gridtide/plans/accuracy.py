@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.jobs.dashboard import export_accuracy_feed
-from gridtide.operators import accuracy
+from gridtide.operators import accuracy, intervals
 from gridtide.plans.snapshot import TODAY, Snapshot
 from gridtide.session import new_run_folder
 
@@ -72,3 +72,9 @@ def accuracy_by_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the predictions go wrong: errors on holidays, weekends and workdays, by temperature."""
     data = Snapshot(spark, data_dir)
     return accuracy.accuracy_by_conditions(data.predictions(), data.fact())
+
+
+def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 90% band around each logged prediction, and whether the actual fell inside."""
+    data = Snapshot(spark, data_dir)
+    return intervals.prediction_intervals(data.predictions(), data.measured_demand())

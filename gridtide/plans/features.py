@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtide import schemas
 from gridtide.functions.dates import at_utc, shift
 from gridtide.jobs import refresh
-from gridtide.operators import facts, features, next_day, splits
+from gridtide.jobs.daily import DRIFT_CHECK
+from gridtide.operators import facts, features, next_day, point_in_time, splits
 from gridtide.operators.features import FEATURE_LAYOUT
+from gridtide.operators.periods import within_dates_of
 from gridtide.plans.snapshot import TODAY, Snapshot
 from gridtide.schemas import PANEL_KEY
 from gridtide.sources import weather_feed
@@ -66,6 +68,18 @@ def backtest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.backtest_features(fact, first).select(*PANEL_KEY, "demand_mwh", *FEATURE_LAYOUT)
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str, today: dt.date = TODAY) -> DataFrame:
+    """The feature rows that scoring had on each of the last ninety days, beside today's actuals."""
+    data = Snapshot(spark, data_dir)
+    logs = data.read("demand_readings"), data.read("weather_readings")
+    known = point_in_time.known_histories(*logs, at_utc(today, DRIFT_CHECK), splits.BACKTEST_DAYS)
+    served = point_in_time.features_as_served(known)
+    actuals = within_dates_of(data.measured_demand(), served)
+    return served.join(actuals, PANEL_KEY, "left").selectExpr(
+        "run_date", "ba_code", "date", "demand_mwh AS actual_demand_mwh", *FEATURE_LAYOUT
+    )
+
+
 def incremental_feature_refresh(
     spark: SparkSession, data_dir: str, today: dt.date = TODAY
 ) -> DataFrame:

@@ -4,7 +4,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtide.plans.scoring import saved_quick_model
+from gridtide.models.boosting import BoostingSettings
+from gridtide.plans.scoring import QUICK_SETTINGS, saved_quick_model
 from gridtide.plans.snapshot import TODAY, Snapshot
 from gridtide.streaming import features, ingest, marts, scoring
 
@@ -51,10 +52,15 @@ def stream_next_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.next_day_features.read()
 
 
-def stream_score_instances(spark: SparkSession, data_dir: str, today: dt.date = TODAY) -> DataFrame:
+def stream_score_instances(
+    spark: SparkSession,
+    data_dir: str,
+    today: dt.date = TODAY,
+    settings: BoostingSettings = QUICK_SETTINGS,
+) -> DataFrame:
     """Every what-if record scored exactly once as its request arrives."""
     data = Snapshot(spark, data_dir)
-    warehouse, model_path = data.new_warehouse(), saved_quick_model(data, today)
+    warehouse, model_path = data.new_warehouse(), saved_quick_model(data, today, settings)
     requests = data.stream("scoring_requests")
     scoring.score_requests(warehouse, requests, model_path).awaitTermination()
     return warehouse.scored_instances.read()

@@ -9,7 +9,6 @@ from gridtide.operators.accuracy import PREDICTED
 from gridtide.operators.features import CALENDAR_FEATURES, DEMAND_FEATURES, NUMERIC_FEATURES
 from gridtide.plans import operations, scoring, streams, training
 from gridtide.plans.definitions import expand
-from gridtide.plans.scoring import QUICK_SETTINGS
 from tests.comparison import assert_same_rows, run_sql
 
 COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in NUMERIC_FEATURES)
@@ -94,7 +93,7 @@ def test_early_stopping_curve(spark, data_dir, sql):
 
 
 def test_train_and_publish(spark, data_dir, sql):
-    (run,) = training.train_and_publish(spark, data_dir, settings=QUICK_SETTINGS).collect()
+    (run,) = training.train_and_publish(spark, data_dir).collect()
     rows = sql("-- uses: training_split\nFROM training_split").to_pandas()
     valid = rows[rows.split == "valid"]
     assert run[:3] == (len(rows) - len(valid), len(valid), valid.ba_code.nunique())
@@ -103,7 +102,7 @@ def test_train_and_publish(spark, data_dir, sql):
 
 
 def test_train_from_csv(spark, data_dir, sql):
-    (run,) = training.train_from_csv(spark, data_dir, settings=QUICK_SETTINGS).collect()
+    (run,) = training.train_from_csv(spark, data_dir).collect()
     features = [*DEMAND_FEATURES, *CALENDAR_FEATURES, "ba_code", "holiday_name"]
     query = """-- uses: feature_table
         SELECT *, date > max(date) OVER () - 28 AS held_out FROM feature_table"""
@@ -186,8 +185,42 @@ def test_serving_skew_backtest(checked):
     assert median_error(rows, "predicted_observed") < median_error(rows, "predicted_carried")
 
 
+def test_series_lookup(spark, data_dir, sql, capsys):
+    answers = scoring.series_lookup(spark, data_dir)
+    query = """-- uses: measure_pivot
+        SELECT route,
+               CAST(row_number() OVER (PARTITION BY route ORDER BY date, logged NULLS FIRST) - 1
+                    AS INTEGER) AS position,
+               ba_code, date, demand_mwh, logged AS logged_demand_mwh
+        FROM ((SELECT 'history' AS route, *, NULL AS logged FROM measure_pivot
+               WHERE ba_code = 'QAVEX' ORDER BY date DESC LIMIT 90)
+              UNION ALL
+              SELECT 'accuracy', * FROM measure_pivot JOIN prediction_log USING (date, ba_code)
+              WHERE ba_code = 'QAVEX' AND date >= DATE '2025-04-06')"""
+    assert_same_rows(answers.where("route != 'forecast'").drop("complete", PREDICTED), sql(query))
+    usual = sql("-- uses: stream_next_day_features\nFROM stream_next_day_features").to_pandas()
+    usual = usual.set_index("ba_code").loc["QAVEX"]
+    (forecast,) = answers.where("route = 'forecast'").collect()
+    assert (forecast.position, forecast.date) == (0, usual.date)
+    assert forecast[PREDICTED] == pytest.approx(usual.demand_roll_mean_7, rel=0.35)
+
+    answers.explain("formatted")
+    assert "EqualTo(respondent,QAVEX)" in capsys.readouterr().out
+
+
+def test_feature_importance(spark, data_dir, sql):
+    found = scoring.feature_importance(spark, data_dir).orderBy("rank").toArrow().to_pandas()
+    rows = sql("-- uses: training_split\nFROM training_split").to_pandas()
+    train, valid = (rows.demand_mwh[rows.split == name] for name in ("train", "valid"))
+    assert list(found["rank"]) == list(range(1, 20)) and set(found.n_valid_rows) == {len(valid)}
+    assert found.importance.is_monotonic_decreasing and found.importance[0] > 0
+    assert (found.importance == found.shuffled_rmse - found.base_rmse).all()
+    assert found.base_rmse.max() < np.sqrt(((valid - train.mean()) ** 2).mean()) / 2
+    assert found.feature[0] == "demand_roll_mean_28"
+
+
 def test_daily_cycle(spark, data_dir, sql):
-    tables = operations.daily_cycle(spark, data_dir, settings=QUICK_SETTINGS)
+    tables = operations.daily_cycle(spark, data_dir)
     assert_same_rows(tables, sql("-- uses: tables_after_a_day\nFROM tables_after_a_day"))
 
 

@@ -171,6 +171,18 @@ def test_the_dashboard_and_callers_are_served_from_the_warehouse(spark, gridtide
         assert tuples(answers, "request_id", "date") == [(request, date) for date in dates]
 
 
+def test_one_series_is_answered_without_a_request_table(spark, gridtide, tmp_path, caplog):
+    assert gridtide("look-up --series WEST --history-rows 2 {warehouse} --output {at}/out/a") == 0
+    assert gridtide("forecast --series WEST {warehouse} --output {at}/out/b") == 0
+    assert gridtide("forecast --series west {warehouse} --output {at}/out/c") == 1
+    assert "Unknown series 'west'" in caplog.text
+    assert tuples(spark.read.parquet(f"{tmp_path}/out/*"), "date", "route", "position") == [
+        (day(LAST_DAY - 1), "history", 0),
+        (day(LAST_DAY), "history", 1),
+        (day(LAST_DAY + 1), "forecast", 0),
+    ]
+
+
 def test_only_a_whole_saved_model_can_be_released_by_hand(gridtide, warehouse, tmp_path):
     shutil.copytree(releases.current_model_path(warehouse), tmp_path / "other")
     gridtide("release {at}/other {warehouse}")
