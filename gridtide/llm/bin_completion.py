@@ -130,7 +130,7 @@ class _Search:
             room, limit = room + length, length - 1
 
     def _dominated(self, filling: Filling, waste: int) -> bool:
-        """Whether one spare piece could replace some of the added ones, or none, and fill as well."""
+        """Whether one spare piece could replace some added ones, or none, and fill as well."""
         if self._longest_spare(waste, filling):
             return True
         singles: set[int] = set()

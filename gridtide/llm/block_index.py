@@ -91,7 +91,8 @@ def _stretches(texts: DataFrame, width: int) -> DataFrame:
             if not len(row):
                 continue
             at = words.bounds[row] + start
-            seeds = window_minima(window_hashes(words.hashes, seed_words), width - seed_words + 1)[at]
+            short_runs = window_hashes(words.hashes, seed_words)
+            seeds = window_minima(short_runs, width - seed_words + 1)[at]
             heads = np.flatnonzero((start == 0) | (seeds != np.roll(seeds, 1)))
             yield pa.record_batch(
                 {
@@ -159,7 +160,8 @@ def _deliver(routes: DataFrame, holders: DataFrame, width: int) -> DataFrame:
         .agg(F.collect_list(F.struct("block", SALTS)).alias("wanted"))
     )
     sources = holders.select(F.col("doc_id").alias("holder"), "text").join(wanted, "holder")
-    blocks = execution.map_batches(sources, cut, f"holder long, block long, {SALTS} long, words string")
+    schema = f"holder long, block long, {SALTS} long, words string"
+    blocks = execution.map_batches(sources, cut, schema)
     address = F.struct("holder", "block").alias("address")
     delivered = join_back(
         routes.select("doc_id", address, SALT), blocks.select(address, SALTS, "words"), "address"

@@ -93,7 +93,8 @@ def _maximal_parts(turns: DataFrame) -> DataFrame:
     def before_each_turn(rows: DataFrame, totals: dict[str, Column]) -> DataFrame:
         return hot_groups.with_totals_before(rows, ["conv_id"], F.col("part"), ["turn"], totals)
 
-    digests = turns.groupBy("cell.conv_id", "cell.part", "turn").agg(F.max("version").alias("version"))
+    by_turn = turns.groupBy("cell.conv_id", "cell.part", "turn")
+    digests = by_turn.agg(F.max("version").alias("version"))
     numbered = before_each_turn(digests, {"position": F.lit(1)})
     terms = [F.xxhash64("position", f"version.{lane}").alias(f"term_{lane}") for lane in HASH_LANES]
     terms = execution.store(numbered.select("conv_id", "part", "turn", *terms), "turn-hashes")

@@ -8,7 +8,7 @@ from gridtide.llm.hot_groups import with_group_summary
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``id`` and ``component``, the smallest id reachable, for a table of edges from ``a`` to ``b``.
+    """``id`` and ``component``, the smallest id reachable, for edges from ``a`` to ``b``.
 
     A node that is the smallest of its component has no row. The number of edges never grows, and
     the number of rounds grows at most with the squared logarithm of the largest component.
@@ -34,7 +34,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other."""
-    nodes = _both_ways(edges).groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("n"))
+    by_node = _both_ways(edges).groupBy("node")
+    nodes = by_node.agg(F.min("other").alias("least"), F.count("*").alias("n"))
     return nodes.where("least < node and n > 1").count() == 0
 
 

@@ -40,7 +40,8 @@ class DigestIndex:
         table = f"digest_index_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} (digest BINARY, keep_id BIGINT) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {n_buckets} BUCKETS LOCATION {{folder}}",
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {n_buckets} BUCKETS "
+            "LOCATION {folder}",
             folder=f"{path}/digests",
         )
         return cls(spark, table, n_buckets)

@@ -62,9 +62,9 @@ def plan_mix(
     source ends within half a document of it. Keys are hashes, so reruns agree.
 
     Returns one row per input row: ``doc_id``, ``source``, ``fingerprint`` (of id, source and text),
-    ``size``, ``source_size``, ``target`` and ``copies``. A null text has size 0, and the null source
-    is one like any other. Rows whose quality is null or not positive are sampled last. Rows whose
-    id is null or repeats each count. Other columns are ignored, and no rows give no rows.
+    ``size``, ``source_size``, ``target`` and ``copies``. A null text has size 0, and the null
+    source is one like any other. Rows whose quality is null or not positive are sampled last. Rows
+    whose id is null or repeats each count. Other columns are ignored, and no rows give no rows.
     """
     size = word_count("text") if size is None else size
     quality = prose_weight("text") if quality is None else quality
@@ -91,7 +91,9 @@ def plan_mix(
         totals={"size_before": F.col("size")},
     )
 
-    sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), hot_groups.salts_seen())
+    sources = rows.groupBy("source").agg(
+        F.sum("size").alias("source_size"), hot_groups.salts_seen()
+    )
     targets = source_targets(weigh(sources), share, max_epochs)
     by_source = F.struct("source").alias("by_source")
     budgeted = hot_groups.join_back(
@@ -101,7 +103,9 @@ def plan_mix(
     rest = F.col("target") - epochs * F.col("source_size")
     is_sampled = F.col("size_before") + F.col("size") / 2 < rest
     copies = (epochs + is_sampled.cast("long")).cast("int").alias("copies")
-    return budgeted.select("doc_id", "source", "fingerprint", "size", "source_size", "target", copies)
+    return budgeted.select(
+        "doc_id", "source", "fingerprint", "size", "source_size", "target", copies
+    )
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
@@ -116,7 +120,7 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     rows = docs.select(key.alias("key"), F.struct("*").alias("row")).join(wanted, "key")
     earlier = F.row_number().over(Window.partitionBy("key").orderBy("key")) - 1
     copies = F.floor((F.col("copies") + earlier) / F.col("n_rows")).cast("int")
-    return rows.select("row", copies.alias("copies")).select(F.inline(F.array_repeat("row", "copies")))
+    return rows.withColumn("copies", copies).select(F.inline(F.array_repeat("row", "copies")))
 
 
 def source_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:

@@ -63,10 +63,11 @@ def place_pieces(
 ) -> DataFrame:
     """Add a ``sequence_id`` and a gapless ``offset`` to each piece, using few sequences.
 
-    Pieces need ``row_id``, ``piece`` and ``length``; other columns are carried along, and an earlier
-    placing is replaced. They are dealt at random into chunks, so each chunk has the corpus's mix of
-    lengths. A chunk is packed by bin completion with the best-fit packing as its first incumbent;
-    ``steps_per_piece`` limits only how long a better one is sought. No pieces give no rows.
+    Pieces need ``row_id``, ``piece`` and ``length``; other columns are carried along, and an
+    earlier placing is replaced. They are dealt at random into chunks, so each chunk has the
+    corpus's mix of lengths. A chunk is packed by bin completion with the best-fit packing as its
+    first incumbent; ``steps_per_piece`` limits only how long a better one is sought. No pieces give
+    no rows.
     """
     pieces = execution.store(pieces.drop(*[field.name for field in PLACE]), "pieces")
     n_chunks = max(math.ceil(pieces.count() / pieces_per_chunk), 1)
@@ -89,6 +90,7 @@ def place_pieces(
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    all_ids = F.aggregate("pieces.ids", F.lit(b""), lambda done, ids: F.concat(done, ids))
     return (
         placed.groupBy("sequence_id")
         .agg(pieces.alias("pieces"))
@@ -96,7 +98,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
             "sequence_id",
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.length").alias("lengths"),
-            F.aggregate("pieces.ids", F.lit(b""), lambda done, ids: F.concat(done, ids)).alias("ids"),
+            all_ids.alias("ids"),
         )
     )
 

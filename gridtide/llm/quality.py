@@ -94,8 +94,8 @@ def judge(docs: DataFrame, thresholds: DataFrame | None = None) -> DataFrame:
 
     The counts are ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_lines``
     (lines with a word), ``n_dup_lines`` (those equal to an earlier one) and ``n_repeat_words``
-    (words in a five-word window that the text holds twice or more). ``base_failed`` marks texts that
-    are too short or too repetitive for any source, ``outliers`` names the signals beyond their
+    (words in a five-word window that the text holds twice or more). ``base_failed`` marks texts
+    that are too short or too repetitive for any source, ``outliers`` names the signals beyond their
     limits, and ``kept`` is true if there is neither.
 
     ``thresholds`` are fitted on ``docs`` unless given; a group that they lack has no limits. A null
@@ -173,14 +173,18 @@ def _repeat_words(found: Column) -> Column:
     def window_at(start: Column) -> Column:
         return F.concat_ws(" ", F.slice(found, start, REPEAT_WINDOW))
 
+    def numbered(text: Column, at: Column) -> Column:
+        return F.struct(text.alias("text"), at.alias("at"))
+
     def in_repeated(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("at")))
-        starts = F.sort_array(let(F.sort_array(numbered), _equal_to_a_neighbour).at)
+        by_text = F.sort_array(F.transform(windows, numbered))
+        starts = F.sort_array(let(by_text, _equal_to_a_neighbour).at)
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
         return F.when(all_differ, 0).otherwise(let(starts, _covered))
 
     windows = F.transform(F.sequence(F.lit(1), F.size(found) - REPEAT_WINDOW + 1), window_at)
-    return F.when(F.size(found) > REPEAT_WINDOW, let(windows, in_repeated)).otherwise(0).cast("long")
+    can_repeat = F.size(found) > REPEAT_WINDOW
+    return F.when(can_repeat, let(windows, in_repeated)).otherwise(0).cast("long")
 
 
 def _equal_to_a_neighbour(ordered: Column) -> Column:

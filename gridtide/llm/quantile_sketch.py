@@ -1,4 +1,4 @@
-"""Mergeable quantile sketches as tables: counts in logarithmic bins (DDSketch; Masson et al., 2019).
+"""Mergeable quantile sketches: counts in logarithmic bins (DDSketch; Masson et al., 2019).
 
 Sketches merge by adding counts, so the result does not depend on how the data were partitioned, and
 a stored sketch can take up later batches by a union. A sketch grows with the logarithm of its
@@ -17,7 +17,7 @@ ZERO_BIN = -(1 << 31)
 
 
 def sketch(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """``keys``, ``bin`` and ``count`` of a column of values that are not negative, without nulls."""
+    """``keys``, ``bin`` and ``count`` of values that are not negative. Nulls are left out."""
     log_bin = F.when(F.col(value) > 0, F.ceil(F.log(value) / math.log(GROWTH))).otherwise(ZERO_BIN)
     return rows.where(F.col(value).isNotNull()).groupBy(*keys, log_bin.alias("bin")).count()
 

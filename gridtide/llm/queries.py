@@ -109,7 +109,8 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     def checksums(batches: Batches) -> Batches:
         for batch in batches:
-            ids, bounds = batch["ids"].values.to_numpy().astype("<u4"), batch["ids"].offsets.to_numpy()
+            ids = batch["ids"].values.to_numpy().astype("<u4")
+            bounds = batch["ids"].offsets.to_numpy()
             found = [zlib.crc32(ids[start:end]) for start, end in zip(bounds[:-1], bounds[1:])]
             yield batch.drop_columns("ids").append_column("ids_crc32", pa.array(found, pa.int64()))
 

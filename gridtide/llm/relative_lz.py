@@ -10,8 +10,8 @@ from gridtide.llm.word_arrays import Words, window_hashes
 class Parser:
     """Factors texts of a batch against reference blocks that are other texts of the same batch.
 
-    A *factor* is a run of at least ``width`` words that a block has too. Hashes only look up where a
-    factor may start; its length is found by comparing the words themselves.
+    A *factor* is a run of at least ``width`` words that a block has too. Hashes only look up where
+    a factor may start; its length is found by comparing the words themselves.
     """
 
     def __init__(self, words: Words, width: int):

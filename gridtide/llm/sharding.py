@@ -105,7 +105,7 @@ def _partition(items: DataFrame, n_parts: int, items_per_chunk: int) -> DataFram
     top = _partition_chunks(last_chunk, 1, n_parts)
 
     def placed_at_top(level: int) -> DataFrame:
-        return top.where(F.col("level") == level).select("item", top.part.cast("int").alias("shard"))
+        return top.where(top.level == level).select("item", top.part.cast("int").alias("shard"))
 
     shards = placed_at_top(len(levels))
     for level, members in reversed(list(enumerate(levels))):

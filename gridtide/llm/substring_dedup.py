@@ -70,6 +70,7 @@ def _cut_out(words: Words, row: int, spans: list[tuple[int, int]]) -> bytes:
     text_start, text_end = words.byte_bounds[row : row + 2]
     cuts = [text_start]
     for start, end in spans:
-        cuts += [words.starts[start], words.starts[end] if end < words.bounds[row + 1] else text_end]
+        is_last = end == words.bounds[row + 1]
+        cuts += [words.starts[start], text_end if is_last else words.starts[end]]
     cuts.append(text_end)
     return b"".join(words.data[start:end].tobytes() for start, end in zip(cuts[::2], cuts[1::2]))

@@ -33,7 +33,8 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache_path: str) -> Data
     distinct = rows.groupBy("digest").agg(hot_groups.salts_seen())
 
     cached = cached_counts(spark, tokenizer, cache_path)
-    misses = execution.store(distinct.select("digest").join(cached, "digest", "left_anti"), "misses")
+    uncached = distinct.select("digest").join(cached, "digest", "left_anti")
+    misses = execution.store(uncached, "misses")
     if n_misses := misses.count():
         encoded = _encode(_one_text_each(texts, misses, n_misses), tokenizer)
         encoded.write.mode("append").parquet(_cache_folder(tokenizer, cache_path))

@@ -72,7 +72,8 @@ def write_token_store(
 
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     part_start = F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)).alias("part_start")
-    sizes = _read_ids(docs.sparkSession, path).groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
+    written = _read_ids(docs.sparkSession, path)
+    sizes = written.groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
     sizes.select("part", part_start).write.orc(f"{path}/parts")
 
 

@@ -159,10 +159,11 @@ def _spacing(spec: dict) -> tuple[bool, bool]:
         settings = (step["type"], step.get("add_prefix_space"), step.get("use_regex"))
         return settings == ("ByteLevel", False, splits)
 
-    if spec["model"].get("dropout") or any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or {*token["content"]} & {*" \n,."}
-        for token in spec["added_tokens"]
-    ):
+    def minds_a_cut(token: dict) -> bool:
+        looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
+        return looks_around or any(mark in token["content"] for mark in " \n,.")
+
+    if spec["model"].get("dropout") or any(map(minds_a_cut, spec["added_tokens"])):
         return False, False
     normalizers = steps("normalizer", "normalizers")
     match steps("pre_tokenizer", "pretokenizers"):
@@ -175,7 +176,8 @@ def _spacing(spec: dict) -> tuple[bool, bool]:
 
 def _library_encoder(library: str, content: bytes) -> Encode:
     if library == "sentencepiece":
-        encode_some = sentencepiece.SentencePieceProcessor(model_proto=content, num_threads=1).encode
+        processor = sentencepiece.SentencePieceProcessor(model_proto=content, num_threads=1)
+        encode_some = processor.encode
     else:
         # A task has one core; more threads would only take it from other tasks.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

@@ -51,7 +51,8 @@ def test_branching_snapshots_that_span_several_parts(many_partitions):
 
 def test_spans_cover_the_trained_turns_with_their_closing_markup():
     turns = [("user", "hé 🙂"), ("assistant", prose(1, 50_000)), ("user", ""), ("assistant", "b")]
-    (row,) = format_conversations(frame(LOG, [(1, n, *t) for n, t in enumerate(turns)]), BRIEF).collect()
+    log = frame(LOG, [(1, number, *turn) for number, turn in enumerate(turns)])
+    (row,) = format_conversations(log, BRIEF).collect()
     assert [row.text[start:end] for start, end in row.trained_spans] == [f"{turns[1][1]};", "b;"]
 
 

@@ -7,7 +7,7 @@ from tests.llm.corpora import documents, edited, given_rows, odd_rows, prose, wo
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
-    clean = [(100 + n, prose(("clean", n), 200), "en", "large" if n > 9 else "small") for n in range(60)]
+    clean = [(100 + n, prose(n, 200), "en", "large" if n > 9 else "small") for n in range(60)]
     planted = [
         (200, " | ".join(words(prose("table", 90))), "en", "large"),
         (201, clean[0][1], "en", "small"),

@@ -5,7 +5,7 @@ from tests.builders import tuples
 
 
 def test_every_row_gets_its_summary_once_and_a_hot_group_spreads(spark, many_partitions):
-    rows = spark.range(3000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(-1))
+    rows = spark.range(3000).withColumn("key", F.expr("if(id % 3 > 0, id, -1)"))
     found = hot_groups.with_group_summary(rows, "key", {"n": F.count("*")}, spread_by=["id"])
     placed = tuples(found.select("id", "n", F.spark_partition_id()))
     assert [row[:2] for row in placed] == [(n, 1 if n % 3 else 1000) for n in range(3000)]

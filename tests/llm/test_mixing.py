@@ -72,7 +72,8 @@ def test_applying_a_mix_repeats_whole_rows_as_planned():
     check_mix(plan, rows)
     mixed = apply_mix(docs, plan)
     assert mixed.columns == docs.columns
-    planned = [(i, n) for i, n, copies in tuples(plan, "doc_id", "size", "copies") for _ in range(copies)]
+    decided = tuples(plan, "doc_id", "size", "copies")
+    planned = [(doc_id, size) for doc_id, size, copies in decided for _ in range(copies)]
     assert in_order((i, len(words(text))) for i, text in tuples(mixed, "doc_id", "text")) == planned
 
 

@@ -42,10 +42,8 @@ def test_the_given_documents_are_counted_and_judged_like_their_labels(spark, dat
 
 
 def test_odd_and_repetitive_rows():
-    draw = random.Random(1)
-    rows = odd_rows() + [
-        (100 + n, "".join(draw.choices(["a ", "b ", "c\n", "c\r\n", " \n"], k=n))) for n in range(80)
-    ]
+    draw, bits = random.Random(1), ["a ", "b ", "c\n", "c\r\n", " \n"]
+    rows = odd_rows() + [(100 + n, "".join(draw.choices(bits, k=n))) for n in range(80)]
     rows.append((200, f"{prose(1, 5)} {prose(2, 40)} {prose(1, 5)}"))
     judged = quality.judge(documents(rows))
     assert tuples(judged, *BASE) == in_order(base_counts(*row) for row in rows)

@@ -14,7 +14,8 @@ def checked_sizes(shards, rows):
     """The shards' sizes, once rows, groups and slots are found to be in order."""
     placed = tuples(shards, "doc_id", "size", "text_crc32", "shard", "slot")
     encoded = [(doc_id, (text or "").encode()) for doc_id, text, *_ in rows]
-    assert [row[:3] for row in placed] == in_order((i, len(t) + 1, zlib.crc32(t)) for i, t in encoded)
+    measured = in_order((doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in encoded)
+    assert [row[:3] for row in placed] == measured
     sizes, slots, homes = Counter(), defaultdict(list), defaultdict(set)
     for _, size, crc32, shard, slot in placed:
         sizes[shard] += size
