@@ -7,7 +7,8 @@ session's shared folder and read again, so losing an executor never repeats an e
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtide.llm import exact_dedup, execution, mixing, near_dedup, quality, queries
+from gridtide.llm import exact_dedup, execution, mixing, near_dedup, packing, quality, queries
+from gridtide.llm.tokenization import Tokenizer
 from gridtide.session import new_run_folder, tune
 
 
@@ -35,8 +36,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every copy of every document in a training sequence."""
-    return queries.packing_layout(docs)
+    """The token ids of every copy of every document, with their place in a training sequence."""
+    tokenizer = Tokenizer.load(spark, queries.BYTE_TOKENIZER)
+    pieces = packing.cut_pieces(docs, tokenizer, queries.PACKED_END_ID, queries.SEQUENCE_TOKENS)
+    return packing.place_pieces(pieces, queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
