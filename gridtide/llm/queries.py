@@ -91,12 +91,7 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packing_layout(read_documents(spark, folder))
-
-
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """``sequence_packing`` of any documents, with a checksum in place of each piece's ids."""
-    tokenizer = Tokenizer.load(docs.sparkSession, BYTE_TOKENIZER)
+    docs, tokenizer = read_documents(spark, folder), Tokenizer.load(spark, BYTE_TOKENIZER)
     pieces = packing.cut_pieces(docs, tokenizer, PACKED_END_ID, SEQUENCE_TOKENS)
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.place_pieces(pieces, SEQUENCE_TOKENS).select(

@@ -72,5 +72,6 @@ def test_odd_rows_come_back_from_the_sequences_of_many_chunks(spark):
     assert in_order(found) == in_order((i, ids) for i, t in rows for _, ids in pieces_of(t, 128))
 
 
-def test_no_rows():
-    assert tuples(queries.packing_layout(documents([]))) == []
+def test_no_rows(spark):
+    pieces = packing.cut_pieces(documents([]), Tokenizer.load(spark, BYTE), 0, 128)
+    assert tuples(packing.place_pieces(pieces, 128)) == []
