@@ -31,6 +31,7 @@ class DigestIndex:
         A new index gets ``n_buckets``, by default the session's shuffle partitions, and keeps them
         for good. Allow about one bucket for every five million texts it will hold.
         """
+        path = filesystem.qualified(spark, path)
         note = f"{path}/buckets"
         if not filesystem.exists(spark, note):
             wanted = n_buckets or spark.conf.get("spark.sql.shuffle.partitions")

@@ -64,7 +64,7 @@ class Tokenizer:
     @classmethod
     def load(cls, spark: SparkSession, name: str, folder: str | None = None) -> "Tokenizer":
         """Read a ``.json`` or ``.model`` file from ``folder``, by default ``$TOKENIZER_DIR``."""
-        path = Path(folder or os.environ["TOKENIZER_DIR"], name)
+        path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), name)
         if path.suffix not in LIBRARIES:
             raise ValueError(f"A tokenizer file ends in {' or '.join(LIBRARIES)}, unlike {name}.")
         library, content = LIBRARIES[path.suffix], path.read_bytes()
