@@ -6,6 +6,7 @@ from contextlib import closing
 from dataclasses import dataclass
 from itertools import islice
 
+from py4j.java_gateway import JavaObject
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
     DecisionTreeRegressor,
@@ -134,8 +135,10 @@ def _further_trees(
     """The trees with which ``grow`` would go on after ``trees``."""
 
     def residuals(rows: DataFrame, n_settled: int) -> DataFrame:
-        recent = _ensemble(trees[n_settled:], _weights(len(trees), settings)[n_settled:])
-        return recent.transform(rows).selectExpr(VECTOR, "label - prediction AS label", "weight")
+        # Wrapping this passing model for Python would add a quarter to the time of each tree.
+        recent = _jvm_ensemble(trees[n_settled:], _weights(len(trees), settings)[n_settled:])
+        scored = DataFrame(recent.transform(rows._jdf), rows.sparkSession)
+        return scored.selectExpr(VECTOR, "label - prediction AS label", "weight")
 
     learner = DecisionTreeRegressor(**_shape(settings))
     unexplained = residuals(train, 0)
@@ -166,6 +169,10 @@ def _weights(n_trees: int, settings: BoostingSettings) -> list[float]:
 
 
 def _ensemble(trees: Sequence[Tree], weights: Sequence[float]) -> GBTRegressionModel:
+    return GBTRegressionModel._from_java(_jvm_ensemble(trees, weights))
+
+
+def _jvm_ensemble(trees: Sequence[Tree], weights: Sequence[float]) -> JavaObject:
     """Weighted trees as one model. Only the JVM class has a constructor that takes trees."""
     first, package = trees[0], "org.apache.spark.ml.regression"
     jvm = SparkSession.active()._jvm
@@ -176,5 +183,4 @@ def _ensemble(trees: Sequence[Tree], weights: Sequence[float]) -> GBTRegressionM
         first._new_java_array([float(weight) for weight in weights], jvm.double),
         first.numFeatures,
     )
-    model.setFeaturesCol(VECTOR).set(model.weightCol(), "weight")
-    return GBTRegressionModel._from_java(model)
+    return model.setFeaturesCol(VECTOR).set(model.weightCol(), "weight")
