@@ -43,6 +43,14 @@ def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Hint that narrow ``rows``, which grow with the corpus, join alike at every size.
+
+    Each task hashes its share of them, so the wide side is shuffled but not sorted.
+    """
+    return rows.hint("shuffle_hash")
+
+
 def map_batches(
     rows: DataFrame, task: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:

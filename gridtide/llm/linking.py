@@ -27,13 +27,13 @@ def link_within_groups(
     members: DataFrame,
     payloads: DataFrame,
     compare: Compare,
-    prune: Callable[[DataFrame], DataFrame] | None = None,
+    prune: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Edges from ``a`` to ``b`` with the same components as all similar pairs that share a group.
 
     ``members`` has ``group``, ``id``, ``load`` (the share of a block that the member takes) and
-    ``group_load``, their sum. ``payloads`` has ``id`` and ``payload``. ``prune`` may remove from the
-    members of large groups those that provably are similar to no other.
+    ``group_load``, their sum. ``payloads`` has ``id`` and ``payload``. ``prune`` may remove from
+    the members of large groups those that provably are similar to no other.
     """
     n_blocks = F.ceil("group_load")
     home = F.pmod(F.xxhash64("id"), n_blocks)
@@ -45,37 +45,57 @@ def link_within_groups(
     dealt = dealt.withColumn("load", F.when(in_large_group, F.col("load")))
     roots = execution.store(_roots_in_tiles(dealt, payloads, compare), "roots")
 
-    undecided = roots.where(F.col("load").isNotNull())
-    if not undecided.isEmpty():
-        if prune:
-            undecided = execution.store(prune(undecided), "undecided")
-        roots = roots.unionByName(_roots_in_tiles(_remaining_tiles(undecided), payloads, compare))
+    crowd = roots.where(F.col("load").isNotNull())
+    if crowd.count():
+        scouts = _scout_families(roots)
+        divided = _in_divided_groups(crowd, scouts)
+        if divided.count():
+            undecided = _in_divided_groups(execution.store(prune(divided), "undecided"), scouts)
+            roots = roots.union(_roots_in_tiles(_remaining_tiles(undecided), payloads, compare))
     return roots.select(F.col("id").alias("a"), F.col("root").alias("b"))
 
 
-def _remaining_tiles(members: DataFrame) -> DataFrame:
-    """Tiles in which every member outside its group's largest family meets every other member."""
-    members = hot_groups.salted(members, "id")
-    families = members.groupBy("group", "root").agg(F.sum("load").alias("load"), hot_groups.salts_seen())
+def _scout_families(roots: DataFrame) -> DataFrame:
+    """For each scout, as a ``root``, the first scout that any block has connected it with."""
+    seen = roots.groupBy("group", "id").agg(F.min("root").alias("family"), F.count("*").alias("n"))
+    scouts = seen.where("n > 1").selectExpr("group", "id AS root", "family")
+    return execution.store(scouts, "scouts")
+
+
+def _in_divided_groups(members: DataFrame, scouts: DataFrame) -> DataFrame:
+    """The members of groups with several families, and the roots of the largest, the ``core``."""
+    members = hot_groups.salted(members.select("group", "id", "load", "root"), "id")
+    load, salts = F.sum("load").alias("load"), F.bit_or(hot_groups.SALTS).alias(hot_groups.SALTS)
+    families = (
+        members.groupBy("group", "root")
+        .agg(load, hot_groups.salts_seen())
+        .join(scouts, ["group", "root"], "left")
+        .groupBy("group", F.coalesce("family", "root"))
+        .agg(load, salts, F.collect_list("root").alias("roots"))
+    )
     groups = (
         families.groupBy("group")
         .agg(
-            F.max(F.struct("load", "root")).root.alias("core"),
+            F.max(F.struct("load", "roots")).roots.alias("core"),
             F.ceil(F.max("load")).alias("core_blocks"),
             F.ceil(F.sum("load") - F.max("load")).alias("rest_blocks"),
-            F.bit_or(hot_groups.SALTS).alias(hot_groups.SALTS),
+            salts,
         )
         .where("rest_blocks > 0")
     )
+    return execution.store(hot_groups.join_back(members, groups, "group"), "divided-groups")
+
+
+def _remaining_tiles(members: DataFrame) -> DataFrame:
+    """Tiles in which every member outside its group's core meets every other member."""
     # The blocks of the rest are numbered first. Two blocks of the core never meet.
-    in_core, rest_blocks = F.col("root") == F.col("core"), F.col("rest_blocks")
+    in_core, rest_blocks = F.array_contains("core", F.col("root")), F.col("rest_blocks")
     block = F.when(in_core, rest_blocks + F.pmod(F.xxhash64("id"), "core_blocks")).otherwise(
         F.pmod(F.xxhash64("id"), rest_blocks)
     )
     n_met = F.when(in_core, rest_blocks).otherwise(rest_blocks + F.col("core_blocks"))
     return (
-        hot_groups.join_back(members, groups, "group")
-        .withColumn("met", F.explode(F.sequence(F.lit(0), n_met - 1)))
+        members.withColumn("met", F.explode(F.sequence(F.lit(0), n_met - 1)))
         .withColumns({"tile": _pair(block, F.col("met")), "is_scout": F.lit(False)})
     )
 
@@ -106,7 +126,7 @@ def _roots_in_tiles(dealt: DataFrame, payloads: DataFrame, compare: Compare) ->
 
     member = F.struct(~F.col("is_scout"), "id", "load", "payload")
     tiles = (
-        dealt.join(payloads, "id")
+        payloads.join(execution.never_broadcast(dealt), "id")
         .groupBy("group", "tile")
         .agg(F.sort_array(F.collect_list(member)).alias("members"))
     )

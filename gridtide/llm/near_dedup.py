@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gridtide.llm import execution, hot_groups, minhash
 from gridtide.llm.components import connected_components
-from gridtide.llm.execution import Batches, store
+from gridtide.llm.execution import Batches, never_broadcast, store
 from gridtide.llm.linking import MEMBERS_PER_BLOCK, link_within_groups
 from gridtide.llm.minhash import MinHash
 from gridtide.llm.text import ids_and_texts
@@ -36,7 +36,7 @@ def find_near_copies(docs: DataFrame, settings: MinHash = MinHash()) -> DataFram
     texts = ids_and_texts(docs).withColumnRenamed("doc_id", "id")
     sketches = store(_sketch(texts, settings), "sketches")
     components = _components(texts, sketches, settings)
-    return sketches.join(components, "id", "left").select(
+    return sketches.join(never_broadcast(components), "id", "left").select(
         F.col("id").alias("doc_id"),
         "n_shingles",
         F.coalesce("component", "id").alias("component_id"),
@@ -47,7 +47,7 @@ def find_near_copies(docs: DataFrame, settings: MinHash = MinHash()) -> DataFram
 def drop_near_copies(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
     """The rows that ``find_near_copies`` keeps, with all their columns."""
     dropped = find_near_copies(docs, settings).where("not kept").select("doc_id")
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    return docs.join(never_broadcast(dropped), docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
 def _sketch(texts: DataFrame, settings: MinHash) -> DataFrame:
@@ -79,21 +79,24 @@ def _components(texts: DataFrame, sketches: DataFrame, settings: MinHash) -> Dat
         having=F.col("first") < F.col("last"),
     )
     copies = store(equal_sets.where("id > first").drop("last"), "equal-sets")
-    representatives = sketches.join(copies, ["id", "set_digest"], "left_anti")
 
-    clusters = connected_components(_signature_links(representatives, settings))
+    clusters = connected_components(_signature_links(sketches, copies, settings))
     execution.release_shuffles(texts.sparkSession)
-    links = _confirmed_links(clusters, representatives, texts, settings)
+    links = _confirmed_links(clusters, sketches, texts, settings)
     components = connected_components(links.union(copies.select("id", "first")))
     execution.release_shuffles(texts.sparkSession)
     return components
 
 
-def _signature_links(sketches: DataFrame, settings: MinHash) -> DataFrame:
-    """Edges that connect the documents which share a band and pass signature verification."""
+def _signature_links(sketches: DataFrame, copies: DataFrame, settings: MinHash) -> DataFrame:
+    """Edges that connect the representatives which share a band and pass signature verification."""
     rows, min_agreement = settings.rows_per_band, settings.min_agreement()
-    keys = [F.xxhash64(F.lit(band), F.slice("minima", band * rows + 1, rows)) for band in range(settings.n_bands)]
-    bands = hot_groups.salted(sketches.select("id", F.explode(F.array(*keys)).alias("group")), "id")
+    firsts = range(1, settings.n_hashes + 1, rows)
+    keys = F.array(*[F.xxhash64(F.lit(first), F.slice("minima", first, rows)) for first in firsts])
+    representatives = sketches.select("id", "set_digest", keys.alias("keys")).join(
+        never_broadcast(copies), ["id", "set_digest"], "left_anti"
+    )
+    bands = hot_groups.salted(representatives.select("id", F.explode("keys").alias("group")), "id")
 
     # Near copies meet in many bands. Of the buckets that have the same members, one is enough.
     buckets = (
@@ -116,20 +119,14 @@ def _signature_links(sketches: DataFrame, settings: MinHash) -> DataFrame:
 
         This empties the large buckets that a widespread passage makes among unrelated texts.
         """
-        minima = sketches.join(crowd, "id", "left_semi").select("id", F.posexplode("minima"))
-        shared = hot_groups.with_group_summary(
-            minima.select("id", F.xxhash64("pos", "col").alias("minimum")),
-            "minimum",
-            {"holders": F.count("*")},
-            spread_by=["id"],
-            having=F.col("holders") > 1,
-        )
-        hopeful = shared.groupBy("id").count().where(F.col("count") >= min_agreement)
-        return crowd.join(hopeful, "id", "left_semi")
+        minima = store(_rows_of(crowd, sketches.select("id", "minima")), "crowd")
+        placed = minima.select("id", F.posexplode("minima"))
+        shared = _count_shared(placed.select("id", F.xxhash64("pos", "col").alias("element")))
+        return _rows_of(shared.where(F.col("n_shared") >= min_agreement), crowd)
 
     return link_within_groups(
         members.withColumn("load", F.lit(1 / MEMBERS_PER_BLOCK)),
-        sketches.select("id", F.col("signature").alias("payload")),
+        sketches.select("id", F.col("signature").alias("payload")).distinct(),
         lambda signatures: minhash.agreements(signatures) >= min_agreement,
         prune=without_loners,
     )
@@ -140,18 +137,50 @@ def _confirmed_links(
 ) -> DataFrame:
     """Edges that connect the documents of each cluster whose full sets are similar."""
     heads = clusters.select(F.col("component").alias("id"), "component").distinct()
-    share = F.col("n_shingles") / SHINGLES_PER_BLOCK
+    share = F.max("n_shingles") / SHINGLES_PER_BLOCK
     load = F.least(F.greatest(share, F.lit(1 / MEMBERS_PER_BLOCK)), F.lit(0.5))
-    clustered = (
-        clusters.union(heads)
-        .join(sketches.select("id", load.alias("load")), "id")
+    sized = (
+        sketches.join(never_broadcast(clusters.union(heads)), "id")
         .groupBy("id", F.col("component").alias("group"))
-        .agg(F.max("load").alias("load"))
+        .agg(load.alias("load"), F.min("n_shingles").alias("size"))
     )
     # The join leaves each document in one task, so dropping repeated rows needs no further shuffle.
-    clustered = store(clustered.join(texts, "id").distinct(), "clustered-texts")
+    clustered = store(texts.join(never_broadcast(sized), "id").distinct(), "clustered-texts")
+    summaries = {"group_load": F.sum("load"), "least_size": F.min("size")}
     members = hot_groups.with_group_summary(
-        clustered.drop("text").distinct(), "group", {"group_load": F.sum("load")}, spread_by=["id"]
+        clustered.drop("text").distinct(), "group", summaries, spread_by=["id"]
     )
+    members = store(members, "cluster-members")
+
+    def list_shingles(batches: Batches) -> Batches:
+        for batch in execution.text_slices(batches):
+            sets = settings.shingle_sets(batch["text"])
+            ids = np.repeat(batch["id"].to_numpy(), [len(shingles) for shingles in sets])
+            yield pa.record_batch({"id": ids, "element": np.concatenate(sets).view(np.int64)})
+
+    def without_loners(crowd: DataFrame) -> DataFrame:
+        """Drop documents that share too few shingles even for their smallest possible partner.
+
+        These are the heavily edited members of a family, which would else meet all the others.
+        """
+        crowded = _rows_of(crowd, clustered.select("id", "text"))
+        shingles = execution.map_batches(crowded, list_shingles, "id long, element long")
+        percent, size, n_shared = settings.min_percent, F.col("size"), F.col("n_shared")
+        least_union = F.greatest(size, size + F.col("least_size") - n_shared)
+        hopeful = members.join(_count_shared(shingles), "id")
+        return _rows_of(hopeful.where(100 * n_shared >= percent * least_union), crowd)
+
     payloads = clustered.select("id", F.col("text").alias("payload"))
-    return link_within_groups(members, payloads, settings.similar_texts)
+    return link_within_groups(members, payloads, settings.similar_texts, prune=without_loners)
+
+
+def _count_shared(elements: DataFrame) -> DataFrame:
+    """For each ``id``, how many of its rows have an ``element`` that another row has too."""
+    shared = hot_groups.with_group_summary(
+        elements, "element", {"n": F.count("*")}, spread_by=["id"], having=F.col("n") > 1
+    )
+    return shared.groupBy("id").agg(F.count("*").alias("n_shared"))
+
+
+def _rows_of(chosen: DataFrame, rows: DataFrame) -> DataFrame:
+    return rows.join(never_broadcast(chosen.select("id").distinct()), "id", "left_semi")
