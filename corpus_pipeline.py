@@ -3,6 +3,11 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns of the documents. A stage's result is written as Parquet to the
 session's shared folder and read again, so losing an executor never repeats an earlier stage.
+
+Null and empty texts fail the quality rules, and very long ones are treated whole. A null language
+or source is a group of its own. Of equal texts and repeated rows, one with the largest id stays;
+of near copies, the smallest id. A row without an id is never taken for a near copy. Extra columns
+are carried along until packing, whatever their names, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
