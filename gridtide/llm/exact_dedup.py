@@ -80,6 +80,8 @@ def mark_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
         F.sum("count").alias("group_size"),
         hot_groups.salts_seen(),
     )
+    # Stored, or the optimizer would move the anti-join in front of the aggregation.
+    texts = store(texts, "distinct-digests")
     index.append_new(texts)
 
     settled = index.join(texts.drop("keep_id"))
