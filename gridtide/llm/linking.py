@@ -18,6 +18,7 @@ from gridtide.llm.execution import Batches
 
 MEMBERS_PER_BLOCK = 128
 N_SCOUTS = 8
+STRIDE = 1 << 14
 
 # Tells for each two of some payloads whether they are similar, as a square matrix.
 Compare = Callable[[pa.Array], np.ndarray]
@@ -28,19 +29,21 @@ def link_within_groups(
     payloads: DataFrame,
     compare: Compare,
     prune: Callable[[DataFrame], DataFrame],
+    crowd_payloads: DataFrame | None = None,
 ) -> DataFrame:
     """Edges from ``a`` to ``b`` with the same components as all similar pairs that share a group.
 
     ``members`` has ``group``, ``id``, ``load`` (the share of a block that the member takes) and
     ``group_load``, their sum. ``payloads`` has ``id`` and ``payload``. ``prune`` may remove from
-    the members of large groups those that provably are similar to no other.
+    the members of large groups those that provably are similar to no other. ``crowd_payloads`` are
+    the payloads of those members alone, if the caller can pick them without a join.
     """
     n_blocks = F.ceil("group_load")
     home = F.pmod(F.xxhash64("id"), n_blocks)
     draw = F.pmod(F.xxhash64("id", "group"), F.lit(1 << 40)) / (1 << 40)
     is_scout = draw * F.col("group_load") * MEMBERS_PER_BLOCK < N_SCOUTS
-    blocks = F.when(is_scout, F.sequence(F.lit(0), n_blocks - 1)).otherwise(F.array(home))
-    dealt = members.select("*", is_scout.alias("is_scout"), F.explode(blocks).alias("tile"))
+    first, last = (F.when(is_scout, end).otherwise(home) for end in (0, n_blocks - 1))
+    dealt = _repeated(members.withColumn("is_scout", is_scout), "tile", first, last)
     in_large_group = (n_blocks > 1) & (F.col("tile") == home)
     dealt = dealt.withColumn("load", F.when(in_large_group, F.col("load")))
     roots = execution.store(_roots_in_tiles(dealt, payloads, compare), "roots")
@@ -51,6 +54,7 @@ def link_within_groups(
         divided = _in_divided_groups(crowd, scouts)
         if divided.count():
             undecided = _in_divided_groups(execution.store(prune(divided), "undecided"), scouts)
+            payloads = payloads if crowd_payloads is None else crowd_payloads
             roots = roots.union(_roots_in_tiles(_remaining_tiles(undecided), payloads, compare))
     return roots.select(F.col("id").alias("a"), F.col("root").alias("b"))
 
@@ -95,11 +99,19 @@ def _remaining_tiles(members: DataFrame) -> DataFrame:
     )
     n_met = F.when(in_core, rest_blocks).otherwise(rest_blocks + F.col("core_blocks"))
     return (
-        members.withColumn("met", F.explode(F.sequence(F.lit(0), n_met - 1)))
+        _repeated(members, "met", F.lit(0), n_met - 1)
         .withColumns({"tile": _pair(block, F.col("met")), "is_scout": F.lit(False)})
     )
 
 
+def _repeated(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
+    """Each row once for every number from ``first`` to ``last``, never through one long array."""
+    strides = rows.withColumn(name, F.explode(F.sequence(first, last, F.lit(STRIDE))))
+    return strides.withColumn(
+        name, F.explode(F.sequence(name, F.least(F.col(name) + STRIDE - 1, last)))
+    )
+
+
 def _pair(one: Column, other: Column) -> Column:
     return F.shiftleft(F.least(one, other), 32) + F.greatest(one, other)
 

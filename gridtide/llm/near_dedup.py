@@ -11,7 +11,7 @@ Only the texts of clustered documents are read a second time.
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.llm import execution, hot_groups, minhash
@@ -91,8 +91,11 @@ def _components(texts: DataFrame, sketches: DataFrame, settings: MinHash) -> Dat
 def _signature_links(sketches: DataFrame, copies: DataFrame, settings: MinHash) -> DataFrame:
     """Edges that connect the representatives which share a band and pass signature verification."""
     rows, min_agreement = settings.rows_per_band, settings.min_agreement()
-    firsts = range(1, settings.n_hashes + 1, rows)
-    keys = F.array(*[F.xxhash64(F.lit(first), F.slice("minima", first, rows)) for first in firsts])
+
+    def band_key(band: Column) -> Column:
+        return F.xxhash64(band, *[F.get("minima", band * rows + row) for row in range(rows)])
+
+    keys = F.transform(F.lit(list(range(settings.n_bands))), band_key)
     representatives = sketches.select("id", "set_digest", keys.alias("keys")).join(
         never_broadcast(copies), ["id", "set_digest"], "left_anti"
     )
@@ -121,7 +124,9 @@ def _signature_links(sketches: DataFrame, copies: DataFrame, settings: MinHash)
         """
         minima = store(_rows_of(crowd, sketches.select("id", "minima")), "crowd")
         placed = minima.select("id", F.posexplode("minima"))
-        shared = _count_shared(placed.select("id", F.xxhash64("pos", "col").alias("element")))
+        elements = placed.select("id", F.xxhash64("pos", "col").alias("element"))
+        totals = minima.groupBy("id").agg((F.count("*") * settings.n_hashes).alias("n_elements"))
+        shared = _with_shared_count(totals, elements)
         return _rows_of(shared.where(F.col("n_shared") >= min_agreement), crowd)
 
     return link_within_groups(
@@ -142,15 +147,19 @@ def _confirmed_links(
     sized = (
         sketches.join(never_broadcast(clusters.union(heads)), "id")
         .groupBy("id", F.col("component").alias("group"))
-        .agg(load.alias("load"), F.min("n_shingles").alias("size"))
+        .agg(
+            load.alias("load"),
+            F.min("n_shingles").alias("size"),
+            F.sum("n_shingles").alias("n_elements"),
+        )
     )
-    # The join leaves each document in one task, so dropping repeated rows needs no further shuffle.
-    clustered = store(texts.join(never_broadcast(sized), "id").distinct(), "clustered-texts")
     summaries = {"group_load": F.sum("load"), "least_size": F.min("size")}
-    members = hot_groups.with_group_summary(
-        clustered.drop("text").distinct(), "group", summaries, spread_by=["id"]
-    )
+    members = hot_groups.with_group_summary(store(sized, "sizes"), "group", summaries, ["id"])
     members = store(members, "cluster-members")
+    # The join leaves each document in one task, so dropping repeated rows needs no further shuffle.
+    clustered = texts.join(never_broadcast(members.select("id", "group_load")), "id").distinct()
+    payloads = store(clustered.withColumnRenamed("text", "payload"), "clustered-texts")
+    crowd_payloads = payloads.where("group_load > 1")
 
     def list_shingles(batches: Batches) -> Batches:
         for batch in execution.text_slices(batches):
@@ -163,23 +172,24 @@ def _confirmed_links(
 
         These are the heavily edited members of a family, which would else meet all the others.
         """
-        crowded = _rows_of(crowd, clustered.select("id", "text"))
+        crowded = _rows_of(crowd, crowd_payloads.selectExpr("id", "payload AS text"))
         shingles = execution.map_batches(crowded, list_shingles, "id long, element long")
-        percent, size, n_shared = settings.min_percent, F.col("size"), F.col("n_shared")
+        size, n_shared = F.col("size"), F.col("n_shared")
         least_union = F.greatest(size, size + F.col("least_size") - n_shared)
-        hopeful = members.join(_count_shared(shingles), "id")
-        return _rows_of(hopeful.where(100 * n_shared >= percent * least_union), crowd)
+        can_link = 100 * n_shared >= settings.min_percent * least_union
+        return _rows_of(_with_shared_count(members, shingles).where(can_link), crowd)
 
-    payloads = clustered.select("id", F.col("text").alias("payload"))
-    return link_within_groups(members, payloads, settings.similar_texts, prune=without_loners)
+    return link_within_groups(
+        members, payloads, settings.similar_texts, without_loners, crowd_payloads
+    )
 
 
-def _count_shared(elements: DataFrame) -> DataFrame:
-    """For each ``id``, how many of its rows have an ``element`` that another row has too."""
-    shared = hot_groups.with_group_summary(
-        elements, "element", {"n": F.count("*")}, spread_by=["id"], having=F.col("n") > 1
-    )
-    return shared.groupBy("id").agg(F.count("*").alias("n_shared"))
+def _with_shared_count(documents: DataFrame, elements: DataFrame) -> DataFrame:
+    """Add ``n_shared``: a document's ``n_elements`` less those that no other row has."""
+    holders = elements.groupBy("element").agg(F.count("*").alias("n"), F.min("id").alias("id"))
+    own = holders.where("n = 1").groupBy("id").agg(F.count("*").alias("n_own"))
+    n_shared = F.col("n_elements") - F.zeroifnull("n_own")
+    return documents.join(never_broadcast(own), "id", "left").withColumn("n_shared", n_shared)
 
 
 def _rows_of(chosen: DataFrame, rows: DataFrame) -> DataFrame:
