@@ -34,6 +34,7 @@ def _by_month(stamp: str) -> Callable[[], Column]:
 
 
 def _by_million_requests() -> Column:
+    """Sections wrap around, so that ids which do not count up cannot make too many."""
     return F.expr("request_id div 1000000 % 1000")
 
 
