@@ -20,6 +20,9 @@ MEMBERS_PER_BLOCK = 128
 N_SCOUTS = 8
 STRIDE = 1 << 14
 
+# Up to this many blocks outside a family, meeting the family costs less than ruling members out.
+MAX_UNPRUNED_BLOCKS = 4
+
 # Tells for each two of some payloads whether they are similar, as a square matrix.
 Compare = Callable[[pa.Array], np.ndarray]
 
@@ -40,23 +43,34 @@ def link_within_groups(
     """
     n_blocks = F.ceil("group_load")
     home = F.pmod(F.xxhash64("id"), n_blocks)
-    draw = F.pmod(F.xxhash64("id", "group"), F.lit(1 << 40)) / (1 << 40)
+    draw = F.pmod(F.xxhash64("id", F.lit("scout")), F.lit(1 << 40)) / (1 << 40)
     is_scout = draw * F.col("group_load") * MEMBERS_PER_BLOCK < N_SCOUTS
     first, last = (F.when(is_scout, end).otherwise(home) for end in (0, n_blocks - 1))
     dealt = _repeated(members.withColumn("is_scout", is_scout), "tile", first, last)
     in_large_group = (n_blocks > 1) & (F.col("tile") == home)
     dealt = dealt.withColumn("load", F.when(in_large_group, F.col("load")))
-    roots = execution.store(_roots_in_tiles(dealt, payloads, compare), "roots")
+    roots = execution.store(_roots_in_tiles(dealt, payloads, compare, "id"), "roots")
+    edges = _contracted(roots)
 
     crowd = roots.where(F.col("load").isNotNull())
-    if crowd.count():
-        scouts = _scout_families(roots)
-        divided = _in_divided_groups(crowd, scouts)
-        if divided.count():
-            undecided = _in_divided_groups(execution.store(prune(divided), "undecided"), scouts)
-            payloads = payloads if crowd_payloads is None else crowd_payloads
-            roots = roots.union(_roots_in_tiles(_remaining_tiles(undecided), payloads, compare))
-    return roots.select(F.col("id").alias("a"), F.col("root").alias("b"))
+    if not crowd.count():
+        return edges
+    scouts = _scout_families(roots)
+    undecided = _in_divided_groups(crowd, scouts)
+    is_costly = F.col("rest_blocks") > MAX_UNPRUNED_BLOCKS
+    if undecided.where(is_costly).count():
+        pruned = execution.store(prune(undecided.where(is_costly)), "pruned")
+        undecided = undecided.where(~is_costly).unionByName(_in_divided_groups(pruned, scouts))
+    payloads = payloads if crowd_payloads is None else crowd_payloads
+    further = _roots_in_tiles(_remaining_tiles(undecided), payloads, compare, "root")
+    return edges.union(further.select("id", "root"))
+
+
+def _contracted(roots: DataFrame) -> DataFrame:
+    """One edge per member however many groups it is in, and edges that join its roots instead."""
+    found = roots.groupBy("id").agg(F.collect_set("root").alias("roots"))
+    joined = F.explode(F.array_append("roots", F.col("id")))
+    return found.select(joined.alias("a"), F.array_min("roots").alias("b"))
 
 
 def _scout_families(roots: DataFrame) -> DataFrame:
@@ -116,8 +130,13 @@ def _pair(one: Column, other: Column) -> Column:
     return F.shiftleft(F.least(one, other), 32) + F.greatest(one, other)
 
 
-def _roots_in_tiles(dealt: DataFrame, payloads: DataFrame, compare: Compare) -> DataFrame:
-    """For each member of each tile, the first member connected with it there; scouts come first."""
+def _roots_in_tiles(
+    dealt: DataFrame, payloads: DataFrame, compare: Compare, known_as: str
+) -> DataFrame:
+    """For each member of each tile, the first member connected with it there; scouts come first.
+
+    Both are reported by their column ``known_as``, so members known alike add no edge.
+    """
 
     def find_roots(batches: Batches) -> Batches:
         for batch in batches:
@@ -136,7 +155,7 @@ def _roots_in_tiles(dealt: DataFrame, payloads: DataFrame, compare: Compare) ->
                 }
             )
 
-    member = F.struct(~F.col("is_scout"), "id", "load", "payload")
+    member = F.struct(~F.col("is_scout"), F.col(known_as).alias("id"), "load", "payload")
     tiles = (
         payloads.join(execution.never_broadcast(dealt), "id")
         .groupBy("group", "tile")

@@ -5,7 +5,7 @@
    connected into *clusters*. Similar texts end up in one cluster, but a cluster may hold others.
 3. Within each cluster, links are confirmed on the full sets, and their components are the result.
 
-Only the texts of clustered documents are read a second time.
+Only the texts of clustered documents are split into shingles a second time.
 """
 
 import numpy as np

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gridtide.llm import queries
+from gridtide.llm import linking, queries
 from gridtide.llm.components import connected_components
 from gridtide.llm.minhash import MinHash
 from gridtide.llm.near_dedup import drop_near_copies, find_near_copies
@@ -61,7 +61,9 @@ def test_the_threshold_chains_case_and_short_texts():
     assert tuples(find_near_copies(documents(rows))) == by_all_pairs(rows)
 
 
-def test_large_families_and_a_widespread_passage_lose_no_link(many_partitions):
+@pytest.mark.parametrize("limit", [0, 2])
+def test_large_families_and_a_widespread_passage_lose_no_link(many_partitions, monkeypatch, limit):
+    monkeypatch.setattr(linking, "MAX_UNPRUNED_BLOCKS", limit)
     draw = random.Random(3)
     base, passage = prose("base", 150), prose("passage", 70)
     cousin = edited(base, 7, "cousin")
