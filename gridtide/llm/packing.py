@@ -73,7 +73,7 @@ def place_pieces(
     n_chunks = max(math.ceil(pieces.count() / pieces_per_chunk), 1)
     chunks = (
         pieces.withColumn("_chunk", F.pmod(F.xxhash64("row_id", "piece"), F.lit(n_chunks)))
-        .repartition(n_chunks, "_chunk")
+        .repartitionById(n_chunks, F.col("_chunk").cast("int"))
         .sortWithinPartitions("_chunk", "row_id", "piece")
     )
 
