@@ -129,6 +129,19 @@ def test_odd_rows_make_the_round_trip_over_several_parts(spark, tmp_path, many_p
     assert "EqualTo(doc_id,990)" in physical_plan(stored.where("doc_id = 990"), capsys)
 
 
+def test_stripes_have_run_length_encoded_ids_and_a_bloom_filter(spark, tmp_path):
+    docs = documents((n, prose(n, 3)) for n in range(4000))
+    write_token_store(docs, Tokenizer.load(spark, BYTE), 7, str(tmp_path), stripe_bytes=1024)
+    path = max(tmp_path.glob("ids/*.orc"), key=os.path.getsize)
+    apache = spark._jvm.org.apache
+    options = apache.orc.OrcFile.readerOptions(spark._jsc.hadoopConfiguration())
+    reader = apache.orc.OrcFile.createReader(apache.hadoop.fs.Path(str(path)), options)
+    footer = reader.rows().readStripeFooter(reader.getStripes()[1])
+    streams = {(one.getColumn(), one.getKind().name()) for one in footer.getStreamsList()}
+    assert {(1, "ROW_INDEX"), (1, "BLOOM_FILTER_UTF8")} <= streams
+    assert footer.getColumns(footer.getColumnsCount() - 1).getKind().name() == "DIRECT_V2"
+
+
 def test_an_empty_store(spark, tmp_path):
     write_token_store(documents([]), Tokenizer.load(spark, WORD), 1, str(tmp_path))
     assert tuples(read_token_store(spark, str(tmp_path))) == []
