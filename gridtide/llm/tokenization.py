@@ -42,6 +42,8 @@ WORDWISE_SPLIT = {
 
 # The first bytes, in UTF-8, of all white space beyond ASCII.
 WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+# How special tokens begin. Space in front of one is treated as if the text ended there.
+SPECIAL_TOKEN_LEADS = b"<["
 
 Encode = Callable[[pa.Array], pa.ListArray]
 _worker_encoders: dict[str, Encode] = {}
@@ -141,7 +143,8 @@ def _safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     cut = np.zeros(len(data) + 1, bool)
     cut[bounds] = True
     gaps = np.flatnonzero(((data == ord(" ")) | (data == ord("\n"))) & ~cut[1:])
-    starts_word = (np.arange(256) > ord(" ")) & ~np.isin(np.arange(256), WIDE_SPACE_LEADS)
+    starts_word = np.arange(256) > ord(" ")
+    starts_word[[*WIDE_SPACE_LEADS, *SPECIAL_TOKEN_LEADS]] = False
     cut[gaps[starts_word[data[gaps + 1]]]] = True
     stops = np.flatnonzero((data == ord(",")) | (data == ord(".")))
     before = data[stops - 1] | 0x20
@@ -161,7 +164,9 @@ def _spacing(spec: dict) -> tuple[bool, bool]:
 
     def minds_a_cut(token: dict) -> bool:
         looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
-        return looks_around or any(mark in token["content"] for mark in " \n,.")
+        content = token["content"].encode()
+        can_be_cut = any(mark in content for mark in b" \n,.")
+        return looks_around or can_be_cut or content[0] not in SPECIAL_TOKEN_LEADS
 
     if spec["model"].get("dropout") or any(map(minds_a_cut, spec["added_tokens"])):
         return False, False

@@ -27,9 +27,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 
 
 def test_the_given_documents_are_packed_the_same_in_every_run(spark, data_dir):
-    packed = tuples(corpus_pipeline.run(spark, data_dir), "doc_id", "piece", "ids_crc32")
+    packed = tuples(corpus_pipeline.run(spark, data_dir), "doc_id", "piece", "ids")
     assert len({doc_id for doc_id, *_ in packed}) > len(given_rows(data_dir)) / 3
-    assert packed == tuples(corpus_pipeline.run(spark, data_dir), "doc_id", "piece", "ids_crc32")
+    assert packed == tuples(corpus_pipeline.run(spark, data_dir), "doc_id", "piece", "ids")
 
 
 def test_odd_rows_and_no_rows(spark, tmp_path):

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyarrow import orc
 
@@ -53,6 +53,7 @@ def wordwise(spark, request):
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join)))
+@example(["\n\n<|endoftext|>", "a\n\n", "b"])
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(wordwise, texts):
     name, tokenizer = wordwise
     assert tokenizer.splits_at_words
