@@ -159,7 +159,7 @@ def _roots_in_tiles(
     tiles = (
         payloads.join(execution.never_broadcast(dealt), "id")
         .groupBy("group", "tile")
-        .agg(F.sort_array(F.collect_list(member)).alias("members"))
+        .agg(F.sort_array(F.collect_set(member)).alias("members"))
     )
     return execution.map_batches(tiles, find_roots, "group long, id long, load double, root long")
 

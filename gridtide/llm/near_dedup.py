@@ -122,7 +122,9 @@ def _signature_links(sketches: DataFrame, copies: DataFrame, settings: MinHash)
 
         This empties the large buckets that a widespread passage makes among unrelated texts.
         """
-        minima = store(_rows_of(crowd, sketches.select("id", "minima")), "crowd")
+        ids = store(crowd.select("id").distinct(), "crowd")
+        crowded = sketches.join(execution.broadcast_if_few(ids, ids.count()), "id", "left_semi")
+        minima = store(crowded.select("id", "minima"), "crowd-minima")
         placed = minima.select("id", F.posexplode("minima"))
         elements = placed.select("id", F.xxhash64("pos", "col").alias("element"))
         totals = minima.groupBy("id").agg((F.count("*") * settings.n_hashes).alias("n_elements"))
@@ -131,7 +133,7 @@ def _signature_links(sketches: DataFrame, copies: DataFrame, settings: MinHash)
 
     return link_within_groups(
         members.withColumn("load", F.lit(1 / MEMBERS_PER_BLOCK)),
-        sketches.select("id", F.col("signature").alias("payload")).distinct(),
+        sketches.select("id", F.col("signature").alias("payload")),
         lambda signatures: minhash.agreements(signatures) >= min_agreement,
         prune=without_loners,
     )
