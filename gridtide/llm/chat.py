@@ -41,11 +41,13 @@ def format_conversations(
     number ``turns_per_part`` on continue in further parts, so that no row grows without bound.
     """
     turns = _turns(log, turns_per_part)
-    retained = _maximal_parts(turns).select("cell")
-    version = F.max(F.struct("version", "role", "text")).alias("turn_text")
+    retained = execution.store(_maximal_parts(turns), "maximal-parts")
+    execution.release_shuffles(log.sparkSession)
+    version = F.max(F.struct(_version(), "role", "text")).alias("turn_text")
     in_order = F.sort_array(F.collect_list(F.struct("turn", "turn_text.role", "turn_text.text")))
+    # Both aggregations reuse the partitioning of the join, so the texts are shuffled once.
     parts = (
-        turns.join(retained, "cell", "left_semi")
+        turns.join(execution.never_broadcast(retained), "cell", "left_semi")
         .groupBy("cell", "turn")
         .agg(version)
         .groupBy("cell")
@@ -69,20 +71,23 @@ def maximal_conversations(log: DataFrame) -> DataFrame:
 
 
 def _turns(log: DataFrame, turns_per_part: int) -> DataFrame:
-    """The log with a ``cell`` (conversation and part) and a ``version`` (length and digest)."""
-    role, text = F.coalesce("role", F.lit("unknown")), or_empty("text")
+    """The log without nulls, and with the ``cell`` (conversation and part) of each turn."""
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(-1))
     part = F.call_function("div", turn, F.lit(turns_per_part))
-    digest = [F.xxhash64(F.lit(lane), role, text).alias(lane) for lane in HASH_LANES]
     return log.select(
         F.struct("conv_id", part.alias("part")).alias("cell"),
         turn.alias("turn"),
-        role.alias("role"),
-        text.alias("text"),
-        F.struct(F.length(text).alias("length"), *digest).alias("version"),
+        F.coalesce("role", F.lit("unknown")).alias("role"),
+        or_empty("text").alias("text"),
     )
 
 
+def _version() -> Column:
+    """A turn's length and digest. Of several versions of a turn, the greatest stands."""
+    digest = [F.xxhash64(F.lit(lane), "role", "text").alias(lane) for lane in HASH_LANES]
+    return F.struct(F.length("text").alias("length"), *digest)
+
+
 def _maximal_parts(turns: DataFrame) -> DataFrame:
     """The cells of maximal conversations, found on the turns' digests alone.
 
@@ -94,7 +99,7 @@ def _maximal_parts(turns: DataFrame) -> DataFrame:
         return hot_groups.with_totals_before(rows, ["conv_id"], F.col("part"), ["turn"], totals)
 
     by_turn = turns.groupBy("cell.conv_id", "cell.part", "turn")
-    digests = by_turn.agg(F.max("version").alias("version"))
+    digests = by_turn.agg(F.max(_version()).alias("version"))
     numbered = before_each_turn(digests, {"position": F.lit(1)})
     terms = [F.xxhash64("position", f"version.{lane}").alias(f"term_{lane}") for lane in HASH_LANES]
     terms = execution.store(numbered.select("conv_id", "part", "turn", *terms), "turn-hashes")
