@@ -84,12 +84,10 @@ def mark_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     texts = store(texts, "distinct-digests")
     index.append_new(texts)
 
-    settled = index.join(texts.drop("keep_id"))
+    settled = hot_groups.join_back(rows, index.join(texts.drop("keep_id")), "digest")
     stays = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("repeat") == 1)
-    return (
-        hot_groups.join_back(rows, settled, "digest")
-        .withColumn("repeat", F.explode(F.sequence(F.lit(1), "count")))
-        .select("doc_id", "digest", "keep_id", "group_size", stays.alias("kept"))
+    return hot_groups.repeated(settled, "repeat", F.lit(1), F.col("count")).select(
+        "doc_id", "digest", "keep_id", "group_size", stays.alias("kept")
     )
 
 

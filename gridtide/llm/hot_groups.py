@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 SALT = "_salt"
 SALTS = "_salts"
 N_SALTS = 64
+STRIDE = 1 << 14
 
 
 def salted(rows: DataFrame, *spread_by: Column | str) -> DataFrame:
@@ -52,6 +53,14 @@ def with_group_summary(
     return join_back(rows, groups if having is None else groups.where(having), key)
 
 
+def repeated(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
+    """Each row once for every number from ``first`` to ``last``, never through one long array."""
+    strides = rows.withColumn(name, F.explode(F.sequence(first, last, F.lit(STRIDE))))
+    return strides.withColumn(
+        name, F.explode(F.sequence(name, F.least(F.col(name) + STRIDE - 1, last)))
+    )
+
+
 def with_totals_before(
     rows: DataFrame,
     within: Sequence[str],

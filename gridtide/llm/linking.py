@@ -18,7 +18,6 @@ from gridtide.llm.execution import Batches
 
 MEMBERS_PER_BLOCK = 128
 N_SCOUTS = 8
-STRIDE = 1 << 14
 
 # Up to this many blocks outside a family, meeting the family costs less than ruling members out.
 MAX_UNPRUNED_BLOCKS = 4
@@ -46,7 +45,7 @@ def link_within_groups(
     draw = F.pmod(F.xxhash64("id", F.lit("scout")), F.lit(1 << 40)) / (1 << 40)
     is_scout = draw * F.col("group_load") * MEMBERS_PER_BLOCK < N_SCOUTS
     first, last = (F.when(is_scout, end).otherwise(home) for end in (0, n_blocks - 1))
-    dealt = _repeated(members.withColumn("is_scout", is_scout), "tile", first, last)
+    dealt = hot_groups.repeated(members.withColumn("is_scout", is_scout), "tile", first, last)
     in_large_group = (n_blocks > 1) & (F.col("tile") == home)
     dealt = dealt.withColumn("load", F.when(in_large_group, F.col("load")))
     roots = execution.store(_roots_in_tiles(dealt, payloads, compare, "id"), "roots")
@@ -112,18 +111,8 @@ def _remaining_tiles(members: DataFrame) -> DataFrame:
         F.pmod(F.xxhash64("id"), rest_blocks)
     )
     n_met = F.when(in_core, rest_blocks).otherwise(rest_blocks + F.col("core_blocks"))
-    return (
-        _repeated(members, "met", F.lit(0), n_met - 1)
-        .withColumns({"tile": _pair(block, F.col("met")), "is_scout": F.lit(False)})
-    )
-
-
-def _repeated(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
-    """Each row once for every number from ``first`` to ``last``, never through one long array."""
-    strides = rows.withColumn(name, F.explode(F.sequence(first, last, F.lit(STRIDE))))
-    return strides.withColumn(
-        name, F.explode(F.sequence(name, F.least(F.col(name) + STRIDE - 1, last)))
-    )
+    meetings = hot_groups.repeated(members, "met", F.lit(0), n_met - 1)
+    return meetings.withColumns({"tile": _pair(block, F.col("met")), "is_scout": F.lit(False)})
 
 
 def _pair(one: Column, other: Column) -> Column:

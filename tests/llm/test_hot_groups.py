@@ -18,3 +18,9 @@ def test_totals_run_across_buckets_and_start_anew_in_each_group(spark):
         rows, ["parity"], F.floor(F.col("id") / 7), ["id"], {"before": F.col("id")}
     )
     assert tuples(found, "id", "before") == [(n, sum(range(n % 2, n, 2))) for n in range(100)]
+
+
+def test_repeats_are_numbered_without_a_gap_across_strides(spark):
+    lasts = range(hot_groups.STRIDE - 1, hot_groups.STRIDE + 2)
+    found = hot_groups.repeated(spark.range(lasts.start, lasts.stop), "n", F.lit(1), F.col("id"))
+    assert tuples(found) == [(last, n) for last in lasts for n in range(1, last + 1)]
