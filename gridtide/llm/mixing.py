@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.llm import execution, hot_groups
@@ -77,7 +77,9 @@ def plan_mix(
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
         quality.cast("double").alias("quality"),
     )
-    rows = execution.store(rows.withColumn("log_key", log_key).drop("quality"), "mix-keys")
+    # Repeated rows draw the same key, so they are ordered as one and cannot crowd a bucket.
+    rows = rows.groupBy("doc_id", "source", "fingerprint", "size", log_key.alias("log_key")).count()
+    rows = execution.store(rows, "mix-keys")
 
     # The logarithm of an exponential key has a density below 1 whatever the weights, so a bucket
     # of this width holds a bounded number of rows even if one source has them all.
@@ -88,11 +90,11 @@ def plan_mix(
         within=["source"],
         bucket=F.floor(F.least("log_key", F.lit(1e3)) * resolution),
         order=["log_key", "doc_id"],
-        totals={"size_before": F.col("size")},
+        totals={"size_before": F.col("size") * F.col("count")},
     )
 
     sources = rows.groupBy("source").agg(
-        F.sum("size").alias("source_size"), hot_groups.salts_seen()
+        F.sum(F.col("size") * F.col("count")).alias("source_size"), hot_groups.salts_seen()
     )
     targets = source_targets(weigh(sources), share, max_epochs)
     by_source = F.struct("source").alias("by_source")
@@ -101,25 +103,32 @@ def plan_mix(
     )
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     rest = F.col("target") - epochs * F.col("source_size")
-    is_sampled = F.col("size_before") + F.col("size") / 2 < rest
+    is_sampled = F.col("size_before") + F.col("size") * (F.col("repeat") - 0.5) < rest
     copies = (epochs + is_sampled.cast("long")).cast("int").alias("copies")
-    return budgeted.select(
+    return hot_groups.repeated(budgeted, "repeat", F.lit(1), F.col("count")).select(
         "doc_id", "source", "fingerprint", "size", "source_size", "target", copies
     )
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row of ``docs``, with all its columns, as many times as ``plan_mix`` decided."""
-    # Repeated rows share a key, and the sample may end among them.
     wanted = (
         plan.groupBy(F.struct("doc_id", "fingerprint").alias("key"))
         .agg(F.sum("copies").alias("copies"), F.count("*").alias("n_rows"))
         .where("copies > 0")
     )
+    wanted = execution.store(wanted, "mix-copies")
     key = F.struct("doc_id", _fingerprint().alias("fingerprint"))
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row")).join(wanted, "key")
-    earlier = F.row_number().over(Window.partitionBy("key").orderBy("key")) - 1
-    copies = F.floor((F.col("copies") + earlier) / F.col("n_rows")).cast("int")
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
+
+    # Repeated rows share a key. They need telling apart only where a sample ends among them.
+    is_even = F.col("copies") % F.col("n_rows") == 0
+    even, uneven = execution.never_broadcast(wanted.where(is_even)), wanted.where(~is_even)
+    rows = keyed.join(even, "key").withColumn("earlier", F.lit(0))
+    if n_uneven := uneven.count():
+        divided = keyed.join(execution.broadcast_if_few(uneven, n_uneven), "key")
+        rows = rows.unionByName(_with_earlier_rows(divided))
+    copies = F.floor((F.col("copies") + F.col("earlier")) / F.col("n_rows")).cast("int")
     return rows.withColumn("copies", copies).select(F.inline(F.array_repeat("row", "copies")))
 
 
@@ -144,5 +153,14 @@ def source_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFra
         per_weight = reshared
 
 
+def _with_earlier_rows(rows: DataFrame) -> DataFrame:
+    """Number the rows of each ``key`` from 0, as ``earlier``, without bringing them together."""
+    rows = execution.store(rows.withColumn("task", F.spark_partition_id()), "mix-repeats")
+    numbered = hot_groups.with_totals_before(
+        rows, within=["key"], bucket=F.col("task"), order=["task"], totals={"earlier": F.lit(1)}
+    )
+    return numbered.drop("task")
+
+
 def _fingerprint() -> Column:
     return F.xxhash64("doc_id", "source", or_empty("text"))

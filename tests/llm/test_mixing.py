@@ -77,5 +77,14 @@ def test_applying_a_mix_repeats_whole_rows_as_planned():
     assert in_order((i, len(words(text))) for i, text in tuples(mixed, "doc_id", "text")) == planned
 
 
+def test_a_sample_that_ends_among_many_repeats_of_one_row(many_partitions):
+    rows = [(None, "two words", f"tag {n}", "hot") for n in range(900)]
+    docs = documents(rows).repartition(7)
+    plan = plan_mix(docs, named_weights({"hot": 1}), share=1.5)
+    assert Counter(tuples(plan, "copies")) == {(1,): 450, (2,): 450}
+    copies_by_tag = Counter(tuples(apply_mix(docs, plan), "lang"))
+    assert Counter(copies_by_tag.values()) == {1: 450, 2: 450}
+
+
 def test_no_rows():
     assert tuples(apply_mix(documents([]), plan_mix(documents([]), ONE_TWO_THREE))) == []
