@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridtide import schemas
 from gridtide.functions.errors import not_negative
-from gridtide.models.encoding import GUESS, LEVEL, FeatureEncoder
+from gridtide.models.encoding import GUESS, HOLIDAY_SCHEMA, LEVEL, FeatureEncoder
 from gridtide.models.profiles import PROFILE_SCHEMA
 from gridtide.operators.accuracy import PREDICTED
 from gridtide.operators.features import CATEGORICAL_FEATURES, all_present
@@ -58,10 +58,10 @@ class DemandModel:
             spark,
             lambda: self.trees.write().session(spark).save(f"{path}/trees"),
             lambda: self.encoder.profiles.write.parquet(f"{path}/series_profiles"),
+            lambda: self.encoder.holiday_effects.write.parquet(f"{path}/holiday_effects"),
         )
         description = {
             "features": self.features,
-            "holiday_effects": self.encoder.holiday_effects,
             "means": self.encoder.means,
             "guess_weights": self.encoder.guess_weights,
         }
@@ -74,5 +74,8 @@ class DemandModel:
         if not description:
             raise FileNotFoundError(f"No complete model at {path}")
         profiles = spark.read.schema(schemas.ddl(PROFILE_SCHEMA)).parquet(f"{path}/series_profiles")
-        encoder = FeatureEncoder(profiles=profiles, **json.loads(description))
+        holidays = spark.read.schema(schemas.ddl(HOLIDAY_SCHEMA)).parquet(f"{path}/holiday_effects")
+        encoder = FeatureEncoder(
+            profiles=profiles, holiday_effects=holidays, **json.loads(description)
+        )
         return cls(encoder, GBTRegressionModel.read().session(spark).load(f"{path}/trees"))

@@ -5,6 +5,7 @@ depth on telling regions apart. Instead every demand figure is divided by the ro
 
 There can be too many series to index their codes in one place. A code is therefore encoded by the
 series' *profile*, which is learnt from the training rows and kept as a table to be joined.
+So is the effect of each holiday name.
 """
 
 from dataclasses import dataclass, replace
@@ -33,7 +34,7 @@ LEVEL_SOURCES = ["demand_roll_mean_28", "demand_roll_mean_7", *LAGS, "mean_deman
 # A series stuck at zero keeps this share of its usual demand as level, which bounds its ratios.
 MIN_LEVEL_SHARE = 0.1
 
-MAX_HOLIDAY_NAMES = 1_000
+HOLIDAY_SCHEMA = {"holiday_name": "string", HOLIDAY_EFFECT: "double"}
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,7 @@ class FeatureEncoder:
 
     features: list[str]
     profiles: DataFrame
-    holiday_effects: dict[str, float]
+    holiday_effects: DataFrame
     means: dict[str, float]
     guess_weights: dict[str, float]
 
@@ -53,7 +54,7 @@ class FeatureEncoder:
         learnt = run_together(
             rows.sparkSession,
             lambda: materialize_sized(series_profiles(rows)),
-            lambda: holiday_effects(rows) if "holiday_name" in features else {},
+            lambda: materialize_sized(holiday_effects(rows)),
             lambda: rows.agg(*(F.avg(name).alias(name) for name in averaged)).first().asDict(),
         )
         draft = cls(features, *learnt, guess_weights=first_guess.NO_CHANGE)
@@ -79,10 +80,8 @@ class FeatureEncoder:
             LEVEL: F.expr(f"greatest(abs({recent}), {MIN_LEVEL_SHARE}D * abs(mean_demand), 1D)"),
             TYPICAL: F.expr(typical_demand(self.features)),
         }
-        if self.holiday_effects:
-            names, effects = zip(*self.holiday_effects.items(), strict=True)
-            by_name = F.map_from_arrays(F.lit(list(names)), F.lit(list(effects)))
-            known[HOLIDAY_EFFECT] = F.try_element_at(by_name, F.col("holiday_name"))
+        if "holiday_name" in self.features:
+            rows = rows.join(self.holiday_effects, "holiday_name", "left")
         return rows.join(self.profiles, "ba_code", "left").withColumns(known)
 
     def _ratios(self) -> dict[str, str]:
@@ -95,7 +94,7 @@ class FeatureEncoder:
     def _context(self) -> dict[str, str]:
         """SQL for the other inputs; whatever is missing or unseen is taken to be average."""
         defaults = {name: self.means[name] for name in _unscaled(self.features)}
-        if self.holiday_effects:
+        if "holiday_name" in self.features:
             defaults[HOLIDAY_EFFECT] = 1.0
         return {name: f"coalesce({name}, {value!r}D)" for name, value in defaults.items()}
 
@@ -111,13 +110,12 @@ class FeatureEncoder:
         return terms
 
 
-def holiday_effects(rows: DataFrame) -> dict[str, float]:
-    """For each holiday name, its demand relative to the four weeks before."""
+def holiday_effects(rows: DataFrame) -> DataFrame:
+    """For each holiday name, if the rows have any, its demand relative to the four weeks before."""
+    if "holiday_name" not in rows.columns:
+        rows = rows.withColumn("holiday_name", F.lit("")).limit(0)
     effect = F.coalesce(F.try_divide(F.sum("demand_mwh"), F.sum("demand_roll_mean_28")), F.lit(1.0))
-    found = rows.groupBy("holiday_name").agg(effect).take(MAX_HOLIDAY_NAMES + 1)
-    if len(found) > MAX_HOLIDAY_NAMES:
-        raise ValueError(f"holiday_name has over {MAX_HOLIDAY_NAMES} values; is it a calendar's?")
-    return dict(sorted(found))
+    return rows.groupBy("holiday_name").agg(effect.alias(HOLIDAY_EFFECT))
 
 
 def _unscaled(features: list[str]) -> list[str]:

@@ -14,6 +14,7 @@ from gridtide.jobs import prediction
 from gridtide.models import backtests, boosting, forecasts, training
 from gridtide.models.boosting import BoostingSettings, StoppingPoint
 from gridtide.models.demand_model import DemandModel
+from gridtide.models.encoding import holiday_effects
 from gridtide.operators import facts, splits
 from gridtide.operators.accuracy import PREDICTED
 from gridtide.operators.features import DEMAND_FEATURES
@@ -140,6 +141,14 @@ def test_a_loaded_model_predicts_the_same(spark, run, model_path):
     assert tuples(loaded.predict(run.valid_rows)) == tuples(run.model.predict(run.valid_rows))
 
 
+def test_any_number_of_holiday_names_get_their_effect(spark):
+    rows = spark.range(1500).selectExpr(
+        "string(id) AS holiday_name", "double(id) AS demand_mwh", "4D AS demand_roll_mean_28"
+    )
+    assert dict(tuples(holiday_effects(rows))) == {str(n): n / 4 for n in range(1500)}
+    assert tuples(holiday_effects(rows.drop("holiday_name"))) == []
+
+
 def test_a_half_saved_model_is_not_loaded(spark, tmp_path):
     (tmp_path / "trees").mkdir()
     with pytest.raises(FileNotFoundError):
