@@ -35,9 +35,10 @@ def read_calendar(spark: SparkSession, folder: str) -> DataFrame:
     return _read_seed(spark, folder, CALENDAR_SEED, schemas.CALENDAR)
 
 
-def read_registry(spark: SparkSession, folder: str) -> DataFrame:
-    """The series dimension from its seed, after checking the codes."""
-    return dimensions.series_dimension(_read_seed(spark, folder, REGISTRY_SEED, schemas.REGISTRY))
+def read_registry(spark: SparkSession, folder: str, strict: bool = True) -> DataFrame:
+    """The series dimension from its seed; if ``strict``, after checking the codes."""
+    registry = _read_seed(spark, folder, REGISTRY_SEED, schemas.REGISTRY)
+    return dimensions.series_dimension(registry, strict)
 
 
 def current_version(spark: SparkSession, folder: str) -> str:

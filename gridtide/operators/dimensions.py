@@ -42,10 +42,13 @@ def with_calendar(rows: DataFrame, days: DataFrame | None = None) -> DataFrame:
     return rows.join(days.select("date", *schemas.CALENDAR_ATTRIBUTES), "date", "left")
 
 
-def series_dimension(registry: DataFrame) -> DataFrame:
-    """The registry with empty descriptions as null. Fails if a code is missing or repeated."""
+def series_dimension(registry: DataFrame, strict: bool = True) -> DataFrame:
+    """The registry with empty descriptions as null.
+
+    If ``strict``, it fails when a code is missing or repeated; otherwise such rows stay.
+    """
     bad = F.col("ba_code").isNull() | (F.col("count") > 1)
-    offender = registry.groupBy("ba_code").count().where(bad).first()
+    offender = registry.groupBy("ba_code").count().where(bad).first() if strict else None
     if offender is not None:
         raise ValueError(f"Each series needs one code of its own, found {offender.asDict()}")
     texts = [n for n, kind in schemas.REGISTRY.items() if kind == "string" and n != "ba_code"]

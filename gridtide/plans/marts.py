@@ -44,7 +44,7 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the five marts and run their not-null and uniqueness tests."""
-    return marts.check_marts(_written_marts(Snapshot(spark, data_dir)))
+    return marts.check_marts(_written_marts(Snapshot(spark, data_dir), strict=False))
 
 
 def incremental_fact_refresh(
@@ -59,7 +59,7 @@ def incremental_fact_refresh(
     return refresh.refresh_fact(warehouse, *logs, since)
 
 
-def _written_marts(data: Snapshot) -> dict[str, DataFrame]:
+def _written_marts(data: Snapshot, strict: bool = True) -> dict[str, DataFrame]:
     warehouse = data.new_warehouse("seeds")
-    marts.build_marts(warehouse, marts.MartInputs.landed(data))
+    marts.build_marts(warehouse, marts.MartInputs.landed(data), strict)
     return marts.read_marts(warehouse)

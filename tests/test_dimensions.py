@@ -7,6 +7,7 @@ from gridtide import schemas
 from gridtide.jobs import seeds
 from gridtide.operators import dimensions
 from gridtide.operators.ordering import with_position
+from gridtide.plans.marts import mart_quality_checks
 from tests.builders import day, frame, tuples
 
 
@@ -47,6 +48,21 @@ def test_the_registry_needs_one_code_per_series(codes):
         dimensions.series_dimension(frame(schemas.REGISTRY, [(code,) for code in codes]))
 
 
+def test_the_mart_tests_count_bad_codes_instead_of_stopping(spark, tmp_path):
+    landed = {
+        "balancing_authorities": frame(schemas.REGISTRY, [("A",)] * 3 + [("a",), (None,), (None,)]),
+        "demand_readings": frame(schemas.DEMAND_READINGS),
+        "weather_readings": frame(schemas.WEATHER_READINGS),
+    }
+    for name, rows in landed.items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    failed = mart_quality_checks(spark, str(tmp_path)).where("not passed")
+    assert tuples(failed, "mart", "test_name", "n_failures") == [
+        ("dim_balancing_authority", "not_null", 2),
+        ("dim_balancing_authority", "unique", 1),
+    ]
+
+
 def test_the_catalog_ignores_case_and_puts_the_nameless_last():
     rows = [("E", None), ("D", "Éa"), ("C", "b"), ("B", "B"), ("A", " z")]
     catalog = dimensions.series_catalog(frame(schemas.REGISTRY, rows))
