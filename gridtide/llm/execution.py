@@ -1,9 +1,7 @@
 """How the operators run on a cluster: stored intermediate tables, Arrow tasks, sized broadcasts."""
 
 import gc
-import os
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridtide.session import new_run_folder
+from gridtide.session import expose_package, new_run_folder
 
 # Text that a task works on at once. Its arrays take some twenty times as much memory.
 SLICE_BYTES = 4 << 20
@@ -58,7 +56,7 @@ def map_batches(
     spark = rows.sparkSession
     if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(ARROW_BATCH_SETTING, str(SLICE_BYTES))
-    _expose_package(spark)
+    expose_package(spark)
     return rows.mapInArrow(task, schema)
 
 
@@ -83,12 +81,3 @@ def runs_of(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
             held.append(batch.slice(start, count))
     if held:
         yield pa.concat_batches(held)
-
-
-def _expose_package(spark: SparkSession) -> None:
-    """Let the workers of a local session import the library. Clusters get it by ``--py-files``."""
-    context = spark.sparkContext
-    home = str(Path(__file__).resolve().parents[2])
-    known = context.environment.get("PYTHONPATH", "").split(os.pathsep)
-    if context.master.startswith("local") and home not in known:
-        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*known, home]))

@@ -1,7 +1,7 @@
 """Backtests that remove the two ways in which validation flatters a model."""
 
 import datetime as dt
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from gridtide.operators.features import with_context_features
 from gridtide.operators.next_day import LOOKBACK_DAYS, carried_temperatures
 from gridtide.operators.periods import between, date_bounds, latest_date
 from gridtide.schemas import PANEL_KEY
-from gridtide.session import materialize, run_together
+from gridtide.session import materialize, materialize_sized
 
 
 def walk_forward(
@@ -24,22 +24,25 @@ def walk_forward(
     n_folds: int = 3,
     fold_days: int = splits.VALID_DAYS,
 ) -> DataFrame:
-    """Score the extract's last stretches, each with a model that saw only the days before it."""
+    """Score the extract's last stretches, each with a model that saw only the days before it.
+
+    The folds share one stored copy of the rows, and are fitted in turn so that only one is cached.
+    """
     last = latest_date(extract)
-    rows = materialize(splits.labelled_rows(extract))
+    rows = materialize_sized(splits.labelled_rows(extract))
 
     def score_fold(fold: int, end: dt.date) -> DataFrame:
         history = between(rows, None, shift(end, -fold_days))
-        model = training.fit(history, settings)
+        model = training.fit_stored(history, settings)
         return model.predict(between(rows, shift(end, 1 - fold_days), end)).withColumns(
             {"fold": F.lit(fold), "n_history_rows": F.lit(history.count()).cast("bigint")}
         )
 
     folds = [
-        partial(score_fold, fold, shift(last, (fold - n_folds) * fold_days))
+        score_fold(fold, shift(last, (fold - n_folds) * fold_days))
         for fold in range(1, n_folds + 1)
     ]
-    return reduce(DataFrame.unionByName, run_together(extract.sparkSession, *folds))
+    return reduce(DataFrame.unionByName, folds)
 
 
 def serving_skew(

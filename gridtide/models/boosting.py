@@ -1,41 +1,59 @@
-"""MLlib's gradient-boosted trees, with early stopping that has patience."""
+"""Gradient-boosted trees from histograms, with early stopping that has patience.
+
+The rows are binned once and cached as blocks of a few dozen bytes a row. Each level of a tree is
+then one Spark aggregation over all of them, whose result is as small for any number of rows.
+"""
 
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import closing
-from dataclasses import dataclass
-from itertools import islice
-
-from py4j.java_gateway import JavaObject
-from pyspark.ml.regression import (
-    DecisionTreeRegressionModel,
-    DecisionTreeRegressor,
-    GBTRegressionModel,
-    GBTRegressor,
-)
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import count, islice
+from operator import add
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.ml import Estimator
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtide.models import trees as arithmetic
 from gridtide.models.encoding import GUESS, LEVEL, VECTOR
+from gridtide.models.trees import Block, Ensemble, Tree
 from gridtide.schemas import PANEL_KEY
-from gridtide.session import materialize
+from gridtide.session import expose_package
 
 # Every tree level is a pass over all partitions, so they should be neither tiny nor huge.
-MIN_ROWS_PER_TASK = 12_000
-MAX_ROWS_PER_TASK = 500_000
-TASKS_FOR_SMALL_SETS = 8
+MIN_ROWS_PER_TASK = 100_000
+MAX_ROWS_PER_TASK = 4_000_000
+ROWS_PER_BLOCK = 100_000
+
+# The histograms of more tasks than this are added up in two steps.
+MAX_DIRECT_TASKS = 128
+
+# About this many rows place the edges of the bins. All rows are binned and learnt from.
+ROWS_FOR_EDGES = 20_000
 
 # Residuals are stored this often; in between, they are derived from the trees grown since.
-TREES_PER_CHECKPOINT = 25
+TREES_PER_CHECKPOINT = 4
+
+# After this many stores the residuals are derived from the examples again, to keep lineage short.
+CHECKPOINTS_PER_LINEAGE = 25
+
+# Sums differ in their last digits with the order of the rows; that must not decide a split.
+GAIN_TOLERANCE = 1e-9
+MIN_WEIGHT_SHARE = 1e-13
 
-Tree = DecisionTreeRegressionModel
+CACHE = StorageLevel.MEMORY_AND_DISK_DESER
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
     """How the trees are grown.
 
-    ``learning_rate`` is MLlib's step size: the first tree counts in full, and each later one
+    ``learning_rate`` is the step size: the first tree counts in full, and each later one
     follows the gradient of the squared error, which is twice the residual. ``patience`` counts
     iterations without a lower validation error. Boosting starts from each row's recent level, or
     with ``linear_start`` from a regression, which leaves the trees far less to learn.
@@ -72,115 +90,192 @@ def stopping_point(errors: Sequence[float], patience: int) -> StoppingPoint:
     return StoppingPoint(best, len(errors))
 
 
-def examples(encoded: DataFrame, n_rows: int) -> DataFrame:
+@dataclass(frozen=True)
+class Examples:
+    """Binned rows as an RDD of ``Block``, whose residuals the ``pending`` trees still lower."""
+
+    blocks: RDD
+    edges: list[list[float]]
+    n_rows: int
+    pending: Sequence[Tree] = ()
+
+
+class TreeLearner(Estimator):
+    """Grows one least-squares tree on the residuals of ``Examples``, level by level.
+
+    Only the smaller side of a split is tallied. The other side is what remains of the parent.
+    """
+
+    def __init__(self, settings: BoostingSettings, step: float) -> None:
+        super().__init__()
+        self.settings, self.step = settings, step
+
+    def _fit(self, dataset: Examples) -> Tree:
+        splits, by_leaf = [], list(_histograms(dataset, [], 0))
+        totals = {0: by_leaf[0][:, 0].sum(axis=1)}
+        min_weight, growing = MIN_WEIGHT_SHARE * totals[0][1], [0]
+        for depth in range(1, self.settings.max_depth + 1):
+            level, growing = growing, []
+            for leaf in level:
+                if found := _best_split(by_leaf[leaf], self.settings.min_rows_per_leaf, min_weight):
+                    new = len(splits) + 1
+                    rule, totals[new], totals[leaf] = found
+                    splits.append((leaf, *rule))
+                    growing += [leaf, new]
+            if not growing or depth == self.settings.max_depth:
+                break
+            for moved in _histograms(dataset, splits, len(by_leaf)):
+                by_leaf[splits[len(by_leaf) - 1][0]] -= moved
+                by_leaf.append(moved)
+        means = (residual / weight for _, weight, residual in totals.values())
+        return Tree(splits, [float(self.step * mean) for mean in means])
+
+
+def edge_rows(rows: DataFrame, n_rows: int, seed: int) -> DataFrame:
+    """The rows that place the bins. Their keys pick them, so the order of reading does not."""
+    stride = max(1, n_rows // ROWS_FOR_EDGES)
+    return rows.where(F.xxhash64(F.lit(seed), *PANEL_KEY) % stride == 0)
+
+
+def bin_edges(encoded: DataFrame) -> list[list[float]]:
+    """The edges of each input's bins, from the encoded ``edge_rows``."""
+    vectors = encoded.select(VECTOR).toArrow()[VECTOR].combine_chunks()
+    matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    return [arithmetic.bin_edges(values) for values in matrix.T]
+
+
+def examples(encoded: DataFrame, n_rows: int, edges: list[list[float]]) -> Examples:
     """Encoded rows as the weighted examples that the trees learn from.
 
     The label is what the first guess misses of demand over level. The weight is the squared level,
-    so the weighted loss is the plain squared error of demand. MLlib picks the rows for its split
-    candidates by position, so the layout follows from the rows alone: neither the order of reading
-    nor the size of the cluster changes the model.
+    so the weighted loss is the plain squared error of demand.
     """
-    n_small_tasks = min(TASKS_FOR_SMALL_SETS, n_rows // MIN_ROWS_PER_TASK)
-    n_tasks = max(1, n_small_tasks, n_rows // MAX_ROWS_PER_TASK)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = batch[VECTOR].flatten().to_numpy().reshape(-1, len(edges))
+            numbers = batch["weight"].to_numpy(), batch["label"].to_numpy()
+            if not all(np.isfinite(values).all() for values in (vectors, *numbers)):
+                raise ValueError("Demand and features must be finite to be learnt from.")
+            arrays = arithmetic.binned(vectors, edges).T, *numbers
+            yield pa.record_batch([[array.tobytes()] for array in arrays], names=Block._fields)
+
+    def unpack(pieces: Iterator[tuple[bytes, bytes, bytes]]) -> Iterator[Block]:
+        for piece in pieces:
+            held, size = [piece], len(piece[0])
+            while size < ROWS_PER_BLOCK * len(edges) and (piece := next(pieces, None)):
+                held.append(piece)
+                size += len(piece[0])
+            bins, weights, labels = (b"".join(column) for column in zip(*held))
+            bins = np.frombuffer(bins, np.uint8).reshape(-1, len(edges)).T.copy()
+            yield Block(bins, np.frombuffer(weights), np.frombuffer(labels))
+
+    spark = encoded.sparkSession
+    expose_package(spark)
+    n_cores = spark.sparkContext.defaultParallelism
+    n_waves = math.ceil(n_rows / MAX_ROWS_PER_TASK / n_cores)
+    n_tasks = max(1, min(n_waves * n_cores, n_rows // MIN_ROWS_PER_TASK))
     label, weight = f"demand_mwh / {LEVEL} - {GUESS}", f"{LEVEL} * {LEVEL}"
-    return materialize(
-        encoded.repartition(n_tasks, *PANEL_KEY)
-        .sortWithinPartitions(*PANEL_KEY)
-        .selectExpr(VECTOR, f"{label} AS label", f"{weight} AS weight")
+    packed = (
+        encoded.selectExpr(VECTOR, f"{label} AS label", f"{weight} AS weight")
+        .mapInArrow(pack, ", ".join(f"{name} binary" for name in Block._fields))
+        .repartition(n_tasks)
     )
+    return Examples(packed.rdd.mapPartitions(unpack), edges, n_rows)
 
 
-def grow(train: DataFrame, settings: BoostingSettings, n_trees: int) -> GBTRegressionModel:
+def grow(train: Examples, settings: BoostingSettings, n_trees: int) -> Ensemble:
     """Boost for exactly ``n_trees`` iterations."""
-    return GBTRegressor(
-        lossType="squared", maxIter=n_trees, stepSize=settings.learning_rate, **_shape(settings)
-    ).fit(train)
+    with closing(_boost(train, settings)) as further:
+        return Ensemble(train.edges, list(islice(further, n_trees)))
 
 
 def grow_until_stop(
-    train: DataFrame, valid: DataFrame, settings: BoostingSettings
-) -> tuple[GBTRegressionModel, StoppingPoint]:
+    train: Examples, valid: Examples, settings: BoostingSettings
+) -> tuple[Ensemble, StoppingPoint]:
     """Boost until the validation error has stopped falling; return the trees up to that point.
 
-    MLlib's own early stopping gives up at the first setback, and its fit cannot be continued. So it
-    grows only the trees that patience needs in any case, and later ones are added one by one. Each
+    The trees that patience needs in any case are grown before the errors are looked at again. Each
     tree is grown once, and none beyond the stop.
     """
-    model = grow(train, settings, min(1 + settings.patience, settings.max_iterations))
-    trees = model.trees
-    with closing(_further_trees(train, trees.copy(), settings)) as further:
-        while True:
+    model, stop = Ensemble(train.edges, []), StoppingPoint(best=1, last=0)
+    with closing(_boost(train, settings)) as further:
+        while n_missing := min(stop.best + settings.patience, settings.max_iterations) - stop.last:
+            model = replace(model, trees=[*model.trees, *islice(further, n_missing)])
             stop = stopping_point(rmse_by_iteration(model, valid), settings.patience)
-            n_needed = min(stop.best + settings.patience, settings.max_iterations)
-            if n_needed <= len(trees):
-                return model, stop
-            trees += islice(further, n_needed - len(trees))
-            model = _ensemble(trees, _weights(len(trees), settings))
+    return model, stop
 
 
-def rmse_by_iteration(trees: GBTRegressionModel, rows: DataFrame) -> list[float]:
+def rmse_by_iteration(model: Ensemble, rows: Examples) -> list[float]:
     """The RMSE in megawatt-hours after each iteration, on a non-empty set of ``examples``."""
-    mean_weight = rows.agg(F.avg("weight")).first()[0]
-    return [math.sqrt(loss * mean_weight) for loss in trees.evaluateEachIteration(rows, "squared")]
+    errors = _total(rows.blocks.map(partial(arithmetic.squared_errors, model.trees)))
+    return np.sqrt(errors / rows.n_rows).tolist()
 
 
-def first_trees(model: GBTRegressionModel, n_trees: int) -> GBTRegressionModel:
+def first_trees(model: Ensemble, n_trees: int) -> Ensemble:
     """The model as it stood after ``n_trees`` iterations, without fitting it again."""
-    return _ensemble(model.trees[:n_trees], model.treeWeights[:n_trees])
-
-
-def _further_trees(
-    train: DataFrame, trees: list[Tree], settings: BoostingSettings
-) -> Iterator[Tree]:
-    """The trees with which ``grow`` would go on after ``trees``."""
-
-    def residuals(rows: DataFrame, n_settled: int) -> DataFrame:
-        # Wrapping this passing model for Python would add a quarter to the time of each tree.
-        recent = _jvm_ensemble(trees[n_settled:], _weights(len(trees), settings)[n_settled:])
-        scored = DataFrame(recent.transform(rows._jdf), rows.sparkSession)
-        return scored.selectExpr(VECTOR, "label - prediction AS label", "weight")
-
-    learner = DecisionTreeRegressor(**_shape(settings))
-    unexplained = residuals(train, 0)
-    while True:
-        n_settled = len(trees)
-        unexplained = stored = materialize(unexplained).persist()
-        try:
-            for _ in range(TREES_PER_CHECKPOINT):
-                trees.append(learner.fit(unexplained.withColumn("label", 2 * F.col("label"))))
-                yield trees[-1]
-                unexplained = residuals(stored, n_settled)
-        finally:
-            stored.unpersist()
+    return replace(model, trees=model.trees[:n_trees])
 
 
-def _shape(settings: BoostingSettings) -> dict[str, object]:
-    return {
-        "featuresCol": VECTOR,
-        "weightCol": "weight",
-        "maxDepth": settings.max_depth,
-        "minInstancesPerNode": settings.min_rows_per_leaf,
-        "seed": settings.seed,
-    }
+def correction(spark: SparkSession, model: Ensemble) -> Column:
+    """What the trees add to the first guess of an encoded row."""
 
+    @F.arrow_udf("double")
+    def sum_of_trees(vectors: pa.Array) -> pa.Array:
+        return pa.array(model.predict(vectors.flatten().to_numpy().reshape(-1, len(model.edges))))
 
-def _weights(n_trees: int, settings: BoostingSettings) -> list[float]:
-    return [1.0] + [settings.learning_rate] * (n_trees - 1)
+    expose_package(spark)
+    return sum_of_trees(VECTOR)
 
 
-def _ensemble(trees: Sequence[Tree], weights: Sequence[float]) -> GBTRegressionModel:
-    return GBTRegressionModel._from_java(_jvm_ensemble(trees, weights))
-
-
-def _jvm_ensemble(trees: Sequence[Tree], weights: Sequence[float]) -> JavaObject:
-    """Weighted trees as one model. Only the JVM class has a constructor that takes trees."""
-    first, package = trees[0], "org.apache.spark.ml.regression"
-    jvm = SparkSession.active()._jvm
-    tree_class = getattr(jvm, f"{package}.DecisionTreeRegressionModel")
-    model = getattr(jvm, f"{package}.GBTRegressionModel")(
-        f"gbtr_{first.uid}",
-        first._new_java_array([tree._java_obj for tree in trees], tree_class),
-        first._new_java_array([float(weight) for weight in weights], jvm.double),
-        first.numFeatures,
-    )
-    return model.setFeaturesCol(VECTOR).set(model.weightCol(), "weight")
+def _boost(train: Examples, settings: BoostingSettings) -> Iterator[Tree]:
+    """One tree after another. Closing the iterator frees what it has cached."""
+    grown, current, cached = [], train, [train.blocks.persist(CACHE)]
+    try:
+        for n_stored in count(1):
+            for _ in range(TREES_PER_CHECKPOINT):
+                step = 2 * settings.learning_rate if grown else 1.0
+                grown.append(TreeLearner(settings, step).fit(current))
+                current = replace(current, pending=(*current.pending, grown[-1]))
+                if len(cached) > 2:
+                    cached.pop(1).unpersist()
+                yield grown[-1]
+            if n_stored % CHECKPOINTS_PER_LINEAGE == 0:
+                current = replace(train, pending=tuple(grown))
+            lowered = current.blocks.map(partial(arithmetic.after, current.pending))
+            cached.append(lowered.persist(CACHE))
+            current = replace(train, blocks=lowered)
+    finally:
+        for blocks in cached:
+            blocks.unpersist()
+
+
+def _histograms(rows: Examples, splits: list[tuple], first_leaf: int) -> np.ndarray:
+    blocks = rows.blocks.map(partial(arithmetic.after, rows.pending))
+    tally = partial(arithmetic.histograms, Tree(splits, []), first_leaf)
+    return _total(blocks.mapPartitions(tally))
+
+
+def _total(arrays: RDD) -> np.ndarray:
+    few = arrays.getNumPartitions() <= MAX_DIRECT_TASKS
+    return arrays.reduce(add) if few else arrays.treeReduce(add)
+
+
+def _best_split(
+    histogram: np.ndarray, min_rows: int, min_weight: float
+) -> tuple[tuple[int, int, bool], np.ndarray, np.ndarray] | None:
+    """The rule that lowers a leaf's error most, and the totals of the rows that move and stay."""
+    lower = histogram.cumsum(axis=2)
+    upper = lower[:, :, -1:] - lower
+    n_rows, weight = np.minimum(lower[:2], upper[:2])
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gains = lower[1] * upper[1] * (lower[2] / lower[1] - upper[2] / upper[1]) ** 2
+    gains = np.where((n_rows >= max(min_rows, 1)) & (weight > min_weight), gains, 0)
+    if not gains.any():
+        return None
+    best = np.argmax(gains >= gains.max() * (1 - GAIN_TOLERANCE))
+    column, last_bin = divmod(int(best), arithmetic.N_BINS)
+    lower, upper = lower[:, column, last_bin], upper[:, column, last_bin]
+    if upper[0] < lower[0]:
+        return (column, last_bin, True), upper, lower
+    return (column, last_bin, False), lower, upper

@@ -4,14 +4,15 @@ import json
 import sys
 from dataclasses import dataclass
 
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide import schemas
 from gridtide.functions.errors import not_negative
+from gridtide.models.boosting import correction
 from gridtide.models.encoding import GUESS, HOLIDAY_SCHEMA, LEVEL, FeatureEncoder
 from gridtide.models.profiles import PROFILE_SCHEMA
+from gridtide.models.trees import Ensemble
 from gridtide.operators.accuracy import PREDICTED
 from gridtide.operators.features import CATEGORICAL_FEATURES, all_present
 from gridtide.session import run_together
@@ -23,7 +24,7 @@ class DemandModel:
     """Boosted trees together with the encoding of the features they were trained on."""
 
     encoder: FeatureEncoder
-    trees: GBTRegressionModel
+    trees: Ensemble
 
     @property
     def features(self) -> list[str]:
@@ -42,8 +43,8 @@ class DemandModel:
 
     def predict(self, rows: DataFrame, output: str = PREDICTED) -> DataFrame:
         """Add a prediction that is finite and not negative, even where features are missing."""
-        scored = self.trees.transform(self.encoder.transform(rows))
-        ratio = F.col(GUESS) + F.col("prediction")
+        scored = self.encoder.transform(rows)
+        ratio = F.col(GUESS) + correction(rows.sparkSession, self.trees)
         demand = F.least(ratio * F.col(LEVEL), F.lit(sys.float_info.max))
         return scored.select(*rows.columns, not_negative(demand).alias(output))
 
@@ -56,7 +57,7 @@ class DemandModel:
         spark = self.encoder.profiles.sparkSession
         run_together(
             spark,
-            lambda: self.trees.write().session(spark).save(f"{path}/trees"),
+            lambda: filesystem.write_note(spark, f"{path}/trees.json", self.trees.to_json()),
             lambda: self.encoder.profiles.write.parquet(f"{path}/series_profiles"),
             lambda: self.encoder.holiday_effects.write.parquet(f"{path}/holiday_effects"),
         )
@@ -73,9 +74,12 @@ class DemandModel:
         description = filesystem.read_note(spark, f"{path}/model.json")
         if not description:
             raise FileNotFoundError(f"No complete model at {path}")
+        trees = filesystem.read_note(spark, f"{path}/trees.json")
+        if not trees:
+            raise ValueError(f"The model at {path} has an earlier format; train it again.")
         profiles = spark.read.schema(schemas.ddl(PROFILE_SCHEMA)).parquet(f"{path}/series_profiles")
         holidays = spark.read.schema(schemas.ddl(HOLIDAY_SCHEMA)).parquet(f"{path}/holiday_effects")
         encoder = FeatureEncoder(
             profiles=profiles, holiday_effects=holidays, **json.loads(description)
         )
-        return cls(encoder, GBTRegressionModel.read().session(spark).load(f"{path}/trees"))
+        return cls(encoder, Ensemble.from_json(trees))

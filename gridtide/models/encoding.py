@@ -9,8 +9,8 @@ So is the effect of each holiday name.
 """
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +36,9 @@ MIN_LEVEL_SHARE = 0.1
 
 HOLIDAY_SCHEMA = {"holiday_name": "string", HOLIDAY_EFFECT: "double"}
 
+# Learnt tables up to this size, some 60 MB, are broadcast. Joins with larger ones shuffle the rows.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class FeatureEncoder:
@@ -70,9 +73,17 @@ class FeatureEncoder:
             *rows.columns,
             LEVEL,
             first_guess.estimate(self._terms(), self.guess_weights).alias(GUESS),
-            array_to_vector(F.expr(f"array({inputs})")).alias(VECTOR),
+            F.expr(f"array({inputs})").alias(VECTOR),
         )
 
+    @cached_property
+    def _lookups(self) -> list[DataFrame]:
+        """The profiles and the holiday effects, as they are best joined to wide feature rows."""
+        return [
+            F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+            for table in (self.profiles, self.holiday_effects)
+        ]
+
     def _looked_up(self, rows: DataFrame) -> DataFrame:
         """The rows with their level and with what is known of their two categories."""
         recent = f"coalesce({', '.join(LEVEL_SOURCES)}, {self.means['demand_mwh']!r}D)"
@@ -80,9 +91,10 @@ class FeatureEncoder:
             LEVEL: F.expr(f"greatest(abs({recent}), {MIN_LEVEL_SHARE}D * abs(mean_demand), 1D)"),
             TYPICAL: F.expr(typical_demand(self.features)),
         }
+        profiles, holidays = self._lookups
         if "holiday_name" in self.features:
-            rows = rows.join(self.holiday_effects, "holiday_name", "left")
-        return rows.join(self.profiles, "ba_code", "left").withColumns(known)
+            rows = rows.join(holidays, "holiday_name", "left")
+        return rows.join(profiles, "ba_code", "left").withColumns(known)
 
     def _ratios(self) -> dict[str, str]:
         """SQL for each demand figure over the level; a missing one is taken to equal the level."""

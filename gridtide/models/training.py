@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,11 +10,12 @@ from gridtide.models import boosting
 from gridtide.models.boosting import DEFAULT_SETTINGS, BoostingSettings
 from gridtide.models.demand_model import DemandModel
 from gridtide.models.encoding import FeatureEncoder
+from gridtide.models.trees import Ensemble
 from gridtide.operators import accuracy
 from gridtide.operators.features import feature_names
 from gridtide.operators.quantiles import exact_quantiles
 from gridtide.operators.splits import TRAIN, VALID
-from gridtide.session import materialize, run_together
+from gridtide.session import materialize, materialize_sized, run_together
 
 
 @dataclass(frozen=True)
@@ -29,9 +29,9 @@ class TrainingRun:
     valid_rows: DataFrame
     n_train_rows: int
     n_valid_rows: int
-    all_trees: GBTRegressionModel
-    train_examples: DataFrame
-    valid_examples: DataFrame
+    all_trees: Ensemble
+    train_examples: boosting.Examples
+    valid_examples: boosting.Examples
 
     @property
     def best_iteration(self) -> int:
@@ -84,14 +84,18 @@ class TrainingRun:
 def fit(rows: DataFrame, settings: BoostingSettings) -> DemandModel:
     """Fit on all the labelled rows given, for exactly ``settings.max_iterations`` iterations."""
     features = feature_names(rows)
-    rows = materialize(rows.select("date", "demand_mwh", *features))
+    return fit_stored(materialize_sized(rows.select("date", "demand_mwh", *features)), settings)
+
+
+def fit_stored(rows: DataFrame, settings: BoostingSettings) -> DemandModel:
+    """``fit`` for rows that are cheap to read several times, of which it stores no copy."""
     encoder, examples = _prepare(rows, rows.count(), settings)
     return DemandModel(encoder, boosting.grow(examples, settings, settings.max_iterations))
 
 
 def train(split_rows: DataFrame, settings: BoostingSettings = DEFAULT_SETTINGS) -> TrainingRun:
     """Fit on the rows of ``training_split``; the validation rows only choose where to stop."""
-    rows = materialize(split_rows)
+    rows = materialize_sized(split_rows)
     sizes = dict(rows.groupBy("split").count().collect())
     n_train, n_valid = sizes.get(TRAIN, 0), sizes.get(VALID, 0)
     train_rows, valid_rows = (rows.where(F.col("split") == name) for name in (TRAIN, VALID))
@@ -99,7 +103,7 @@ def train(split_rows: DataFrame, settings: BoostingSettings = DEFAULT_SETTINGS)
     encoder, seen = _prepare(train_rows, n_train, settings)
     if n_valid == 0:
         raise ValueError("No held-out row has a demand and all features, so none can validate.")
-    held_out = boosting.examples(encoder.transform(valid_rows), n_valid)
+    held_out = boosting.examples(encoder.transform(valid_rows), n_valid, seen.edges)
     trees, stop = boosting.grow_until_stop(seen, held_out, settings)
     model = DemandModel(encoder, boosting.first_trees(trees, stop.best))
     return TrainingRun(model, valid_rows, n_train, n_valid, trees, seen, held_out)
@@ -107,11 +111,12 @@ def train(split_rows: DataFrame, settings: BoostingSettings = DEFAULT_SETTINGS)
 
 def _prepare(
     rows: DataFrame, n_rows: int, settings: BoostingSettings
-) -> tuple[FeatureEncoder, DataFrame]:
+) -> tuple[FeatureEncoder, boosting.Examples]:
     if n_rows == 0:
         raise ValueError("No row has a demand and all features; training needs a longer history.")
     encoder = FeatureEncoder.fit(rows, feature_names(rows), settings.linear_start)
-    return encoder, boosting.examples(encoder.transform(rows), n_rows)
+    edges = boosting.bin_edges(encoder.transform(boosting.edge_rows(rows, n_rows, settings.seed)))
+    return encoder, boosting.examples(encoder.transform(rows), n_rows, edges)
 
 
 def _median_ape(scored: DataFrame) -> float | None:

@@ -1,12 +1,14 @@
 """The Spark session, the shared scratch folder, and lineage cuts that survive lost executors."""
 
 import atexit
+import os
 import shutil
 import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -90,9 +92,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_sized(rows: DataFrame) -> DataFrame:
-    """``materialize`` as Parquet, from whose true size Spark can choose how to join the rows."""
+    """``materialize`` as Parquet: far smaller, read by column, and of a size that Spark knows."""
     folder = new_run_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -102,3 +104,12 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         futures = [pool.submit(inherit(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def expose_package(spark: SparkSession) -> None:
+    """Let the workers of a local session import the library. Clusters get it by ``--py-files``."""
+    context = spark.sparkContext
+    home = str(Path(__file__).resolve().parents[1])
+    known = context.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if context.master.startswith("local") and home not in known:
+        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*known, home]))
