@@ -68,3 +68,21 @@ def test_folds_store_no_copy_of_their_history(fact, monkeypatch):
     for name in ("materialize", "materialize_sized"):
         monkeypatch.setattr(training, name, lambda _: pytest.fail("copied"), raising=False)
     assert backtests.walk_forward(fact, TINY, n_folds=2, fold_days=5).count() == 4 * 2 * 5
+
+
+def test_a_tree_level_is_one_job_and_nothing_stays_cached(spark, examples):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "levels")
+    try:
+        boosting.grow(examples, BoostingSettings(max_depth=3), 6)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("levels")) == 3 * 6
+    assert not examples.blocks.is_cached
+
+
+def test_how_often_residuals_are_stored_changes_no_tree(examples, monkeypatch):
+    seldom = boosting.grow(examples, TINY, 5)
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 1)
+    monkeypatch.setattr(boosting, "CHECKPOINTS_PER_LINEAGE", 2)
+    assert boosting.grow(examples, TINY, 5) == seldom
