@@ -8,7 +8,7 @@ from pyspark.ml.regression import GBTRegressor
 from gridtide import schemas
 from gridtide.models import backtests, boosting, training, trees
 from gridtide.models.boosting import BoostingSettings
-from gridtide.operators import facts
+from gridtide.operators import facts, splits
 from gridtide.session import materialize
 from tests.builders import frame, seasonal_logs
 
@@ -86,3 +86,14 @@ def test_how_often_residuals_are_stored_changes_no_tree(examples, monkeypatch):
     monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 1)
     monkeypatch.setattr(boosting, "CHECKPOINTS_PER_LINEAGE", 2)
     assert boosting.grow(examples, TINY, 5) == seldom
+
+
+def test_scoring_shuffles_no_feature_row(spark, fact, capsys):
+    rows = materialize(splits.labelled_rows(fact))
+    model = training.fit_stored(rows, TINY)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        model.predict(rows).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert " Exchange " not in capsys.readouterr().out
