@@ -2,13 +2,14 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtide import schemas
 from gridtide.functions.dates import as_utc, at_utc, date_literal, shift, utc_date
 from gridtide.operators import next_day
 from gridtide.operators.facts import ingested
+from gridtide.operators.features import REACH
 from gridtide.operators.next_day import LOOKBACK_DAYS
 from gridtide.operators.periods import between
 from gridtide.operators.revisions import latest_reading
@@ -23,10 +24,11 @@ def known_histories(
     n_runs: int,
     lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
-    """For each of ``n_runs`` daily runs, by ``run_date``, the recent fact rows known before it.
+    """Per series and each of ``n_runs`` daily runs, the ``history`` known before ``run_date``.
 
-    The logs are reduced once, to one version per day and run that first saw it. A version is then
-    repeated for the runs until the next one, inside the task that holds its series.
+    A history is an array of the recent fact rows, newest first. The logs are reduced once, to one
+    version per day and run that first saw it. Each run then picks from its series' sorted versions,
+    so nothing is sorted or shuffled after it has been repeated for the runs.
     """
     last_day = as_utc(last_run).date()
     first_day = shift(last_day, 1 - n_runs)
@@ -52,22 +54,37 @@ def known_histories(
         date_literal(last_day),
     )
     so_far = {name: F.max(name).over(order) for name in ("in_panel", "demand", "weather")}
+    demand = F.col("demand.value").alias("demand_mwh")
+    version = F.struct("date", "since", "until", demand, "weather.temp_mean_c")
+    runs = F.sequence(date_literal(first_day), date_literal(last_day))
+
+    def known_on(run: Column) -> Column:
+        history = F.filter("versions", lambda row: run.between(row["since"], row["until"]))
+        return F.struct(run.alias("run_date"), history.alias("history"))
+
     return (
         versions.repartition("ba_code")
         .withColumns({**so_far, "until": until})
         .where("in_panel AND since <= until")
-        .select(
-            F.explode(F.sequence("since", "until")).alias("run_date"),
-            *PANEL_KEY,
-            F.col("demand.value").alias("demand_mwh"),
-            "weather.temp_mean_c",
-        )
+        .groupBy("ba_code")
+        .agg(F.sort_array(F.collect_list(version), asc=False).alias("versions"))
+        .select("ba_code", F.inline(F.transform(runs, known_on)))
+        .where(F.size("history") > 0)
     )
 
 
 def features_as_served(histories: DataFrame) -> DataFrame:
     """Per run and series, the features for the day after the last date that the run knew."""
-    tails = materialize(next_day.series_tails(histories, series=["ba_code", "run_date"]))
+    history = F.col("history")
+    tails = materialize(
+        histories.select(
+            "ba_code",
+            "run_date",
+            F.get(history, 0)["date"].alias("last_date"),
+            F.slice(history["demand_mwh"], 1, REACH).alias("tail"),
+            F.get(F.array_compact(history["temp_mean_c"]), 0).alias("temp_mean_c"),
+        )
+    )
     days = tails.groupBy("run_date").agg(F.date_add(F.max("last_date"), 1).alias("next_day"))
     dated = tails.join(F.broadcast(days), "run_date")
     rows = next_day.features_after_tails(dated, F.col("next_day"))
