@@ -86,8 +86,12 @@ def latest_wins_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = materialize(facets.latest_kept_readings(entries, data.registry()))
     table.upsert_latest(batch, ["ingested_at"])
     version = [*DEMAND_KEY, "ingested_at"]
+    # A row from before the batch's first fetch cannot be one of its own, and need not be joined.
+    stored, stamp = table.read(), F.unix_micros("ingested_at")
+    earlier = F.coalesce(stamp < F.lit(batch.agg(F.min(stamp)).first()[0]), F.lit(True))
     return (
-        table.read()
+        stored.where(~earlier)
         .join(batch.select(*version, F.lit("new").alias("origin")), version, "left")
+        .unionByName(stored.where(earlier), allowMissingColumns=True)
         .select(*schemas.DEMAND_READINGS, F.coalesce("origin", F.lit("old")).alias("origin"))
     )

@@ -115,15 +115,12 @@ class Table:
 
         The batch is read several times: for its dates, for its keys and in full.
         """
-        keys = list(self.keys)
 
         def resolve(stored: DataFrame) -> DataFrame:
-            contested = batch.select(keys).distinct()
-            rivals = stored.join(contested, keys, "left_semi")
-            winners = upserts.latest_wins(rivals, batch, keys, version)
-            return stored.join(contested, keys, "left_anti").unionByName(winners)
+            new = skew.settle_hot_keys(batch.select(stored.columns), list(self.keys), list(version))
+            return upserts.latest_wins(stored, new, self.keys, version, self._arrange)
 
-        self._rewrite(self._parts_of(batch), resolve)
+        self._rewrite(self._parts_of(batch), resolve, self._keyed_by_date)
 
     def replace_range(self, batch: DataFrame, start: dt.date, end: dt.date) -> None:
         """Apply ``upserts.replace_range``. An empty batch is taken as a failed run and ignored."""
@@ -229,10 +226,15 @@ class Table:
         partial_scans = (self._within(scan(days), days) for days in picked.values())
         return reduce(DataFrame.union, partial_scans, scan(whole))
 
-    def _rewrite(self, parts: Collection[int], change: Callable[[DataFrame], DataFrame]) -> None:
+    def _rewrite(
+        self,
+        parts: Collection[int],
+        change: Callable[[DataFrame], DataFrame],
+        arranged: bool = False,
+    ) -> None:
         if parts or not self.exists():
             kept = {part: found for part, found in self._contents().items() if part not in parts}
-            self._write(change(self._read_parts(parts)), kept, parts)
+            self._write(change(self._read_parts(parts)), kept, parts, arranged=arranged)
 
     def _write(
         self,

@@ -61,3 +61,12 @@ def test_a_larger_input_gets_more_tasks(spark, landing, monkeypatch):
     monkeypatch.setattr(session, "TASK_INPUT_BYTES", 1)
     Landing(own, landing.folder).read("weather_readings")
     assert int(own.conf.get(session.PARTITIONS_SETTING)) > 600
+
+
+def test_an_upsert_takes_one_shuffle_and_leaves_other_rows_alone(warehouse, write_shuffles):
+    old, new = ([(day(1), code, "D", n, at(n)) for code in ("A", None, "B")] for n in (2, 3))
+    warehouse.demand_raw.create(frame(schemas.DEMAND_READINGS, old * 2))
+    warehouse.demand_raw.upsert_latest(frame(schemas.DEMAND_READINGS, new[:2] * 2), ["ingested_at"])
+    assert write_shuffles == [1, 1]
+    expected = frame(schemas.DEMAND_READINGS, new[:2] + old[1:] * 2)
+    assert_same_rows(warehouse.demand_raw.read(), expected)
