@@ -28,7 +28,9 @@ def refresh_fact(
             lambda: demand_raw.upsert_latest(batch.where(is_demand), DEMAND_VERSION),
             lambda: weather_raw.upsert_latest(batch.where(~is_demand), WEATHER_VERSION),
         )
-        warehouse.fct_demand.derive([demand_raw, weather_raw], facts.fact_from_current)
+        warehouse.fct_demand.derive(
+            [demand_raw, weather_raw], facts.fact_from_current, arranged=True
+        )
 
     readings = demand.unionByName(weather, allowMissingColumns=True)
     return for_each_batch(warehouse, "fact", readings, apply, interval)

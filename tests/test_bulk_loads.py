@@ -8,6 +8,7 @@ from gridtide import schemas, session
 from gridtide.jobs.bootstrap import import_logs
 from gridtide.operators import facts, revisions, skew
 from gridtide.sources.landing import Landing
+from gridtide.streaming import marts
 from tests.builders import at, day, frame, land, seasonal_logs, tuples
 from tests.comparison import assert_same_rows
 
@@ -70,3 +71,10 @@ def test_an_upsert_takes_one_shuffle_and_leaves_other_rows_alone(warehouse, writ
     assert write_shuffles == [1, 1]
     expected = frame(schemas.DEMAND_READINGS, new[:2] + old[1:] * 2)
     assert_same_rows(warehouse.demand_raw.read(), expected)
+
+
+def test_the_fact_stream_shuffles_once_for_each_table(warehouse, landing, write_shuffles):
+    logs = "demand_readings", "weather_readings"
+    marts.refresh_fact(warehouse, *map(landing.stream, logs)).awaitTermination()
+    assert sum(write_shuffles) == len(write_shuffles) == 3
+    assert_same_rows(warehouse.fct_demand.read(), facts.demand_fact(*map(landing.read, logs)))
