@@ -23,23 +23,26 @@ def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
         raise DuplicateKeyError(f"Expected one row per key, found {repeated.asDict()}")
 
 
-def merge(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def merge(
+    target: DataFrame, batch: DataFrame, keys: Sequence[str], arrange: Arrange | None = None
+) -> DataFrame:
     """Let a batch with unique keys overwrite the columns it carries, even with nulls.
 
     New keys are inserted, with null in the columns that the batch lacks. Nothing is deleted, but a
-    batch of whole rows leaves one row for a key that the target held several times.
+    batch of whole rows leaves one row for a key that the target held several times. With
+    ``arrange``, the result is partitioned by it.
     """
     keys = list(keys)
     carried = [name for name in target.columns if name in batch.columns and name not in keys]
     if len(keys) + len(carried) == len(target.columns):
-        untouched = target.join(batch.select(keys), keys, "left_anti")
-        return batch.select(target.columns).unionByName(untouched)
+        return latest_wins(target, batch, keys, [], arrange)
 
     update = F.col("update")
     joined = target.join(batch.select(*keys, F.struct(*carried).alias("update")), keys, "full")
-    return joined.withColumns(
+    merged = joined.withColumns(
         {name: F.when(update.isNotNull(), update[name]).otherwise(F.col(name)) for name in carried}
     ).select(target.columns)
+    return arrange(merged) if arrange else merged
 
 
 def merge_actions(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

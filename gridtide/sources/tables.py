@@ -108,7 +108,11 @@ class Table:
             lambda: self._parts_of(batch),
             lambda: upserts.require_unique(batch, self.keys),
         )
-        self._rewrite(parts, lambda stored: upserts.merge(stored, batch, self.keys))
+        self._rewrite(
+            parts,
+            lambda stored: upserts.merge(stored, batch, self.keys, self._arrange),
+            self._keyed_by_date,
+        )
 
     def upsert_latest(self, batch: DataFrame, version: Sequence[str]) -> None:
         """Apply ``upserts.latest_wins`` to the batch's keys; other stored rows only pass through.

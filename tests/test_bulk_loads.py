@@ -78,3 +78,15 @@ def test_the_fact_stream_shuffles_once_for_each_table(warehouse, landing, write_
     marts.refresh_fact(warehouse, *map(landing.stream, logs)).awaitTermination()
     assert sum(write_shuffles) == len(write_shuffles) == 3
     assert_same_rows(warehouse.fct_demand.read(), facts.demand_fact(*map(landing.read, logs)))
+
+
+def test_whole_rows_are_merged_in_one_shuffle_without_a_broadcast(spark, warehouse, write_shuffles):
+    old, new = ([(day(1), code, "D", n, at(n)) for code in "AB"] for n in (3, 2))
+    warehouse.demand_raw.create(frame(schemas.DEMAND_READINGS, old))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        warehouse.demand_raw.merge(frame(schemas.DEMAND_READINGS, new[:1]))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert write_shuffles == [1, 1]
+    assert tuples(warehouse.demand_raw.read()) == [new[0], old[1]]
