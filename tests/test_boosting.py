@@ -97,3 +97,25 @@ def test_scoring_shuffles_no_feature_row(spark, fact, capsys):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert " Exchange " not in capsys.readouterr().out
+
+
+def test_inputs_with_few_bins_share_a_tally():
+    assert trees.input_groups([7, 32, 2, 12, 32, 2, 1]) == [[1, 4, 6], [3, 0, 2, 5]]
+
+
+@pytest.mark.parametrize(("n_splits", "first_leaf"), [(0, 0), (7, 4), (300, 1)])
+def test_grouped_tallies_equal_those_made_row_by_row(n_splits, first_leaf):
+    random, sizes = np.random.default_rng(0), [32, 7, 32, 2, 12, 1, 20]
+    bins = np.array([random.integers(size, size=203) for size in sizes], np.uint8)
+    block = trees.Block(bins, random.random(203), random.normal(size=203))
+    tree = trees.Tree([(n // 2, n % 7, sizes[n % 7] // 3, n % 3 > 0) for n in range(n_splits)], [])
+    pending = trees.Tree([(0, 1, 3, True)], [0.5, -2.0])
+
+    expected = np.zeros((n_splits + 1, 3, len(sizes), trees.N_BINS))
+    for row, weight, residual in zip(bins.T, block.weights, block.residuals, strict=True):
+        leaf, left = 0, residual - (-2.0 if row[1] > 3 else 0.5)
+        for new, (parent, column, last_bin, upper) in enumerate(tree.splits, start=1):
+            leaf = new if leaf == parent and (row[column] > last_bin) == upper else leaf
+        expected[leaf, :, range(len(sizes)), row] += 1, weight, weight * left
+    (found,) = trees.histograms(tree, first_leaf, sizes, [pending], [block, block])
+    np.testing.assert_allclose(found, 2 * expected[first_leaf:], rtol=1e-12, atol=1e-12)
