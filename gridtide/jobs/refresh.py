@@ -39,9 +39,9 @@ def refresh_fact(
 
 
 def store_features(warehouse: Warehouse, demand_log: DataFrame) -> None:
-    """Store every day's lag and rolling features in full."""
+    """Store every day's lag and rolling features in full. The wide rows are not shuffled."""
     panel = facts.demand_panel(demand_log)
-    warehouse.demand_features.overwrite(features.with_demand_features(panel))
+    warehouse.demand_features.overwrite(features.with_demand_features(panel), arranged=True)
 
 
 def refresh_features(warehouse: Warehouse, demand_log: DataFrame, since: dt.datetime) -> DataFrame:

@@ -85,9 +85,12 @@ class Table:
             log = skew.settle_hot_keys(log, list(self.keys), list(version))
             self._write(current(self._arrange(log)), kept={}, arranged=self._keyed_by_date)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole contents."""
-        self._write(rows, kept={})
+    def overwrite(self, rows: DataFrame, arranged: bool = False) -> None:
+        """Make ``rows`` the table's whole contents.
+
+        ``arranged`` rows are not shuffled: each task writes a file to each folder it has rows for.
+        """
+        self._write(rows, kept={}, arranged=arranged)
 
     def mirror(self, rows: DataFrame) -> None:
         """``overwrite`` that leaves alone the parts whose rows are already the same."""

@@ -5,8 +5,9 @@ import re
 import pytest
 
 from gridtide import schemas, session
+from gridtide.jobs import refresh
 from gridtide.jobs.bootstrap import import_logs
-from gridtide.operators import facts, revisions, skew
+from gridtide.operators import facts, features, revisions, skew
 from gridtide.sources.landing import Landing
 from gridtide.streaming import marts
 from tests.builders import at, day, frame, land, seasonal_logs, tuples
@@ -90,3 +91,13 @@ def test_whole_rows_are_merged_in_one_shuffle_without_a_broadcast(spark, warehou
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert write_shuffles == [1, 1]
     assert tuples(warehouse.demand_raw.read()) == [new[0], old[1]]
+
+
+def test_features_are_stored_without_being_shuffled(warehouse, landing, write_shuffles):
+    readings = landing.read("demand_readings")
+    refresh.store_features(warehouse, readings)
+    # One shuffle of the readings by day, and one of the demand by series.
+    assert write_shuffles == [2]
+    stored = warehouse.demand_features.read()
+    expected = features.with_demand_features(facts.demand_panel(readings))
+    assert_same_rows(stored, expected.select(stored.columns))
