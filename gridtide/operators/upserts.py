@@ -3,7 +3,7 @@
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridtide.functions.dates import date_literal
@@ -37,12 +37,16 @@ def merge(
     if len(keys) + len(carried) == len(target.columns):
         return latest_wins(target, batch, keys, [], arrange)
 
-    update = F.col("update")
-    joined = target.join(batch.select(*keys, F.struct(*carried).alias("update")), keys, "full")
-    merged = joined.withColumns(
-        {name: F.when(update.isNotNull(), update[name]).otherwise(F.col(name)) for name in carried}
-    ).select(target.columns)
-    return arrange(merged) if arrange else merged
+    candidates, same_key = _side_by_side(target, batch.select(*keys, *carried), keys, arrange)
+    batch_first = same_key.orderBy(F.desc("is_new"))
+    so_far = batch_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_batch = F.first("is_new").over(so_far)
+    merged = {
+        name: F.when(in_batch, F.first(name).over(so_far)).otherwise(F.col(name))
+        for name in carried
+    }
+    stays = ~F.col("is_new") | F.lead("is_new", default=True).over(batch_first)
+    return candidates.withColumns({**merged, "stays": stays}).where("stays").select(target.columns)
 
 
 def merge_actions(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -64,15 +68,8 @@ def latest_wins(
     rows pass through, as do those with a null in their key. All of it takes one shuffle.
     """
     others = [name for name in target.columns if name not in (*keys, *version)]
-    candidates = target.withColumn("is_new", F.lit(False)).unionByName(
-        batch.select(*target.columns, F.lit(True).alias("is_new"))
-    )
-    if arrange:
-        candidates = arrange(candidates)
-    null_key = F.expr(" OR ".join(f"`{name}` IS NULL" for name in keys))
-    best_first = Window.partitionBy(*keys, null_key & F.col("is_new")).orderBy(
-        *map(F.desc, (*version, "is_new", *others))
-    )
+    candidates, same_key = _side_by_side(target, batch.select(target.columns), keys, arrange)
+    best_first = same_key.orderBy(*map(F.desc, (*version, "is_new", *others)))
     rivals = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     stays = (F.row_number().over(best_first) == 1) | ~F.max("is_new").over(rivals)
     return candidates.withColumn("stays", stays).where("stays").select(target.columns)
@@ -84,3 +81,14 @@ def replace_range(
     """Drop every series' rows from ``start`` to ``end`` inclusive and add the batch instead."""
     replaced = F.col(column).between(date_literal(start), date_literal(end))
     return target.where(~replaced).unionByName(batch.select(target.columns))
+
+
+def _side_by_side(
+    target: DataFrame, batch: DataFrame, keys: Sequence[str], arrange: Arrange | None
+) -> tuple[DataFrame, WindowSpec]:
+    """The rows of both, told apart by ``is_new``, and the window in which equal keys meet."""
+    rows = target.withColumn("is_new", F.lit(False)).unionByName(
+        batch.withColumn("is_new", F.lit(True)), allowMissingColumns=True
+    )
+    null_key = F.expr(" OR ".join(f"`{name}` IS NULL" for name in keys))
+    return arrange(rows) if arrange else rows, Window.partitionBy(*keys, null_key & F.col("is_new"))
