@@ -55,7 +55,8 @@ def incremental_fact_refresh(
     warehouse = data.new_warehouse()
     since = at_utc(shift(today, -7))
     logs = data.read("demand_readings"), data.read("weather_readings")
-    warehouse.fct_demand.create(facts.demand_fact(*(facts.ingested(x, before=since) for x in logs)))
+    old_fact = facts.demand_fact(*(facts.ingested(log, before=since) for log in logs))
+    warehouse.fct_demand.create(old_fact, arranged=True)
     return refresh.refresh_fact(warehouse, *logs, since)
 
 

@@ -69,10 +69,11 @@ class Table:
         """The stored rows of those days, or buckets, in which ``rows`` belong."""
         return self._read_parts(self._parts_of(rows))
 
-    def create(self, rows: DataFrame | None = None) -> None:
-        """Start the table, empty or from ``rows``, unless it exists."""
+    def create(self, rows: DataFrame | None = None, arranged: bool = False) -> None:
+        """Start the table, empty or from ``rows`` as in ``overwrite``, unless it exists."""
         if not self.exists():
-            self.overwrite(schemas.no_rows(self.spark, self.schema) if rows is None else rows)
+            rows = schemas.no_rows(self.spark, self.schema) if rows is None else rows
+            self.overwrite(rows, arranged)
 
     def create_from_log(
         self, log: DataFrame, version: Sequence[str], current: Callable[[DataFrame], DataFrame]

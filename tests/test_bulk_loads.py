@@ -8,6 +8,7 @@ from gridtide import schemas, session
 from gridtide.jobs import refresh
 from gridtide.jobs.bootstrap import import_logs
 from gridtide.operators import facts, features, revisions, skew
+from gridtide.plans.marts import incremental_fact_refresh
 from gridtide.sources.landing import Landing
 from gridtide.streaming import marts
 from tests.builders import at, day, frame, land, seasonal_logs, tuples
@@ -101,3 +102,9 @@ def test_features_are_stored_without_being_shuffled(warehouse, landing, write_sh
     stored = warehouse.demand_features.read()
     expected = features.with_demand_features(facts.demand_panel(readings))
     assert_same_rows(stored, expected.select(stored.columns))
+
+
+def test_the_first_fact_shuffles_only_its_two_logs(spark, landing, write_shuffles):
+    changes = incremental_fact_refresh(spark, landing.folder, day(13))
+    assert write_shuffles[0] == 2
+    assert tuples(changes, "date", "action") == [(day(5), "inserted")] * 4
