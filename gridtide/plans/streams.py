@@ -60,7 +60,7 @@ def stream_score_instances(
 ) -> DataFrame:
     """Every what-if record scored exactly once as its request arrives."""
     data = Snapshot(spark, data_dir)
-    warehouse, model_path = data.new_warehouse(), saved_quick_model(data, today, settings)
+    warehouse, model_path = data.new_warehouse(), saved_quick_model(data.fact(), today, settings)
     requests = data.stream("scoring_requests")
     scoring.score_requests(warehouse, requests, model_path).awaitTermination()
     return warehouse.scored_instances.read()
