@@ -40,3 +40,18 @@ def test_only_the_first_tree_tallies_all_rows(examples, monkeypatch, min_rows_pe
     for found, expected in zip(derived.trees, tallied.trees, strict=True):
         assert found.splits == expected.splits
         np.testing.assert_allclose(found.values, expected.values, rtol=1e-9, atol=1e-12)
+
+
+def test_each_tree_is_validated_once(examples, monkeypatch):
+    rmse, errors = boosting.rmse_by_iteration, []
+
+    def recording_rmse(model, rows):
+        errors.extend(found := rmse(model, rows))
+        return found
+
+    monkeypatch.setattr(boosting, "rmse_by_iteration", recording_rmse)
+    monkeypatch.setattr(boosting, "CHECKPOINTS_PER_LINEAGE", 2)
+    settings = BoostingSettings(max_depth=1, max_iterations=12, patience=2)
+    model, _ = boosting.grow_until_stop(examples, examples, settings)
+    assert len(errors) == 12
+    assert errors == pytest.approx(rmse(model, examples), rel=1e-12)
