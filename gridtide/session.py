@@ -35,6 +35,17 @@ SMALL_TASKS = {
 }
 PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
+# Intermediate rows are written once and read whole, a row group to a task.
+SCRATCH_PARQUET = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.block.size": str(TASK_INPUT_BYTES),
+    "parquet.size.statistics.enabled": "false",
+}
+
+# Measured values seldom repeat and are in no order, so these only take time to build.
+SKIPPED_FOR_DOUBLES = ("parquet.enable.dictionary", "parquet.column.statistics.enabled")
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -116,7 +127,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_sized(rows: DataFrame) -> DataFrame:
     """``materialize`` as Parquet: far smaller, read by column, and of a size that Spark knows."""
     folder = new_run_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder, compression="zstd")
+    doubles = [name for name, kind in rows.dtypes if kind == "double"]
+    plain = {f"{option}#{name}": "false" for option in SKIPPED_FOR_DOUBLES for name in doubles}
+    rows.write.options(**SCRATCH_PARQUET, **plain).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,5 +1,6 @@
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from gridtide import session
@@ -38,3 +39,14 @@ def test_actions_run_together_keep_their_order_and_their_errors(spark):
     assert session.run_together(spark, spark.range(5).count, spark.range(2).count) == [5, 2]
     with pytest.raises(ZeroDivisionError):
         session.run_together(spark, spark.range(5).count, lambda: 1 / 0)
+
+
+def test_stored_rows_come_in_row_groups_that_tasks_can_share(spark):
+    rows = spark.range(1_500_000, numPartitions=1).selectExpr("id % 7 AS day", "rand(1) AS value")
+    stored = session.materialize_sized(rows)
+    (path,) = stored.inputFiles()
+    layout = pq.read_metadata(path)
+    assert layout.num_row_groups > 1
+    assert [layout.row_group(0).column(n).is_stats_set for n in range(2)] == [True, False]
+    found, expected = (sorted(side.where("value < 1e-4").collect()) for side in (stored, rows))
+    assert found == expected
