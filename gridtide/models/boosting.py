@@ -209,11 +209,10 @@ def examples(encoded: DataFrame, n_rows: int, edges: list[list[float]]) -> Examp
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = batch[VECTOR].flatten().to_numpy().reshape(-1, len(edges))
-            numbers = batch["weight"].to_numpy(), batch["label"].to_numpy()
-            if not all(np.isfinite(values).all() for values in (vectors, *numbers)):
+            numbers = np.array([column.to_numpy() for column in batch.columns], float)
+            if not np.isfinite(numbers).all():
                 raise ValueError("Demand and features must be finite to be learnt from.")
-            arrays = arithmetic.binned(vectors, edges).T, *numbers
+            arrays = arithmetic.binned(numbers[:-2].T, edges), *numbers[-2:]
             yield pa.record_batch([[array.tobytes()] for array in arrays], names=Block._fields)
 
     def unpack(pieces: Iterator[tuple[bytes, bytes, bytes]]) -> Iterator[Block]:
@@ -222,9 +221,9 @@ def examples(encoded: DataFrame, n_rows: int, edges: list[list[float]]) -> Examp
             while size < ROWS_PER_BLOCK * len(edges) and (piece := next(pieces, None)):
                 held.append(piece)
                 size += len(piece[0])
-            bins, weights, labels = (b"".join(column) for column in zip(*held))
-            bins = np.frombuffer(bins, np.uint8).reshape(-1, len(edges)).T.copy()
-            yield Block(bins, np.frombuffer(weights), np.frombuffer(labels))
+            bins, *numbers = zip(*held)
+            bins = [np.frombuffer(part, np.uint8).reshape(len(edges), -1) for part in bins]
+            yield Block(np.hstack(bins), *(np.frombuffer(b"".join(parts)) for parts in numbers))
 
     spark = encoded.sparkSession
     expose_package(spark)
@@ -232,8 +231,9 @@ def examples(encoded: DataFrame, n_rows: int, edges: list[list[float]]) -> Examp
     n_waves = math.ceil(n_rows / MAX_ROWS_PER_TASK / n_cores)
     n_tasks = max(1, min(n_waves * n_cores, n_rows // MIN_ROWS_PER_TASK))
     label, weight = f"demand_mwh / {LEVEL} - {GUESS}", f"{LEVEL} * {LEVEL}"
+    inputs = (f"{VECTOR}[{n}] AS input_{n}" for n in range(len(edges)))
     packed = (
-        encoded.selectExpr(VECTOR, f"{label} AS label", f"{weight} AS weight")
+        encoded.selectExpr(*inputs, f"{weight} AS weight", f"{label} AS label")
         .mapInArrow(pack, ", ".join(f"{name} binary" for name in Block._fields))
         .repartition(n_tasks)
     )

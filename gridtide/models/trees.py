@@ -93,8 +93,12 @@ def bin_edges(values: np.ndarray) -> list[float]:
 
 def binned(vectors: np.ndarray, edges: Sequence[Sequence[float]]) -> np.ndarray:
     """The ``bins`` of a matrix that has one row for each example."""
-    columns = zip(edges, vectors.T, strict=True)
-    return np.array([np.searchsorted(own, values).astype(np.uint8) for own, values in columns])
+    bins = np.empty(vectors.T.shape, np.uint8)
+    for found, own, values in zip(bins, edges, np.ascontiguousarray(vectors.T), strict=True):
+        # Comparing with each of so few edges is several times as fast as searching among them.
+        not_above = values <= np.reshape(own, (-1, 1))
+        found[:] = len(own) - not_above.view(np.uint8).sum(axis=0, dtype=np.uint8)
+    return bins
 
 
 def after(trees: Iterable[Tree], block: Block) -> Block:

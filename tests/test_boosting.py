@@ -119,3 +119,10 @@ def test_grouped_tallies_equal_those_made_row_by_row(n_splits, first_leaf):
         expected[leaf, :, range(len(sizes)), row] += 1, weight, weight * left
     (found,) = trees.histograms(tree, first_leaf, sizes, [pending], [block, block])
     np.testing.assert_allclose(found, 2 * expected[first_leaf:], rtol=1e-12, atol=1e-12)
+
+
+def test_bins_are_those_of_a_search_among_the_edges():
+    values = np.array([-np.inf, -1, -0.0, 0, 0.5, 1, 30, 31, np.inf, np.nan])
+    edges = [[], [0.0], np.arange(31.0).tolist()]
+    found = trees.binned(np.column_stack([values] * len(edges)), edges)
+    assert found.tolist() == [np.searchsorted(own, values).tolist() for own in edges]
