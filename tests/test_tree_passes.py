@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from gridtide.models import boosting
+from gridtide.models import boosting, trees
 from gridtide.models.boosting import BoostingSettings
 
 N_ROWS = 2_000
@@ -55,3 +55,19 @@ def test_each_tree_is_validated_once(examples, monkeypatch):
     model, _ = boosting.grow_until_stop(examples, examples, settings)
     assert len(errors) == 12
     assert errors == pytest.approx(rmse(model, examples), rel=1e-12)
+
+
+def test_the_few_moved_rows_of_many_blocks_are_tallied_together(monkeypatch):
+    bins = np.arange(20_000).reshape(1, -1) % 4
+    block = trees.Block(bins.astype(np.uint8), np.full(20_000, 2.0), np.full(20_000, 3.0))
+    tree, after, sizes = trees.Tree([(0, 0, 2, True)], [0.0, 1.0]), trees.after, []
+
+    def recording_after(pending, rows):
+        sizes.append(len(rows.weights))
+        return after(pending, rows)
+
+    monkeypatch.setattr(trees, "after", recording_after)
+    (found,) = trees.histograms(tree, 1, [4], [tree], [block] * 13)
+    assert sizes == [60_000, 5_000]
+    assert found[0, :, 0, 3].tolist() == [65_000, 130_000, 260_000]
+    assert np.count_nonzero(found) == 3
