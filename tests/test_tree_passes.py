@@ -1,5 +1,7 @@
 """How often boosting goes over its rows, and that doing so less changes no tree."""
 
+from contextlib import closing
+
 import numpy as np
 import pytest
 
@@ -71,3 +73,24 @@ def test_the_few_moved_rows_of_many_blocks_are_tallied_together(monkeypatch):
     assert sizes == [60_000, 5_000]
     assert found[0, :, 0, 3].tolist() == [65_000, 130_000, 260_000]
     assert np.count_nonzero(found) == 3
+
+
+def test_shortening_the_lineage_does_not_go_back_to_the_first_tree(spark, examples, monkeypatch):
+    n_applied = spark.sparkContext.accumulator(0)
+
+    def counting_after(pending, block):
+        n_applied.add(len(pending) * len(block.weights))
+        return block._replace(residuals=block.residuals - sum(t.values[0] for t in pending))
+
+    def total(rows):
+        return rows.blocks.map(lambda block: block.residuals.sum()).sum()
+
+    monkeypatch.setattr(trees, "after", counting_after)
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 1)
+    monkeypatch.setattr(boosting, "CHECKPOINTS_PER_LINEAGE", 2)
+    with closing(boosting.Residuals(examples)) as residuals:
+        start = total(residuals.current)
+        for n_trees in range(1, 9):
+            residuals.lower([trees.Tree([], [1.0])])
+            assert total(residuals.current) == pytest.approx(start - n_trees * N_ROWS)
+    assert n_applied.value == 12 * N_ROWS
