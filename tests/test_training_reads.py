@@ -5,8 +5,10 @@ import pytest
 from gridtide.jobs import training as jobs
 from gridtide.models.boosting import BoostingSettings
 from gridtide.operators import splits
+from gridtide.plans import scoring
+from gridtide.plans.snapshot import Snapshot
 from gridtide.sources.text_files import write_csv
-from tests.builders import PANEL, at, frame, series
+from tests.builders import PANEL, at, day, frame, land, seasonal_logs, series, tuples
 
 ONE_TREE = BoostingSettings(max_depth=2, max_iterations=1)
 
@@ -28,6 +30,14 @@ def files_given_to(monkeypatch):
     return watch
 
 
+@pytest.fixture
+def landing(tmp_path):
+    demand, weather = seasonal_logs(200)
+    land(tmp_path, "demand_readings", demand)
+    land(tmp_path, "weather_readings", weather)
+    return str(tmp_path)
+
+
 def test_a_csv_extract_is_parsed_once(spark, tmp_path, files_given_to):
     extract, models, runs = (str(tmp_path / name) for name in ("extract", "models", "runs"))
     write_csv(frame(PANEL, series([100.0 + n % 7 for n in range(90)])), extract)
@@ -35,3 +45,17 @@ def test_a_csv_extract_is_parsed_once(spark, tmp_path, files_given_to):
     jobs.train_from_csv(spark, extract, models, runs, at(91), settings=ONE_TREE)
     assert files and all(name.endswith(".parquet") for name in files)
     assert jobs.read_run_log(spark, runs).first()["metrics"][:2] == (34, 28)
+
+
+def test_a_backfill_shares_its_fact_with_training(spark, landing, files_given_to):
+    # Only the last 70 days lie in the training range, so the backtest reaches back before it.
+    today, fact = day(131 + splits.TRAINING_DAYS), Snapshot(spark, landing).fact()
+    model = scoring.quick_model(fact, today, ONE_TREE)
+    expected = model.predict(splits.backtest_features(fact, day(111)))
+    trained_on = files_given_to(splits, "training_extract")
+    scored = files_given_to(splits, "backtest_features")
+    found = scoring.backfill_predictions(spark, landing, today, ONE_TREE)
+    assert scored == trained_on and not any(landing in name for name in scored)
+    assert tuples(found) == [
+        (*key, pytest.approx(value)) for *key, value in tuples(expected, *found.columns)
+    ]
