@@ -59,3 +59,11 @@ def test_a_backfill_shares_its_fact_with_training(spark, landing, files_given_to
     assert tuples(found) == [
         (*key, pytest.approx(value)) for *key, value in tuples(expected, *found.columns)
     ]
+
+
+def test_a_week_forecast_shares_its_fact_with_training(spark, landing, files_given_to):
+    trained_on = files_given_to(splits, "training_extract")
+    scored = files_given_to(scoring, "recent_history")
+    week = scoring.recursive_week_forecast(spark, landing, day(201), ONE_TREE)
+    assert scored == trained_on and not any(landing in name for name in scored)
+    assert tuples(week, "date") == sorted([(day(n),) for n in range(201, 208)] * 4)
