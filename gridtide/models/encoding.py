@@ -53,14 +53,12 @@ class FeatureEncoder:
     @classmethod
     def fit(cls, rows: DataFrame, features: list[str], linear_start: bool) -> "FeatureEncoder":
         """Learn from complete training rows."""
-        averaged = ["demand_mwh", *_unscaled(features)]
-        learnt = run_together(
+        profiles, (holidays, means) = run_together(
             rows.sparkSession,
             lambda: materialize_sized(series_profiles(rows)),
-            lambda: materialize_sized(holiday_effects(rows)),
-            lambda: rows.agg(*(F.avg(name).alias(name) for name in averaged)).first().asDict(),
+            lambda: _effects_and_means(rows, ["demand_mwh", *_unscaled(features)]),
         )
-        draft = cls(features, *learnt, guess_weights=first_guess.NO_CHANGE)
+        draft = cls(features, profiles, holidays, means, guess_weights=first_guess.NO_CHANGE)
         if not linear_start:
             return draft
         weights = first_guess.fit(draft._looked_up(rows), draft._terms(), f"demand_mwh / {LEVEL}")
@@ -130,5 +128,15 @@ def holiday_effects(rows: DataFrame) -> DataFrame:
     return rows.groupBy("holiday_name").agg(effect.alias(HOLIDAY_EFFECT))
 
 
+def _effects_and_means(rows: DataFrame, averaged: list[str]) -> tuple[DataFrame, dict[str, float]]:
+    """The holiday effects and the means of some columns, from one pass that adds up by holiday."""
+    holiday = [name for name in rows.columns if name == "holiday_name"]
+    sums = (F.sum(name).alias(name) for name in (*averaged, "demand_roll_mean_28"))
+    counts = (F.count(name).alias(f"n_{name}") for name in averaged)
+    totals = materialize_sized(rows.groupBy(*holiday).agg(*sums, *counts))
+    means = totals.selectExpr(*(f"try_divide(sum({n}), sum(n_{n})) AS {n}" for n in averaged))
+    return materialize_sized(holiday_effects(totals)), means.first().asDict()
+
+
 def _unscaled(features: list[str]) -> list[str]:
     return [name for name in features if name not in (*DEMAND_FEATURES, *CATEGORICAL_FEATURES)]

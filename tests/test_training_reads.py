@@ -4,6 +4,7 @@ import pytest
 
 from gridtide.jobs import training as jobs
 from gridtide.models.boosting import BoostingSettings
+from gridtide.models.encoding import FeatureEncoder
 from gridtide.operators import splits
 from gridtide.plans import scoring
 from gridtide.plans.snapshot import Snapshot
@@ -67,3 +68,17 @@ def test_a_week_forecast_shares_its_fact_with_training(spark, landing, files_giv
     week = scoring.recursive_week_forecast(spark, landing, day(201), ONE_TREE)
     assert scored == trained_on and not any(landing in name for name in scored)
     assert tuples(week, "date") == sorted([(day(n),) for n in range(201, 208)] * 4)
+
+
+def test_the_encoder_learns_from_two_passes(spark):
+    n_read = spark.sparkContext.accumulator(0)
+    days = [("A", "none", 1, 10.0, 10.0), ("A", "none", None, 20.0, 10.0), ("B", None, 4, 3.0, 6.0)]
+    rows = spark.createDataFrame(
+        spark.sparkContext.parallelize(days, 2).map(lambda row: n_read.add(1) or row),
+        "ba_code string, holiday_name string, month int, demand_mwh double, "
+        "demand_roll_mean_28 double",
+    )
+    encoder = FeatureEncoder.fit(rows, ["month", "ba_code", "holiday_name"], linear_start=False)
+    assert encoder.means == {"demand_mwh": 11.0, "month": 2.5}
+    assert tuples(encoder.holiday_effects) == [(None, 0.5), ("none", 1.5)]
+    assert n_read.value == 2 * len(days)
