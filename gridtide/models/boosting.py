@@ -117,7 +117,9 @@ class Residuals:
 
     def lower(self, trees: Sequence[Tree]) -> None:
         """Go on to what further ``trees`` leave, after the ``current`` examples have been read."""
-        self._keep_only(self.current.blocks, self._first.blocks)
+        # The examples themselves are cheap to read again; the start of a later lineage is not.
+        start = [self._first.blocks] if self._n_stored >= CHECKPOINTS_PER_LINEAGE else []
+        self._keep_only(self.current.blocks, *start)
         self._trees += trees
         rows = replace(self.current, pending=(*self.current.pending, *trees))
         if len(rows.pending) >= TREES_PER_CHECKPOINT:

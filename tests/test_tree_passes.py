@@ -94,3 +94,12 @@ def test_shortening_the_lineage_does_not_go_back_to_the_first_tree(spark, exampl
             residuals.lower([trees.Tree([], [1.0])])
             assert total(residuals.current) == pytest.approx(start - n_trees * N_ROWS)
     assert n_applied.value == 12 * N_ROWS
+
+
+def test_the_examples_leave_the_cache_once_their_residuals_are_stored(examples):
+    with closing(boosting.Residuals(examples)) as residuals:
+        for _ in range(boosting.TREES_PER_CHECKPOINT + 1):
+            assert examples.blocks.is_cached
+            residuals.current.blocks.count()
+            residuals.lower([trees.Tree([], [1.0])])
+        assert residuals.current.blocks.is_cached and not examples.blocks.is_cached
