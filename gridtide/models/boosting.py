@@ -216,10 +216,10 @@ def examples(encoded: DataFrame, n_rows: int, edges: list[list[float]]) -> Examp
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbers = np.array([column.to_numpy() for column in batch.columns], float)
+            numbers = batch[0].flatten().to_numpy().reshape(-1, len(edges) + 2)
             if not np.isfinite(numbers).all():
                 raise ValueError("Demand and features must be finite to be learnt from.")
-            arrays = arithmetic.binned(numbers[:-2].T, edges), *numbers[-2:]
+            arrays = arithmetic.binned(numbers[:, :-2], edges), *numbers.T[-2:]
             yield pa.record_batch([[array.tobytes()] for array in arrays], names=Block._fields)
 
     def unpack(pieces: Iterator[tuple[bytes, bytes, bytes]]) -> Iterator[Block]:
@@ -238,9 +238,11 @@ def examples(encoded: DataFrame, n_rows: int, edges: list[list[float]]) -> Examp
     n_waves = math.ceil(n_rows / MAX_ROWS_PER_TASK / n_cores)
     n_tasks = max(1, min(n_waves * n_cores, n_rows // MIN_ROWS_PER_TASK))
     label, weight = f"demand_mwh / {LEVEL} - {GUESS}", f"{LEVEL} * {LEVEL}"
-    inputs = (f"{VECTOR}[{n}] AS input_{n}" for n in range(len(edges)))
+    inputs = (f"{VECTOR}[{n}]" for n in range(len(edges)))
+    # One array reaches Python faster than as many columns.
+    row = ", ".join(f"double({number})" for number in (*inputs, weight, label))
     packed = (
-        encoded.selectExpr(*inputs, f"{weight} AS weight", f"{label} AS label")
+        encoded.selectExpr(f"array({row}) AS numbers")
         .mapInArrow(pack, ", ".join(f"{name} binary" for name in Block._fields))
         .repartition(n_tasks)
     )

@@ -103,3 +103,22 @@ def test_the_examples_leave_the_cache_once_their_residuals_are_stored(examples):
             residuals.current.blocks.count()
             residuals.lower([trees.Tree([], [1.0])])
         assert residuals.current.blocks.is_cached and not examples.blocks.is_cached
+
+
+def test_an_example_reaches_python_as_one_array(spark, monkeypatch):
+    encoded = spark.range(3, numPartitions=1).selectExpr(
+        "array(double(id), double(2 - id)) AS vector",
+        "2D AS level",
+        "1D AS guess",
+        "4D * id AS demand_mwh",
+    )
+    map_in_arrow, sent = type(encoded).mapInArrow, []
+
+    def recording_map(rows, *arguments):
+        sent.extend(kind for _, kind in rows.dtypes)
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(type(encoded), "mapInArrow", recording_map)
+    (block,) = boosting.examples(encoded, 3, [[0.5, 1.5], [0.5]]).blocks.collect()
+    assert [array.tolist() for array in block] == [[[0, 1, 2], [1, 1, 0]], [4, 4, 4], [-1, 1, 3]]
+    assert sent == ["array<double>"]
